@@ -1,0 +1,46 @@
+"""Listings and small text files, through the same Hadoop file systems and credentials as Spark's own I/O."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder whose content is addressed by relative paths."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths that match the pattern, sorted."""
+        depth = pattern.count("/") + 1
+        matches = (status.getPath().toString() for status in self._files.globStatus(self._resolve(pattern)) or ())
+        return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+
+    def count(self, pattern: str) -> int:
+        """How many paths match the pattern."""
+        return len(self._files.globStatus(self._resolve(pattern)) or ())
+
+    def read_text(self, name: str) -> str:
+        """The content of a UTF-8 file."""
+        stream = self._files.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear with all its content at once. False if the name is taken."""
+        pending, target = self._resolve(f"{name}.{uuid.uuid4().hex}.pending"), self._resolve(name)
+        stream = self._files.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return not self._files.exists(target) and self._files.rename(pending, target)
+
+    def _resolve(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

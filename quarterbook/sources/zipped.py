@@ -1,0 +1,156 @@
+"""Decoders for the two ZIP-based formats that Spark cannot open: archives and ``.xlsx`` workbooks.
+
+This is the only Python that runs on executors. It imports nothing else of the package and is sent
+along with each task, so the package need not be installed there.
+"""
+
+import csv
+import io
+import lzma
+import posixpath
+import struct
+import sys
+import zipfile
+import zlib
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+MEMBER_COLUMNS = pa.schema(
+    {"member_no": pa.int32(), "member_path": pa.string(), "member_bytes": pa.binary(), "archive_problem": pa.string()}
+)
+LARGEST_VALUE = 2**31 - 2**20
+
+# What the standard library raises for cut-off, encrypted, mislabelled and otherwise damaged content.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+_BATCH_BYTES = 32 * 2**20
+
+
+def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``file_bytes`` by one row per member, handing on about 32 MB at a time."""
+    for batch in batches:
+        carried = batch.drop_columns(["file_bytes"])
+        sources, members, size = [], [], 0
+        for source, content in enumerate(batch["file_bytes"]):
+            for member in _members(content.as_py() or b""):
+                member_size = len(member.get("member_bytes", b""))
+                if members and size + member_size > _BATCH_BYTES:
+                    yield _member_batch(carried.take(sources), members)
+                    sources, members, size = [], [], 0
+                sources.append(source)
+                members.append(member)
+                size += member_size
+        if members:
+            yield _member_batch(carried.take(sources), members)
+
+
+def first_sheets_as_csv(workbooks: pa.Array) -> pa.Array:
+    """Each workbook's first sheet as comma-separated text; null for a null or unreadable workbook."""
+    return pa.array([_sheet_as_csv(book.as_py()) if book.is_valid else None for book in workbooks], pa.string())
+
+
+def _member_batch(carried: pa.RecordBatch, members: list[dict]) -> pa.RecordBatch:
+    unpacked = pa.RecordBatch.from_pylist(members, MEMBER_COLUMNS)
+    return pa.RecordBatch.from_arrays(carried.columns + unpacked.columns, carried.column_names + unpacked.column_names)
+
+
+def _members(content: bytes) -> Iterator[dict]:
+    """An archive's files, or a single row without a file if it has none or cannot be read in full."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        files = [entry for entry in archive.infolist() if not entry.is_dir()]
+        problem = "member_too_large" if any(entry.file_size > LARGEST_VALUE for entry in files) else None
+        # Checking first, without keeping anything, means that only one member is ever in memory.
+        for entry in () if problem else files:
+            with archive.open(entry) as stream:
+                while stream.read(2**20):
+                    pass
+    except _DAMAGE:
+        problem = "damaged_archive"
+    if problem or not files:
+        yield {"archive_problem": problem}
+        return
+    for number, entry in enumerate(files, 1):
+        yield {"member_no": number, "member_path": entry.filename, "member_bytes": archive.read(entry)}
+
+
+def _sheet_as_csv(content: bytes) -> str | None:
+    """The sheet's rows that hold a value, each as wide as the first of them."""
+    text = io.StringIO()
+    writer = csv.writer(text)
+    width = 0
+    try:
+        for cells in filter(None, _first_sheet_rows(zipfile.ZipFile(io.BytesIO(content)))):
+            width = width or max(cells)
+            writer.writerow([cells.get(column, "") for column in range(1, width + 1)])
+    except _DAMAGE:
+        return None
+    return text.getvalue()
+
+
+def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[dict[int, str]]:
+    """The rows of the sheet that is first in tab order, as non-empty values by column number."""
+    workbook = _linked_parts(book, "").get("officeDocument", "xl/workbook.xml")
+    parts = _linked_parts(book, workbook)
+    tab = ElementTree.fromstring(book.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+    sheet = parts[{name.rpartition("}")[2]: value for name, value in tab.attrib.items()}["id"]]
+    strings = _elements(book, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+    shared = dict(enumerate(map(_joined_runs, strings)))
+    for row in _elements(book, sheet, "row"):
+        cells, column = {}, 0
+        for cell in row.iterfind("{*}c"):
+            column = _column_number(cell.get("r", "")) or column + 1
+            value = _joined_runs(cell.find("{*}is")) or cell.findtext("{*}v")
+            cells[column] = shared[int(value)] if value and cell.get("t") == "s" else value
+        yield {column: value for column, value in cells.items() if value}
+
+
+def _linked_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The paths that a part links to, both by link id and by the last word of the link's type."""
+    folder, name = posixpath.split(part)
+    listing = posixpath.join(folder, "_rels", f"{name}.rels")
+    parts = {}
+    for link in _elements(book, listing, "Relationship") if listing in book.namelist() else ():
+        path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+        parts[link.attrib["Id"]] = parts[posixpath.basename(link.get("Type", ""))] = path
+    return parts
+
+
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Stream a part's elements of one name, in any namespace, freeing each after use."""
+    with book.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
+
+
+def _joined_runs(item: ElementTree.Element | None) -> str:
+    if item is None:
+        return ""
+    return "".join(text.text or "" for text in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+
+
+def _column_number(address: str) -> int:
+    """1 for ``A7`` and 27 for ``AA7``; 0 for a cell without an address."""
+    number = 0
+    for letter in filter(str.isalpha, address.upper()):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
