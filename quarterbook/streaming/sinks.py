@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quarterbook.scratch import checkpoint
 from quarterbook.sources.store import Draft, Store, Table
 
 BatchWriter = Callable[[DataFrame, Draft], None]
@@ -21,12 +22,9 @@ def write_updates(
     """
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
-        changed.persist()
-        try:
-            with store.publish() as draft:
-                write(changed, draft)
-        finally:
-            changed.unpersist()
+        with store.publish() as draft:
+            # Every use of the batch itself would update the aggregation's state again.
+            write(checkpoint(changed), draft)
 
     return _start(aggregated.writeStream.outputMode("update").foreachBatch(publish), store, name, every)
 
