@@ -21,6 +21,12 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(values)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a few files to all cores, ahead of work that costs far more than moving them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -16,15 +16,15 @@ _COMMA_NUMBER = r"[+-]?(?:[0-9]++|[0-9]{1,3}(?:\.[0-9]{3})++),[0-9]+"
 def dot_amount(text: ColumnOrName) -> Column:
     """Text like ``1234.56`` or ``-1.2E3`` in cents; null if it is no such number or does not fit."""
     number = trimmed(text)
-    amount = number.try_cast(AMOUNT)
     # An exponent that outweighs all the digits settles the result. Casting would expand it in memory.
-    exponent = F.regexp_extract(number, "[eE](.+)", 1).try_cast("double")
-    reach = F.length(number) + 15
-    scientific = F.when(number.rlike(r"\A[+-]?[0.]+[eE]") | (exponent < -reach), F.lit(0).cast(AMOUNT)).when(
-        exponent <= reach, amount
-    )
-    return F.when(matches_whole(number, f"[+-]?{_MANTISSA}"), amount).when(
-        matches_whole(number, f"[+-]?{_MANTISSA}{_EXPONENT}"), scientific
+    exponent = F.regexp_substr(number, F.lit("(?<=[eE]).+")).try_cast("double")
+    reach = F.length(text) + 15
+    return (
+        F.when(matches_whole(text, f"[+-]?{_MANTISSA}"), as_column(text).try_cast(AMOUNT))
+        .when(~matches_whole(number, f"[+-]?{_MANTISSA}(?:{_EXPONENT})?"), None)
+        .when(number.rlike(r"\A[+-]?[0.]+[eE]") | (exponent < -reach), F.lit(0).cast(AMOUNT))
+        .when(exponent > reach, None)
+        .otherwise(number.try_cast(AMOUNT))
     )
 
 

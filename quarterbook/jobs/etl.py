@@ -12,7 +12,7 @@ from quarterbook.operators.names import name_counts
 from quarterbook.operators.registry import COMPANY_FIELDS, conform_registry, judge_tax_ids
 from quarterbook.scratch import checkpoint, materialize
 from quarterbook.sources import exports
-from quarterbook.sources.registry_files import open_registry_files, registry_rows
+from quarterbook.sources.registry_files import registry_records
 from quarterbook.sources.store import Store, Table
 
 TAX_ID_VERDICTS = Table(
@@ -50,15 +50,15 @@ def run_etl(
     stage ends up empty, ``MissingInputError`` is raised and the earlier exports stay current.
     """
     spark = store.spark
-    (wanted, tally), (links, opened_registry) = side_by_side(
+    (wanted, tally), (links, records) = side_by_side(
         spark, lambda: _read_archives(pages, archives, quarters, rules), lambda: _read_registry(pages, registry_files)
     )
-    registry = registry_rows(opened_registry).withColumn("src_order", F.struct("url", "row_no"))
+    registry = records.where("row_no IS NOT NULL").withColumn("src_order", F.struct("url", "row_no"))
     sources = tally.where("is_first")
     intake = sources.agg(F.count("member_no").alias("members"), F.count("file_format").alias("data_files")).select(
         wanted.selectExpr("count(*)").scalar().alias("periods"),
         "*",
-        opened_registry.selectExpr("coalesce(sum(array_size(records)), 0)").scalar().alias("registry_rows"),
+        records.selectExpr("count(row_no)").scalar().alias("registry_rows"),
     )
     (expenses, cleaning_counts), companies, intake_counts = side_by_side(
         spark,
@@ -70,7 +70,7 @@ def run_etl(
         _not_held(wanted, archives, discovery.ARCHIVE_KEY, "archive_not_held"),
         sources.select("source", "problem"),
         _not_held(links, registry_files, ("url",), "registry_not_held"),
-        opened_registry.selectExpr("url AS source", "problem"),
+        records.selectExpr("url AS source", "problem"),
     )
 
     with store.publish() as draft:
@@ -148,9 +148,9 @@ def _read_archives(
 
 
 def _read_registry(pages: DataFrame, registry_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The addresses of the current registry files, and these files opened."""
+    """The addresses of the current registry files, and their records."""
     links = materialize(discovery.registry_links(pages).selectExpr("csv_url AS url"), "registry-links").dropna()
-    return links, materialize(open_registry_files(registry_files.join(links, "url", "left_semi")), "registry-files")
+    return links, materialize(registry_records(registry_files.join(links, "url", "left_semi")), "registry-records")
 
 
 def _not_held(wanted: DataFrame, held: DataFrame, key: tuple[str, ...], problem: str) -> DataFrame:

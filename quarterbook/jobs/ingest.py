@@ -44,12 +44,12 @@ INGESTED = Table(
 )
 
 
-def stage_files(opened: DataFrame, store: Store, source: str = "file_path") -> DataFrame:
-    """Parse the opened files once, report those with a ``problem``, and return all for further reading."""
-    staged = materialize(opened, "opened-files")
+def report_bad_files(scanned: DataFrame, store: Store, source: str = "file_path") -> DataFrame:
+    """Run a scan once, publish the list of its files with a ``problem``, and return the rows of its records."""
+    staged = materialize(scanned, "scanned-files")
     with store.publish() as draft:
         report_skipped(draft, staged.withColumnRenamed(source, "source"))
-    return staged
+    return staged.where("row_no IS NOT NULL").drop("problem")
 
 
 def unpack_archives(archives: DataFrame, store: Store) -> DataFrame:
@@ -78,16 +78,16 @@ def ingest_archives(archives: DataFrame, store: Store, keywords: Sequence[str] =
 
         # The range lets the scan skip the parts of the table that hold only older archives.
         taken = archives.where(F.col("archive_id").between(lowest, highest)).join(unseen, "archive_id", "left_semi")
-        members = materialize(extraction.archive_claims(taken, keywords), "members")
-        record = members.groupBy("archive_id").agg(
+        lines = materialize(extraction.archive_claims(taken, keywords), "archive-lines")
+        record = lines.groupBy("archive_id").agg(
             F.expr("IF(count(archive_problem) = 0, 'done', 'unreadable') AS status"),
             F.lit(run_no).alias("run_no"),
-            F.count("member_no").alias("n_members"),
-            F.sum("rows_kept").alias("n_lines"),
+            F.expr("count_if(is_first AND member_no IS NOT NULL) AS n_members"),
+            F.count_if("is_claim").alias("n_lines"),
         )
         side_by_side(
             store.spark,
-            lambda: draft.append(LEDGER, extraction.claim_ledger(members)),
+            lambda: draft.append(LEDGER, lines.where("is_claim")),
             lambda: draft.append(INGESTED, record),
-            lambda: report_skipped(draft, members, append=True),
+            lambda: report_skipped(draft, lines, append=True),
         )

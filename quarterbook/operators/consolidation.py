@@ -23,16 +23,18 @@ _SUM_FATES = {
 
 
 def tally_archives(archives: DataFrame, rules: ledger.LineRules = ledger.DEFAULT_RULES) -> DataFrame:
-    """A :func:`ledger.tally_lines` for each member of the archives, from unzipping to totals in one stage.
+    """A partial :func:`ledger.tally_lines` of the archives, from unzipping to totals in one stage.
 
     No line is written or shuffled. Each member, and each archive without any, has exactly one row with
-    ``is_first``; those without claim lines have a ``problem`` and no ``fate``.
+    ``is_first``, which tells its ``source`` and ``problem``. Rows without a ``fate`` count no claim line.
     """
-    lines = extraction.claim_ledger(extraction.archive_claims(archives, rules.keywords), keep_empty=True)
-    judged = ledger.judge_lines(lines, replace(rules, keywords=(), amount_column="valor")).withColumns(
-        {"fate": F.expr("IF(row_no IS NULL, NULL, fate)"), "is_first": F.expr("coalesce(row_no, 1) = 1")}
+    records = extraction.archive_claims(archives, rules.keywords)
+    judged = ledger.judge_lines(records, replace(rules, keywords=(), amount_column="valor"))
+    about_file = ("archive_id", "member_no", "source", "file_format", "problem")
+    marked = judged.withColumns(
+        {"fate": F.expr("IF(is_claim, fate, NULL)")} | {name: F.expr(f"IF(is_first, {name}, NULL)") for name in about_file}
     )
-    return ledger.tally_lines(judged, ["archive_id", "member_no", "source", "file_format", "problem", "is_first"])
+    return ledger.tally_lines(marked, ["is_first", *about_file])
 
 
 def attach_identity(sums: DataFrame, registry: DataFrame) -> DataFrame:

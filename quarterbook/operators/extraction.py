@@ -18,7 +18,6 @@ COLUMN_PATTERNS = {
     "amount_at": "SALDO_FINAL|VALOR",
     "description_at": r"\ADESCRICAO\z",
 }
-FILE_COUNTS = ("rows_read", "rows_matched", "rows_kept")
 
 
 def normalize_headers(opened: DataFrame) -> DataFrame:
@@ -42,56 +41,41 @@ def resolved_columns(opened: DataFrame) -> DataFrame:
     )
 
 
-def select_claims(opened: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) -> DataFrame:
-    """Reduce each file's ``records`` to its claim lines, and add its ``status`` and :data:`FILE_COUNTS`.
+def claim_records(opened: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) -> DataFrame:
+    """The claim lines of all files, and what is needed to report on the files, from one pass over them.
 
-    In a file without a description column, every record is a claim line. The status is ``ok`` or says
-    why nothing is kept: ``ignored``, ``unreadable``, ``no_claims``, ``no_key`` or ``no_amount``.
-    ``problem`` says it in more detail, and is null for ``ok``.
+    Rows with ``is_claim`` are the ledger: the file's columns, ``reg_ans``, ``valor`` as written and
+    ``descricao``. Besides, every file has exactly one row with ``is_first``, which tells its
+    ``problem``, if any. Further problems are ``no_key`` and ``no_amount``.
     """
-
-    def is_claim(record: Column) -> Column:
-        description = delimited.values_at(delimited.raw_fields(record), F.array("description_at"))
-        return F.isnull("description_at") | contains_keyword(description[0], keywords)
-
-    matched = compute_once(
-        locate_columns(opened),
-        rows_read=F.expr("bigint(coalesce(array_size(records), 0))"),
-        records=F.filter("records", is_claim),
-    )
-    status = F.expr(f"""
-        CASE WHEN problem = '{NOT_A_DATA_FILE}' THEN 'ignored'
-             WHEN problem IS NOT NULL THEN 'unreadable'
-             WHEN size(records) = 0 THEN 'no_claims'
-             WHEN key_at IS NULL THEN 'no_key'
-             WHEN amount_at IS NULL THEN 'no_amount'
-             ELSE 'ok' END""")
+    located = locate_columns(opened).withColumn("problem", F.coalesce("problem", _missing_column()))
+    usable = located.withColumn("records", F.expr("IF(problem IS NULL, records, NULL)"))
+    records = _tested_records(usable, keywords).withColumn("is_first", F.expr("coalesce(row_no, 1) = 1"))
     return (
-        matched.withColumns({"status": status, "rows_matched": F.expr("bigint(coalesce(array_size(records), 0))")})
-        .withColumns(
-            {
-                "rows_kept": F.expr("IF(status = 'ok', rows_matched, 0)"),
-                "records": F.expr("IF(status = 'ok', records, NULL)"),
-                "problem": F.expr("coalesce(problem, nullif(status, 'ok'))"),
-            }
-        )
-        .drop("header")
+        records.where("is_claim OR is_first")
+        .withColumns({"reg_ans": trimmed(delimited.value_at("key_at")), "valor": delimited.value_at("amount_at")})
+        .drop("header", "fields", "separator", *COLUMN_PATTERNS)
     )
 
 
-def claim_ledger(selected: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per selected record: the file's columns, ``reg_ans``, ``valor`` as written, and ``descricao``.
+def file_report(opened: DataFrame, key: Sequence[str], keywords: Sequence[str] = CLAIM_KEYWORDS) -> DataFrame:
+    """Per file ``key``: its ``status``, ``rows_read``, ``rows_matched`` by the keywords, and ``rows_kept``.
 
-    With ``keep_empty``, a file without claim lines keeps one row, whose ``row_no`` is null.
+    The status is ``ok`` or says why nothing is kept: ``ignored``, ``unreadable``, ``no_claims``,
+    ``no_key`` or ``no_amount``.
     """
-    lines = delimited.explode_records(selected, F.array(*COLUMN_PATTERNS), keep_empty)
-    return lines.withColumns(
-        {
-            "reg_ans": trimmed(F.expr("fields[0]")),
-            "valor": F.expr("fields[1]"),
-            "descricao": F.expr("IF(description_at IS NULL, '', fields[2])"),
-        }
-    ).drop("fields", "separator", *COLUMN_PATTERNS)
+    counted = (
+        _tested_records(locate_columns(opened), keywords)
+        .groupBy(*key, "problem", _missing_column().alias("missing"))
+        .agg(F.count("row_no").alias("rows_read"), F.count_if("is_claim").alias("rows_matched"))
+    )
+    status = F.expr(f"""
+        CASE WHEN problem = '{NOT_A_DATA_FILE}' THEN 'ignored'
+             WHEN problem IS NOT NULL THEN 'unreadable'
+             WHEN rows_matched = 0 THEN 'no_claims'
+             ELSE coalesce(missing, 'ok') END""")
+    kept = "IF(status = 'ok', rows_matched, 0) AS rows_kept"
+    return counted.withColumn("status", status).selectExpr(*key, "status", "rows_read", "rows_matched", kept)
 
 
 def named_archives(archives: DataFrame) -> DataFrame:
@@ -105,11 +89,23 @@ def archive_problem() -> Column:
 
 
 def archive_claims(archives: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) -> DataFrame:
-    """:func:`select_claims` for every member of the archives, and one row for each archive without members."""
-    members = select_claims(open_filings(members_as_files(unpack(named_archives(archives)))), keywords)
-    return members.withColumns(
+    """The :func:`claim_records` of the archives' members. An archive without members counts as one file."""
+    members = open_filings(members_as_files(unpack(named_archives(archives)))).withColumns(
         {"source": F.concat_ws("!", "source", "file_path"), "problem": F.coalesce(archive_problem(), "problem")}
     )
+    return claim_records(members, keywords)
+
+
+def _tested_records(located: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Each record with its ``descricao`` and ``is_claim``. In a file without descriptions, all are claims."""
+    description = F.when(F.isnull("description_at"), "").otherwise(delimited.value_at("description_at"))
+    records = delimited.explode_records(located).withColumn("descricao", description)
+    passes = F.isnull("description_at") | contains_keyword("descricao", keywords)
+    return compute_once(records, is_claim=F.isnotnull("row_no") & passes)
+
+
+def _missing_column() -> Column:
+    return F.expr("CASE WHEN key_at IS NULL THEN 'no_key' WHEN amount_at IS NULL THEN 'no_amount' END")
 
 
 def _leftmost(pattern: str) -> Column:

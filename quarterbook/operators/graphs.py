@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.keys import lookup
-from quarterbook.scratch import checkpoint, materialize
+from quarterbook.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected edges ``(node, other)`` with one node of its ``component``.
 
-    Each pass merges every node into the neighbour with the lowest hash, or leaves it alone if its own
-    is lower, and goes on with the edges between the merged nodes (Łącki, Mirrokni and Włodarczyk,
-    "Connected components at scale via local contractions", 2018). Finished components drop out, so
-    the passes shrink geometrically. Loops and edges with a null end are ignored.
+    In each pass a node chooses the one with the lowest hash among itself and its neighbours, and merges
+    into that one's choice. The next pass has only the edges between merged nodes, so the work shrinks
+    geometrically (after Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+    contractions", 2018). Loops and edges with a null end are ignored.
     """
     merges = []
     edges = materialize(_in_both_directions(edges), "edges")
     while not edges.isEmpty():
         choices = edges.selectExpr("node", "explode(array(node, other)) AS choice")
         lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges))))
-        merged = checkpoint(choices.groupBy("node").agg(lowest.alias("component")))
-        merged = checkpoint(_relabelled(merged, "component", merged))
+        chosen = choices.groupBy("node").agg(lowest.alias("component"))
+        merged = materialize(_relabelled(chosen, "component", chosen), "merges")
         merges.append(merged)
         contracted = _relabelled(_relabelled(edges, "node", merged), "other", merged)
         edges = materialize(contracted.where("node != other").distinct(), "edges")

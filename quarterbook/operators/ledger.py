@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterbook.frames import compute_once
 from quarterbook.functions import money
 from quarterbook.functions.periods import PERIOD
-from quarterbook.functions.text import contains_keyword, trimmed
+from quarterbook.functions.text import contains_keyword, trimmed_key
 
 # A line is about claims if its description contains one of these words.
 CLAIM_KEYWORDS = ("EVENTO", "SINISTRO")
@@ -37,7 +37,7 @@ DEFAULT_RULES = LineRules()
 
 def filer_key() -> Column:
     """The line's trimmed ``reg_ans``, or null if it names no filer."""
-    key = trimmed("reg_ans")
+    key = trimmed_key("reg_ans")
     return F.when(~key.isin(*BLANK_KEYS), key)
 
 
@@ -54,16 +54,16 @@ def keyword_lines(lines: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) ->
 def judge_lines(lines: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """Add each line's ``fate``, the first of :data:`LINE_FATES` that applies, and a claim's ``amount``."""
     parse = money.dot_or_comma_amount if rules.decimal_comma else money.dot_amount
-    is_claim = contains_keyword("descricao", rules.keywords) if rules.keywords else F.lit(True)
-    flagged = lines.withColumns({"reg_ans": filer_key(), "is_claim": is_claim})
-    amount = F.when(F.expr("is_claim AND reg_ans IS NOT NULL"), parse(rules.amount_column))
+    has_keyword = contains_keyword("descricao", rules.keywords) if rules.keywords else F.lit(True)
+    flagged = lines.withColumns({"reg_ans": filer_key(), "_has_keyword": has_keyword})
+    amount = F.when(F.expr("_has_keyword AND reg_ans IS NOT NULL"), parse(rules.amount_column))
     fate = F.expr("""
-        CASE WHEN NOT is_claim THEN 'other'
+        CASE WHEN NOT _has_keyword THEN 'other'
              WHEN reg_ans IS NULL THEN 'blank_key'
              WHEN amount IS NULL THEN 'unparsable'
              WHEN amount <= 0 THEN 'non_positive'
              ELSE 'kept' END""")
-    return compute_once(flagged, amount=amount).withColumn("fate", fate).drop("is_claim")
+    return compute_once(flagged, amount=amount).withColumn("fate", fate).drop("_has_keyword")
 
 
 def claim_lines(lines: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame:

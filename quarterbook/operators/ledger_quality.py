@@ -10,6 +10,7 @@ from quarterbook.functions import money
 from quarterbook.functions.periods import PERIOD, date_quarter, iso_date, utc_day
 from quarterbook.functions.text import is_present
 from quarterbook.operators import ledger
+from quarterbook.scratch import materialize
 
 DELIVERY_COLUMNS = ("line_id", "received_at")
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -36,10 +37,17 @@ def date_quarters(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Sets of lines with equal content: their columns, ``first_line_id``, ``n_rows`` and ``n_line_ids``."""
+    """Sets of lines with equal content: their columns, ``first_line_id``, ``n_rows`` and ``n_line_ids``.
+
+    Few lines are repeated, so a hash of each is counted first. Only the suspects are then grouped by
+    their whole content, which also means that a hash collision cannot produce a wrong set.
+    """
     content = [name for name in lines.columns if name not in DELIVERY_COLUMNS]
+    hashed = lines.withColumn("_hash", F.xxhash64(*content))
+    suspects = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated-hashes")
     return (
-        lines.groupBy(*content)
+        hashed.join(suspects, "_hash", "left_semi")
+        .groupBy(*content)
         .agg(
             F.min("line_id").alias("first_line_id"),
             F.count("*").alias("n_rows"),

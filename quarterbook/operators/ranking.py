@@ -77,8 +77,11 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles
     task's memory; here only the two neighbours of each quantile leave the distributed sort.
     """
     ranked = with_group_position(rows.select(*group, value), group, [value])
-    measures = []
-    for name, fraction in quantiles.items():
-        weight = F.expr(f"1 - abs(pos - 1 - {fraction:.9f}BD * (group_size - 1))").try_cast("decimal(10,9)")
-        measures.append(F.sum(F.when(weight > 0, weight * F.col(value))).cast("double").alias(name))
-    return ranked.groupBy(*group, "group_size").agg(*measures)
+    # A row's distance from the point at which a quantile lies. Those closer than 1 share it between them.
+    gaps = {name: f"abs(pos - 1 - {fraction!r}D * (group_size - 1))" for name, fraction in quantiles.items()}
+    neighbours = ranked.where(" OR ".join(f"{gap} < 1" for gap in gaps.values()))
+    weighted = (
+        F.expr(f"double(sum(CAST(greatest(1 - {gap}, 0) AS DECIMAL(10,9)) * `{value}`)) AS `{name}`")
+        for name, gap in gaps.items()
+    )
+    return neighbours.groupBy(*group, "group_size").agg(*weighted)

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.frames import spread
 from quarterbook.functions.text import wildcard_regex
 from quarterbook.operators.keys import lookup
 from quarterbook.scratch import materialize
 
-# Every text contains the piece of length 0, which serves the terms that are all wildcards.
-_PIECE_LENGTHS = (0, 1, 2, 3, 5, 8)
+# In bytes. Every text contains the piece of length 0, which serves the terms that are all wildcards.
+_PIECE_LENGTHS = (0, 1, 3, 8)
 
 
 def search_registry(companies: DataFrame, term: str | None = None, uf: str | None = None) -> DataFrame:
@@ -16,52 +17,51 @@ def search_registry(companies: DataFrame, term: str | None = None, uf: str | Non
     if uf:
         companies = companies.where(F.col("uf") == uf.upper())
     if term:
-        companies = companies.where(_is_match(F.lower("razao_social"), wildcard_regex(F.lower(F.lit(term)))))
+        companies = companies.where(_is_match(F.lower("razao_social"), F.lower(F.lit(term))))
     return companies
 
 
 def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
     """Each company with every lower-case ``term`` that it matches.
 
-    Terms are not tried against all companies. A match must contain each literal piece of the term, so
-    the term's rarest piece is joined to the pieces of the companies' texts, and only these candidates
-    are tested.
+    Terms are not tried against all companies. A match must contain every literal piece of the term,
+    so one such piece is joined to the pieces of the companies' texts, and only these candidates are
+    tested. Each term uses the piece that the fewest other terms have, which keeps the candidates per
+    company few however many terms there are.
     """
-    pieces = materialize(_term_pieces(terms.select("term").distinct()), "term-pieces")
-    lengths = pieces.agg(F.collect_set(F.length("piece"))).first()[0]
-    company_pieces = _company_pieces(companies, lengths or [0])
-
-    frequencies = company_pieces.join(pieces.select("piece").distinct(), "piece").groupBy("piece").count()
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "piece")
-    rarest = lookup(pieces, frequencies, ["piece"]).groupBy("term").agg(F.min_by("piece", rarity).alias("piece"))
-    probes = materialize(rarest.withColumn("pattern", wildcard_regex("term")), "term-probes")
-
-    # A piece that occurs twice in a text counts at its first place only.
-    candidates = company_pieces.join(probes, "piece").where("instr(searched, piece) = place")
-    return candidates.where(_is_match(F.col("lower_name"), F.col("pattern"))).select("term", *companies.columns)
+    pieces = _term_pieces(terms.select("term").distinct())
+    counted = lookup(pieces, pieces.groupBy("piece").count(), ["piece"])
+    rarest = counted.groupBy("term").agg(F.min_by("piece", F.struct("count", "piece")).alias("piece"))
+
+    searched = (
+        spread(companies)
+        .withColumn("lower_name", F.lower("razao_social"))
+        .withColumn("text", F.concat_ws("%", "lower_name", "cnpj").cast("binary"))
+        .withColumn("n", F.explode(F.lit(list(_PIECE_LENGTHS))))
+    )
+    candidates = _with_pieces(searched).join(materialize(rarest, "term-pieces"), "piece")
+    first_occurrences = candidates.where("n = 0 OR NOT contains(substr(text, 1, place + n - 2), piece)")
+    return first_occurrences.where(_is_match(F.col("lower_name"), F.col("term"))).select("term", *companies.columns)
 
 
-def _is_match(lower_name: Column, pattern: Column) -> Column:
-    return F.regexp_like(lower_name, pattern) | F.regexp_like("cnpj", pattern)
+def _is_match(lower_name: Column, term: Column) -> Column:
+    literal = F.btrim(term, F.lit("%"))
+    pattern = wildcard_regex(term)
+    return F.when(
+        literal.contains("%") | literal.contains("_"), F.regexp_like(lower_name, pattern) | F.regexp_like("cnpj", pattern)
+    ).otherwise(lower_name.contains(literal) | F.col("cnpj").contains(literal))
 
 
 def _term_pieces(terms: DataFrame) -> DataFrame:
-    """Each term with all its wildcard-free pieces of the greatest indexed length that it has."""
-    longest_literal = "array_max(transform(split(term, '[%_]'), literal -> length(literal)))"
-    return (
-        terms.selectExpr("term", f"array_max(filter(array{_PIECE_LENGTHS}, n -> n <= {longest_literal})) AS n")
-        .selectExpr("term", "explode(array_distinct(transform(sequence(1, length(term) - n + 1), at -> substr(term, at, n)))) AS piece")
-        .where("piece NOT RLIKE '[%_]'")
-    )
-
-
-def _company_pieces(companies: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each company with every ``piece`` of the given lengths in its name and tax ID, and the piece's ``place``."""
-    places = "sequence(1, IF(n = 0, 1, greatest(length(searched) - n + 1, 1)))"
-    return (
-        companies.withColumn("lower_name", F.lower("razao_social"))
-        .withColumn("searched", F.concat_ws("%", "lower_name", "cnpj"))
-        .withColumn("n", F.explode(F.lit(lengths)))
-        .withColumn("place", F.explode(F.expr(places)))
-        .withColumn("piece", F.expr("substr(searched, place, n)"))
-    )
+    """Each term with the pieces, as long as possible, of its longest stretch without wildcards."""
+    stretches = "transform(split(term, '[%_]'), stretch -> struct(octet_length(stretch), binary(stretch) AS text))"
+    longest = terms.selectExpr("term", f"array_max({stretches}).text AS text")
+    sized = longest.withColumn("n", F.expr(f"array_max(filter(array{_PIECE_LENGTHS}, n -> n <= length(text)))"))
+    return _with_pieces(sized).select("term", "piece")
+
+
+def _with_pieces(rows: DataFrame) -> DataFrame:
+    """One row for each ``piece`` of ``n`` bytes in the binary ``text``, with its ``place``."""
+    places = "sequence(1, IF(n = 0, 1, greatest(length(text) - n + 1, 1)))"
+    placed = rows.where("n <= length(text)").withColumn("place", F.explode(F.expr(places)))
+    return placed.withColumn("piece", F.expr("substr(text, place, n)"))

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.frames import spread
 from quarterbook.jobs import ingest
 from quarterbook.operators import extraction
 from quarterbook.sources import delimited, filings, registry_files
@@ -13,6 +14,8 @@ from quarterbook.sources.store import Store
 
 BACKFILL_UNTIL = datetime(2025, 1, 1, tzinfo=UTC)
 
+_FOR_REPORT = ("file_path", "row_no", "problem")
+
 
 def explode_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack every archive into a table of members, and list these with their size and checksum."""
@@ -42,37 +45,37 @@ def detect_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of all delimited filings as text, each file in its own dialect. Bad files are reported."""
-    return _text_records(filings.open_delimited(read_input(spark, data_dir, "filing_files")), Store(spark, out_dir))
+    return _text_records(filings.open_delimited(_files(spark, data_dir)), Store(spark, out_dir))
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows of every workbook's first sheet as text. Bad files are reported."""
-    return _text_records(filings.open_workbooks(read_input(spark, data_dir, "filing_files")), Store(spark, out_dir))
+    return _text_records(filings.open_workbooks(_files(spark, data_dir)), Store(spark, out_dir))
 
 
 def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of each filing holds the filer and which the amount, and whether it has descriptions."""
-    resolved = extraction.resolved_columns(filings.open_filings(read_input(spark, data_dir, "filing_files")))
+    resolved = extraction.resolved_columns(filings.open_filings(_files(spark, data_dir)))
     return resolved.select("file_id", "header", "key_column", "amount_column", "has_description", "usable")
 
 
 def extract_claim_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One ledger of the claim lines in filings of any format and layout. Files that give none are reported."""
-    selected = extraction.select_claims(filings.open_filings(read_input(spark, data_dir, "filing_files")))
-    lines = extraction.claim_ledger(ingest.stage_files(selected, Store(spark, out_dir)))
-    return lines.select("file_id", "reg_ans", "trimestre", "ano", "valor", "descricao")
+    columns = ("file_id", "reg_ans", "trimestre", "ano", "valor", "descricao")
+    records = extraction.claim_records(filings.open_filings(_files(spark, data_dir)))
+    lines = ingest.report_bad_files(records.select(*columns, "is_claim", *_FOR_REPORT), Store(spark, out_dir))
+    return lines.where("is_claim").select(*columns)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed file, how many records were read, matched and kept, and why it was skipped."""
-    selected = extraction.select_claims(filings.open_filings(read_input(spark, data_dir, "filing_files")))
-    return selected.select("file_id", "status", *extraction.FILE_COUNTS)
+    return extraction.file_report(filings.open_filings(_files(spark, data_dir)), ["file_id"])
 
 
 def scan_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of all registry files, numbered in file order. Files that give none are reported."""
-    opened = registry_files.open_registry_files(read_input(spark, data_dir, "registry_files"))
-    return registry_files.registry_rows(ingest.stage_files(opened, Store(spark, out_dir), source="url"))
+    records = registry_files.registry_records(read_input(spark, data_dir, "registry_files"))
+    return ingest.report_bad_files(records, Store(spark, out_dir), source="url")
 
 
 def resume_archive_ingest(
@@ -86,5 +89,10 @@ def resume_archive_ingest(
     return store.read(ingest.INGESTED)
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "filing_files"))
+
+
 def _text_records(opened: DataFrame, store: Store) -> DataFrame:
-    return filings.text_records(ingest.stage_files(opened, store)).select("file_id", "row_no", "header", "fields")
+    records = filings.text_records(opened).select("file_id", "header", "fields", *_FOR_REPORT)
+    return ingest.report_bad_files(records, store).select("file_id", "row_no", "header", "fields")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbook.frames import spread
 from quarterbook.sources import zipped
 
 
@@ -17,7 +18,7 @@ def unpack(archives: DataFrame) -> DataFrame:
     escape a folder or overwrite another.
     """
     schema = StructType([*archives.drop("file_bytes").schema, *from_arrow_schema(zipped.MEMBER_COLUMNS)])
-    return archives.mapInArrow(zipped.unpack_batches, schema)
+    return spread(archives).mapInArrow(zipped.unpack_batches, schema)
 
 
 def members_as_files(members: DataFrame) -> DataFrame:

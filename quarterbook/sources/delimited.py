@@ -2,8 +2,8 @@
 
 Spark's CSV source applies one dialect and one column order to all files of a scan, and silently
 misreads the others. Here each file is a row and its dialect a column, so any mix of files is read
-in one stage without a shuffle. All patterns are possessive: they run in linear time and constant
-stack, whatever the size of a file or field.
+in one stage without a shuffle. No pattern can backtrack: all run in linear time and constant stack,
+whatever the size of a file or field.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,12 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _FALLBACK_ENCODING = "ISO-8859-1"
 
 # In these templates, %1$s is the file's separator and %2$s the number of them that a record may hold.
-_IN_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^%1$s\r\n]++|\r(?!\n))*+'
+_IN_QUOTES = '(?>[^"]*)(?:""[^"]*)*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?>[^%1$s\r\n]*)(?:\r(?!\n)[^%1$s\r\n]*)*+'
 _BLANK_LINES = r"(?:\r?\n)*+"
 _RECORD = rf"(?!\z)({_FIELD}(?:[%1$s]{_FIELD}){{0,%2$s}}+)(?:(?:\r?\n)++|\z)"
 # Where no record can be read, the rest of the file matches instead and yields an empty record.
 _RECORD_OR_REST = rf"\G{_BLANK_LINES}(?:{_RECORD}|(?s:.++))"
-_FIELD_START = f'((?:"{_IN_QUOTES}"?+)?+'
 _QUOTED_FIELD = rf'(?<![^{"".join(SEPARATORS)}\n])"{_IN_QUOTES}"?+'
 _QUOTED_AND_TAIL = rf'(?s)"({_IN_QUOTES})"(.*)'
 
@@ -62,7 +61,7 @@ def with_dialect(files: DataFrame) -> DataFrame:
         {
             "encoding": F.when(is_utf8("file_bytes"), "UTF-8").otherwise(_FALLBACK_ENCODING),
             "has_bom": has_byte_order_mark("file_bytes"),
-            "n_columns": F.array_size(raw_fields(F.col("_line"))),
+            "n_columns": F.array_size(_raw_fields("_line")),
         }
     ).drop("_line")
 
@@ -70,14 +69,14 @@ def with_dialect(files: DataFrame) -> DataFrame:
 def split_records(texts: DataFrame) -> DataFrame:
     """Replace each file's ``text`` by its ``header``, its further ``records`` and its ``problem``.
 
-    Needs the column ``separator``. Records are raw text for :func:`raw_fields`. The problem is null,
+    Needs the column ``separator``. Records are raw text for :func:`explode_records`. The problem is null,
     ``no_header``, ``no_separator``, ``unclosed_quote`` or ``long_record``; with a problem, header and
     records are null, since one bad record puts the whole file's dialect in doubt.
     """
     any_width = _for_file(_RECORD_OR_REST, F.lit(""))
-    first_record = F.call_function("regexp_extract", F.col("text"), any_width)
-    with_header = texts.withColumn("header", F.transform(raw_fields(first_record), unquoted))
-    header_width = _for_file(_RECORD_OR_REST, F.greatest(F.array_size("header") - 1, F.lit(0)))
+    first = compute_once(texts, header=F.call_function("regexp_extract", F.col("text"), any_width))
+    with_header = first.withColumn("header", F.transform(_raw_fields("header"), unquoted))
+    header_width = _for_file(_RECORD_OR_REST, F.expr("greatest(array_size(header) - 1, 0)"))
     split = with_header.withColumn("records", F.regexp_extract_all("text", header_width, 1))
 
     problem = (
@@ -87,56 +86,51 @@ def split_records(texts: DataFrame) -> DataFrame:
         .when(_is_complete(F.regexp_extract_all("text", any_width, 1)), "long_record")
         .otherwise("unclosed_quote")
     )
-    return (
-        compute_once(split, problem=problem, header=F.col("header"), records=F.col("records"))
-        .withColumns(
-            {
-                "header": F.expr("IF(problem IS NULL, header, NULL)"),
-                "records": F.expr("IF(problem IS NULL, slice(records, 2, size(records)), NULL)"),
-            }
-        )
-        .drop("text")
+    return compute_once(
+        split.withColumn("problem", problem).drop("text"),
+        problem=F.col("problem"),
+        header=F.expr("IF(problem IS NULL, header, NULL)"),
+        records=F.expr("IF(problem IS NULL, slice(records, 2, size(records)), NULL)"),
     )
 
 
-def raw_fields(record: Column) -> Column:
-    """A record's fields, still in their quotes, by the row's ``separator``."""
-    separator = F.col("separator")
-    after_separator = F.concat(F.lit("["), separator, F.lit(f"]{_FIELD_START}[^"), separator, F.lit("]*+)"))
-    quote_aware = F.regexp_extract_all(F.concat(separator, record), after_separator, 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, F.concat(F.lit("\\"), separator)))
+def explode_records(files: DataFrame) -> DataFrame:
+    """One row per record, with ``row_no`` from 1 and its ``fields``, which still have to be :func:`unquoted`.
+
+    A file without records keeps one row, whose ``row_no`` is null, so that its problem can be reported.
+    """
+    rows = files.select("*", F.posexplode_outer("records").alias("row_no", "fields")).drop("records")
+    return compute_once(rows, row_no=F.expr("row_no + 1L"), fields=_raw_fields("fields"))
 
 
 def unquoted(field: Column) -> Column:
     """A raw field's value, never trimmed; null if it is empty, quoted or not."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_AND_TAIL, 1), F.lit('""'), F.lit('"'))
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    undoubled = F.replace(F.regexp_extract(field, _QUOTED_AND_TAIL, 1), F.lit('""'), F.lit('"'))
     return (
         F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_AND_TAIL, 2)))
-        .otherwise(field)
+        .when(~field.startswith('"'), field)
+        .when(~inner.contains('"'), inner)
+        .otherwise(F.concat(undoubled, F.regexp_extract(field, _QUOTED_AND_TAIL, 2)))
     )
 
 
-def values_at(fields: ColumnOrName, positions: ColumnOrName) -> Column:
-    """The values of the raw fields at an array of zero-based positions; null where there is no such field."""
-    return F.transform(F.transform(positions, lambda position: F.get(fields, position)), unquoted)
+def value_at(position: str) -> Column:
+    """The value of the record's field at the zero-based position in the named column; null if there is none."""
+    return unquoted(F.get("fields", position))
 
 
-def explode_records(files: DataFrame, positions: ColumnOrName, keep_empty: bool = False) -> DataFrame:
-    """One row per record, with ``row_no`` from 1 and the values at ``positions`` as ``fields``.
-
-    With ``keep_empty``, a file without records keeps one row, whose ``row_no`` is null.
-    """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    rows = files.select("*", explode("records").alias("row_no", "fields")).drop("records")
-    split = rows.withColumns({"row_no": F.expr("row_no + 1L"), "fields": raw_fields(F.col("fields"))})
-    # Kept apart from the next step, which would otherwise split the record again for every position.
-    return compute_once(compute_once(split, fields=F.col("fields")), fields=values_at("fields", positions))
+def all_values() -> Column:
+    """The values of the record's fields, padded with nulls to the length of the header."""
+    padding = F.expr("array_repeat(CAST(NULL AS STRING), size(header) - size(fields))")
+    return F.concat(F.transform("fields", unquoted), padding)
 
 
-def all_positions() -> Column:
-    """The position of every name in the row's ``header``."""
-    return F.expr("sequence(0, array_size(header) - 1)")
+def _raw_fields(record: str) -> Column:
+    """The fields of the named column, still in their quotes, by the row's ``separator``."""
+    field = F.concat(F.lit("["), "separator", F.lit(f']((?:"{_IN_QUOTES}"?+)?+[^'), "separator", F.lit("]*)"))
+    quote_aware = F.regexp_extract_all(F.concat("separator", record), field, 1)
+    return F.when(F.col(record).contains('"'), quote_aware).otherwise(F.split(record, F.concat(F.lit("\\"), "separator")))
 
 
 def _for_file(template: str, most_separators: Column) -> Column:

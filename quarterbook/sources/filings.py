@@ -66,8 +66,8 @@ def open_filings(files: DataFrame) -> DataFrame:
 
 
 def text_records(opened: DataFrame) -> DataFrame:
-    """One row per record of opened files, with ``row_no`` and one entry of ``fields`` per header name."""
-    return delimited.explode_records(opened, delimited.all_positions())
+    """One row per record, with ``row_no`` and a value in ``fields`` per header name, or one row for a file without."""
+    return delimited.explode_records(opened).withColumn("fields", delimited.all_values())
 
 
 def _first_sheet_as_csv(content: Column) -> Column:

@@ -16,8 +16,17 @@ HEADERS = {
 }
 
 
-def open_registry_files(files: DataFrame) -> DataFrame:
-    """One row per ``url`` with its ``records``, or with the ``problem`` for which it gives none."""
+def registry_records(files: DataFrame) -> DataFrame:
+    """One row per record, with ``url``, ``row_no`` and the five registry columns as unconverted text.
+
+    A file that gives no records keeps one row, with its ``problem`` and a null ``row_no``.
+    """
+    values = (delimited.value_at(column).alias(column) for column in HEADERS)
+    return delimited.explode_records(_opened(files)).select("url", "row_no", *values, "problem")
+
+
+def _opened(files: DataFrame) -> DataFrame:
+    """Each file's ``records`` and the position of each registry column, or its ``problem``."""
     texts = files.select(
         "url",
         delimited.is_utf8("file_bytes").alias("is_utf8"),
@@ -32,19 +41,8 @@ def open_registry_files(files: DataFrame) -> DataFrame:
              WHEN registro_ans IS NULL THEN 'no_registration_column'
              WHEN cnpj IS NULL THEN 'no_cnpj_column'
              WHEN size(records) = 0 THEN 'no_records' END""")
-    return located.withColumn("problem", problem).select(
-        "url",
-        "problem",
-        "separator",
-        F.array(*HEADERS).alias("positions"),
-        F.expr("IF(problem IS NULL, records, NULL) AS records"),
-    )
-
-
-def registry_rows(opened: DataFrame) -> DataFrame:
-    """One row per record, with ``url``, ``row_no`` and the five registry columns as unconverted text."""
-    columns = (f"fields[{place}] AS {column}" for place, column in enumerate(HEADERS))
-    return delimited.explode_records(opened, "positions").selectExpr("url", "row_no", *columns)
+    judged = located.withColumn("problem", problem)
+    return judged.selectExpr("url", "problem", "separator", *HEADERS, "IF(problem IS NULL, records, NULL) AS records")
 
 
 def _position(names: tuple[str, ...]) -> Column:
