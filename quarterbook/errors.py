@@ -1,4 +1,4 @@
-"""Failures that a job raises on purpose, before it publishes anything."""
+"""Errors that the library raises on purpose. A job that raises one has published nothing."""
 
 
 class QuarterbookError(Exception):
@@ -11,3 +11,7 @@ class MissingInputError(QuarterbookError):
 
 class ConstraintError(QuarterbookError):
     """Rows break a declared type, a row rule, a unique key or a foreign key."""
+
+
+class InvalidPageError(QuarterbookError, ValueError):
+    """A page number or page size is out of range."""

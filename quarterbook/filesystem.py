@@ -42,5 +42,9 @@ class Folder:
             stream.close()
         return not self._files.exists(target) and self._files.rename(pending, target)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for folders that this run created."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -6,7 +6,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def any_row(rows: DataFrame) -> Row | None:
+    """One of the rows, or ``None``, for checks that expect none.
+
+    A plain ``first`` would try ever more partitions, one job after another. A top-1 reads all at once.
+    """
+    return rows.orderBy(rows.columns[0]).first()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor() as pool:

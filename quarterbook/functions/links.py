@@ -24,8 +24,8 @@ _MARKUP = (
 _HREF_ATTRIBUTE_GROUP = 2
 _ATTRIBUTE_VALUE = r"""(?s)=\s*+(["']?+)(.*)\1\z"""
 
-_REFERENCE_OR_TEXT = r"&#[0-9]+;?|&#[xX]\p{XDigit}+;?|&\p{Alnum}*[;=]?|[^&]+"
-_NAMED_REFERENCES = json.dumps({f"&{name}": text for name, text in html5.items()}, separators=(",", ":"))
+_ESCAPE_OR_TEXT = r"&#[0-9]+;?|&#[xX]\p{XDigit}+;?|&\p{Alnum}*[;=]?|[^&]+"
+_NAMED_ESCAPES = json.dumps({f"&{name}": text for name, text in html5.items()}, separators=(",", ":"))
 
 
 def anchor_links(html: ColumnOrName) -> Column:
@@ -36,10 +36,10 @@ def anchor_links(html: ColumnOrName) -> Column:
 
 
 def _decoded(value: Column) -> Column:
-    """An attribute value with character references such as ``&amp;`` and ``&#47;`` replaced."""
-    named = F.from_json(F.lit(_NAMED_REFERENCES), "map<string,string>")
+    """An attribute value with character escapes such as ``&amp;`` and ``&#47;`` replaced."""
+    named = F.from_json(F.lit(_NAMED_ESCAPES), "map<string,string>")
     pieces = F.transform(
-        F.regexp_extract_all(value, F.lit(_REFERENCE_OR_TEXT), 0),
+        F.regexp_extract_all(value, F.lit(_ESCAPE_OR_TEXT), 0),
         lambda piece: F.when(~piece.startswith("&"), piece)
         .when(piece == "&amp;", "&")
         .when(piece.startswith("&#"), _numbered_character(piece))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Every code point with Unicode's White_Space property. Spark's own trim knows the plain space only.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
+_ASCII_SPACES = (*range(0x09, 0x0E), 0x20)
+_OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
+
 # Covers every letter whose capital form is several letters, which a case-blind search cannot see.
 _MAY_EXPAND_IN_CAPITALS = r"[ß\x{149}-\x{FFFF}]"
 

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 
 from quarterbook.jobs import etl, warehouse
+from quarterbook.sources import exports
 from quarterbook.sources.store import Store
 
 
-def filings_to_dashboard(pages: DataFrame, archives: DataFrame, registry_files: DataFrame, store: Store) -> None:
-    """Publish the exports, the warehouse tables loaded from them, and the dashboard, in this order.
+def filings_to_dashboard(pages: DataFrame, archives: DataFrame, registry_files: DataFrame, store: Store) -> DataFrame:
+    """Publish the exports, the warehouse tables loaded from them, and the dashboard, which is returned.
 
     Each step replaces its outputs, so after a stop it is enough to run the job again.
     """
     etl.run_etl(pages, archives, registry_files, store)
-    warehouse.load_exports(store.current(), store)
-    loaded = store.current()
-    # A load rebuilds a dashboard that is already there.
-    if not loaded.has(warehouse.DASHBOARD):
-        warehouse.publish_dashboard(loaded.read(warehouse.EXPENSES), loaded.read(warehouse.COMPANIES), store)
+    exported = store.current()
+    warehouse.load_exports(exported.locations(exports.REGISTRY), exported.locations(exports.CONSOLIDATED), store)
+    return warehouse.current_dashboard(store)

@@ -79,13 +79,12 @@ def run_etl(
             if not draft.counts[name]:
                 report_skipped(draft, skipped)
                 raise MissingInputError(complaint)
-        enriched = enrichment.enrich(expenses, companies)
         contents = {
             exports.CONSOLIDATED: expenses,
             exports.CONSOLIDATED_GZIP: expenses,
             exports.REGISTRY: companies,
-            exports.ENRICHED: enriched,
-            exports.AGGREGATED: enrichment.name_statistics(enriched).orderBy(*enrichment.by_total()),
+            exports.ENRICHED: enrichment.enrich(expenses, companies),
+            exports.AGGREGATED: enrichment.name_statistics(expenses, companies).orderBy(*enrichment.by_total()),
         }
         side_by_side(spark, lambda: draft.replace_all(contents), lambda: report_skipped(draft, skipped))
 
@@ -122,8 +121,8 @@ def export_enriched(staged_expenses: DataFrame, staged_companies: DataFrame, sto
 def export_aggregated(staged_expenses: DataFrame, staged_companies: DataFrame, store: Store) -> DataFrame:
     """Publish the statistics per name and state, largest total first, and return them with their ``pos``."""
     amounts = staged_expenses.withColumn("valor_despesas", money.dot_amount("valor_despesas"))
-    enriched = enrichment.enrich(amounts, enrichment.first_registry_rows(staged_companies))
-    ranked = enrichment.largest_first(enrichment.name_statistics(enriched, money.AMOUNT))
+    registry = enrichment.first_registry_rows(staged_companies)
+    ranked = enrichment.largest_first(enrichment.name_statistics(amounts, registry, money.AMOUNT))
     with store.publish() as draft:
         draft.replace(exports.AGGREGATED, ranked)
     return ranked

@@ -65,7 +65,7 @@ def ingest_archives(archives: DataFrame, store: Store, keywords: Sequence[str] =
     """Add the claim lines of the archives that the store has not recorded yet to its ledger.
 
     Lines and record are published together, so a run that is stopped or repeated loses and doubles
-    nothing. Recorded archives are not opened, and their bytes are not shuffled.
+    nothing. Recorded archives are not opened again.
     """
     with store.publish() as draft:
         offered = archives.select("archive_id").join(draft.read(INGESTED), "archive_id", "left_anti")

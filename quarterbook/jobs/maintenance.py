@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.errors import ConstraintError
-from quarterbook.frames import side_by_side
+from quarterbook.frames import any_row, side_by_side
 from quarterbook.functions.text import ColumnOrName
 from quarterbook.jobs.warehouse import (
     COMPANIES,
@@ -66,7 +66,8 @@ def delete_companies(requests: DataFrame, store: Store) -> None:
     """Remove the companies that the requests name for deletion, together with all their expenses."""
     removed = changes.removals(requests)
     with store.publish() as draft:
-        draft.replace_all({table: changes.without_companies(draft.read(table), removed) for table in (COMPANIES, EXPENSES)})
+        kept = {table: changes.without_companies(draft.read(table), removed) for table in (COMPANIES, EXPENSES)}
+        draft.replace_all(kept)
         _verify_keys(draft)
         rebuild_derived(draft)
 
@@ -105,5 +106,5 @@ def _merge_expenses(draft: Draft, staged: DataFrame, order: ColumnOrName, keep_u
 
 
 def _verify_keys(draft: Draft) -> None:
-    if bad := constraints.key_faults(draft.read(COMPANIES), draft.read(EXPENSES)).first():
+    if bad := any_row(constraints.key_faults(draft.read(COMPANIES), draft.read(EXPENSES))):
         raise ConstraintError(f"{bad.cnpj}: {bad.fault}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.errors import ConstraintError
-from quarterbook.frames import side_by_side, union_all
+from quarterbook.frames import any_row, side_by_side, union_all
 from quarterbook.functions import moments
 from quarterbook.functions.money import AMOUNT, TOTAL
 from quarterbook.functions.periods import PERIOD
@@ -18,6 +18,7 @@ from quarterbook.operators.ranking import with_row_number
 from quarterbook.operators.registry import COMPANY_FIELDS
 from quarterbook.scratch import checkpoint
 from quarterbook.sources import exports
+from quarterbook.sources.exports import Paths
 from quarterbook.sources.store import Draft, Release, Store, Table
 
 COMPANIES = Table(
@@ -56,9 +57,13 @@ AGGREGATES = Table(
 DASHBOARD = Table(
     "dashboard",
     {
-        "gerais": f"struct<total_operadoras:bigint,total_despesas:{TOTAL},media_despesas:{AMOUNT},total_registros:bigint>",
-        "top_operadoras": f"array<struct<cnpj:string,razao_social:string,total_despesas:{TOTAL},uf:string>>",
-        "distribuicao_uf": f"array<struct<uf:string,total_despesas:{TOTAL},num_operadoras:bigint,percentual:double>>",
+        "gerais": (
+            f"struct<total_operadoras:bigint, total_despesas:{TOTAL}, media_despesas:{AMOUNT}, total_registros:bigint>"
+        ),
+        "top_operadoras": f"array<struct<cnpj:string, razao_social:string, total_despesas:{TOTAL}, uf:string>>",
+        "distribuicao_uf": (
+            f"array<struct<uf:string, total_despesas:{TOTAL}, num_operadoras:bigint, percentual:double>>"
+        ),
     },
 )
 REJECTED_COMPANIES = Table(
@@ -103,21 +108,23 @@ def load(
             _refuse_any(constraints.drop_unidentified(rejected), EXPENSES)
         draft.replace_all({EXPENSES: as_new_rows(accepted), REJECTED_EXPENSES: rejected})
 
-        write_aggregates(draft, aggregates.group_moments(draft.read(EXPENSES), draft.read(COMPANIES)))
-        if draft.has(DASHBOARD):
-            _write_dashboard(draft)
+        rebuild_derived(draft, create_aggregates=True)
 
 
-def load_exports(exported: Release, store: Store, strict: bool = False) -> None:
-    """:func:`load` the ETL's registry and consolidated exports; ``MissingInputError`` if one is absent.
+def load_exports(registry_csv: Paths, consolidated_csv: Paths, store: Store, strict: bool = False) -> None:
+    """:func:`load` a registry export and a consolidated export. Fails if one of them is absent.
 
     Several registrations can share a tax ID. Of their expenses in a quarter, the largest is loaded.
     """
 
-    def staged(export: Table) -> DataFrame:
-        return with_row_number(exports.read_text_export(store.spark, export, exported.locations(export)), "src_order")
+    def staged(export: Table, paths: Paths) -> DataFrame:
+        return with_row_number(exports.read_text_export(store.spark, export, paths), "src_order")
 
-    companies, expenses = side_by_side(store.spark, lambda: staged(exports.REGISTRY), lambda: staged(exports.CONSOLIDATED))
+    companies, expenses = side_by_side(
+        store.spark,
+        lambda: staged(exports.REGISTRY, registry_csv),
+        lambda: staged(exports.CONSOLIDATED, consolidated_csv),
+    )
     load(companies, expenses, store, strict, F.expr("struct(-valor_despesas, razao_social, src_order)"))
 
 
@@ -145,7 +152,7 @@ def table_counts(release: Release) -> DataFrame:
 def publish_aggregates(expenses: DataFrame, companies: DataFrame, store: Store) -> None:
     """Build the aggregate table from scratch, replacing an earlier one."""
     with store.publish() as draft:
-        write_aggregates(draft, aggregates.group_moments(expenses, companies))
+        _write_aggregates(draft, aggregates.group_moments(expenses, companies))
 
 
 def fold_into_aggregates(new_expenses: DataFrame, companies: DataFrame, store: Store, batch: str) -> DataFrame:
@@ -160,7 +167,7 @@ def fold_into_aggregates(new_expenses: DataFrame, companies: DataFrame, store: S
         arrived = aggregates.group_moments(new_expenses.where(F.lit(not is_repeat)), companies)
         groups = checkpoint(aggregates.fold_in(draft.read(AGGREGATES), arrived))
         if not is_repeat:
-            write_aggregates(draft, groups)
+            _write_aggregates(draft, groups)
             draft.marks[mark] = draft.number
     return aggregates.with_statistics(groups)
 
@@ -171,6 +178,14 @@ def publish_dashboard(expenses: DataFrame, companies: DataFrame, store: Store) -
         draft.replace(DASHBOARD, dashboard.snapshot(expenses, companies))
 
 
+def current_dashboard(store: Store) -> DataFrame:
+    """The dashboard document of the store's warehouse. It is built on first use, and with every change after that."""
+    with store.publish() as draft:
+        if not draft.has(DASHBOARD):
+            draft.replace(DASHBOARD, dashboard.snapshot(draft.read(EXPENSES), draft.read(COMPANIES)))
+    return draft.read(DASHBOARD)
+
+
 def as_new_rows(accepted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Give staged rows a ``created_at`` and an ``id`` above all stored ones, rising in file order.
 
@@ -182,26 +197,22 @@ def as_new_rows(accepted: DataFrame, stored: DataFrame | None = None) -> DataFra
     return accepted.withColumns({"id": last_id + offset + 1, "created_at": F.lit(datetime.now(UTC))})
 
 
-def write_aggregates(draft: Draft, groups: DataFrame) -> None:
-    """Write the aggregate table from the groups' moments, and check it before it can be published."""
-    draft.replace(AGGREGATES, aggregates.with_statistics(groups).withColumn("created_at", F.current_timestamp()))
-    checked = draft.read(AGGREGATES).select(*aggregates.GROUP, constraints.violations(constraints.AGGREGATE_RULES).alias("failed"))
-    if bad := checked.where("size(failed) > 0").first():
-        raise ConstraintError(f"the aggregate of {bad.razao_social!r} in {bad.uf} has an invalid {', '.join(bad.failed)}")
-
-
-def rebuild_derived(draft: Draft) -> None:
-    """Rebuild those derived tables that the store keeps, after its companies or expenses changed."""
-    if draft.has(AGGREGATES):
-        write_aggregates(draft, aggregates.group_moments(draft.read(EXPENSES), draft.read(COMPANIES)))
+def rebuild_derived(draft: Draft, create_aggregates: bool = False) -> None:
+    """After companies or expenses changed, rebuild the derived tables that the store keeps."""
+    if create_aggregates or draft.has(AGGREGATES):
+        _write_aggregates(draft, aggregates.group_moments(draft.read(EXPENSES), draft.read(COMPANIES)))
     if draft.has(DASHBOARD):
-        _write_dashboard(draft)
+        draft.replace(DASHBOARD, dashboard.snapshot(draft.read(EXPENSES), draft.read(COMPANIES)))
 
 
-def _write_dashboard(draft: Draft) -> None:
-    draft.replace(DASHBOARD, dashboard.snapshot(draft.read(EXPENSES), draft.read(COMPANIES)))
+def _write_aggregates(draft: Draft, groups: DataFrame) -> None:
+    """Write the aggregate table from the groups' moments, and check it before it can be published."""
+    draft.replace(AGGREGATES, aggregates.with_statistics(groups).withColumn("created_at", F.current_timestamp()))
+    checked = draft.read(AGGREGATES).withColumn("failed", constraints.violations(constraints.AGGREGATE_RULES))
+    if bad := any_row(checked.where("size(failed) > 0").select(*aggregates.GROUP, "failed")):
+        raise ConstraintError(f"aggregate of {bad.razao_social!r} in {bad.uf}: invalid {', '.join(bad.failed)}")
 
 
 def _refuse_any(rejected: DataFrame, table: Table) -> None:
-    if bad := rejected.orderBy("src_order").first():
+    if bad := any_row(rejected.select("src_order", "reason")):
         raise ConstraintError(f"staged row {bad.src_order} of {table.name}: {bad.reason}")

@@ -26,7 +26,8 @@ def account_counts(lines: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) -
     labelled = lines.where(is_present("descricao")).select(
         "line_id", ACCOUNT, contains_keyword("descricao", keywords).alias("is_claim")
     )
-    return labelled.distinct().groupBy(ACCOUNT).agg(F.count("*").alias("described"), F.count_if("is_claim").alias("claims"))
+    accounts = labelled.distinct().groupBy(ACCOUNT)
+    return accounts.agg(F.count("*").alias("described"), F.count_if("is_claim").alias("claims"))
 
 
 def with_claim_chance(lines: DataFrame, counts: DataFrame) -> DataFrame:

@@ -5,17 +5,18 @@ companies share. Both parts are estimated with medians or clipped means, because
 be off by orders of magnitude.
 """
 
-import logging
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.frames import compute_once
+from quarterbook.functions.money import AMOUNT
 from quarterbook.functions.periods import quarter_number
 from quarterbook.scratch import checkpoint
+from quarterbook.sources.store import Store, Table
 
-log = logging.getLogger(__name__)
+FORECASTS = Table("forecasts", {"cnpj": "string", "actual": AMOUNT, "last_known": AMOUNT, "predicted": "double"})
 
 # Steps from one quarter to the next count as this large at most, as a difference of logarithms.
 _LARGEST_STEP = 0.7
@@ -80,15 +81,20 @@ def predict(series: DataFrame, offsets: list[float]) -> DataFrame:
     return rows.withColumn("predicted", F.exp(level + F.lit(offsets)[F.col("target") % 4])).drop("points", "slope")
 
 
-def report_errors(forecasts: DataFrame) -> Row:
-    """Log and return the mean absolute log error of the ``model`` and of the last-known ``baseline``."""
-    errors = forecasts.selectExpr(
-        "count(*) AS companies",
-        "avg(abs(ln(predicted) - ln(actual))) AS model",
-        "avg(abs(ln(last_known) - ln(actual))) AS baseline",
-    ).first()
-    log.info("forecast of %d companies: error %s, against %s for the last known amount", *errors)
-    return errors
+def publish_backtest(expenses: DataFrame, store: Store) -> DataFrame:
+    """Store and return :func:`forecast_newest_quarter`, and report how far off it is.
+
+    The measure is the mean absolute log error, beside that of simply repeating the last known amount.
+    """
+    with store.publish() as draft:
+        draft.replace(FORECASTS, forecast_newest_quarter(expenses))
+        errors = draft.read(FORECASTS).selectExpr(
+            "count(*) AS companies",
+            "avg(abs(ln(predicted) - ln(actual))) AS model_error",
+            "avg(abs(ln(last_known) - ln(actual))) AS baseline_error",
+        )
+        draft.report(**errors.first().asDict())
+    return draft.read(FORECASTS)
 
 
 def _median(values: str) -> Column:

@@ -1,10 +1,10 @@
 """Peer groups of companies, by the size and the volatility of their expenses."""
 
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.scratch import checkpoint
@@ -12,6 +12,9 @@ from quarterbook.scratch import checkpoint
 SEGMENTS = 5
 MIN_QUARTERS = 4
 
+Point = list[float]
+
+_ATTEMPTS = 5
 _FEATURES = ("log_size", "volatility")
 # Features that agree to this many decimals differ by floating-point noise only.
 _DECIMALS = 10
@@ -23,7 +26,7 @@ def company_features(expenses: DataFrame, min_quarters: int = MIN_QUARTERS) -> D
     features = logs.groupBy("cnpj").agg(
         F.count("*").alias("quarters"),
         F.avg("log_amount").alias("log_size"),
-        F.stddev_samp("log_amount").alias("volatility"),
+        F.expr("IF(min(log_amount) = max(log_amount), 0, stddev_samp(log_amount)) AS volatility"),
     )
     return features.where(F.col("quarters") >= min_quarters).drop("quarters")
 
@@ -36,16 +39,17 @@ def segment_companies(expenses: DataFrame, segments: int = SEGMENTS) -> DataFram
     """
     features = checkpoint(company_features(expenses))
     points = _standardised(features)
-    centres = [row.point for row in points.select("point").distinct().limit(segments + 1).collect()]
-    if not centres:
+    distinct = [row.point for row in points.select("point").distinct().limit(segments + 1).collect()]
+    if not distinct:
         return features.withColumn("segment", F.lit(1))
-    if len(centres) > segments:
-        centres = [centre.tolist() for centre in _fit(points, segments).clusterCenters()]
 
-    distances = (f"struct(pow(point[0] - {x!r}D, 2) + pow(point[1] - {y!r}D, 2), {n})" for n, (x, y) in enumerate(centres))
-    assigned = points.withColumn("cluster", F.expr(f"array_min(array({', '.join(distances)})).col2"))
-    by_size = sorted(assigned.groupBy("cluster").avg(*_FEATURES).collect(), key=lambda row: row[1:])
-    segment = F.array_position(F.lit([row.cluster for row in by_size]), F.col("cluster")).cast("int")
+    for centres in _candidate_centres(points, distinct, segments):
+        assigned = points.withColumn("cluster", _nearest(centres))
+        clusters = assigned.groupBy("cluster").avg(*_FEATURES).collect()
+        if len(clusters) == min(segments, len(distinct)):
+            break
+    by_size = [row.cluster for row in sorted(clusters, key=lambda row: row[1:])]
+    segment = F.array_position(F.lit(by_size), F.col("cluster")).cast("int")
     return assigned.select(*features.columns, segment.alias("segment"))
 
 
@@ -60,10 +64,23 @@ def _standardised(features: DataFrame) -> DataFrame:
     return features.withColumn("point", F.array(*scaled))
 
 
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Cluster more than ``segments`` distinct points, seeding more thoroughly while a cluster stays empty."""
-    for attempt in count():
+def _candidate_centres(points: DataFrame, distinct: list[Point], segments: int) -> Iterator[list[Point]]:
+    """Sets of centres, to be tried until one leaves no cluster empty.
+
+    K-means is seeded more thoroughly each time. Last come distinct points themselves, which cannot
+    fail, and which are the best answer if there are no more of them than segments.
+    """
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    for attempt in range(_ATTEMPTS if len(distinct) > segments else 0):
         kmeans = KMeans(k=segments, seed=attempt, initSteps=2 + 2 * attempt, maxIter=100, tol=0.005)
-        model = kmeans.fit(points.select(array_to_vector(F.col("point")).alias("features")))
-        if all(model.summary.clusterSizes):
-            return model
+        yield [centre.tolist() for centre in kmeans.fit(vectors).clusterCenters()]
+    yield distinct[:segments]
+
+
+def _nearest(centres: list[Point]) -> Column:
+    """The number of the centre that is nearest to the row's ``point``."""
+    distances = (
+        f"struct(pow(point[0] - {x!r}D, 2) + pow(point[1] - {y!r}D, 2) AS distance, {number} AS number)"
+        for number, (x, y) in enumerate(centres)
+    )
+    return F.expr(f"array_min(array({', '.join(distances)})).number")

@@ -31,9 +31,8 @@ def tally_archives(archives: DataFrame, rules: ledger.LineRules = ledger.DEFAULT
     records = extraction.archive_claims(archives, rules.keywords)
     judged = ledger.judge_lines(records, replace(rules, keywords=(), amount_column="valor"))
     about_file = ("archive_id", "member_no", "source", "file_format", "problem")
-    marked = judged.withColumns(
-        {"fate": F.expr("IF(is_claim, fate, NULL)")} | {name: F.expr(f"IF(is_first, {name}, NULL)") for name in about_file}
-    )
+    once_per_file = {name: F.expr(f"IF(is_first, {name}, NULL)") for name in about_file}
+    marked = judged.withColumns({"fate": F.expr("IF(is_claim, fate, NULL)"), **once_per_file})
     return ledger.tally_lines(marked, ["is_first", *about_file])
 
 

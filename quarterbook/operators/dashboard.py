@@ -6,36 +6,23 @@ from pyspark.sql import functions as F
 from quarterbook.functions import money
 from quarterbook.operators.companies import TOP_COMPANIES, company_totals, top_companies
 from quarterbook.operators.ranking import ordered_list
-from quarterbook.operators.states import state_totals
+from quarterbook.operators.states import share_list, state_totals
 
 
 def overall_totals(expenses: DataFrame, companies: DataFrame) -> DataFrame:
     """One row: the number of companies, with or without expenses, and the sum, mean and count of expenses."""
-    summed = expenses.agg(money.total("valor_despesas").alias("total_despesas"), F.count("*").alias("total_registros"))
-    return summed.select(*_overall(companies))
+    return expenses.agg(*_overall(companies, money.total("valor_despesas"), F.count("*")))
 
 
 def snapshot(expenses: DataFrame, companies: DataFrame, top: int = TOP_COMPANIES) -> DataFrame:
-    """One row with ``gerais``, ``top_operadoras`` and ``distribuicao_uf``. Its lists are empty, never null.
-
-    The overall totals are added up from the states, of which a two-letter code allows only so many.
-    """
+    """One row with ``gerais``, ``top_operadoras`` and ``distribuicao_uf``. Its lists are empty, never null."""
     leader = F.struct("cnpj", "razao_social", "total_despesas", "uf")
     leaders = top_companies(expenses, companies, top).agg(ordered_list(leader, ["pos"]))
-    state = F.struct("uf", "total_despesas", "num_operadoras")
-    summed = state_totals(company_totals(expenses), companies).agg(
-        money.total("total_despesas").alias("total_despesas"),
-        F.expr("coalesce(sum(num_registros), 0) AS total_registros"),
-        ordered_list(state, [F.negative("total_despesas"), "uf"]).alias("states"),
-    )
-    shares = F.transform(
-        F.filter("states", lambda entry: entry["uf"].isNotNull()),
-        lambda entry: entry.withField("percentual", money.percent_share(entry["total_despesas"], "total_despesas")),
-    )
-    return summed.select(
-        F.struct(*_overall(companies)).alias("gerais"),
+    overall = _overall(companies, money.total("total_despesas"), F.expr("coalesce(sum(num_registros), 0)"))
+    return state_totals(company_totals(expenses), companies).agg(
+        F.struct(*overall).alias("gerais"),
         leaders.scalar().alias("top_operadoras"),
-        shares.alias("distribuicao_uf"),
+        share_list().alias("distribuicao_uf"),
     )
 
 
@@ -44,11 +31,10 @@ def state_distribution_of(document: DataFrame) -> DataFrame:
     return document.select(F.inline("distribuicao_uf"))
 
 
-def _overall(companies: DataFrame) -> list[Column]:
-    mean = money.mean_amount("total_despesas", F.greatest("total_registros", F.lit(1)))
+def _overall(companies: DataFrame, summed: Column, count: Column) -> list[Column]:
     return [
         companies.agg(F.count("*")).scalar().alias("total_operadoras"),
-        F.col("total_despesas"),
-        mean.alias("media_despesas"),
-        F.col("total_registros"),
+        summed.alias("total_despesas"),
+        money.mean_amount(summed, F.greatest(count, F.lit(1))).alias("media_despesas"),
+        count.alias("total_registros"),
     ]

@@ -14,7 +14,8 @@ REGISTRY_FIELDS = ("registro_ans", "modalidade", "uf")
 
 def first_registry_rows(staged_companies: DataFrame) -> DataFrame:
     """The first row of each trimmed ``cnpj``, so that repeats in the registry never multiply expenses."""
-    return first_per_key(staged_companies.select(trimmed("cnpj").alias("cnpj"), *REGISTRY_FIELDS, "src_order"), ["cnpj"])
+    rows = staged_companies.select(trimmed("cnpj").alias("cnpj"), *REGISTRY_FIELDS, "src_order")
+    return first_per_key(rows, ["cnpj"])
 
 
 def enrich(expenses: DataFrame, registry: DataFrame) -> DataFrame:
@@ -27,17 +28,19 @@ def enrich(expenses: DataFrame, registry: DataFrame) -> DataFrame:
     return found.withColumn("registered", F.isnotnull("registered"))
 
 
-def name_statistics(enriched: DataFrame, mean_type: str = money.TOTAL) -> DataFrame:
-    """Total, mean, deviation and count of the decimal ``valor_despesas`` per name and state.
+def name_statistics(expenses: DataFrame, registry: DataFrame | None, mean_type: str = money.TOTAL) -> DataFrame:
+    """Total, mean, deviation and count of the decimal ``valor_despesas`` per name and registry state.
 
     This is the export's definition: rows without a name or state are left out, and the deviation of
-    a single amount is 0. If the rows have no ``uf`` column at all, the state is ``N/A``.
+    a single amount is 0. Without a registry, every state is ``N/A``. Expenses are reduced to one row
+    per company before they meet the registry.
     """
-    if "uf" not in enriched.columns:
-        enriched = enriched.withColumn("uf", F.lit(UNKNOWN))
+    named = expenses.where("razao_social IS NOT NULL")
+    parts = named.groupBy("cnpj", "razao_social").agg(*moments.of_amounts("valor_despesas"))
+    located = parts.withColumn("uf", F.lit(UNKNOWN)) if registry is None else enrich(parts, registry)
     group = ["razao_social", "uf"]
-    summed = enriched.where("razao_social IS NOT NULL AND uf IS NOT NULL").groupBy(*group)
-    return summed.agg(*moments.of_amounts("valor_despesas")).select(
+    summed = located.where("uf IS NOT NULL").groupBy(*group).agg(*moments.combined())
+    return summed.select(
         *group,
         moments.SUM,
         money.mean_amount(moments.SUM, moments.COUNT, mean_type).alias("media_despesas"),

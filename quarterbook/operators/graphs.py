@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.keys import lookup
+from quarterbook.operators.keys import lookup, with_membership
 from quarterbook.scratch import materialize
 
 
@@ -41,9 +41,9 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     covered. A walk that ends passes through nodes at every shorter distance from its end, so once a
     pass finishes no walk, the remaining ones are endless.
     """
-    continues = successors.selectExpr("node AS target", "true AS is_open")
-    first_steps = lookup(successors, continues, ["target"])
-    walks = materialize(first_steps.selectExpr("node", "target", "1L AS hops", "is_open IS NOT NULL AS is_open"), "walks")
+    continues = successors.selectExpr("node AS target")
+    first_steps = with_membership(successors, continues, ["target"], "is_open")
+    walks = materialize(first_steps.selectExpr("node", "target", "1L AS hops", "is_open"), "walks")
     was_open = None
     while (still_open := walks.where("is_open").count()) not in (0, was_open):
         onward = walks.selectExpr("node AS target", "struct(target, hops, is_open) AS onward")

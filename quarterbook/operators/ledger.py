@@ -71,9 +71,11 @@ def claim_lines(lines: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame
     return judge_lines(lines, rules).where("amount > 0").drop("fate")
 
 
-def quarterly_totals(claims: DataFrame) -> DataFrame:
+def quarterly_totals(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_lines`` and ``valor_despesas`` per filer and period. A hot filer shrinks to a few rows per task."""
-    return claims.groupBy(*FILER_PERIOD).agg(F.count("*").alias("n_lines"), money.total("amount").alias("valor_despesas"))
+    return claims.groupBy(*by, *FILER_PERIOD).agg(
+        F.count("*").alias("n_lines"), money.total("amount").alias("valor_despesas")
+    )
 
 
 def tally_lines(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -82,11 +84,7 @@ def tally_lines(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Kept lines are totalled per filer and period, and the others only counted per ``fate``.
     """
     where_kept = (f"IF(fate = 'kept', {name}, NULL) AS {name}" for name in (*FILER_PERIOD, "amount"))
-    return (
-        judged.selectExpr(*by, "fate", *where_kept)
-        .groupBy(*by, "fate", *FILER_PERIOD)
-        .agg(F.count("*").alias("n_lines"), money.total("amount").alias("valor_despesas"))
-    )
+    return quarterly_totals(judged.selectExpr(*by, "fate", *where_kept), [*by, "fate"])
 
 
 def add_up(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -67,7 +67,7 @@ def daily_quality(lines: DataFrame, rules: ledger.LineRules = ledger.DEFAULT_RUL
 
 
 def amount_quantiles(
-    claims: DataFrame, quantiles: Mapping[str, float] = AMOUNT_QUANTILES, rank_error: float = 0.0005
+    claims: DataFrame, quantiles: Mapping[str, float] = AMOUNT_QUANTILES, rank_error: float = 0.0001
 ) -> DataFrame:
     """Per period, ``n_lines`` and amounts whose ranks lie within ``rank_error`` of the quantiles."""
     sketch = F.percentile_approx(F.expr("bigint(amount * 100)"), list(quantiles.values()), math.ceil(1 / rank_error))

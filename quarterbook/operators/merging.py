@@ -29,7 +29,8 @@ def merge_rows(
 def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Key and fields of ``after``, with the ``outcome`` since ``before``: inserted, updated or unchanged."""
     old = before.select(*key, F.struct(*fields).alias("old"))
-    outcome = F.when(F.isnull("old"), "inserted").when(F.struct(*fields) == F.col("old"), "unchanged").otherwise("updated")
+    is_same = F.struct(*fields) == F.col("old")
+    outcome = F.when(F.isnull("old"), "inserted").when(is_same, "unchanged").otherwise("updated")
     return after.join(old, list(key), "left").select(*key, *fields, outcome.alias("outcome"))
 
 
@@ -47,5 +48,8 @@ def restatements(expenses: DataFrame, incoming: DataFrame) -> DataFrame:
              WHEN old_amount != new_amount THEN 'restated'
              WHEN old_name != new_name THEN 'renamed' END AS outcome"""
     difference = f"CAST(coalesce(new_amount, 0) - coalesce(old_amount, 0) AS {TOTAL}) AS difference"
-    compared = old.join(new, list(EXPENSE_KEY), "full")
-    return compared.selectExpr(*EXPENSE_KEY, outcome, "old_amount", "new_amount", difference).where("outcome IS NOT NULL")
+    return (
+        old.join(new, list(EXPENSE_KEY), "full")
+        .selectExpr(*EXPENSE_KEY, outcome, "old_amount", "new_amount", difference)
+        .where("outcome IS NOT NULL")
+    )

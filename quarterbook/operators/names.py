@@ -32,7 +32,8 @@ def name_conflicts(expenses: DataFrame) -> DataFrame:
 def canonical_names(expenses: DataFrame) -> DataFrame:
     """Each expense under the name that its tax ID was first loaded with, beside its ``original_name``."""
     first_name = F.first("razao_social").over(Window.partitionBy("cnpj").orderBy("id"))
-    named = expenses.select("id", "cnpj", first_name.alias("razao_social"), F.col("razao_social").alias("original_name"))
+    own_name = F.col("razao_social")
+    named = expenses.select("id", "cnpj", first_name.alias("razao_social"), own_name.alias("original_name"))
     return named.withColumn("renamed", F.expr("razao_social != original_name"))
 
 

@@ -9,10 +9,11 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.errors import InvalidPageError
 from quarterbook.functions.tax_id import without_punctuation
 from quarterbook.operators.companies import COMPANY_COLUMNS, company_details
 from quarterbook.operators.keys import lookup
-from quarterbook.operators.ranking import ordered_list, with_group_position
+from quarterbook.operators.ranking import ordered_list, with_group_position, with_position
 from quarterbook.operators.search import match_terms, search_registry
 from quarterbook.scratch import materialize
 
@@ -25,6 +26,8 @@ OK = HTTPStatus.OK.value
 NOT_FOUND = HTTPStatus.NOT_FOUND.value
 INVALID = HTTPStatus.UNPROCESSABLE_ENTITY.value
 
+# An offset keeps all the rows that it skips in one task, so deeper pages take a distributed sort.
+_DEEPEST_OFFSET = 100_000
 _FILTER = ["term", "state"]
 _PAGE = [*_FILTER, "skipped", "page_size"]
 
@@ -39,7 +42,10 @@ def registry_page(
     """One page of a search, by name: ``page_no``, ``page_size``, ``total``, ``pages`` and ``data``."""
     skipped = _rows_before(page_no, page_size)
     matches = search_registry(companies, term, uf)
-    page = matches.orderBy(*NAME_ORDER).offset(skipped).limit(page_size)
+    if skipped <= _DEEPEST_OFFSET:
+        page = matches.orderBy(*NAME_ORDER).offset(skipped).limit(page_size)
+    else:
+        page = with_position(matches, NAME_ORDER).where(F.col("pos").between(skipped + 1, skipped + page_size))
     data = page.agg(ordered_list(F.struct(*COMPANY_COLUMNS), NAME_ORDER)).scalar()
     counted = matches.agg(F.count("*").alias("total"))
     return counted.withColumns({"page_no": F.lit(page_no), "page_size": F.lit(page_size)}).select(*_envelope(data))
@@ -54,9 +60,10 @@ def expense_history(
     companies: DataFrame, expenses: DataFrame, cnpj: str, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """One page of a company's expenses, newest first; no row if the company is not registered."""
-    asked = {"page_no": page_no, "page_size": page_size, "skipped": _rows_before(page_no, page_size)}
+    skipped = _rows_before(page_no, page_size)
+    asked = {"page_no": F.lit(page_no), "page_size": F.lit(page_size), "skipped": F.lit(skipped)}
     history = _histories(_of_company(companies, cnpj), _of_company(expenses, cnpj))
-    return history.withColumns({name: F.lit(value) for name, value in asked.items()}).select(*_envelope(_history_page()))
+    return history.withColumns(asked).select(*_envelope(_history_page()))
 
 
 def answer_list_requests(requests: DataFrame, companies: DataFrame) -> DataFrame:
@@ -74,10 +81,11 @@ def answer_list_requests(requests: DataFrame, companies: DataFrame) -> DataFrame
     listed = match_terms(companies.select(*COMPANY_COLUMNS), pages).withColumn(
         "state", F.explode(F.expr("array('', nullif(uf, ''))"))
     )
-    numbered = with_group_position(listed.join(pages.select(*_FILTER).distinct(), _FILTER), _FILTER, NAME_ORDER)
+    filters = pages.select(*_FILTER).distinct()
+    numbered = with_group_position(lookup(listed, filters, _FILTER, "inner"), _FILTER, NAME_ORDER)
 
     # Every page also asks for row 1, which tells the total even if the page lies past the end.
-    wanted = pages.withColumn("pos", F.explode(F.expr("array_union(array(1L), sequence(skipped + 1, skipped + page_size))")))
+    wanted = pages.selectExpr("*", "explode(array_union(array(1L), sequence(skipped + 1, skipped + page_size))) AS pos")
     company = F.when(F.expr("pos > skipped"), F.struct(*COMPANY_COLUMNS))
     answers = (
         wanted.join(numbered, [*_FILTER, "pos"])
@@ -111,7 +119,7 @@ def answer_history_requests(requests: DataFrame, companies: DataFrame, expenses:
 
 def _rows_before(page_no: int, page_size: int) -> int:
     if page_no < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
-        raise ValueError(f"pages count from 1 and hold 1 to {MAX_PAGE_SIZE} rows")
+        raise InvalidPageError(f"pages count from 1 and hold 1 to {MAX_PAGE_SIZE} rows")
     return (page_no - 1) * page_size
 
 

@@ -53,6 +53,8 @@ def identity_groups(registry: DataFrame) -> DataFrame:
     )
     members = checkpoint(members)
     groups = members.groupBy("component").agg(
-        F.min("registro_ans").alias("group_id"), F.count("*").alias("n_registrations"), F.sum("n_cnpjs").alias("n_cnpjs")
+        F.min("registro_ans").alias("group_id"),
+        F.count("*").alias("n_registrations"),
+        F.sum("n_cnpjs").alias("n_cnpjs"),
     )
     return lookup(members.drop("n_cnpjs"), groups, ["component"]).drop("component")

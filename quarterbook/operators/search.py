@@ -47,9 +47,9 @@ def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
 def _is_match(lower_name: Column, term: Column) -> Column:
     literal = F.btrim(term, F.lit("%"))
     pattern = wildcard_regex(term)
-    return F.when(
-        literal.contains("%") | literal.contains("_"), F.regexp_like(lower_name, pattern) | F.regexp_like("cnpj", pattern)
-    ).otherwise(lower_name.contains(literal) | F.col("cnpj").contains(literal))
+    by_pattern = F.regexp_like(lower_name, pattern) | F.regexp_like("cnpj", pattern)
+    by_literal = lower_name.contains(literal) | F.col("cnpj").contains(literal)
+    return F.when(literal.contains("%") | literal.contains("_"), by_pattern).otherwise(by_literal)
 
 
 def _term_pieces(terms: DataFrame) -> DataFrame:

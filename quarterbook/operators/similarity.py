@@ -18,16 +18,16 @@ from quarterbook.operators.keys import lookup
 from quarterbook.scratch import materialize
 
 MAX_DISTANCE = 2
-CROWD_SIZE = 16
+CROWD_PAIRS = 256
 
 _STRETCHES = 6
 
 
-def nearest_texts(probes: DataFrame, known: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def nearest_texts(probes: DataFrame, known: DataFrame, crowd_pairs: int = CROWD_PAIRS) -> DataFrame:
     """For each probe ``text``, the ``label`` of the nearest ``known`` text and its Levenshtein ``distance``.
 
     Ties go to the smaller label; a probe with nothing within two edits gives no row. A signature is
-    crowded if both sides have more than ``crowd_size`` texts under it, which affects speed only.
+    crowded if it would give more than ``crowd_pairs`` candidate pairs, which affects speed only.
     """
     texts = materialize(
         known.selectExpr("text", "label", "false AS is_probe")
@@ -39,8 +39,8 @@ def nearest_texts(probes: DataFrame, known: DataFrame, crowd_size: int = CROWD_S
     exact = texts.where("is_probe AND label IS NOT NULL").selectExpr("text", "label", "0 AS distance")
 
     masked = _masked(texts)
-    sides = masked.groupBy("signature").agg(F.expr("least(count(label), count_if(label IS NULL)) AS fewest"))
-    shared = sides.where("fewest > 0").select("signature", (F.col("fewest") > crowd_size).alias("is_crowded"))
+    sides = masked.groupBy("signature").agg(F.expr("double(count(label)) * count_if(label IS NULL) AS pairs"))
+    shared = sides.where("pairs > 0").select("signature", (F.col("pairs") > crowd_pairs).alias("is_crowded"))
     keyed = _with_variants(lookup(masked, materialize(shared, "signatures"), ["signature"], "inner"))
 
     candidates = keyed.where("label IS NOT NULL").selectExpr("variant", "text AS known_text", "label")

@@ -1,12 +1,12 @@
 """Expenses by state. One state holds a large part of all rows, so none of these gathers a state in one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions import money
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators.companies import company_totals, in_known_states, with_attributes
-from quarterbook.operators.ranking import exact_quantiles, top_k, top_k_per_group
+from quarterbook.operators.ranking import exact_quantiles, ordered_list, top_k, top_k_per_group
 
 TOP_STATES = 5
 CHART_STATES = 10
@@ -33,11 +33,22 @@ def state_totals(totals: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def share_list() -> Column:
+    """Aggregate over :func:`state_totals`: the known states, largest first, with their ``percentual`` of all.
+
+    Stateless expenses count in the whole. The list is short, since a state is a two-letter code.
+    """
+    states = ordered_list(F.struct("uf", "total_despesas", "num_operadoras"), [F.negative("total_despesas"), "uf"])
+    whole = money.total("total_despesas")
+    return F.transform(
+        F.filter(states, lambda state: state["uf"].isNotNull()),
+        lambda state: state.withField("percentual", money.percent_share(state["total_despesas"], whole)),
+    )
+
+
 def state_shares(states: DataFrame) -> DataFrame:
-    """Each known state's ``percentual`` of all :func:`state_totals`. Stateless expenses count in the whole."""
-    whole = states.agg(money.total("total_despesas")).scalar()
-    share = money.percent_share("total_despesas", whole).alias("percentual")
-    return states.where("uf IS NOT NULL").select("uf", "total_despesas", "num_operadoras", share)
+    """The :func:`share_list` as rows."""
+    return states.agg(share_list().alias("shares")).select(F.inline("shares"))
 
 
 def top_states(expenses: DataFrame, companies: DataFrame, count: int = TOP_STATES) -> DataFrame:

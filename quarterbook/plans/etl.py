@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.jobs import end_to_end, etl, warehouse
+from quarterbook.jobs import end_to_end, etl
 from quarterbook.operators import dashboard
 from quarterbook.plans import sql_terms as sql
 from quarterbook.sources import exports
@@ -22,9 +22,8 @@ def quarterly_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def filings_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the ETL, load its exports and build the dashboard; returns the dashboard's state shares."""
-    store = Store(spark, out_dir)
-    end_to_end.filings_to_dashboard(*read_inputs(spark, data_dir, *_LANDED), store)
-    return dashboard.state_distribution_of(store.read(warehouse.DASHBOARD))
+    document = end_to_end.filings_to_dashboard(*read_inputs(spark, data_dir, *_LANDED), Store(spark, out_dir))
+    return dashboard.state_distribution_of(document)
 
 
 def consolidate_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASSIFY_FILES_SQL = r"""
     SELECT file_id, file_name, lower(split_part(file_name, '.', -1)) AS file_format,
            IF(has_period, file_name[3:6], NULL)::INT AS ano, IF(has_period, file_name[1:2], NULL) AS trimestre
-    FROM (SELECT file_id, split_part(file_path, '/', -1) AS file_name, regexp_matches(file_name, '^\dT\d{4}') AS has_period
+    FROM (SELECT file_id, split_part(file_path, '/', -1) AS file_name,
+                 regexp_matches(file_name, '^\dT\d{4}') AS has_period
           FROM filing_files)
     WHERE regexp_matches(lower(file_name), '\.(csv|txt|xlsx|xls)$')"""
 

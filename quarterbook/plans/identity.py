@@ -14,7 +14,8 @@ def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CANONICAL_NAMES_SQL = """
     SELECT id, cnpj, first_name AS razao_social, razao_social AS original_name, first_name != razao_social AS renamed
-    FROM expenses JOIN (SELECT cnpj, arg_min(razao_social, id) AS first_name FROM expenses GROUP BY cnpj) USING (cnpj)"""
+    FROM expenses
+    JOIN (SELECT cnpj, arg_min(razao_social, id) AS first_name FROM expenses GROUP BY cnpj) USING (cnpj)"""
 
 
 def suggest_orphan_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def resolve_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVE_REKEY_CHAINS_SQL = r"""
     WITH RECURSIVE successors AS (
         SELECT cnpj, arg_max(new_cnpj, change_id) AS new_cnpj FROM company_changes
-        WHERE op = 'rekey' AND regexp_full_match(cnpj, '\d{14}') AND regexp_full_match(new_cnpj, '\d{14}') GROUP BY cnpj),
+        WHERE op = 'rekey' AND regexp_full_match(cnpj, '\d{14}') AND regexp_full_match(new_cnpj, '\d{14}')
+        GROUP BY cnpj),
     walked_back AS (
         SELECT cnpj, new_cnpj AS final_cnpj, 1::BIGINT AS hops FROM successors
         WHERE new_cnpj NOT IN (SELECT cnpj FROM successors)

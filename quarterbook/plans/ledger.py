@@ -34,7 +34,8 @@ CLEANING_FUNNEL_SQL = f"""
     SELECT * FROM (SELECT {sql.LINE_COUNTERS} FROM ({sql.JUDGED_LINES})) POSITIONAL JOIN (
         SELECT count(*) AS sums_formed, count(*) FILTER (cnpj IS NULL) AS sums_unmatched,
                count(*) FILTER (cnpj = '') AS sums_empty_cnpj,
-               count(*) FILTER (cnpj != '' AND NOT is_valid) AS sums_invalid_cnpj, count(*) FILTER (is_valid) AS sums_kept
+               count(*) FILTER (cnpj != '' AND NOT is_valid) AS sums_invalid_cnpj,
+               count(*) FILTER (is_valid) AS sums_kept
         FROM ({sql.IDENTIFIED_SUMS}))"""
 
 

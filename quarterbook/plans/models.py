@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.models import claim_classifier, forecast, segments
 from quarterbook.sources.inputs import read_input
+from quarterbook.sources.store import Store
 
 
-def forecast_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the newest quarter from the earlier ones, and log the error beside that of the last known amount."""
-    forecasts = forecast.forecast_newest_quarter(read_input(spark, data_dir, "expenses"))
-    forecast.report_errors(forecasts)
-    return forecasts
+def forecast_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast the newest quarter from the earlier ones, and report the error beside that of the last known amount."""
+    return forecast.publish_backtest(read_input(spark, data_dir, "expenses"), Store(spark, out_dir))
 
 
 def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:

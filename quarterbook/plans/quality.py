@@ -51,7 +51,8 @@ CHECK_UNIQUE_SQL = f"""
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged expenses of unknown companies, and whether loading the staged registry would help."""
-    return constraints.orphan_expenses(*read_inputs(spark, data_dir, "staged_expenses", "companies", "staged_companies"))
+    tables = read_inputs(spark, data_dir, "staged_expenses", "companies", "staged_companies")
+    return constraints.orphan_expenses(*tables)
 
 
 CHECK_FOREIGN_KEY_SQL = """

@@ -45,7 +45,8 @@ def history_page_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HISTORY_PAGE_SUBTOTALS_SQL = f"""
     SELECT cnpj, page_no, count(*) AS n_rows, {sql.total()} AS subtotal, {sql.currency(sql.total())} AS subtotal_text
-    FROM (SELECT *, ((row_number() OVER (PARTITION BY cnpj ORDER BY ano DESC, trimestre DESC) + 9) // 10)::INT AS page_no
+    FROM (SELECT *, ((row_number() OVER (PARTITION BY cnpj ORDER BY ano DESC, trimestre DESC) + 9) // 10)::INT
+                    AS page_no
           FROM expenses SEMI JOIN companies USING (cnpj))
     GROUP BY cnpj, page_no"""
 

@@ -68,7 +68,8 @@ def expense_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPENSE_TRENDS_SQL = f"""
-    SELECT cnpj, count(*) AS n_periods, regr_slope(y, t) AS slope, IF(min(y) < max(y), regr_r2(y, t), NULL) AS r_squared,
+    SELECT cnpj, count(*) AS n_periods, regr_slope(y, t) AS slope,
+           IF(min(y) < max(y), regr_r2(y, t), NULL) AS r_squared,
            avg(y) + regr_slope(y, t) * (max(t) + 1 - avg(t)) AS next_value
     FROM (SELECT cnpj, valor_despesas::DOUBLE AS y, {sql.QUARTER} - 8080 AS t FROM expenses)
     GROUP BY cnpj HAVING count(*) >= 3"""

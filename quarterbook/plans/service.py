@@ -102,7 +102,8 @@ STATE_LEADERS_SCRIPT = """
     GROUP BY uf;
 
     SELECT uf, razao_social, total_despesas, CAST(total AS DECIMAL(20,2)) AS state_newest_year
-    FROM (SELECT *, row_number() OVER (PARTITION BY uf ORDER BY total_despesas DESC, razao_social) AS place FROM aggregates)
+    FROM (SELECT *, row_number() OVER (PARTITION BY uf ORDER BY total_despesas DESC, razao_social) AS place
+          FROM aggregates)
     JOIN newest_year_by_state USING (uf)
     WHERE place = 1;"""
 

@@ -34,7 +34,8 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The accounting lines, each stored once however often it is delivered."""
     store = Store(spark, out_dir)
     ledger.land_lines_once(stream_input(spark, data_dir, "ledger_lines"), store).awaitTermination()
-    return store.read(ledger.LANDED_LINES).select("line_id", "ano", "trimestre", "reg_ans", "descricao", "vl_saldo_final")
+    landed = store.read(ledger.LANDED_LINES)
+    return landed.select("line_id", "ano", "trimestre", "reg_ans", "descricao", "vl_saldo_final")
 
 
 STREAM_DEDUP_LINES_SQL = "SELECT DISTINCT line_id, ano, trimestre, reg_ans, descricao, vl_saldo_final FROM ledger_lines"

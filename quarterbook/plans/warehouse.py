@@ -31,8 +31,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 LOAD_WAREHOUSE_SQL = f"""
     WITH loaded_companies AS ({sql.FIRST_VALID_COMPANIES}),
     loaded_expenses AS ({sql.chosen_expenses("src_order", "loaded_companies")})
-    SELECT 'companies' AS tabela, count(*) AS registros, (SELECT count(*) FROM staged_companies) - count(*) AS rejeitados,
-           NULL::DECIMAL(20,2) AS total_despesas
+    SELECT 'companies' AS tabela, count(*) AS registros,
+           (SELECT count(*) FROM staged_companies) - count(*) AS rejeitados, NULL::DECIMAL(20,2) AS total_despesas
     FROM loaded_companies
     UNION ALL
     SELECT 'expenses', count(*), (SELECT count(*) FROM staged_expenses) - count(*), sum(valor_despesas)::DECIMAL(20,2)
@@ -63,9 +63,9 @@ def refresh_aggregates(
     expenses, companies = read_inputs(spark, data_dir, "expenses", "companies")
     store = Store(spark, out_dir)
     is_new = F.col("created_at") >= new_since
-    older = expenses.where(~is_new | F.isnull("created_at"))
+    older, newer = expenses.where(~is_new | F.isnull("created_at")), expenses.where(is_new)
     warehouse.fold_into_aggregates(older, companies, store, f"before {new_since.isoformat()}")
-    refreshed = warehouse.fold_into_aggregates(expenses.where(is_new), companies, store, f"since {new_since.isoformat()}")
+    refreshed = warehouse.fold_into_aggregates(newer, companies, store, f"since {new_since.isoformat()}")
     return refreshed.select(*aggregates.GROUP, *aggregates.STATISTICS, "outcome")
 
 
@@ -107,7 +107,8 @@ RELOAD_PERIODS_SQL = f"""
     WITH sent AS ({sql.chosen_expenses("src_order")})
     SELECT cnpj, ano, trimestre, razao_social, valor_despesas, true AS reloaded FROM sent
     UNION ALL
-    SELECT cnpj, ano, trimestre, razao_social, valor_despesas, false FROM expenses ANTI JOIN sent USING (ano, trimestre)"""
+    SELECT cnpj, ano, trimestre, razao_social, valor_despesas, false
+    FROM expenses ANTI JOIN sent USING (ano, trimestre)"""
 
 
 def upsert_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -180,4 +181,5 @@ def _warehouse_at(spark: SparkSession, data_dir: str, out_dir: str | None, table
 
 def _stored_keys(store: Store) -> DataFrame:
     release = store.current()
-    return union_all(*(release.read(table).selectExpr(f"'{table.name}' AS tabela", "id", "cnpj") for table in _BOTH_TABLES))
+    keys = (release.read(table).selectExpr(f"'{table.name}' AS tabela", "id", "cnpj") for table in _BOTH_TABLES)
+    return union_all(*keys)

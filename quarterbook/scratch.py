@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.errors import QuarterbookError
+from quarterbook.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,8 +44,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size when
-    it decides whether a join may broadcast it.
+    it decides whether a join may broadcast it. It lasts until the application ends.
     """
     folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    Folder(rows.sparkSession, folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,7 +1,6 @@
 """ZIP archives as a table of their members."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,4 +27,4 @@ def members_as_files(members: DataFrame) -> DataFrame:
 
 def with_fingerprint(members: DataFrame) -> DataFrame:
     """Add each member's unpacked size ``n_bytes`` and its ``sha256``."""
-    return members.withColumns({"n_bytes": F.length("member_bytes").cast("bigint"), "sha256": F.sha2("member_bytes", 256)})
+    return members.selectExpr("*", "bigint(length(member_bytes)) AS n_bytes", "sha2(member_bytes, 256) AS sha256")

@@ -130,7 +130,8 @@ def _raw_fields(record: str) -> Column:
     """The fields of the named column, still in their quotes, by the row's ``separator``."""
     field = F.concat(F.lit("["), "separator", F.lit(f']((?:"{_IN_QUOTES}"?+)?+[^'), "separator", F.lit("]*)"))
     quote_aware = F.regexp_extract_all(F.concat("separator", record), field, 1)
-    return F.when(F.col(record).contains('"'), quote_aware).otherwise(F.split(record, F.concat(F.lit("\\"), "separator")))
+    plain = F.split(record, F.concat(F.lit("\\"), "separator"))
+    return F.when(F.col(record).contains('"'), quote_aware).otherwise(plain)
 
 
 def _for_file(template: str, most_separators: Column) -> Column:

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.errors import ConstraintError
-from quarterbook.frames import compute_once
+from quarterbook.frames import any_row, compute_once
 from quarterbook.functions.money import TOTAL, dot_amount
 from quarterbook.functions.text import whole_number
 from quarterbook.sources.store import Table
 
+Paths = str | Sequence[str]
+
 # Standard CSV that keeps text as it is. By default Spark would trim values and escape with backslashes.
 _WRITE_OPTIONS = {
     "header": "true",
@@ -27,6 +29,8 @@ _READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, the NUL character, this would drop every NUL inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
     # An empty field is null in any case. A marker that no file holds keeps "" from being null as well.
@@ -90,7 +94,7 @@ AGGREGATED = _csv_export(
 )
 
 
-def read_text_export(spark: SparkSession, export: Table, paths: str | Sequence[str]) -> DataFrame:
+def read_text_export(spark: SparkSession, export: Table, paths: Paths) -> DataFrame:
     """CSV files in an export's layout, as text columns bound by position.
 
     A byte order mark and quoted line breaks are accepted. A missing path fails the read, and so does
@@ -100,7 +104,7 @@ def read_text_export(spark: SparkSession, export: Table, paths: str | Sequence[s
     return spark.read.schema(as_text(export).schema).options(**export.read_options).csv(paths).toDF(*export.columns)
 
 
-def read_typed_expenses(spark: SparkSession, paths: str | Sequence[str], strict: bool = False) -> DataFrame:
+def read_typed_expenses(spark: SparkSession, paths: Paths, strict: bool = False) -> DataFrame:
     """A consolidated export under the warehouse's column types and widths. Empty fields are null.
 
     A value that does not convert is returned as null, and ``bad_column`` names the row's leftmost such
@@ -118,7 +122,7 @@ def read_typed_expenses(spark: SparkSession, paths: str | Sequence[str], strict:
     )
     failures = " ".join(f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN '{name}'" for name in raw.columns)
     judged = converted.withColumn("bad_column", F.expr(f"CASE {failures} END"))
-    if strict and (bad := judged.where("bad_column IS NOT NULL").first()):
+    if strict and (bad := any_row(judged.where("bad_column IS NOT NULL"))):
         raise ConstraintError(f"{bad[f'{bad.bad_column}_text']!r} is not a valid {bad.bad_column}")
     return judged.select(*raw.columns, "bad_column")
 

@@ -1,4 +1,4 @@
-"""The input tables: their declared schemas, and readers for batch jobs, streams and landed files."""
+"""The input tables: their declared schemas, and readers for batch jobs and streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,21 +45,3 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, max_batch_bytes
     # A stream's path has to be a folder or a pattern; the braces make a pattern that also fits one file.
     path = f"{data_dir}/{{{table}.parquet}}"
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
-
-
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder, in the shape of ``filing_files``. The id is a hash of the path."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return files.selectExpr("xxhash64(path) AS file_id", "path AS file_path", "content AS file_bytes")
-
-
-def read_landed_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ZIP file below a folder, in the shape of ``filing_archives``. Each folder counts as a site."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
-    return files.selectExpr(
-        "xxhash64(path) AS archive_id",
-        "regexp_replace(path, '/[^/]*$', '') AS root_url",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS fetched_at",
-        "content AS file_bytes",
-    )

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError, QuarterbookError
+from quarterbook.filesystem import Folder
 from quarterbook.frames import side_by_side
 from quarterbook.scratch import new_folder
-from quarterbook.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ class Release:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
-    counts: dict[str, int] = field(default_factory=dict)
+    counts: dict[str, float] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
@@ -116,7 +116,7 @@ class Draft(Release):
         replaced = {_partition_of(folder) for folder in written}
         self.folders[table.name] = [folder for folder in current if _partition_of(folder) not in replaced] + written
 
-    def report(self, **counts: int) -> None:
+    def report(self, **counts: float) -> None:
         """Log figures about this run, and keep them in the release."""
         log.info("%s: %s", self.root.path, ", ".join(f"{name}={count}" for name, count in counts.items()))
         self.counts.update(counts)
@@ -124,7 +124,7 @@ class Draft(Release):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{_WRITE}={self.number:06d}_{uuid.uuid4().hex[:12]}"
         rows = table.conform(rows)
-        if table.partition_by:
+        if table.partition_by and table.sort_by:
             # Unlike a repartition, this splits a large partition over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:

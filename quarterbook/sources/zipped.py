@@ -38,6 +38,7 @@ _DAMAGE = (
     ValueError,
 )
 _BATCH_BYTES = 32 * 2**20
+_LAST_COLUMN = 16_384
 
 
 def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +151,8 @@ def _column_number(address: str) -> int:
     number = 0
     for letter in filter(str.isalpha, address.upper()):
         number = number * 26 + ord(letter) - ord("A") + 1
+    if number > _LAST_COLUMN:
+        raise ValueError(f"no sheet has a cell {address}")
     return number
 
 

@@ -45,7 +45,9 @@ STATE_SHARES = Table(
 )
 
 
-def keep_latest_versions(staged: DataFrame, companies: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_latest_versions(
+    staged: DataFrame, companies: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep each key's valid row with the highest ``src_order`` in :data:`LATEST_EXPENSES`; quarantine invalid rows."""
 
     def latest(versions: DataFrame) -> DataFrame:
@@ -74,7 +76,9 @@ def track_growth(expenses: DataFrame, store: Store, every: str | None = None) ->
     return sinks.write_updates(growth.company_growth(expenses), store, COMPANY_GROWTH.name, write, every)
 
 
-def track_state_shares(expenses: DataFrame, companies: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_state_shares(
+    expenses: DataFrame, companies: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep :data:`STATE_SHARES` current. Running totals per company make the distinct counts exact."""
 
     def write(totals: DataFrame, draft: Draft) -> None:

@@ -13,22 +13,28 @@ from quarterbook.sources.store import Draft, Store, Table
 from quarterbook.streaming import sinks
 
 _FILER_PERIOD = {"reg_ans": "string", "ano": "int", "trimestre": "string"}
-_LINE_TEXT = ("trimestre", "data_ref", "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final")
+_COUNTERS = {f"lines_{fate}": "bigint" for fate in ("read", *ledger.LINE_FATES)}
 
-# Unvalidated quarters are any text, which a folder name cannot always hold, so these are stored by year.
-CLAIM_TOTALS = Table("claim_totals", {**_FILER_PERIOD, "n_lines": "bigint", "valor_despesas": TOTAL}, partition_by=("ano",))
+# An unvalidated quarter can be any text, which a folder name cannot always hold, so these two are stored by year.
+CLAIM_TOTALS = Table(
+    "claim_totals", {**_FILER_PERIOD, "n_lines": "bigint", "valor_despesas": TOTAL}, partition_by=("ano",)
+)
 CONSOLIDATED_EXPENSES = Table(
     "consolidated_expenses",
     {**_FILER_PERIOD, "cnpj": "string", "razao_social": "string", "valor_despesas": TOTAL},
     partition_by=("ano",),
 )
-DAILY_QUALITY = Table(
-    "daily_quality",
-    {"received_day": "date", **{f"lines_{fate}": "bigint" for fate in ("read", *ledger.LINE_FATES)}, "kept_total": TOTAL},
-)
+DAILY_QUALITY = Table("daily_quality", {"received_day": "date", **_COUNTERS, "kept_total": TOTAL})
 LANDED_LINES = Table(
     "landed_lines",
-    {"line_id": "bigint", "ano": "int", **dict.fromkeys(_LINE_TEXT, "string"), "received_at": "timestamp"},
+    {
+        "line_id": "bigint",
+        "ano": "int",
+        **dict.fromkeys(("trimestre", "data_ref", "reg_ans", "cd_conta_contabil", "descricao"), "string"),
+        "vl_saldo_inicial": "string",
+        "vl_saldo_final": "string",
+        "received_at": "timestamp",
+    },
     sort_by=("line_id",),
 )
 

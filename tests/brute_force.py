@@ -252,8 +252,12 @@ def aggregated_export(data_dir) -> list[tuple]:
     groups = defaultdict(list)
     for tax_id, name, _, _, value in expenses:
         groups[name, companies[tax_id][3]].append(value)
+
+    def deviation(values):
+        return float(statistics.stdev(values)) if len(values) > 1 else 0.0
+
     return [
-        (*key, sum(values), cents(sum(values) / len(values)), float(statistics.stdev(values)) if values[1:] else 0.0, len(values))
+        (*key, sum(values), cents(statistics.mean(values)), deviation(values), len(values))
         for key, values in groups.items()
         if None not in key
     ]

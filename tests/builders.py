@@ -33,7 +33,9 @@ def write_table(folder, table: str, rows) -> None:
     """Add one more file with these rows to an input table's folder."""
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(table, rows), target / "_landing")
+    (target / "_landing").rename(target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
 def read_table(folder, table: str) -> list[dict]:
@@ -97,10 +99,11 @@ def workbook_of(sheet_data: str, shared_strings: str = "") -> bytes:
         return f"<worksheet {_SHEET_NAMESPACE}><sheetData>{rows}</sheetData></worksheet>"
 
     tabs = '<sheet name="a" sheetId="2" r:id="r2"/><sheet name="b" sheetId="1" r:id="r1"/>'
+    book = f'<workbook {_SHEET_NAMESPACE} xmlns:r="{_RELATIONSHIP}"><sheets>{tabs}</sheets></workbook>'
     return archive(
         {
             "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-            "xl/workbook.xml": f'<workbook {_SHEET_NAMESPACE} xmlns:r="{_RELATIONSHIP}"><sheets>{tabs}</sheets></workbook>',
+            "xl/workbook.xml": book,
             "xl/_rels/workbook.xml.rels": links(
                 ("worksheet", "worksheets/sheet1.xml"),
                 ("worksheet", "/xl/worksheets/sheet2.xml"),

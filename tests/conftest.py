@@ -10,6 +10,7 @@ from quarterbook.sources.inputs import SCHEMAS
 from quarterbook.sources.store import Store
 from tests import odd_rows
 from tests.builders import write_table
+from tests.event_log import EventLog
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,10 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -51,6 +56,18 @@ def as_on_a_cluster(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def events(spark):
+    return EventLog(spark)
+
+
+@pytest.fixture
+def scalable_plans(events):
+    """Fail the test if any Spark action that it ran has a step that cannot scale out."""
+    yield
+    assert not events.unscalable_steps()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -29,9 +29,11 @@ AMOUNTS = [
     *("n/d", "NaN", "inf", "+Infinity", "-inf", "1d", "0x10", "1_000", "1 000", "1e", ".", ARABIC_DIGITS[:2], "", None),
 ]
 DATES = [
-    *("2025-07-01", "2025-03-31T23:59:59", "2024-02-29 00:00:00", "2025-02-29", "2025-06-31", "2025-13-01", "01/07/2025"),
-    *(" 2025-07-01", "2025-07-01\n", "2025-7-1", "2025-07-01T24:00:00", "2025-07-01T10:00:00Z", "0000-01-01", "", None),
+    *("2025-07-01", "2025-03-31T23:59:59", "2024-02-29 00:00:00", "2025-02-29", "2025-06-31", "2025-13-01"),
+    *(" 2025-07-01", "2025-07-01\n", "2025-7-1", "2025-07-01T24:00:00", "2025-07-01T10:00:00Z", "0000-01-01"),
+    *("01/07/2025", "", None),
 ]
+YEARS = ["2019", "2020", "2030", "2031", "25", "2025.0", "9" * 11, "", None]
 DESCRIPTIONS = ["Eventos", "provisão de SINISTROS", "two\nlines: evento", "Aluguel", "sinistralidade", NO_BREAK, None]
 FILERS = ["001", f"{NO_BREAK}001\t", "002", "003", "004", "005", "006", "007", "1", "001.0", "nan", "NaN", " ", None]
 PERIODS = [(2025, "3T"), (2025, "1T"), (None, None), (2025, None), (None, "3T"), (2019, "9T"), (2025, "")]
@@ -124,7 +126,7 @@ _STAGED_EXPENSES = [
     (cnpj(2), NAMES[1], "2T", "+2025", "6e2"),
     (cnpj(3), NAMES[2], "2T", "2025", "51"),
     *((cnpj(2), NAMES[1], "3T", "2025", amount) for amount in AMOUNTS),
-    *((cnpj(4), NAMES[3], "1T", year, "5") for year in ("2019", "2020", "2030", "2031", "25", "2025.0", "9" * 11, "", None)),
+    *((cnpj(4), NAMES[3], "1T", year, "5") for year in YEARS),
     *((cnpj(5), NAMES[4], quarter, "2026", "5") for quarter in ("4T", "5T", "3t", " 3T", "", None)),
     *((cnpj(20), name, "3T", "2025", "1.01") for name in (*NAMES, "X" * 256, "SAUDE ALF", "SAÚDE ALFAXYZ", "NA", None)),
     (cnpj(20), "ONLY BAD AMOUNTS", "3T", "2025", "n/d"),
@@ -159,8 +161,9 @@ _CHANGES = numbered(
     ]
 )
 
-_TERMS = [None, "", "%", "_", "_" * 14, "_" * 15, "SAÚDE", "saude", "sa_de", "a%a", "saúde alfa", "\\", "_\\", "100%", "e_b"]
-_TERMS += ["[a-z]+", "(sul).", ".", "\n", '"', EMOJI, f"{EMOJI}_{EMOJI}", cnpj(1), "0001", "alfa%000", "missing"]
+_TERMS = [None, "", "%", "_", "_" * 14, "_" * 15, "SAÚDE", "saude", "sa_de", "a%a", "saúde alfa", "e_b"]
+_TERMS += ["\\", "_\\", "100%", "[a-z]+", "(sul).", ".", "\n", '"', EMOJI, f"{EMOJI}_{EMOJI}"]
+_TERMS += [cnpj(1), "0001", "alfa%000", "missing"]
 _PAGES = [(None, None), (1, 1), (2, 3), (3, 10), (2**31 - 1, 100), (0, 10), (-(2**31), 10), (1, 0), (1, 101), (1, -1)]
 _TYPED_IDS = [cnpj(3), f"00.000.001/0001-{cnpj(1)[12:]}", cnpj(14), f" {cnpj(1)}", cnpj(99), "", None]
 _REQUESTS = [
@@ -173,8 +176,12 @@ _REQUESTS = [
 
 HEADER = "REG_ANS;DESCRICAO;VL_SALDO_FINAL\n"
 FILES = {
-    "a/3T2025.csv": f'{HEADER}001;Eventos;10.50\n\n 002 ;"sinistro; ""x""\r\ny";7\n003;Aluguel;1\n004;;2\n""\n;evento'.encode(),
-    "1T2024/2T2025.TXT": "\r\nvalor_inicial| Registro ANS |descricao|vl_saldo_final\r\n1|001|Provisão de eventos|2\r\n".encode("latin-1"),
+    "a/3T2025.csv": (
+        f'{HEADER}001;Eventos;10.50\n\n 002 ;"sinistro; ""x""\r\ny";7\n003;Aluguel;1\n004;;2\n""\n;evento'
+    ).encode(),
+    "1T2024/2T2025.TXT": (
+        "\r\nvalor_inicial| Registro ANS |descricao|vl_saldo_final\r\n1|001|Provisão de eventos|2\r\n"
+    ).encode("latin-1"),
     "9T2025.csv": '"REG_ANS","A;B","VALOR"\n001,x,"1,5"\n002,a"b,3\n003,"a"b"c,4\n004,\r,5\n'.encode("utf-8-sig"),
     "3t2025.csv": "REG_ANS\tDescrição\tSALDO_FINAL\nnan\tAluguel\t5\n \n".encode(),
     "x_3T2025.txt": b"REG_ANS;;DESCRICAO;DESCRICAO;VALOR;\n001;;evento;aluguel;1;\n001;;aluguel;evento;2",
@@ -188,7 +195,9 @@ FILES = {
     "no_amount.csv": b"REG_ANS;MONTANTE\n1;2\n",
     "empty.csv": b"",
     "blank.csv": b"\xef\xbb\xbf\r\n\n",
-    "3T2025.xlsx": workbook([[], ["REG_ANS", None, "DESCRICAO", "VALOR"], ["001", "x", 'a,"evento"\n', "4"], [None] * 4 + ["y"]]),
+    "3T2025.xlsx": workbook(
+        [[], ["REG_ANS", None, "DESCRICAO", "VALOR"], ["001", "x", 'a,"evento"\n', "4"], [None] * 4 + ["y"]]
+    ),
     "one_column.XLSX": workbook([["REG_ANS;VALOR"], ["001;2"], [None, "beyond"]]),
     "empty.xlsx": workbook([]),
     "broken.xlsx": workbook([["REG_ANS", "VALOR"]])[:-40],
@@ -207,26 +216,32 @@ _PAGES_SAVED = [
     (_OTHER_SITE, "root", listing("2024")),
     (f"{_OTHER_SITE}/2024/", "year", listing("9T2025.zip", "1T2025.zip", "4T2024.zip", "./3T2024.zip")),
     ("https://three.example", "root", None),
-    ("https://one.example/registry/", "registry", '<!-- <a href="no.csv"> -->' + listing("a.ods", "now.CSV", "old.csv")),
+    ("https://one.example/registry/", "registry", "<!--<a href=no.csv>-->" + listing("a.ods", "now.CSV", "old.csv")),
     ("https://two.example/registry/", "registry", listing("now.csv?x=1&amp;y=2")),
     ("https://three.example/registry/", "registry", listing("not_held.csv")),
     ("https://four.example/registry/", "registry", None),
 ]
+_ESCAPING = archive({"../2T2025 revisão.csv": f"{HEADER}001;evento;5\n003;evento;6"})
+_NESTED = archive({"1T2024.csv": f"{HEADER}001;evento;9", "in.zip": archive(FILES)})
 _ARCHIVES = [
     (_SITE, "3T2025.zip", instant("2025-11-01"), archive({"folder/": "", **FILES})),
-    (_SITE, "2T2025.zip", instant("2025-01-01"), archive({"../2T2025 revisão.csv": f"{HEADER}001;evento;5\n003;evento;6"})),
-    (_SITE, "1T2024.zip", instant("2024-05-01"), archive({"1T2024.csv": f"{HEADER}001;evento;9", "in.zip": archive(FILES)})),
+    (_SITE, "2T2025.zip", instant("2025-01-01"), _ESCAPING),
+    (_SITE, "1T2024.zip", instant("2024-05-01"), _NESTED),
     (_OTHER_SITE, "1T2025.zip", instant("2024-12-31T23:59:59"), archive(FILES)[:-100]),
     (_OTHER_SITE, "4T2024.zip", instant("2025-02-01"), archive({})),
     (_OTHER_SITE, "3T2024.zip", instant("2025-02-01"), b""),
 ]
+_WITH_BOTH_KEYS = (
+    "UF;REGISTRO_OPERADORA; Registro_ANS ;CNPJ;Razao_Social\n"
+    f'SP;x;001;{cnpj(1)};"A, ""B""\r\n\\"\n\n'
+    f"RJ;x;003;{cnpj(1)};N/A\n"
+)
+_WITH_AN_ACCENT = f"Registro_ANS;CNPJ;Razao_Social\n001;{cnpj(9)};SAÚDE\n"
+_WITH_A_SHORT_RECORD = f"REGISTRO_OPERADORA;CNPJ;Razao_Social\n001;{cnpj(7)}\n002;{cnpj(2)}; C \n"
 _REGISTRY_FILES = [
-    (
-        "https://one.example/registry/now.CSV",
-        f'UF;REGISTRO_OPERADORA; Registro_ANS ;CNPJ;Razao_Social\nSP;x;001;{cnpj(1)};"A, ""B""\r\n\\"\n\nRJ;x;003;{cnpj(1)};N/A\n'.encode("utf-8-sig"),
-    ),
-    ("https://one.example/registry/old.csv", f"Registro_ANS;CNPJ;Razao_Social\n001;{cnpj(9)};SAÚDE\n".encode("latin-1")),
-    ("https://two.example/registry/now.csv?x=1&y=2", f"REGISTRO_OPERADORA;CNPJ;Razao_Social\n001;{cnpj(7)}\n002;{cnpj(2)}; C \n".encode()),
+    ("https://one.example/registry/now.CSV", _WITH_BOTH_KEYS.encode("utf-8-sig")),
+    ("https://one.example/registry/old.csv", _WITH_AN_ACCENT.encode("latin-1")),
+    ("https://two.example/registry/now.csv?x=1&y=2", _WITH_A_SHORT_RECORD.encode()),
     ("lower_case.csv", b"registro_ans;cnpj\n1;2\n"),
     ("no_cnpj.csv", b"Registro_ANS;UF\n1;SP\n"),
     ("long_record.csv", b"Registro_ANS;CNPJ\n1;2;3\n"),

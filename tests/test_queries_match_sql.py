@@ -21,7 +21,7 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_in_many_partitions(spark, odd_dir, as_on_a_cluster, name):
+def test_on_odd_rows_in_many_partitions(spark, odd_dir, as_on_a_cluster, scalable_plans, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 
