@@ -24,6 +24,10 @@ class Folder:
         """How many paths match the pattern."""
         return len(self._files.globStatus(self._resolve(pattern)) or ())
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._resolve(name))

@@ -22,7 +22,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a few files to all cores, ahead of work that costs far more than moving them."""
+    """Deal out the rows of a few files to all cores, ahead of work that costs far more than moving them.
+
+    With at least a file per core, no file is a large part of the work, and nothing is shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 

@@ -23,9 +23,9 @@ _SUM_FATES = {
 
 
 def tally_archives(archives: DataFrame, rules: ledger.LineRules = ledger.DEFAULT_RULES) -> DataFrame:
-    """A partial :func:`ledger.tally_lines` of the archives, from unzipping to totals in one stage.
+    """A partial :func:`ledger.tally_lines` of the archives, from unzipping to totals in one pass.
 
-    No line is written or shuffled. Each member, and each archive without any, has exactly one row with
+    No line is stored on the way. Each member, and each archive without any, has exactly one row with
     ``is_first``, which tells its ``source`` and ``problem``. Rows without a ``fate`` count no claim line.
     """
     records = extraction.archive_claims(archives, rules.keywords)

@@ -84,15 +84,8 @@ def answer_list_requests(requests: DataFrame, companies: DataFrame) -> DataFrame
     filters = pages.select(*_FILTER).distinct()
     numbered = with_group_position(lookup(listed, filters, _FILTER, "inner"), _FILTER, NAME_ORDER)
 
-    # Every page also asks for row 1, which tells the total even if the page lies past the end.
-    wanted = pages.selectExpr("*", "explode(array_union(array(1L), sequence(skipped + 1, skipped + page_size))) AS pos")
-    company = F.when(F.expr("pos > skipped"), F.struct(*COMPANY_COLUMNS))
-    answers = (
-        wanted.join(numbered, [*_FILTER, "pos"])
-        .groupBy(*_PAGE)
-        .agg(F.max("group_size").alias("total"), F.array_compact(ordered_list(company, ["pos"])).alias("data"))
-    )
-    answered = lookup(asked, answers, _PAGE).withColumn("total", F.expr("IF(is_valid, coalesce(total, 0), NULL)"))
+    total = F.expr("IF(is_valid, coalesce(total, 0), NULL)")
+    answered = lookup(asked, _cut_pages(pages, numbered), _PAGE).withColumn("total", total)
     status = F.when(F.col("is_valid"), OK).otherwise(INVALID)
     return answered.select("request_id", status.alias("status"), *_envelope(F.expr("coalesce(data, array())")))
 
@@ -136,6 +129,24 @@ def _paged(requests: DataFrame, route: str) -> DataFrame:
     )
 
 
+def _cut_pages(pages: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The ``total`` and ``data`` of every page whose filter has a match.
+
+    Pages and rows meet in blocks as long as the longest page, of which a page touches two at most. Each
+    page also takes row 1, which tells the total even if the page lies past the end.
+    """
+    ends = f"array(0, skipped div {MAX_PAGE_SIZE}, (skipped + page_size - 1) div {MAX_PAGE_SIZE})"
+    wanted = pages.selectExpr("*", f"explode(array_distinct({ends})) AS block")
+    company = F.when(F.expr("pos > skipped"), F.struct(*COMPANY_COLUMNS))
+    return (
+        numbered.withColumn("block", F.expr(f"(pos - 1) div {MAX_PAGE_SIZE}"))
+        .join(wanted, [*_FILTER, "block"])
+        .where("pos = 1 OR pos BETWEEN skipped + 1 AND skipped + page_size")
+        .groupBy(*_PAGE)
+        .agg(F.max("group_size").alias("total"), F.array_compact(ordered_list(company, ["pos"])).alias("data"))
+    )
+
+
 def _envelope(data: Column) -> list[Column]:
     """The columns of a page. An empty result has one page; without a ``total`` there is no page at all."""
     return [

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import ColumnOrName, as_column
-from quarterbook.operators.keys import lookup
-from quarterbook.scratch import checkpoint
+from quarterbook.scratch import checkpoint, materialize
 
 
 def ordered_list(value: Column, order: Sequence[ColumnOrName]) -> Column:
@@ -37,17 +36,16 @@ def top_k_per_group(rows: DataFrame, k: int, group: Sequence[str], order: Sequen
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "pos") -> DataFrame:
     """Number all rows from 1 by ``order``, with a range-partitioned sort."""
-    return with_row_number(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
+    return with_row_number(_sorted_in_ranges(rows, order), name)
 
 
 def with_row_number(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows from 1 as they stand, partition after partition, and keep them in that order.
 
-    Each partition counts its own rows and is then shifted by the sizes of those before it. The
-    checkpoint pins rows to partitions between the two steps, even if an executor is lost. One row per
+    Each partition counts its own rows and is then shifted by the sizes of those before it. One row per
     partition is collected.
     """
-    counted = checkpoint(rows.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _no"))
+    counted = checkpoint(_counted_per_partition(rows))
     extents = counted.groupBy("_part").agg(F.min("_no"), F.count("*")).collect()
     shifts, next_number = {}, 1
     for part, first, size in sorted(extents):
@@ -62,12 +60,20 @@ def with_group_position(
 ) -> DataFrame:
     """Number each group's rows from 1 by ``order``, and add the group's size as ``group_size``.
 
-    A large group spreads over many partitions of one overall sort. Both columns are null for rows
+    One overall sort cuts a large group into a run per partition. Only the runs' sizes meet in a window,
+    and rows are joined to their own run, so no step sees a whole group. Both columns are null for rows
     with a null in ``group``.
     """
-    numbered = with_position(rows, [*group, *order], name)
-    extents = numbered.groupBy(*group).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
-    return lookup(numbered, extents, group).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    counted = materialize(_counted_per_partition(_sorted_in_ranges(rows, [*group, *order])), "sorted")
+    run = [*group, "_part"]
+    runs = counted.groupBy(*run).agg(F.min("_no").alias("_first"), F.count("*").alias("_size"))
+    same_group = Window.partitionBy(*group)
+    rows_before = F.sum("_size").over(same_group.orderBy("_part")) - F.col("_size")
+    shifts = runs.select(
+        *run, (rows_before + 1 - F.col("_first")).alias("_shift"), F.sum("_size").over(same_group).alias("group_size")
+    )
+    shifted = counted.join(materialize(shifts, "runs"), run, "left")
+    return shifted.select(*rows.columns, F.expr("_no + _shift").alias(name), "group_size")
 
 
 def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -85,3 +91,15 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles
         for name, gap in gaps.items()
     )
     return neighbours.groupBy(*group, "group_size").agg(*weighted)
+
+
+def _sorted_in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _counted_per_partition(rows: DataFrame) -> DataFrame:
+    """Add each row's partition ``_part``, and a ``_no`` that rises by 1 within it.
+
+    Store the result before using it twice: computed again, say after losing an executor, it could differ.
+    """
+    return rows.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _no")

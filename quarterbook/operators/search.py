@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.frames import spread
 from quarterbook.functions.text import wildcard_regex
 from quarterbook.operators.keys import lookup
-from quarterbook.scratch import materialize
+from quarterbook.scratch import broadcast_if_small
 
 # In bytes. Every text contains the piece of length 0, which serves the terms that are all wildcards.
 _PIECE_LENGTHS = (0, 1, 3, 8)
@@ -39,7 +39,7 @@ def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("text", F.concat_ws("%", "lower_name", "cnpj").cast("binary"))
         .withColumn("n", F.explode(F.lit(list(_PIECE_LENGTHS))))
     )
-    candidates = _with_pieces(searched).join(materialize(rarest, "term-pieces"), "piece")
+    candidates = _with_pieces(searched).join(broadcast_if_small(rarest, "term-pieces"), "piece")
     first_occurrences = candidates.where("n = 0 OR NOT contains(substr(text, 1, place + n - 2), piece)")
     return first_occurrences.where(_is_match(F.col("lower_name"), F.col("term"))).select("term", *companies.columns)
 

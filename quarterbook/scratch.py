@@ -46,7 +46,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size when
     it decides whether a join may broadcast it. It lasts until the application ends.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.mode("errorifexists").parquet(folder)
-    Folder(rows.sparkSession, folder).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, label)[0]
+
+
+def broadcast_if_small(rows: DataFrame, label: str) -> DataFrame:
+    """Materialize one side of a join: broadcast if its measured size is within the session's limit, else shuffled.
+
+    For joins with exploded rows. Spark takes these to be no larger than before the explode, and left to
+    itself might broadcast them instead.
+    """
+    stored, folder = _written(rows, label)
+    is_small = folder.size() <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def _written(rows: DataFrame, label: str) -> tuple[DataFrame, Folder]:
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, label))
+    rows.write.mode("errorifexists").parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path), folder

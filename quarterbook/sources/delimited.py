@@ -2,21 +2,22 @@
 
 Spark's CSV source applies one dialect and one column order to all files of a scan, and silently
 misreads the others. Here each file is a row and its dialect a column, so any mix of files is read
-in one stage without a shuffle. No pattern can backtrack: all run in linear time and constant stack,
-whatever the size of a file or field.
+by one plan. No pattern can backtrack: all run in linear time and constant stack, whatever the size
+of a file or field.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.frames import compute_once
-from quarterbook.functions.text import ColumnOrName, as_column
+from quarterbook.frames import compute_once, spread
+from quarterbook.functions.text import ColumnOrName, as_column, matches_whole
 
 # In order of preference.
 SEPARATORS = (";", ",", "|", "\t")
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _FALLBACK_ENCODING = "ISO-8859-1"
+_BLOCK_RECORDS = 2000
 
 # In these templates, %1$s is the file's separator and %2$s the number of them that a record may hold.
 _IN_QUOTES = '(?>[^"]*)(?:""[^"]*)*+'
@@ -80,9 +81,9 @@ def split_records(texts: DataFrame) -> DataFrame:
     split = with_header.withColumn("records", F.regexp_extract_all("text", header_width, 1))
 
     problem = (
-        F.when(F.isnull("text") | (F.btrim("text", F.lit("\r\n")) == ""), "no_header")
+        F.when(_is_complete(F.col("records")), None)
+        .when(F.isnull("text") | matches_whole("text", _BLANK_LINES), "no_header")
         .when(F.isnull("separator"), "no_separator")
-        .when(_is_complete(F.col("records")), None)
         .when(_is_complete(F.regexp_extract_all("text", any_width, 1)), "long_record")
         .otherwise("unclosed_quote")
     )
@@ -98,9 +99,13 @@ def explode_records(files: DataFrame) -> DataFrame:
     """One row per record, with ``row_no`` from 1 and its ``fields``, which still have to be :func:`unquoted`.
 
     A file without records keeps one row, whose ``row_no`` is null, so that its problem can be reported.
+    Records are dealt out in blocks, so that one large file does not leave the rest of its work to one task.
     """
-    rows = files.select("*", F.posexplode_outer("records").alias("row_no", "fields")).drop("records")
-    return compute_once(rows, row_no=F.expr("row_no + 1L"), fields=_raw_fields("fields"))
+    starts = f"sequence(0, greatest(array_size(records) - 1, 0), {_BLOCK_RECORDS})"
+    cut = f"inline(transform({starts}, start -> struct(start, slice(records, start + 1, {_BLOCK_RECORDS}))))"
+    blocks = spread(files.selectExpr("* EXCEPT (records)", f"{cut} AS (_start, _block)"))
+    rows = blocks.selectExpr("* EXCEPT (_block)", "posexplode_outer(_block) AS (row_no, fields)")
+    return compute_once(rows, row_no=F.expr("_start + row_no + 1L"), fields=_raw_fields("fields")).drop("_start")
 
 
 def unquoted(field: Column) -> Column:

@@ -147,6 +147,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, notes):
     assert scratch.shared_folder(spark).removeprefix("file:") in path
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1m", "BroadcastHashJoin"), ("100b", "SortMergeJoin")])
+def test_a_side_is_broadcast_only_within_the_size_limit(notes, configure, events, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    assert notes((1, "a")).join(scratch.broadcast_if_small(notes((1, "b")), "test"), "year").count() == 1
+    assert {step.split()[0] for step in events.steps() if "Join" in step} == {join}
+
+
 def session_without_shared_folder(master: str, chosen: list):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     return SimpleNamespace(sparkContext=context, conf={})
