@@ -27,7 +27,7 @@ def spread(rows: DataFrame) -> DataFrame:
     With at least a file per core, no file is a large part of the work, and nothing is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.isStreaming or len(rows.inputFiles()) < cores else rows
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

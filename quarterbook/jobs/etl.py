@@ -1,12 +1,14 @@
 """The quarterly ETL, from landed listing pages and archives to CSV exports; and each of its steps alone."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
-from quarterbook.frames import side_by_side, union_all
+from quarterbook.frames import side_by_side
 from quarterbook.functions import money
-from quarterbook.jobs.skipped import report_skipped
+from quarterbook.jobs.skipped import count_skipped, report_skipped
 from quarterbook.operators import consolidation, discovery, enrichment, ledger
 from quarterbook.operators.names import name_counts
 from quarterbook.operators.registry import COMPANY_FIELDS, conform_registry, judge_tax_ids
@@ -36,6 +38,14 @@ _REQUIRED_COUNTS = {
 }
 
 
+class _Intake(NamedTuple):
+    """What was read from one kind of file: its rows, each ``source`` with its ``problem``, and one row of counts."""
+
+    rows: DataFrame
+    sources: DataFrame
+    counts: DataFrame
+
+
 def run_etl(
     pages: DataFrame,
     archives: DataFrame,
@@ -50,42 +60,32 @@ def run_etl(
     stage ends up empty, ``MissingInputError`` is raised and the earlier exports stay current.
     """
     spark = store.spark
-    (wanted, tally), (links, records) = side_by_side(
+    filings, registry = side_by_side(
         spark, lambda: _read_archives(pages, archives, quarters, rules), lambda: _read_registry(pages, registry_files)
     )
-    registry = records.where("row_no IS NOT NULL").withColumn("src_order", F.struct("url", "row_no"))
-    sources = tally.where("is_first")
-    intake = sources.agg(F.count("member_no").alias("members"), F.count("file_format").alias("data_files")).select(
-        wanted.selectExpr("count(*)").scalar().alias("periods"),
-        "*",
-        records.selectExpr("count(row_no)").scalar().alias("registry_rows"),
-    )
-    (expenses, cleaning_counts), companies, intake_counts = side_by_side(
+    (expenses, counts), companies, *intake_counts = side_by_side(
         spark,
-        lambda: _consolidate(ledger.add_up(tally.where("fate IS NOT NULL"), ["fate"]), registry),
-        lambda: materialize(conform_registry(registry), "registry"),
-        lambda: intake.first().asDict(),
+        lambda: _consolidate(filings.rows, registry.rows),
+        lambda: materialize(conform_registry(registry.rows), "registry"),
+        filings.counts.first,
+        registry.counts.first,
     )
-    skipped = union_all(
-        _not_held(wanted, archives, discovery.ARCHIVE_KEY, "archive_not_held"),
-        sources.select("source", "problem"),
-        _not_held(links, registry_files, ("url",), "registry_not_held"),
-        records.selectExpr("url AS source", "problem"),
-    )
-
+    for counted in intake_counts:
+        counts.update(counted.asDict())
+    skipped = filings.sources.union(registry.sources)
+    for name, complaint in _REQUIRED_COUNTS.items():
+        if not counts[name]:
+            raise MissingInputError(f"{complaint}; skipped: {count_skipped(skipped) or 'nothing'}")
+
+    contents = {
+        exports.CONSOLIDATED: expenses,
+        exports.CONSOLIDATED_GZIP: expenses,
+        exports.REGISTRY: companies,
+        exports.ENRICHED: enrichment.enrich(expenses, companies),
+        exports.AGGREGATED: enrichment.name_statistics(expenses, companies).orderBy(*enrichment.by_total()),
+    }
     with store.publish() as draft:
-        draft.report(**intake_counts, **cleaning_counts)
-        for name, complaint in _REQUIRED_COUNTS.items():
-            if not draft.counts[name]:
-                report_skipped(draft, skipped)
-                raise MissingInputError(complaint)
-        contents = {
-            exports.CONSOLIDATED: expenses,
-            exports.CONSOLIDATED_GZIP: expenses,
-            exports.REGISTRY: companies,
-            exports.ENRICHED: enrichment.enrich(expenses, companies),
-            exports.AGGREGATED: enrichment.name_statistics(expenses, companies).orderBy(*enrichment.by_total()),
-        }
+        draft.report(**counts)
         side_by_side(spark, lambda: draft.replace_all(contents), lambda: report_skipped(draft, skipped))
 
 
@@ -135,21 +135,35 @@ def split_by_tax_id(registry: DataFrame, store: Store) -> DataFrame:
     return draft.read(TAX_ID_VERDICTS)
 
 
-def _read_archives(
-    pages: DataFrame, archives: DataFrame, quarters: int, rules: ledger.LineRules
-) -> tuple[DataFrame, DataFrame]:
-    """The wanted periods, and the tally of their archives."""
+def _read_archives(pages: DataFrame, archives: DataFrame, quarters: int, rules: ledger.LineRules) -> _Intake:
+    """The tally of the claim lines in each site's newest archives."""
     latest = discovery.latest_archives(discovery.archive_catalog(pages), quarters)
-    # Stored, so that Spark can see from its size whether the archives' bytes need a shuffle at all.
+    # Stored, so that Spark can see from its size whether the archives' bytes need a shuffle to meet it.
     wanted = materialize(discovery.catalog_periods(latest).select(*discovery.ARCHIVE_KEY), "wanted-archives")
     held = archives.join(wanted, list(discovery.ARCHIVE_KEY), "left_semi")
-    return wanted, materialize(consolidation.tally_archives(held, rules), "tally")
+    tally = materialize(consolidation.tally_archives(held, rules), "tally")
+    missing = _not_held(wanted, archives, discovery.ARCHIVE_KEY, "archive_not_held")
+    return _Intake(
+        rows=ledger.add_up(tally.where("fate IS NOT NULL"), ["fate"]),
+        sources=tally.select("source", "problem").union(missing),
+        counts=tally.agg(
+            wanted.selectExpr("count(*)").scalar().alias("periods"),
+            F.count("member_no").alias("members"),
+            F.count("file_format").alias("data_files"),
+        ),
+    )
 
 
-def _read_registry(pages: DataFrame, registry_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The addresses of the current registry files, and their records."""
+def _read_registry(pages: DataFrame, registry_files: DataFrame) -> _Intake:
+    """The records of all sites' current registry files, in the order of the files' addresses."""
     links = materialize(discovery.registry_links(pages).selectExpr("csv_url AS url"), "registry-links").dropna()
-    return links, materialize(registry_records(registry_files.join(links, "url", "left_semi")), "registry-records")
+    records = materialize(registry_records(registry_files.join(links, "url", "left_semi")), "registry-records")
+    missing = _not_held(links, registry_files, ("url",), "registry_not_held")
+    return _Intake(
+        rows=records.where("row_no IS NOT NULL").withColumn("src_order", F.struct("url", "row_no")),
+        sources=records.selectExpr("url AS source", "problem").union(missing),
+        counts=records.selectExpr("count(row_no) AS registry_rows"),
+    )
 
 
 def _not_held(wanted: DataFrame, held: DataFrame, key: tuple[str, ...], problem: str) -> DataFrame:

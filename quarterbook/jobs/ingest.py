@@ -61,18 +61,20 @@ def unpack_archives(archives: DataFrame, store: Store) -> DataFrame:
     return stored.where("member_no IS NOT NULL")
 
 
-def ingest_archives(archives: DataFrame, store: Store, keywords: Sequence[str] = CLAIM_KEYWORDS) -> None:
+def ingest_archives(
+    archives: DataFrame, store: Store, keywords: Sequence[str] = CLAIM_KEYWORDS, run_no: int | None = None
+) -> None:
     """Add the claim lines of the archives that the store has not recorded yet to its ledger.
 
     Lines and record are published together, so a run that is stopped or repeated loses and doubles
-    nothing. Recorded archives are not opened again.
+    nothing. Recorded archives are not opened again. The record notes ``run_no``, by default the number
+    of the release; without new archives there is no release.
     """
     with store.publish() as draft:
         offered = archives.select("archive_id").join(draft.read(INGESTED), "archive_id", "left_anti")
         unseen = materialize(offered, "unseen-archives")
         count, lowest, highest = unseen.selectExpr("count(*)", "min(archive_id)", "max(archive_id)").first()
-        run_no = draft.marks[INGESTED.name] = draft.marks.get(INGESTED.name, 0) + 1
-        draft.report(run_no=run_no, new_archives=count)
+        draft.report(new_archives=count)
         if not count:
             return
 
@@ -81,7 +83,7 @@ def ingest_archives(archives: DataFrame, store: Store, keywords: Sequence[str] =
         lines = materialize(extraction.archive_claims(taken, keywords), "archive-lines")
         record = lines.groupBy("archive_id").agg(
             F.expr("IF(count(archive_problem) = 0, 'done', 'unreadable') AS status"),
-            F.lit(run_no).alias("run_no"),
+            F.lit(run_no or draft.number).alias("run_no"),
             F.expr("count_if(is_first AND member_no IS NOT NULL) AS n_members"),
             F.count_if("is_claim").alias("n_lines"),
         )
@@ -89,5 +91,5 @@ def ingest_archives(archives: DataFrame, store: Store, keywords: Sequence[str] =
             store.spark,
             lambda: draft.append(LEDGER, lines.where("is_claim")),
             lambda: draft.append(INGESTED, record),
-            lambda: report_skipped(draft, lines, append=True),
+            lambda: report_skipped(draft, lines, incremental=True),
         )

@@ -1,6 +1,7 @@
 """The record of files and archives that gave no rows. One bad file never stops a job."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,15 +11,21 @@ from quarterbook.sources.store import Draft, Table
 log = logging.getLogger(__name__)
 
 SKIPPED = Table("skipped", {"source": "string", "problem": "string"})
+# Incremental jobs meet each source once, so they add to a table of their own instead of replacing one.
+SKIPPED_SO_FAR = Table("skipped_so_far", SKIPPED.columns)
 
 
-def report_skipped(draft: Draft, sources: DataFrame, append: bool = False) -> None:
-    """Store each ``source`` that has a ``problem``, and report how many there are of each of the few kinds."""
-    skipped = sources.where("problem IS NOT NULL").select(*SKIPPED.columns)
-    write = draft.append if append else draft.replace
-    _, kinds = side_by_side(
-        draft.root.spark, lambda: write(SKIPPED, skipped.hint("rebalance")), skipped.groupBy("problem").count().collect
-    )
-    for problem, count in sorted(kinds):
+def report_skipped(draft: Draft, sources: DataFrame, incremental: bool = False) -> None:
+    """Store each ``source`` that has a ``problem``, and report the :func:`count_skipped`."""
+    skipped = sources.where("problem IS NOT NULL").select(*SKIPPED.columns).hint("rebalance")
+    write = partial(draft.append, SKIPPED_SO_FAR) if incremental else partial(draft.replace, SKIPPED)
+    _, counts = side_by_side(draft.root.spark, lambda: write(skipped), lambda: count_skipped(sources))
+    draft.report(skipped=sum(counts.values()), **{f"skipped_{problem}": count for problem, count in counts.items()})
+
+
+def count_skipped(sources: DataFrame) -> dict[str, int]:
+    """Log and return how many sources have each of the few kinds of ``problem``."""
+    counts = dict(sorted(sources.where("problem IS NOT NULL").groupBy("problem").count().collect()))
+    for problem, count in counts.items():
         log.warning("skipped %d source(s): %s", count, problem)
-    draft.report(**{f"skipped_{problem}": count for problem, count in sorted(kinds)})
+    return counts

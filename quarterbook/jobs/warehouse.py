@@ -73,6 +73,8 @@ REJECTED_EXPENSES = Table(
     "rejected_expenses", {"src_order": "bigint", **dict.fromkeys((*exports.CONSOLIDATED.columns, "reason"), "string")}
 )
 
+_FOLDED = "folded into aggregates: "
+
 
 def adopt_tables(store: Store, tables: Mapping[Table, DataFrame]) -> None:
     """Store those of the tables that the store lacks, from rows that already keep the rules and have ids."""
@@ -150,8 +152,9 @@ def table_counts(release: Release) -> DataFrame:
 
 
 def publish_aggregates(expenses: DataFrame, companies: DataFrame, store: Store) -> None:
-    """Build the aggregate table from scratch, replacing an earlier one."""
+    """Build the aggregate table from scratch, replacing an earlier one and forgetting its batches."""
     with store.publish() as draft:
+        draft.marks = {name: mark for name, mark in draft.marks.items() if not name.startswith(_FOLDED)}
         _write_aggregates(draft, aggregates.group_moments(expenses, companies))
 
 
@@ -161,7 +164,7 @@ def fold_into_aggregates(new_expenses: DataFrame, companies: DataFrame, store: S
     A ``batch`` name that the store has seen adds nothing. Returns every group with its unrounded
     deviation and its ``outcome``.
     """
-    mark = f"{AGGREGATES.name}/{batch}"
+    mark = _FOLDED + batch
     with store.publish() as draft:
         is_repeat = mark in draft.marks
         arrived = aggregates.group_moments(new_expenses.where(F.lit(not is_repeat)), companies)

@@ -61,7 +61,7 @@ def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_claim_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One ledger of the claim lines in filings of any format and layout. Files that give none are reported."""
+    """One ledger of the claim lines in filings of any format and layout. Bad files are reported."""
     columns = ("file_id", "reg_ans", "trimestre", "ano", "valor", "descricao")
     records = extraction.claim_records(filings.open_filings(_files(spark, data_dir)))
     lines = ingest.report_bad_files(records.select(*columns, "is_claim", *_FOR_REPORT), Store(spark, out_dir))
@@ -85,8 +85,9 @@ def resume_archive_ingest(
     """Ingest the older archives, then the rest, then confirm that none is left; returns the record of all."""
     archives = read_input(spark, data_dir, "filing_archives")
     store = Store(spark, out_dir)
-    for offered in (archives.where(F.col("fetched_at") < backfill_until), archives, archives):
-        ingest.ingest_archives(offered, store)
+    older = archives.where(F.col("fetched_at") < backfill_until)
+    for run_no, offered in enumerate([older, archives, archives], 1):
+        ingest.ingest_archives(offered, store, run_no=run_no)
     return store.read(ingest.INGESTED)
 
 

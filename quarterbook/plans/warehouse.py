@@ -64,7 +64,7 @@ def refresh_aggregates(
     store = Store(spark, out_dir)
     is_new = F.col("created_at") >= new_since
     older, newer = expenses.where(~is_new | F.isnull("created_at")), expenses.where(is_new)
-    warehouse.fold_into_aggregates(older, companies, store, f"before {new_since.isoformat()}")
+    warehouse.publish_aggregates(older, companies, store)
     refreshed = warehouse.fold_into_aggregates(newer, companies, store, f"since {new_since.isoformat()}")
     return refreshed.select(*aggregates.GROUP, *aggregates.STATISTICS, "outcome")
 

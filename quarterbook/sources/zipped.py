@@ -74,18 +74,20 @@ def _members(content: bytes) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         files = [entry for entry in archive.infolist() if not entry.is_dir()]
-        problem = "member_too_large" if any(entry.file_size > LARGEST_VALUE for entry in files) else None
         # Checking first, without keeping anything, means that only one member is ever in memory.
-        for entry in () if problem else files:
+        for entry in files:
             with archive.open(entry) as stream:
                 while stream.read(2**20):
                     pass
     except _DAMAGE:
-        problem = "damaged_archive"
-    if problem or not files:
-        yield {"archive_problem": problem}
+        yield {"archive_problem": "damaged_archive"}
         return
+    if not files:
+        yield {}
     for number, entry in enumerate(files, 1):
+        # The archive is sound, so skipping it would make results incomplete through no fault of the data.
+        if entry.file_size > LARGEST_VALUE:
+            raise OverflowError(f"{entry.filename} unpacks to more than the 2 GB that a Spark value can hold")
         yield {"member_no": number, "member_path": entry.filename, "member_bytes": archive.read(entry)}
 
 

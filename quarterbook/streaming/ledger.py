@@ -49,7 +49,7 @@ def total_archives(
         side_by_side(
             store.spark,
             lambda: sinks.fold(draft, CLAIM_TOTALS, tally.where("fate = 'kept'"), ledger.add_up),
-            lambda: report_skipped(draft, tally.where("is_first"), append=True),
+            lambda: report_skipped(draft, tally.where("is_first"), incremental=True),
         )
 
     return sinks.write_batches(archives, store, CLAIM_TOTALS.name, write, every)

@@ -1,9 +1,13 @@
 """Reading delimited text, workbooks and archives. All files, the damaged ones too, are made up."""
 
 import random
+import subprocess
+import sys
 import zipfile
 
 import pyarrow as pa
+import pytest
+from pyspark import cloudpickle
 
 from quarterbook.jobs.skipped import SKIPPED
 from quarterbook.plans import filings as filing_queries
@@ -99,6 +103,19 @@ def test_members_are_handed_on_in_bounded_batches():
     assert batches[0]["id"].to_pylist() == [7, 7]
 
 
+def test_a_sound_member_that_is_too_large_fails_the_job_instead_of_going_missing(monkeypatch):
+    monkeypatch.setattr(zipped, "LARGEST_VALUE", 3)
+    batch = pa.record_batch({"id": [7], "file_bytes": [archive({"large.csv": "a;bc"})]})
+    with pytest.raises(OverflowError, match="large.csv"):
+        list(zipped.unpack_batches(iter([batch])))
+
+
+def test_the_decoders_run_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array([b''])).to_pylist())"
+    shipped = cloudpickle.dumps(zipped.first_sheets_as_csv)
+    assert subprocess.check_output([sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path) == b"[None]\n"
+
+
 def test_delimited_files_are_read_without_python(spark, odd_dir, events):
     filing_queries.scan_delimited(spark, odd_dir).collect()
     assert not [step for step in events.steps() if "Python" in step or "Arrow" in step]

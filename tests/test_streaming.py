@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quarterbook.filesystem import Folder
-from quarterbook.jobs.skipped import SKIPPED
+from quarterbook.jobs.skipped import SKIPPED_SO_FAR
 from quarterbook.jobs.warehouse import REJECTED_EXPENSES
 from quarterbook.plans import streams
 from quarterbook.sources.inputs import stream_input
@@ -73,7 +73,7 @@ def test_archives_count_once_and_damaged_ones_are_reported_once(in_instalments,
     amounts = brute_force.claim_amounts(read_table(odd_dir, "filing_archives"))
     totals = in_instalments(streams.stream_archive_ingest, "filing_archives")
     assert_same_rows(totals, [(*key, len(values), sum(values)) for key, values in amounts.items()])
-    assert rows_of(store.read(SKIPPED).where("problem = 'damaged_archive'"), "source") == [
+    assert rows_of(store.read(SKIPPED_SO_FAR).where("problem = 'damaged_archive'"), "source") == [
         ("https://two.example/files/1T2025.zip",),
         ("https://two.example/files/3T2024.zip",),
     ]

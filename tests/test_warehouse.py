@@ -10,9 +10,10 @@ from quarterbook.errors import ConstraintError
 from quarterbook.jobs import maintenance, warehouse
 from quarterbook.jobs.warehouse import AGGREGATES, COMPANIES, EXPENSES, REJECTED_COMPANIES, REJECTED_EXPENSES
 from quarterbook.operators import constraints
+from quarterbook.plans.warehouse import refresh_aggregates
 from quarterbook.sources.inputs import read_input, read_inputs
 from quarterbook.sources.store import Store
-from tests.builders import cnpj, company_rows, expense_rows, frame, numbered
+from tests.builders import cnpj, company_rows, expense_rows, frame, instant, numbered
 from tests.compare import rows_of
 
 GOOD_COMPANIES = [(cnpj(1), "R1", "A", None, "SP"), (cnpj(2), None, "B", None, None)]
@@ -169,6 +170,13 @@ def test_folded_aggregates_equal_a_rebuild_and_a_batch_counts_once(spark, odd_di
     assert set(rows_of(last, "outcome")) == {("unchanged",)}
 
 
+def test_a_refresh_can_be_repeated_with_any_cut_off(spark, odd_dir, store):
+    cut_offs = map(instant, ["2025-01-01", "2025-01-01", "2022-01-01"])
+    runs = [refresh_aggregates(spark, odd_dir, store.root.path, cut_off) for cut_off in cut_offs]
+    assert rows_of(runs[0]) == rows_of(runs[1])
+    assert rows_of(runs[0].drop("outcome")) == rows_of(runs[2].drop("outcome"))
+
+
 def test_an_aggregate_that_is_not_positive_is_not_published(spark, store):
     expenses = frame(spark, "expenses", expense_rows((1, "A", "1T2025", "-1")))
     with pytest.raises(ConstraintError, match="total_despesas"):
