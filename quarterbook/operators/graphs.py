@@ -6,22 +6,24 @@ from pyspark.sql import functions as F
 from quarterbook.operators.keys import lookup, with_membership
 from quarterbook.scratch import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected edges ``(node, other)`` with one node of its ``component``.
 
-    In each pass a node chooses the one with the lowest hash among itself and its neighbours, and merges
-    into that one's choice. The next pass has only the edges between merged nodes, so the work shrinks
-    geometrically (after Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
-    contractions", 2018). Loops and edges with a null end are ignored.
+    Each pass merges every node into the one with the lowest hash within two steps of it. The next pass
+    has only the edges between merged nodes, so the work shrinks geometrically (Łącki, Mirrokni and
+    Włodarczyk, "Connected components at scale via local contractions", 2018).
+    Loops and edges with a null end are ignored.
     """
     merges = []
     edges = materialize(_in_both_directions(edges), "edges")
     while not edges.isEmpty():
-        choices = edges.selectExpr("node", "explode(array(node, other)) AS choice")
-        lowest = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges))))
-        chosen = choices.groupBy("node").agg(lowest.alias("component"))
-        merged = materialize(_relabelled(chosen, "component", chosen), "merges")
+        reach = edges.selectExpr("node", "explode(array(node, other)) AS component")
+        lowest = F.min_by("component", F.xxhash64("component", F.lit(len(merges)))).alias("component")
+        within_one = reach.groupBy("node").agg(lowest)
+        merged = materialize(_relabelled(reach, "component", within_one).groupBy("node").agg(lowest), "merges")
         merges.append(merged)
         contracted = _relabelled(_relabelled(edges, "node", merged), "other", merged)
         edges = materialize(contracted.where("node != other").distinct(), "edges")
@@ -37,9 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def chain_ends(successors: DataFrame) -> DataFrame:
     """Follow ``(node, target)``, one row per node, to a ``target`` that has no successor, counting ``hops``.
 
-    Both are null for a walk that never ends. Each pass doubles the distance that the open walks have
-    covered. A walk that ends passes through nodes at every shorter distance from its end, so once a
-    pass finishes no walk, the remaining ones are endless.
+    Both are null for a walk that never ends. An open walk jumps on by the whole walk of the node that
+    it has reached, so each pass multiplies the distance covered. A walk that ends passes through nodes
+    at every shorter distance from its end, so once a pass finishes no walk, the others are endless.
     """
     continues = successors.selectExpr("node AS target")
     first_steps = with_membership(successors, continues, ["target"], "is_open")
@@ -47,9 +49,14 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     was_open = None
     while (still_open := walks.where("is_open").count()) not in (0, was_open):
         onward = walks.selectExpr("node AS target", "struct(target, hops, is_open) AS onward")
-        extended = lookup(walks.where("is_open"), onward, ["target"], "inner").selectExpr(
-            "node", "onward.target", "hops + onward.hops AS hops", "onward.is_open"
-        )
+        extended = walks.where("is_open")
+        for _ in range(_JUMPS_PER_PASS):
+            extended = lookup(extended, onward, ["target"]).selectExpr(
+                "node",
+                "coalesce(onward.target, target) AS target",
+                "hops + coalesce(onward.hops, 0) AS hops",
+                "coalesce(onward.is_open, false) AS is_open",
+            )
         walks = materialize(walks.where("NOT is_open").unionByName(extended), "walks")
         was_open = still_open
     return walks.selectExpr("node", "IF(is_open, NULL, target) AS target", "IF(is_open, NULL, hops) AS hops")

@@ -103,8 +103,10 @@ def answer_history_requests(requests: DataFrame, companies: DataFrame, expenses:
     """An :func:`expense_history` for every request of the route ``history``."""
     asked = _paged(requests, "history").withColumn("cnpj", without_punctuation("cnpj"))
     status = F.when(~F.col("is_valid"), INVALID).when(F.isnull("total"), NOT_FOUND).otherwise(OK)
+    wanted = asked.select("cnpj").distinct()
+    histories = _histories(companies.join(wanted, "cnpj", "left_semi"), expenses.join(wanted, "cnpj", "left_semi"))
     return (
-        lookup(asked, _histories(companies, expenses), ["cnpj"])
+        lookup(asked, histories, ["cnpj"])
         .withColumn("total", F.expr("IF(is_valid, total, NULL)"))
         .select("request_id", status.alias("status"), *_envelope(_history_page()))
     )
