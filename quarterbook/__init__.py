@@ -2,7 +2,7 @@
 
 ``functions``  column expressions: text, money, tax IDs, periods, links, display formats
 ``sources``    readers and writers: archives, filings, registry files, stored tables, databases
-``operators``  lazy ``DataFrame -> DataFrame`` steps: cleaning, validation, analyses, lookups
+``operators``  steps from DataFrames to DataFrames: cleaning, validation, analyses, lookups
 ``models``     forecasts, peer groups and the claim classifier
 ``jobs``       batch jobs that write: the quarterly ETL, warehouse loads and maintenance
 ``streaming``  the same work kept current with Structured Streaming

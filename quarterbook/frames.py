@@ -30,6 +30,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.isStreaming or len(rows.inputFiles()) < cores else rows
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest table, in bytes, that the session lets a join broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the :func:`broadcast_limit`. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows.sparkSession)
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -81,7 +81,7 @@ def run_etl(
         exports.CONSOLIDATED: expenses,
         exports.CONSOLIDATED_GZIP: expenses,
         exports.REGISTRY: companies,
-        exports.ENRICHED: enrichment.enrich(expenses, companies),
+        exports.ENRICHED: enrichment.enrich(expenses, companies, salt_by=["valor_despesas"]),
         exports.AGGREGATED: enrichment.name_statistics(expenses, companies).orderBy(*enrichment.by_total()),
     }
     with store.publish() as draft:
@@ -109,7 +109,8 @@ def export_registry(registry: DataFrame, store: Store) -> DataFrame:
 
 def export_enriched(staged_expenses: DataFrame, staged_companies: DataFrame, store: Store) -> DataFrame:
     """Publish the expenses with their registry fields, report the unmatched ones, and return the rows."""
-    enriched = checkpoint(enrichment.enrich(staged_expenses, enrichment.first_registry_rows(staged_companies)))
+    registry = enrichment.first_registry_rows(staged_companies)
+    enriched = checkpoint(enrichment.enrich(staged_expenses, registry, salt_by=["src_order"]))
     with store.publish() as draft:
         _, unmatched = side_by_side(
             store.spark, lambda: draft.replace(exports.ENRICHED, enriched), enriched.where("NOT registered").count

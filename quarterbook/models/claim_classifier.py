@@ -38,7 +38,8 @@ def with_claim_chance(lines: DataFrame, counts: DataFrame) -> DataFrame:
     )
     overall = counts.agg(_smoothed(F.sum("claims"), F.sum("described"), F.lit(0.5))).scalar()
     family_share = _smoothed(F.col("family_claims"), F.col("family_described"), overall)
-    known = lookup(lookup(lines.select("*", family), families, ["family"]), counts, [ACCOUNT])
+    known = lookup(lines.select("*", family), families, ["family"], salt_by=["line_id"])
+    known = lookup(known, counts, [ACCOUNT], salt_by=["line_id"])
     return known.select(*lines.columns, _smoothed(F.col("claims"), F.col("described"), family_share).alias("p_claim"))
 
 

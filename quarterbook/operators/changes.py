@@ -42,7 +42,8 @@ def judge_rekeys(changes: DataFrame, companies: DataFrame) -> DataFrame:
         .when(F.col("in_use"), "target in use")
         .when(F.col("claims") > 1, "target wanted twice")
     )
-    return lookup(requests, targets, ["new_cnpj"]).select("change_id", "cnpj", "new_cnpj", reason.alias("reason"))
+    judged = lookup(requests, targets, ["new_cnpj"], salt_by=["change_id"])
+    return judged.select("change_id", "cnpj", "new_cnpj", reason.alias("reason"))
 
 
 def rekeyed(rows: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from quarterbook.frames import compute_once
 from quarterbook.functions.money import dot_amount
 from quarterbook.functions.periods import PERIOD, QUARTERS, quarter_number
 from quarterbook.functions.text import trimmed, whole_number
-from quarterbook.operators.keys import first_per_key, orphans, repeated_keys, with_membership
+from quarterbook.operators.keys import first_per_key, lookup, repeated_keys, with_membership
 from quarterbook.operators.registry import COMPANY_FIELDS
 
 YEARS = (2020, 2030)
@@ -74,7 +74,7 @@ def judge_companies(staged: DataFrame) -> DataFrame:
 
 def judge_expenses(staged: DataFrame, companies: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
     """Add the ``reason`` for which a staged expense cannot be loaded: a row rule or the foreign key."""
-    checked = with_membership(check_expenses(staged, years), companies, COMPANY_KEY, "is_known")
+    checked = with_membership(check_expenses(staged, years), companies, COMPANY_KEY, "is_known", ["src_order"])
     reason = F.coalesce(_broken_rules(), F.when(~F.col("is_known"), UNKNOWN_COMPANY))
     return checked.withColumn("reason", reason).drop("is_known")
 
@@ -112,8 +112,14 @@ def key_clashes(staged_companies: DataFrame, staged_expenses: DataFrame) -> Data
 
 def orphan_expenses(staged_expenses: DataFrame, companies: DataFrame, staged_companies: DataFrame) -> DataFrame:
     """Staged expenses of companies that the warehouse lacks, and whether these are ``in_staged_registry``."""
-    unknown = orphans(staged_expenses.select("src_order", "cnpj"), companies, COMPANY_KEY)
-    return with_membership(unknown, staged_companies.select("cnpj").distinct(), COMPANY_KEY, "in_staged_registry")
+    stored = companies.selectExpr("cnpj", "true AS is_stored")
+    known = stored.union(staged_companies.selectExpr("cnpj", "false")).groupBy("cnpj")
+    expenses = staged_expenses.select("src_order", "cnpj").where("cnpj IS NOT NULL")
+    return (
+        lookup(expenses, known.agg(F.bool_or("is_stored").alias("is_stored")), COMPANY_KEY, salt_by=["src_order"])
+        .where("is_stored IS NOT TRUE")
+        .selectExpr("src_order", "cnpj", "is_stored IS NOT NULL AS in_staged_registry")
+    )
 
 
 def key_faults(companies: DataFrame, expenses: DataFrame) -> DataFrame:

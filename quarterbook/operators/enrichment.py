@@ -1,5 +1,7 @@
 """Consolidated expenses joined with the registry export, and their statistics per name and state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,14 @@ def first_registry_rows(staged_companies: DataFrame) -> DataFrame:
     return first_per_key(rows, ["cnpj"])
 
 
-def enrich(expenses: DataFrame, registry: DataFrame) -> DataFrame:
+def enrich(expenses: DataFrame, registry: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
     """Trim ``cnpj`` and add :data:`REGISTRY_FIELDS` from a registry with one row per tax ID.
 
     Every expense is kept with its own name; ``registered`` says whether it found a company.
+    See :func:`lookup` for ``salt_by``.
     """
     entries = registry.selectExpr("cnpj", *REGISTRY_FIELDS, "true AS registered")
-    found = lookup(expenses.withColumn("cnpj", trimmed("cnpj")), entries, ["cnpj"])
+    found = lookup(expenses.withColumn("cnpj", trimmed("cnpj")), entries, ["cnpj"], salt_by=salt_by)
     return found.withColumn("registered", F.isnotnull("registered"))
 
 
@@ -37,7 +40,7 @@ def name_statistics(expenses: DataFrame, registry: DataFrame | None, mean_type:
     """
     named = expenses.where("razao_social IS NOT NULL")
     parts = named.groupBy("cnpj", "razao_social").agg(*moments.of_amounts("valor_despesas"))
-    located = parts.withColumn("uf", F.lit(UNKNOWN)) if registry is None else enrich(parts, registry)
+    located = parts.withColumn("uf", F.lit(UNKNOWN)) if registry is None else enrich(parts, registry, ["razao_social"])
     group = ["razao_social", "uf"]
     summed = located.where("uf IS NOT NULL").groupBy(*group).agg(*moments.combined())
     return summed.select(

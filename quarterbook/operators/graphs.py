@@ -6,26 +6,25 @@ from pyspark.sql import functions as F
 from quarterbook.operators.keys import lookup, with_membership
 from quarterbook.scratch import materialize
 
-_JUMPS_PER_PASS = 3
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected edges ``(node, other)`` with one node of its ``component``.
 
     Each pass merges every node into the one with the lowest hash within two steps of it. The next pass
     has only the edges between merged nodes, so the work shrinks geometrically (Łącki, Mirrokni and
-    Włodarczyk, "Connected components at scale via local contractions", 2018).
-    Loops and edges with a null end are ignored.
+    Włodarczyk, "Connected components at scale via local contractions", 2018). Loops and edges with a
+    null end are ignored.
     """
     merges = []
     edges = materialize(_in_both_directions(edges), "edges")
     while not edges.isEmpty():
-        reach = edges.selectExpr("node", "explode(array(node, other)) AS component")
+        reach = edges.selectExpr("*", "explode(array(node, other)) AS component")
         lowest = F.min_by("component", F.xxhash64("component", F.lit(len(merges)))).alias("component")
         within_one = reach.groupBy("node").agg(lowest)
         merged = materialize(_relabelled(reach, "component", within_one).groupBy("node").agg(lowest), "merges")
         merges.append(merged)
-        contracted = _relabelled(_relabelled(edges, "node", merged), "other", merged)
+        traceable = edges.withColumn("origin", F.col("node"))
+        contracted = _relabelled(_relabelled(traceable, "node", merged), "other", merged).drop("origin")
         edges = materialize(contracted.where("node != other").distinct(), "edges")
 
     if not merges:
@@ -40,23 +39,18 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     """Follow ``(node, target)``, one row per node, to a ``target`` that has no successor, counting ``hops``.
 
     Both are null for a walk that never ends. An open walk jumps on by the whole walk of the node that
-    it has reached, so each pass multiplies the distance covered. A walk that ends passes through nodes
+    it has reached, so each pass doubles the distance covered. A walk that ends passes through nodes
     at every shorter distance from its end, so once a pass finishes no walk, the others are endless.
     """
     continues = successors.selectExpr("node AS target")
-    first_steps = with_membership(successors, continues, ["target"], "is_open")
+    first_steps = with_membership(successors, continues, ["target"], "is_open", salt_by=["node"])
     walks = materialize(first_steps.selectExpr("node", "target", "1L AS hops", "is_open"), "walks")
     was_open = None
     while (still_open := walks.where("is_open").count()) not in (0, was_open):
         onward = walks.selectExpr("node AS target", "struct(target, hops, is_open) AS onward")
-        extended = walks.where("is_open")
-        for _ in range(_JUMPS_PER_PASS):
-            extended = lookup(extended, onward, ["target"]).selectExpr(
-                "node",
-                "coalesce(onward.target, target) AS target",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "coalesce(onward.is_open, false) AS is_open",
-            )
+        extended = lookup(walks.where("is_open"), onward, ["target"], salt_by=["node"]).selectExpr(
+            "node", "onward.target", "hops + onward.hops AS hops", "onward.is_open"
+        )
         walks = materialize(walks.where("NOT is_open").unionByName(extended), "walks")
         was_open = still_open
     return walks.selectExpr("node", "IF(is_open, NULL, target) AS target", "IF(is_open, NULL, hops) AS hops")
@@ -68,6 +62,9 @@ def _in_both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their component in ``labels``, where they have one."""
-    found = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column])
+    """Replace the nodes in ``column`` by their component in ``labels``, where they have one.
+
+    The rows have to differ from each other, or those of a hub cannot be dealt out to several tasks.
+    """
+    found = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column], salt_by=rows.columns)
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -1,35 +1,70 @@
 """Keyed operations that stay balanced when one key holds a large part of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.frames import is_small
 from quarterbook.functions.text import ColumnOrName
 
+HOT_SHARE = 0.01
+
+# Salts fall on partitions at random, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: ColumnOrName = "src_order") -> DataFrame:
     """The whole row with the lowest ``order`` of every key. Each task sends on one row per key at most."""
     return rows.groupBy(*key).agg(F.min_by(F.struct("*"), order).alias("row")).select("row.*")
 
 
-def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Add the columns of ``entries``, which has one row per key, to ``rows``. A null key matches nothing.
 
-    Spark broadcasts ``entries`` if their size allows it, and otherwise splits the partitions of hot
-    keys. It can split only a join that reads both sides straight from a shuffle, which is not so when
-    ``entries`` were just grouped by the same key. The null-safe comparison gives them a shuffle of
-    their own.
+    Spark broadcasts ``entries`` if they are small. Otherwise hot keys are split in two ways:
+
+    * If ``salt_by`` names columns that tell a key's rows apart, one more pass finds the :func:`hot_keys`.
+      Their rows are dealt out to all partitions, each of which gets a copy of their entries.
+    * Adaptive execution splits any partition that is still too large. It can do so only if the join
+      reads both sides straight from a shuffle, which is not so when ``entries`` were just grouped by the
+      same key. The null-safe comparison gives them a shuffle of their own.
     """
+    entries = entries.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+    may_be_skewed = salt_by and not (rows.isStreaming or is_small(entries) or is_small(rows))
+    if may_be_skewed and (hot := hot_keys(rows, key)):
+        rows, entries = _salted(rows, entries, F.xxhash64(*key).isin(hot), salt_by)
+        key = [*key, "_salt"]
     renamed = {name: f"_entry_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    complete = entries.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
-    return rows.join(complete.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    return rows.join(entries.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], share: float = HOT_SHARE) -> list[int]:
+    """The ``xxhash64`` of each key that holds about ``share`` of the rows or more, of which there are few."""
+    frequent = frequent_values(rows.select(F.xxhash64(*key).alias("key_hash")), "key_hash", share)
+    return [row.key_hash for row in frequent.collect()]
+
 
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """The values of a non-null column whose estimated count ``n_rows`` is at least ``share`` of all rows.
 
-def with_membership(rows: DataFrame, members: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    Each task keeps one frequent-items sketch, sized so that a count is off by under 4% of the share.
+    """
+    sketch = f"approx_top_k(`{column}`, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
+    counted = rows.selectExpr("count(*) AS all_rows", f"{sketch} AS leaders")
+    leaders = counted.selectExpr("all_rows", f"inline(leaders) AS (`{column}`, n_rows)")
+    return leaders.where(F.col("n_rows") >= F.col("all_rows") * share).drop("all_rows")
+
+
+def with_membership(
+    rows: DataFrame, members: DataFrame, key: Sequence[str], flag: str, salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Add the boolean ``flag``: whether ``members``, which has one row per key, holds the row's key."""
-    found = lookup(rows, members.select(*key, F.lit(True).alias(flag)), key)
+    found = lookup(rows, members.select(*key, F.lit(True).alias(flag)), key, salt_by=salt_by)
     return found.withColumn(flag, F.isnotnull(flag))
 
 
@@ -46,7 +81,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], order: str = "src_order")
     )
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
     """Rows that break a foreign key: their key is complete, and ``parents``, unique by key, lacks it."""
-    flagged = with_membership(children.dropna(subset=list(key)), parents, key, "_has_parent")
+    flagged = with_membership(children.dropna(subset=list(key)), parents, key, "_has_parent", salt_by)
     return flagged.where("NOT _has_parent").drop("_has_parent")
+
+
+def _salted(rows: DataFrame, entries: DataFrame, is_hot: Column, salt_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row one ``_salt`` and each hot entry all. A hash, unlike a random number, survives a task retry."""
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt = F.when(is_hot, F.pmod(F.hash(*salt_by), salts)).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return rows.withColumn("_salt", own_salt), entries.withColumn("_salt", F.explode(all_salts))

@@ -10,6 +10,7 @@ from quarterbook.functions import money
 from quarterbook.functions.periods import PERIOD, date_quarter, iso_date, utc_day
 from quarterbook.functions.text import is_present
 from quarterbook.operators import ledger
+from quarterbook.operators.keys import frequent_values
 from quarterbook.scratch import materialize
 
 DELIVERY_COLUMNS = ("line_id", "received_at")
@@ -96,16 +97,7 @@ def distinct_filers(lines: DataFrame, log_buckets: int = 14) -> DataFrame:
 
 
 def heavy_filers(lines: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every filer with at least ``share`` of the keyed lines, none with under half of it, and estimated ``n_lines``.
-
-    Each task keeps one frequent-items sketch, sized so that a count is off by under 4% of the share.
-    """
-    cut_off = 0.75 * share
-    sketch = f"approx_top_k(reg_ans, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
-    return (
-        ledger.keyed_lines(lines)
-        .selectExpr("count(*) AS all_lines", f"{sketch} AS leaders")
-        .selectExpr("all_lines", "inline(leaders) AS (reg_ans, n_lines)")
-        .where(F.col("n_lines") >= F.col("all_lines") * cut_off)
-        .drop("all_lines")
-    )
+    """Every filer with ``share`` of the keyed lines or more, none with under half of it, and estimated ``n_lines``."""
+    # Halfway between the two bounds, so that the sketch's error can cross neither.
+    frequent = frequent_values(ledger.keyed_lines(lines), "reg_ans", 0.75 * share)
+    return frequent.withColumnRenamed("n_rows", "n_lines")

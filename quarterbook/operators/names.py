@@ -44,6 +44,7 @@ def suggest_companies(staged_expenses: DataFrame, companies: DataFrame) -> DataF
     """
     text = F.upper(trimmed("razao_social")).alias("text")
     pairs = staged_expenses.select("cnpj", "razao_social").where("razao_social IS NOT NULL").distinct()
-    unknown = materialize(orphans(pairs, companies, ["cnpj"]).select("*", text), "orphans")
+    unknown = materialize(orphans(pairs, companies, ["cnpj"], ["razao_social"]).select("*", text), "orphans")
     nearest = nearest_texts(unknown.select("text"), companies.select(text, F.col("cnpj").alias("label")))
-    return lookup(unknown, nearest, ["text"]).selectExpr("cnpj", "razao_social", "label AS match_cnpj", "distance")
+    suggested = lookup(unknown, nearest, ["text"], salt_by=["cnpj"])
+    return suggested.selectExpr("cnpj", "razao_social", "label AS match_cnpj", "distance")

@@ -28,6 +28,7 @@ INVALID = HTTPStatus.UNPROCESSABLE_ENTITY.value
 
 # An offset keeps all the rows that it skips in one task, so deeper pages take a distributed sort.
 _DEEPEST_OFFSET = 100_000
+_REQUEST = ["request_id"]
 _FILTER = ["term", "state"]
 _PAGE = [*_FILTER, "skipped", "page_size"]
 
@@ -77,15 +78,15 @@ def answer_list_requests(requests: DataFrame, companies: DataFrame) -> DataFrame
     )
     pages = materialize(asked.where("is_valid").select(*_PAGE).distinct(), "pages")
 
-    # A company belongs to the lists without a state filter, and to those of its own state.
-    listed = match_terms(companies.select(*COMPANY_COLUMNS), pages).withColumn(
-        "state", F.explode(F.expr("array('', nullif(uf, ''))"))
+    # A company belongs to the lists without a state filter, and to those of its own two-letter state.
+    terms = pages.where("length(state) IN (0, 2)").groupBy("term").agg(F.collect_set("state").alias("states"))
+    listed = match_terms(companies.select(*COMPANY_COLUMNS), terms).selectExpr(
+        "* EXCEPT (states)", "explode(array_intersect(array('', uf), states)) AS state"
     )
-    filters = pages.select(*_FILTER).distinct()
-    numbered = with_group_position(lookup(listed, filters, _FILTER, "inner"), _FILTER, NAME_ORDER)
+    numbered = with_group_position(listed, _FILTER, NAME_ORDER)
 
     total = F.expr("IF(is_valid, coalesce(total, 0), NULL)")
-    answered = lookup(asked, _cut_pages(pages, numbered), _PAGE).withColumn("total", total)
+    answered = lookup(asked, _cut_pages(pages, numbered), _PAGE, salt_by=_REQUEST).withColumn("total", total)
     status = F.when(F.col("is_valid"), OK).otherwise(INVALID)
     return answered.select("request_id", status.alias("status"), *_envelope(F.expr("coalesce(data, array())")))
 
@@ -96,7 +97,8 @@ def answer_detail_requests(requests: DataFrame, companies: DataFrame, expenses:
     details = company_details(companies, expenses)
     status = F.when(F.isnull("num_trimestres"), NOT_FOUND).otherwise(OK)
     fields = (name for name in details.columns if name != "cnpj")
-    return lookup(asked, details, ["cnpj"]).select("request_id", "cnpj", status.alias("status"), *fields)
+    answered = lookup(asked, details, ["cnpj"], salt_by=_REQUEST)
+    return answered.select("request_id", "cnpj", status.alias("status"), *fields)
 
 
 def answer_history_requests(requests: DataFrame, companies: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def answer_history_requests(requests: DataFrame, companies: DataFrame, expenses:
     wanted = asked.select("cnpj").distinct()
     histories = _histories(companies.join(wanted, "cnpj", "left_semi"), expenses.join(wanted, "cnpj", "left_semi"))
     return (
-        lookup(asked, histories, ["cnpj"])
+        lookup(asked, histories, ["cnpj"], salt_by=_REQUEST)
         .withColumn("total", F.expr("IF(is_valid, total, NULL)"))
         .select("request_id", status.alias("status"), *_envelope(_history_page()))
     )

@@ -76,13 +76,16 @@ def with_group_position(
     return shifted.select(*rows.columns, F.expr("_no + _shift").alias(name), "group_size")
 
 
-def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float], ties: Sequence[str] = ()
+) -> DataFrame:
     """Linearly interpolated quantiles of a non-null column per group, with ``group_size``.
 
     ``quantiles`` maps output names to fractions. Spark's ``percentile`` holds a whole group in one
-    task's memory; here only the two neighbours of each quantile leave the distributed sort.
+    task's memory; here only the two neighbours of each quantile leave the distributed sort. Columns
+    that break ``ties`` let it split even a value that most rows share.
     """
-    ranked = with_group_position(rows.select(*group, value), group, [value])
+    ranked = with_group_position(rows.select(*group, value, *ties), group, [value, *ties])
     # A row's distance from the point at which a quantile lies. Those closer than 1 share it between them.
     gaps = {name: f"abs(pos - 1 - {fraction!r}D * (group_size - 1))" for name, fraction in quantiles.items()}
     neighbours = ranked.where(" OR ".join(f"{gap} < 1" for gap in gaps.values()))

@@ -44,7 +44,7 @@ def identity_groups(registry: DataFrame) -> DataFrame:
     named = registry.select(trimmed("registro_ans").alias("node"), "cnpj").where("node != ''")
     ties = checkpoint(judge_tax_ids(named).selectExpr("node", "IF(is_valid, cnpj, NULL) AS cnpj").distinct())
     first_holders = ties.where("cnpj IS NOT NULL").groupBy("cnpj").agg(F.min("node").alias("other"))
-    held = checkpoint(lookup(ties, first_holders, ["cnpj"]).drop("cnpj"))
+    held = checkpoint(lookup(ties, first_holders, ["cnpj"], salt_by=["node"]).drop("cnpj"))
 
     # Each tax ID is counted at its first holder, so plain sums give a group's distinct count.
     nodes = held.groupBy("node").agg(F.expr("count_if(node = other) AS n_cnpjs"))
@@ -57,4 +57,4 @@ def identity_groups(registry: DataFrame) -> DataFrame:
         F.count("*").alias("n_registrations"),
         F.sum("n_cnpjs").alias("n_cnpjs"),
     )
-    return lookup(members.drop("n_cnpjs"), groups, ["component"]).drop("component")
+    return lookup(members.drop("n_cnpjs"), groups, ["component"], salt_by=["registro_ans"]).drop("component")

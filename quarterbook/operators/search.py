@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from quarterbook.frames import spread
 from quarterbook.functions.text import wildcard_regex
-from quarterbook.operators.keys import lookup
+from quarterbook.operators.keys import first_per_key, lookup
 from quarterbook.scratch import broadcast_if_small
 
-# In bytes. Every text contains the piece of length 0, which serves the terms that are all wildcards.
-_PIECE_LENGTHS = (0, 1, 3, 8)
+_LONGEST_PIECE = 8
+# Cutting a company's text into the pieces of one more length costs about as much as testing this many terms.
+_TERMS_PER_LENGTH = 24
 
 
 def search_registry(companies: DataFrame, term: str | None = None, uf: str | None = None) -> DataFrame:
@@ -22,26 +23,30 @@ def search_registry(companies: DataFrame, term: str | None = None, uf: str | Non
 
 
 def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each company with every lower-case ``term`` that it matches.
+    """Each company with every row of ``terms`` whose distinct, lower-case ``term`` it matches.
 
     Terms are not tried against all companies. A match must contain every literal piece of the term,
     so one such piece is joined to the pieces of the companies' texts, and only these candidates are
     tested. Each term uses the piece that the fewest other terms have, which keeps the candidates per
     company few however many terms there are.
     """
-    pieces = _term_pieces(terms.select("term").distinct())
-    counted = lookup(pieces, pieces.groupBy("piece").count(), ["piece"])
-    rarest = counted.groupBy("term").agg(F.min_by("piece", F.struct("count", "piece")).alias("piece"))
+    stretches = _with_longest_stretch(terms)
+    lengths = F.lit(_piece_lengths(stretches))
+    fitting = F.array_max(F.filter(lengths, lambda length: length <= F.length("text")))
+    pieces = _with_pieces(stretches.withColumn("n", fitting)).select(*terms.columns, "piece")
+    counted = lookup(pieces, pieces.groupBy("piece").count(), ["piece"], salt_by=["term"])
+    rarest = first_per_key(counted, ["term"], F.struct("count", "piece")).drop("count")
 
     searched = (
         spread(companies)
         .withColumn("lower_name", F.lower("razao_social"))
         .withColumn("text", F.concat_ws("%", "lower_name", "cnpj").cast("binary"))
-        .withColumn("n", F.explode(F.lit(list(_PIECE_LENGTHS))))
+        .withColumn("n", F.explode(lengths))
     )
     candidates = _with_pieces(searched).join(broadcast_if_small(rarest, "term-pieces"), "piece")
     first_occurrences = candidates.where("n = 0 OR NOT contains(substr(text, 1, place + n - 2), piece)")
-    return first_occurrences.where(_is_match(F.col("lower_name"), F.col("term"))).select("term", *companies.columns)
+    matches = first_occurrences.where(_is_match(F.col("lower_name"), F.col("term")))
+    return matches.select(*terms.columns, *companies.columns)
 
 
 def _is_match(lower_name: Column, term: Column) -> Column:
@@ -52,12 +57,25 @@ def _is_match(lower_name: Column, term: Column) -> Column:
     return F.when(literal.contains("%") | literal.contains("_"), by_pattern).otherwise(by_literal)
 
 
-def _term_pieces(terms: DataFrame) -> DataFrame:
-    """Each term with the pieces, as long as possible, of its longest stretch without wildcards."""
+def _with_longest_stretch(terms: DataFrame) -> DataFrame:
+    """Add each term's longest stretch without wildcards, as the binary ``text``."""
     stretches = "transform(split(term, '[%_]'), stretch -> struct(octet_length(stretch), binary(stretch) AS text))"
-    longest = terms.selectExpr("term", f"array_max({stretches}).text AS text")
-    sized = longest.withColumn("n", F.expr(f"array_max(filter(array{_PIECE_LENGTHS}, n -> n <= length(text)))"))
-    return _with_pieces(sized).select("term", "piece")
+    return terms.selectExpr("*", f"array_max({stretches}).text AS text")
+
+
+def _piece_lengths(stretches: DataFrame) -> list[int]:
+    """The lengths, in bytes, that enough terms can use. The other terms fall back to the next shorter one.
+
+    Every text contains the piece of length 0, which also serves the terms that are all wildcards.
+    """
+    terms_of_length = dict(stretches.groupBy(F.least(F.length("text"), F.lit(_LONGEST_PIECE))).count().collect())
+    lengths, waiting = [0], 0
+    for length in range(_LONGEST_PIECE, 0, -1):
+        waiting += terms_of_length.get(length, 0)
+        if waiting >= _TERMS_PER_LENGTH:
+            lengths.append(length)
+            waiting = 0
+    return lengths
 
 
 def _with_pieces(rows: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def concentration(expenses: DataFrame, companies: DataFrame) -> DataFrame:
 
 def quartiles(expenses: DataFrame, companies: DataFrame) -> DataFrame:
     """Exact quartiles of the amounts per state and quarter."""
-    found = exact_quantiles(with_attributes(expenses, companies, "uf"), _STATE_PERIOD, "valor_despesas", QUARTILES)
+    located = with_attributes(expenses, companies, "uf")
+    found = exact_quantiles(located, _STATE_PERIOD, "valor_despesas", QUARTILES, ties=["id"])
     return found.withColumnRenamed("group_size", "num_registros")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.errors import QuarterbookError
 from quarterbook.filesystem import Folder
+from quarterbook.frames import broadcast_limit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,8 +57,7 @@ def broadcast_if_small(rows: DataFrame, label: str) -> DataFrame:
     itself might broadcast them instead.
     """
     stored, folder = _written(rows, label)
-    is_small = folder.size() <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return stored.hint("broadcast" if is_small else "merge")
+    return stored.hint("broadcast" if folder.size() <= broadcast_limit(rows.sparkSession) else "merge")
 
 
 def _written(rows: DataFrame, label: str) -> tuple[DataFrame, Folder]:

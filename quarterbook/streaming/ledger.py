@@ -87,15 +87,17 @@ def land_lines_once(lines: DataFrame, store: Store, every: str | None = None) ->
     """Append each ``line_id`` to :data:`LANDED_LINES` once, however much later it is delivered again.
 
     The stored table is the memory of what was seen, so there is no state that grows without end. Only
-    its id column is read, and only the files whose ids overlap those of the batch.
+    its id column is read, within the batch's range, and it is not shuffled if the batch's ids are few
+    enough to broadcast.
     """
 
     def write(batch: DataFrame, draft: Draft) -> None:
         unseen = batch.dropDuplicates(["line_id"])
         if draft.has(LANDED_LINES):
+            ids = batch.select("line_id").distinct()
             lowest, highest = batch.selectExpr("min(line_id)", "max(line_id)").first()
-            seen = draft.read(LANDED_LINES).where(F.col("line_id").between(lowest, highest))
-            unseen = unseen.join(seen, "line_id", "left_anti")
+            stored = draft.read(LANDED_LINES).where(F.col("line_id").between(lowest, highest))
+            unseen = unseen.join(stored.join(ids, "line_id", "left_semi"), "line_id", "left_anti")
         draft.append(LANDED_LINES, unseen)
 
     return sinks.write_batches(lines, store, LANDED_LINES.name, write, every)

@@ -1,12 +1,13 @@
 """The general operators against brute force, on data that is spread and skewed as it would be on a cluster."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.operators import graphs, keys, ranking, similarity
+from quarterbook.operators import graphs, keys, ranking, search, similarity
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
@@ -50,6 +51,23 @@ def test_a_lookup_splits_a_hot_key_even_when_its_entries_were_just_grouped(skewe
     assert busiest_task(events) < ROWS / 5
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_salted_lookup_is_balanced_without_adaptive_execution(spark, skewed, configure, events, hot_key):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = skewed.selectExpr("id", f"IF(key = 0, {hot_key}, key) AS key")
+    entries = spark.range(100).selectExpr("id AS key", "-id AS value")
+    found = keys.lookup(rows, entries, ["key"], salt_by=["id"])
+    assert found.columns == ["id", "key", "value"]
+    assert found.where("value <=> IF(key < 100, -key, NULL)").count() == found.count() == ROWS
+    assert busiest_task(events) < ROWS / 4
+
+
+def test_a_lookup_in_a_small_table_needs_no_search_for_hot_keys(spark, skewed, configure, events):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    keys.lookup(skewed, spark.range(100).selectExpr("id AS key"), ["key"], salt_by=["id"])
+    assert events.steps() == []
+
+
 def test_positions_in_a_hot_group_are_exact_and_spread_over_tasks(skewed, configure, events):
     configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"})
     numbered = ranking.with_group_position(skewed.drop("filler"), ["key"], [F.desc("id")])
@@ -105,6 +123,24 @@ def test_chain_ends_match_walking(spark):
     assert_same_rows(ends, [(node, *walk(node)) for node in successors])
 
 
+@pytest.mark.parametrize("n_terms", [5, 60, 1500])
+def test_matching_many_terms_finds_each_match_once(spark, n_terms):
+    draw = random.Random(n_terms)
+    companies = [(f"{draw.randrange(10**14):014d}", "".join(draw.choices("AaÇb 1", k=length))) for length in range(60)]
+    texts = (draw.choice(company).lower() for company in draw.choices(companies, k=n_terms))
+    terms = {text[draw.randrange(9) :][: draw.randrange(12)].replace("b", draw.choice("bb_%")) for text in texts}
+    found = search.match_terms(
+        frame(spark, "cnpj string, razao_social string", companies), frame(spark, "term string", zip(terms))
+    )
+    expected = [
+        (term, *company)
+        for term in terms
+        for company in companies
+        if any(re.search(term.replace("_", ".").replace("%", ".*"), text.lower()) for text in company)
+    ]
+    assert_same_rows(found, expected)
+
+
 def mistyped(text: str, draw: random.Random, alphabet: str) -> str:
     for _ in range(draw.randrange(4)):
         at = draw.randrange(len(text) + 1)
