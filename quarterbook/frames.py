@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+_BYTES_WORTH_A_TASK = 128 * 1024
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that are filtered on later.
@@ -26,8 +28,16 @@ def spread(rows: DataFrame) -> DataFrame:
 
     With at least a file per core, no file is a large part of the work, and nothing is shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or len(rows.inputFiles()) < cores else rows
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows.repartition(tasks)
+    tasks = min(tasks, estimated_bytes(rows) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > max(len(rows.inputFiles()), 1) else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, by which it also decides on broadcasts. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -36,8 +46,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the :func:`broadcast_limit`. Runs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows.sparkSession)
+    """Whether the rows' :func:`estimated_bytes` are within the :func:`broadcast_limit`."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

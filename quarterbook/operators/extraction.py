@@ -9,8 +9,7 @@ from quarterbook.frames import compute_once
 from quarterbook.functions.text import contains_keyword, trimmed
 from quarterbook.operators.ledger import CLAIM_KEYWORDS
 from quarterbook.sources import delimited
-from quarterbook.sources.archives import members_as_files, unpack
-from quarterbook.sources.filings import NOT_A_DATA_FILE, open_filings
+from quarterbook.sources.filings import NOT_A_DATA_FILE, open_archived_filings
 
 # What the upper-cased name of each column looks like. The leftmost name that fits wins.
 COLUMN_PATTERNS = {
@@ -32,7 +31,7 @@ def locate_columns(opened: DataFrame) -> DataFrame:
 
 def resolved_columns(opened: DataFrame) -> DataFrame:
     """For each readable file, its ``key_column`` and ``amount_column``, ``has_description`` and ``usable``."""
-    return locate_columns(opened.where("problem IS NULL")).selectExpr(
+    return locate_columns(opened.where("problem IS NULL AND records_before = 0")).selectExpr(
         "*",
         "get(header, key_at) AS key_column",
         "get(header, amount_at) AS amount_column",
@@ -90,7 +89,7 @@ def archive_problem() -> Column:
 
 def archive_claims(archives: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) -> DataFrame:
     """The :func:`claim_records` of the archives' members. An archive without members counts as one file."""
-    members = open_filings(members_as_files(unpack(named_archives(archives)))).withColumns(
+    members = open_archived_filings(named_archives(archives)).withColumns(
         {"source": F.concat_ws("!", "source", "file_path"), "problem": F.coalesce(archive_problem(), "problem")}
     )
     return claim_records(members, keywords)

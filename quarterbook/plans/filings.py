@@ -1,11 +1,11 @@
 """Reading archives, filings and registry files."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.frames import spread
 from quarterbook.jobs import ingest
 from quarterbook.operators import extraction
 from quarterbook.sources import delimited, filings, registry_files
@@ -46,31 +46,31 @@ def detect_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of all delimited filings as text, each file in its own dialect. Bad files are reported."""
-    return _text_records(filings.open_delimited(_files(spark, data_dir)), Store(spark, out_dir))
+    return _text_records(read_input(spark, data_dir, "filing_files"), filings.DELIMITED, Store(spark, out_dir))
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows of every workbook's first sheet as text. Bad files are reported."""
-    return _text_records(filings.open_workbooks(_files(spark, data_dir)), Store(spark, out_dir))
+    return _text_records(read_input(spark, data_dir, "filing_files"), [filings.WORKBOOK], Store(spark, out_dir))
 
 
 def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of each filing holds the filer and which the amount, and whether it has descriptions."""
-    resolved = extraction.resolved_columns(filings.open_filings(_files(spark, data_dir)))
+    resolved = extraction.resolved_columns(_opened_files(spark, data_dir))
     return resolved.select("file_id", "header", "key_column", "amount_column", "has_description", "usable")
 
 
 def extract_claim_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One ledger of the claim lines in filings of any format and layout. Bad files are reported."""
     columns = ("file_id", "reg_ans", "trimestre", "ano", "valor", "descricao")
-    records = extraction.claim_records(filings.open_filings(_files(spark, data_dir)))
+    records = extraction.claim_records(_opened_files(spark, data_dir))
     lines = ingest.report_bad_files(records.select(*columns, "is_claim", *_FOR_REPORT), Store(spark, out_dir))
     return lines.where("is_claim").select(*columns)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed file, how many records were read, matched and kept, and why it was skipped."""
-    return extraction.file_report(filings.open_filings(_files(spark, data_dir)), ["file_id"])
+    return extraction.file_report(_opened_files(spark, data_dir), ["file_id"])
 
 
 def scan_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,10 +91,11 @@ def resume_archive_ingest(
     return store.read(ingest.INGESTED)
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "filing_files"))
+def _opened_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filings.open_filings(read_input(spark, data_dir, "filing_files"))
 
 
-def _text_records(opened: DataFrame, store: Store) -> DataFrame:
-    records = filings.text_records(opened).select("file_id", "header", "fields", *_FOR_REPORT)
-    return ingest.report_bad_files(records, store).select("file_id", "row_no", "header", "fields")
+def _text_records(files: DataFrame, formats: Sequence[str], store: Store) -> DataFrame:
+    records = filings.text_records(filings.open_filings(filings.of_formats(files, formats)))
+    scanned = records.select("file_id", "header", "fields", *_FOR_REPORT)
+    return ingest.report_bad_files(scanned, store).select("file_id", "row_no", "header", "fields")

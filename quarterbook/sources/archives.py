@@ -1,30 +1,41 @@
-"""ZIP archives as a table of their members."""
+"""ZIP archives and other files whose ``file_bytes`` have to be opened on the executors."""
 
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from quarterbook.frames import spread
-from quarterbook.sources import zipped
+from quarterbook.sources import decoders
 
 
 def unpack(archives: DataFrame) -> DataFrame:
     """One row per file in each archive's ``file_bytes``; the archive's other columns are carried along.
 
-    Adds ``member_no``, ``member_path``, ``member_bytes`` and ``archive_problem``. An archive that is
+    Adds ``member_no``, ``member_path``, ``archive_problem`` and ``member_bytes``. An archive that is
     empty, or cannot be read in full, keeps one row with a null ``member_no``, so that it can be
     reported. Inner archives are not opened. Members are values, never files, so no stored name can
     escape a folder or overwrite another.
     """
-    schema = StructType([*archives.drop("file_bytes").schema, *from_arrow_schema(zipped.MEMBER_COLUMNS)])
-    return spread(archives).mapInArrow(zipped.unpack_batches, schema)
-
-
-def members_as_files(members: DataFrame) -> DataFrame:
-    """Unpacked members under the column names of landed files."""
-    return members.withColumnsRenamed({"member_path": "file_path", "member_bytes": "file_bytes"})
+    return expand_files(archives, decoders.members, {**decoders.MEMBER_COLUMNS, "member_bytes": pa.binary()})
 
 
 def with_fingerprint(members: DataFrame) -> DataFrame:
     """Add each member's unpacked size ``n_bytes`` and its ``sha256``."""
     return members.selectExpr("*", "bigint(length(member_bytes)) AS n_bytes", "sha2(member_bytes, 256) AS sha256")
+
+
+def expand_files(
+    files: DataFrame,
+    decoder: Callable[..., Iterable[dict]],
+    columns: Mapping[str, pa.DataType],
+    inputs: Sequence[str] = ("file_bytes",),
+) -> DataFrame:
+    """Replace ``file_bytes`` by the rows of ``columns`` that the decoder makes of each file's ``inputs``."""
+    added = pa.schema(columns)
+    schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(added)])
+    expand = partial(decoders.expand_batches, expand=decoder, inputs=inputs, added=added)
+    return spread(files).mapInArrow(expand, schema)

@@ -1,9 +1,7 @@
-"""Delimited text files whose encoding, separator and columns differ from file to file.
+"""Delimited text whose encoding, separator and columns differ from file to file.
 
 Spark's CSV source applies one dialect and one column order to all files of a scan, and silently
-misreads the others. Here each file is a row and its dialect a column, so any mix of files is read
-by one plan. No pattern can backtrack: all run in linear time and constant stack, whatever the size
-of a file or field.
+misreads the others. Here each text is a row and its dialect a column, so one plan reads any mix of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,23 +9,12 @@ from pyspark.sql import functions as F
 
 from quarterbook.frames import compute_once, spread
 from quarterbook.functions.text import ColumnOrName, as_column, matches_whole
-
-# In order of preference.
-SEPARATORS = (";", ",", "|", "\t")
+from quarterbook.sources import grammar
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_FALLBACK_ENCODING = "ISO-8859-1"
-_BLOCK_RECORDS = 2000
-
-# In these templates, %1$s is the file's separator and %2$s the number of them that a record may hold.
-_IN_QUOTES = '(?>[^"]*)(?:""[^"]*)*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?>[^%1$s\r\n]*)(?:\r(?!\n)[^%1$s\r\n]*)*+'
-_BLANK_LINES = r"(?:\r?\n)*+"
-_RECORD = rf"(?!\z)({_FIELD}(?:[%1$s]{_FIELD}){{0,%2$s}}+)(?:(?:\r?\n)++|\z)"
-# Where no record can be read, the rest of the file matches instead and yields an empty record.
-_RECORD_OR_REST = rf"\G{_BLANK_LINES}(?:{_RECORD}|(?s:.++))"
-_QUOTED_FIELD = rf'(?<![^{"".join(SEPARATORS)}\n])"{_IN_QUOTES}"?+'
-_QUOTED_AND_TAIL = rf'(?s)"({_IN_QUOTES})"(.*)'
+# Where no record can be read, the rest of the text matches instead and yields an empty record.
+_RECORD_OR_REST = rf"\G{grammar.BLANK_LINES}(?:({grammar.RECORD}){grammar.RECORD_END}|(?s:.++))"
+_QUOTED_AND_TAIL = rf'(?s)"({grammar.IN_QUOTES})"(.*)'
 
 
 def is_utf8(content: ColumnOrName) -> Column:
@@ -43,69 +30,70 @@ def has_byte_order_mark(content: ColumnOrName) -> Column:
 def decoded(content: ColumnOrName) -> Column:
     """The bytes as UTF-8 without a byte order mark if they are wholly valid, else as ISO-8859-1."""
     unmarked = F.when(has_byte_order_mark(content), F.substr(content, F.lit(4))).otherwise(as_column(content))
-    return F.when(is_utf8(content), unmarked.cast("string")).otherwise(F.decode(content, _FALLBACK_ENCODING))
+    return F.when(is_utf8(content), unmarked.cast("string")).otherwise(F.decode(content, grammar.FALLBACK_ENCODING))
 
 
 def detected_separator(text: ColumnOrName) -> Column:
     """The most preferred separator that stands outside quotes in the text's first record; else null."""
-    first_record = F.regexp_extract(text, rf"\A{_BLANK_LINES}((?:{_QUOTED_FIELD}|[^\n])*+)", 1)
-    by_preference = "|".join(f"[^{separator}]*+(?=.)" for separator in SEPARATORS)
-    bare = F.regexp_replace(first_record, _QUOTED_FIELD, "")
-    return F.get(F.regexp_extract_all(bare, F.lit(rf"\A(?:{by_preference})(.)"), 1), 0)
+    outside_quotes = F.regexp_replace(F.regexp_extract(text, grammar.FIRST_RECORD, 1), grammar.QUOTED_FIELD, "")
+    skip_to_preferred = "|".join(f"[^{separator}]*+" for separator in grammar.SEPARATORS)
+    return F.get(F.regexp_extract_all(outside_quotes, F.lit(rf"\A(?:{skip_to_preferred})(.)"), 1), 0)
 
 
 def with_dialect(files: DataFrame) -> DataFrame:
     """Add ``encoding``, ``has_bom``, ``separator`` and ``n_columns``, the last two from the first non-empty line."""
-    first_line = F.regexp_extract(decoded("file_bytes"), rf"\A{_BLANK_LINES}([^\n]*+)", 1)
+    first_line = F.regexp_extract(decoded("file_bytes"), rf"\A{grammar.BLANK_LINES}([^\n]*+)", 1)
     probed = files.withColumn("_line", first_line).withColumn("separator", detected_separator("_line"))
     return probed.withColumns(
         {
-            "encoding": F.when(is_utf8("file_bytes"), "UTF-8").otherwise(_FALLBACK_ENCODING),
+            "encoding": F.when(is_utf8("file_bytes"), "UTF-8").otherwise(grammar.FALLBACK_ENCODING),
             "has_bom": has_byte_order_mark("file_bytes"),
             "n_columns": F.array_size(_raw_fields("_line")),
         }
     ).drop("_line")
 
 
-def split_records(texts: DataFrame) -> DataFrame:
-    """Replace each file's ``text`` by its ``header``, its further ``records`` and its ``problem``.
+def split_records(pieces: DataFrame) -> DataFrame:
+    """Replace each piece's ``text`` by its ``header``, its further ``records`` and its ``problem``.
 
-    Needs the column ``separator``. Records are raw text for :func:`explode_records`. The problem is null,
-    ``no_header``, ``no_separator``, ``unclosed_quote`` or ``long_record``; with a problem, header and
-    records are null, since one bad record puts the whole file's dialect in doubt.
+    Pieces come from the ``decoders``, and need a ``separator``. Records are raw text for
+    :func:`explode_records`. The problem is null, ``no_header``, ``no_separator``, ``unclosed_quote`` or
+    ``long_record``. With a problem, header and records are null, since one bad record puts the whole
+    file's dialect in doubt.
     """
-    any_width = _for_file(_RECORD_OR_REST, F.lit(""))
-    first = compute_once(texts, header=F.call_function("regexp_extract", F.col("text"), any_width))
+    any_width = _with_separator(_RECORD_OR_REST.replace(grammar.MOST, ""))
+    # Dealing out the pieces keeps one large file from leaving all of its work to one task.
+    first = compute_once(spread(pieces), header=F.call_function("regexp_extract", F.col("text"), any_width))
     with_header = first.withColumn("header", F.transform(_raw_fields("header"), unquoted))
-    header_width = _for_file(_RECORD_OR_REST, F.expr("greatest(array_size(header) - 1, 0)"))
+    most = F.expr("string(array_size(header) - 1)")
+    header_width = F.replace(_with_separator(_RECORD_OR_REST), F.lit(grammar.MOST), most)
     split = with_header.withColumn("records", F.regexp_extract_all("text", header_width, 1))
 
     problem = (
         F.when(_is_complete(F.col("records")), None)
-        .when(F.isnull("text") | matches_whole("text", _BLANK_LINES), "no_header")
+        .when(F.isnull("text") | matches_whole("text", grammar.BLANK_LINES), "no_header")
         .when(F.isnull("separator"), "no_separator")
         .when(_is_complete(F.regexp_extract_all("text", any_width, 1)), "long_record")
         .otherwise("unclosed_quote")
     )
     return compute_once(
-        split.withColumn("problem", problem).drop("text"),
+        split.withColumn("problem", F.coalesce("file_problem", problem)).drop("text", "file_problem"),
         problem=F.col("problem"),
+        records_before=F.zeroifnull("records_before"),
         header=F.expr("IF(problem IS NULL, header, NULL)"),
         records=F.expr("IF(problem IS NULL, slice(records, 2, size(records)), NULL)"),
     )
 
 
-def explode_records(files: DataFrame) -> DataFrame:
-    """One row per record, with ``row_no`` from 1 and its ``fields``, which still have to be :func:`unquoted`.
+def explode_records(split: DataFrame) -> DataFrame:
+    """One row per record, with its ``row_no`` and its ``fields``, which still have to be :func:`unquoted`.
 
-    A file without records keeps one row, whose ``row_no`` is null, so that its problem can be reported.
-    Records are dealt out in blocks, so that one large file does not leave the rest of its work to one task.
+    ``row_no`` counts from 1 through all pieces of a file. A file without records keeps one row, whose
+    ``row_no`` is null, so that its problem can be reported.
     """
-    starts = f"sequence(0, greatest(array_size(records) - 1, 0), {_BLOCK_RECORDS})"
-    cut = f"inline(transform({starts}, start -> struct(start, slice(records, start + 1, {_BLOCK_RECORDS}))))"
-    blocks = spread(files.selectExpr("* EXCEPT (records)", f"{cut} AS (_start, _block)"))
-    rows = blocks.selectExpr("* EXCEPT (_block)", "posexplode_outer(_block) AS (row_no, fields)")
-    return compute_once(rows, row_no=F.expr("_start + row_no + 1L"), fields=_raw_fields("fields")).drop("_start")
+    rows = split.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (row_no, fields)")
+    numbered = compute_once(rows, row_no=F.expr("records_before + row_no + 1"), fields=_raw_fields("fields"))
+    return numbered.drop("records_before")
 
 
 def unquoted(field: Column) -> Column:
@@ -133,14 +121,15 @@ def all_values() -> Column:
 
 def _raw_fields(record: str) -> Column:
     """The fields of the named column, still in their quotes, by the row's ``separator``."""
-    field = F.concat(F.lit("["), "separator", F.lit(f']((?:"{_IN_QUOTES}"?+)?+[^'), "separator", F.lit("]*)"))
-    quote_aware = F.regexp_extract_all(F.concat("separator", record), field, 1)
+    quote_aware = F.regexp_extract_all(F.concat("separator", record), _with_separator(grammar.NEXT_FIELD), 1)
     plain = F.split(record, F.concat(F.lit("\\"), "separator"))
     return F.when(F.col(record).contains('"'), quote_aware).otherwise(plain)
 
 
-def _for_file(template: str, most_separators: Column) -> Column:
-    return F.when(F.isnotnull("separator"), F.format_string(template, "separator", most_separators))
+def _with_separator(pattern: str) -> Column:
+    """The pattern for the row's ``separator``; null if it has none."""
+    variants = [pattern.replace(grammar.SEPARATOR, separator) for separator in grammar.SEPARATORS]
+    return F.get(F.lit(variants), F.instr(F.lit("".join(grammar.SEPARATORS)), F.col("separator")) - 1)
 
 
 def _is_complete(records: Column) -> Column:

@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.frames import compute_once
 from quarterbook.functions.periods import period_in_name
-from quarterbook.sources import delimited, zipped
+from quarterbook.sources import decoders, delimited
+from quarterbook.sources.archives import expand_files
+from quarterbook.sources.decoders import DELIMITED, WORKBOOK
 
-DELIMITED = ("csv", "txt")
-WORKBOOK = "xlsx"
 LEGACY_WORKBOOK = "xls"
 DATA_FORMATS = (*DELIMITED, WORKBOOK, LEGACY_WORKBOOK)
 
@@ -32,37 +31,19 @@ def of_formats(files: DataFrame, formats: Sequence[str] = DATA_FORMATS) -> DataF
     return classify(files).where(F.col("file_format").isin(*formats))
 
 
-def open_delimited(files: DataFrame) -> DataFrame:
-    """The ``.csv`` and ``.txt`` files, split as :func:`delimited.split_records` describes. Runs no Python."""
-    texts = of_formats(files, DELIMITED).withColumn("text", delimited.decoded("file_bytes")).drop("file_bytes")
-    return delimited.split_records(texts.withColumn("separator", delimited.detected_separator("text")))
-
-
-def open_workbooks(files: DataFrame) -> DataFrame:
-    """The first sheets of the ``.xlsx`` files, in the same shape as delimited files."""
-    return open_filings(of_formats(files, [WORKBOOK]))
-
-
 def open_filings(files: DataFrame) -> DataFrame:
-    """Every file, classified and split as :func:`delimited.split_records` describes, in one pass.
+    """Every file, classified and split as :func:`delimited.split_records` describes.
 
-    A workbook's first sheet is turned into comma-separated text, and from there treated like the
-    rest. Further problems are ``not_a_data_file``, ``legacy_workbook`` and ``broken_workbook``.
+    A long file has a row for each of its pieces, with the number of ``records_before`` it. Further
+    problems are ``not_a_data_file``, ``legacy_workbook`` and ``broken_workbook``.
     """
-    file_format = F.col("file_format")
-    is_workbook = file_format == WORKBOOK
-    text = F.when(file_format.isin(*DELIMITED), delimited.decoded("file_bytes")).otherwise(
-        _first_sheet_as_csv(F.when(is_workbook, F.col("file_bytes")))
-    )
-    texts = compute_once(classify(files), text=text).drop("file_bytes")
-    unopened = (
-        F.when(file_format.isNull(), NOT_A_DATA_FILE)
-        .when(file_format == LEGACY_WORKBOOK, "legacy_workbook")
-        .when(is_workbook & F.isnull("text"), "broken_workbook")
-    )
-    separator = F.when(is_workbook, ",").otherwise(delimited.detected_separator("text"))
-    opened = delimited.split_records(texts.withColumns({"separator": separator, "_unopened": unopened}))
-    return opened.withColumn("problem", F.coalesce("_unopened", "problem")).drop("_unopened")
+    return _split(expand_files(files, decoders.file_pieces, decoders.PIECE_COLUMNS, ("file_path", "file_bytes")))
+
+
+def open_archived_filings(archives: DataFrame) -> DataFrame:
+    """:func:`open_filings` for the members of archives, with the ``member_no`` and ``archive_problem`` of each."""
+    pieces = expand_files(archives, decoders.member_pieces, decoders.MEMBER_COLUMNS | decoders.PIECE_COLUMNS)
+    return _split(pieces.withColumnRenamed("member_path", "file_path"))
 
 
 def text_records(opened: DataFrame) -> DataFrame:
@@ -70,5 +51,11 @@ def text_records(opened: DataFrame) -> DataFrame:
     return delimited.explode_records(opened).withColumn("fields", delimited.all_values())
 
 
-def _first_sheet_as_csv(content: Column) -> Column:
-    return F.arrow_udf(zipped.first_sheets_as_csv, "string")(content)
+def _split(pieces: DataFrame) -> DataFrame:
+    separator = F.when(F.col("file_format") == WORKBOOK, ",").otherwise(delimited.detected_separator("text"))
+    opened = delimited.split_records(classify(pieces).withColumn("separator", separator))
+    problem = F.expr(f"""
+        CASE WHEN file_format IS NULL THEN '{NOT_A_DATA_FILE}'
+             WHEN file_format = '{LEGACY_WORKBOOK}' THEN 'legacy_workbook'
+             ELSE problem END""")
+    return opened.withColumn("problem", problem)

@@ -9,6 +9,8 @@ from quarterbook.sources.delimited import decoded
 
 LISTING_NAME = "index.html"
 
+_YEAR_FOLDER = "/20[0-9]{2}"
+
 
 class Mirror(NamedTuple):
     """The ETL's three inputs."""
@@ -28,7 +30,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every ZIP file below a folder, as ``filing_archives``. Its site is its folder, less a final year."""
     return _binary_files(spark, folder, recursiveFileLookup=True, pathGlobFilter="*.zip").select(
         F.xxhash64("path").alias("archive_id"),
-        F.regexp_replace("path", r"(/20[0-9]{2})?/[^/]*\z", "").alias("root_url"),
+        F.regexp_replace("path", rf"({_YEAR_FOLDER})?/[^/]*\z", "").alias("root_url"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("file_bytes"),
@@ -40,17 +42,16 @@ def read_mirror(spark: SparkSession, filings_folder: str, registry_folder: str)
 
     ``filings_folder`` holds the year folders. Both folders may be patterns that cover many sites.
     """
-
-    def listings(folders: str, kind: str, url_ending: str) -> DataFrame:
-        url = F.regexp_replace("path", r"/[^/]*\z", url_ending)
-        pages = _binary_files(spark, f"{folders}/{LISTING_NAME}")
-        return pages.select(url.alias("url"), F.lit(kind).alias("kind"), decoded("content").alias("html"))
-
-    pages = (
-        listings(filings_folder, "root", "")
-        .union(listings(f"{filings_folder}/*", "year", "/"))
-        .union(listings(registry_folder, "registry", "/"))
+    html = decoded("content").alias("html")
+    folder = F.regexp_replace("path", r"/[^/]*\z", "")
+    is_year = folder.rlike(rf"{_YEAR_FOLDER}\z")
+    filing_pages = _binary_files(spark, filings_folder, recursiveFileLookup=True, pathGlobFilter=LISTING_NAME).select(
+        F.concat(folder, F.when(is_year, "/").otherwise("")).alias("url"),
+        F.when(is_year, "year").otherwise("root").alias("kind"),
+        html,
     )
+    registry_pages = _binary_files(spark, registry_folder, pathGlobFilter=LISTING_NAME)
+    pages = filing_pages.union(registry_pages.select(F.concat(folder, F.lit("/")), F.lit("registry"), html))
     registry_files = _binary_files(spark, registry_folder).selectExpr("path AS url", "content AS file_bytes")
     return Mirror(pages, read_archives(spark, filings_folder), registry_files)
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import trimmed
-from quarterbook.sources import delimited
+from quarterbook.sources import decoders, delimited
+from quarterbook.sources.archives import expand_files
 
 # The published header names of each column, by preference. Their case matters.
 HEADERS = {
@@ -27,13 +28,10 @@ def registry_records(files: DataFrame) -> DataFrame:
 
 def _opened(files: DataFrame) -> DataFrame:
     """Each file's ``records`` and the position of each registry column, or its ``problem``."""
-    texts = files.select(
-        "url",
-        delimited.is_utf8("file_bytes").alias("is_utf8"),
-        delimited.decoded("file_bytes").alias("text"),
-        F.lit(";").alias("separator"),
-    )
-    opened = delimited.split_records(texts).withColumn("header", F.transform("header", trimmed))
+    checked = files.select("url", "file_bytes", delimited.is_utf8("file_bytes").alias("is_utf8"))
+    separated = checked.withColumn("separator", F.lit(";"))
+    pieces = expand_files(separated, decoders.text_pieces, decoders.PIECE_COLUMNS, ("file_bytes", "separator"))
+    opened = delimited.split_records(pieces).withColumn("header", F.transform("header", trimmed))
     located = opened.withColumns({column: _position(names) for column, names in HEADERS.items()})
     problem = F.expr("""
         CASE WHEN NOT is_utf8 THEN 'not_utf8'
@@ -41,8 +39,7 @@ def _opened(files: DataFrame) -> DataFrame:
              WHEN registro_ans IS NULL THEN 'no_registration_column'
              WHEN cnpj IS NULL THEN 'no_cnpj_column'
              WHEN size(records) = 0 THEN 'no_records' END""")
-    judged = located.withColumn("problem", problem)
-    return judged.selectExpr("url", "problem", "separator", *HEADERS, "IF(problem IS NULL, records, NULL) AS records")
+    return located.withColumn("problem", problem).withColumn("records", F.expr("IF(problem IS NULL, records, NULL)"))
 
 
 def _position(names: tuple[str, ...]) -> Column:

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 
 from quarterbook.jobs.skipped import SKIPPED
 from quarterbook.plans import filings as filing_queries
-from quarterbook.sources import archives, filings, landed, zipped
+from quarterbook.sources import archives, decoders, filings, landed
 from tests import brute_force
 from tests.builders import archive, frame, numbered, workbook_of
 from tests.compare import assert_same_rows, rows_of
@@ -22,7 +22,17 @@ def scanned(spark, files):
     return records.where("row_no IS NOT NULL")
 
 
-def test_random_text_is_read_as_a_character_by_character_reader_does(spark):
+@pytest.fixture
+def tiny_pieces(monkeypatch):
+    """Treat every file as a long one. The decoders take these settings along to the executors."""
+    monkeypatch.setattr(decoders, "LONG_TEXT", 0)
+    monkeypatch.setattr(decoders, "PIECE_RECORDS", 2)
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_random_text_is_read_as_a_character_by_character_reader_does(spark, request, in_pieces):
+    if in_pieces:
+        request.getfixturevalue("tiny_pieces")
     draw = random.Random(1)
     fragments = ["a", "é", " ", ";", ";", ",", "|", "\t", '"', '"', '""', "\n", "\r\n", "\r", "\\", "\x00", "\x85"]
     texts = [header + "".join(draw.choices(fragments, k=draw.randrange(20))) for header in ["", "a;b;c;d\n"] * 3000]
@@ -96,29 +106,37 @@ def test_one_corrupt_member_makes_the_whole_archive_unreadable(spark):
     ]
 
 
-def test_members_are_handed_on_in_bounded_batches():
-    content = archive({f"{number}.csv": bytes(12 * 2**20) for number in range(5)})
-    batches = list(zipped.unpack_batches(iter([pa.record_batch({"id": [7], "file_bytes": [content]})])))
-    assert [batch["member_no"].to_pylist() for batch in batches] == [[1, 2], [3, 4], [5]]
-    assert batches[0]["id"].to_pylist() == [7, 7]
-
-
-def test_a_sound_member_that_is_too_large_fails_the_job_instead_of_going_missing(monkeypatch):
-    monkeypatch.setattr(zipped, "LARGEST_VALUE", 3)
-    batch = pa.record_batch({"id": [7], "file_bytes": [archive({"large.csv": "a;bc"})]})
-    with pytest.raises(OverflowError, match="large.csv"):
-        list(zipped.unpack_batches(iter([batch])))
-
-
-def test_the_decoders_run_where_the_package_is_not_installed(tmp_path):
-    program = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer)(pyarrow.array([b''])).to_pylist())"
-    shipped = cloudpickle.dumps(zipped.first_sheets_as_csv)
-    assert subprocess.check_output([sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path) == b"[None]\n"
-
-
-def test_delimited_files_are_read_without_python(spark, odd_dir, events):
-    filing_queries.scan_delimited(spark, odd_dir).collect()
-    assert not [step for step in events.steps() if "Python" in step or "Arrow" in step]
+def test_a_large_member_reaches_spark_in_small_values_and_bounded_batches():
+    batch = pa.record_batch({"id": [7], "file_bytes": [archive({"large.csv": "a;b\n" + f"1;{'x' * 97}\n" * 400_000})]})
+    added = pa.schema(decoders.MEMBER_COLUMNS | decoders.PIECE_COLUMNS)
+    batches = list(decoders.expand_batches(iter([batch]), decoders.member_pieces, ["file_bytes"], added))
+    pieces = pa.Table.from_batches(batches).to_pydict()
+    assert max(batch.nbytes for batch in batches) <= 16 * 2**20
+    assert max(map(len, pieces["text"])) < 2**20
+    assert pieces["records_before"] == list(range(0, 400_000, decoders.PIECE_RECORDS))
+    assert set(pieces["id"]) == {7}
+
+
+def test_the_decoders_run_where_the_package_is_not_installed(tmp_path, tiny_pieces):
+    program = "import pickle, sys; print(len(list(pickle.load(sys.stdin.buffer)('a.csv', b'a;b' + b'\\n1' * 3))))"
+    shipped = cloudpickle.dumps(decoders.file_pieces)
+    assert subprocess.check_output([sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path) == b"2\n"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        filing_queries.scan_workbooks,
+        filing_queries.resolve_columns,
+        filing_queries.extract_claim_lines,
+        filing_queries.ingest_report,
+        filing_queries.resume_archive_ingest,
+    ],
+)
+def test_cutting_files_into_pieces_changes_no_result(spark, odd_dir, request, query):
+    uncut = rows_of(query(spark, odd_dir))
+    request.getfixturevalue("tiny_pieces")
+    assert rows_of(query(spark, odd_dir)) == uncut
 
 
 def test_landed_files_are_found_in_sub_folders(spark, tmp_path):
