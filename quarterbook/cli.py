@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("quarterbook").setLevel(logging.INFO)
     try:
         arguments.command(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
-    except QuarterbookError as error:
+    except (QuarterbookError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -20,9 +20,10 @@ class Folder:
         matches = (status.getPath().toString() for status in self._files.globStatus(self._resolve(pattern)) or ())
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
-    def count(self, pattern: str) -> int:
-        """How many paths match the pattern."""
-        return len(self._files.globStatus(self._resolve(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The base name of the last path that matches the pattern, without fetching the others; else ``None``."""
+        matches = self._files.globStatus(self._resolve(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def size(self) -> int:
         """The bytes of all files in and below the folder."""

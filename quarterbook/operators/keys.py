@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.frames import is_small
 from quarterbook.functions.text import ColumnOrName
+from quarterbook.scratch import checkpoint
 
 HOT_SHARE = 0.01
 
 # Salts fall on partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
+_SKETCHES_PER_MERGE = 1000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: ColumnOrName = "src_order") -> DataFrame:
@@ -52,12 +54,17 @@ def hot_keys(rows: DataFrame, key: Sequence[str], share: float = HOT_SHARE) -> l
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values of a non-null column whose estimated count ``n_rows`` is at least ``share`` of all rows.
 
-    Each task keeps one frequent-items sketch, sized so that a count is off by under 4% of the share.
+    Each task keeps one frequent-items sketch. One task could not merge all those of a very large table,
+    so they are merged by the thousand and their leaders added up. A count is off by under a tenth of the share.
     """
-    sketch = f"approx_top_k(`{column}`, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
-    counted = rows.selectExpr("count(*) AS all_rows", f"{sketch} AS leaders")
-    leaders = counted.selectExpr("all_rows", f"inline(leaders) AS (`{column}`, n_rows)")
-    return leaders.where(F.col("n_rows") >= F.col("all_rows") * share).drop("all_rows")
+    sketch = f"approx_top_k(`{column}`, {math.ceil(10 / share)}, {math.ceil(30 / share)})"
+    merged = rows.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
+        F.count("*").alias("all_rows"), F.expr(sketch).alias("leaders")
+    )
+    leaders = checkpoint(merged).selectExpr("all_rows", "posexplode(leaders) AS (place, leader)")
+    all_rows = leaders.where("place = 0").selectExpr("sum(all_rows)").scalar()
+    counts = leaders.groupBy(F.col("leader.item").alias(column)).agg(F.sum("leader.count").alias("n_rows"))
+    return counts.where(F.col("n_rows") >= all_rows * share)
 
 
 def with_membership(

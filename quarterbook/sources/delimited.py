@@ -93,7 +93,7 @@ def explode_records(split: DataFrame) -> DataFrame:
     """
     rows = split.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (row_no, fields)")
     numbered = compute_once(rows, row_no=F.expr("records_before + row_no + 1"), fields=_raw_fields("fields"))
-    return numbered.drop("records_before")
+    return numbered.where("row_no IS NOT NULL OR records_before = 0").drop("records_before")
 
 
 def unquoted(field: Column) -> Column:

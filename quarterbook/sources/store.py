@@ -146,9 +146,11 @@ class Store:
 
     def current(self) -> Release:
         """The latest release. It stays readable and unchanged whatever is published later."""
-        number = self.root.count(f"{_RELEASES}/*.json")
-        content = json.loads(self.root.read_text(_release_file(number))) if number else {}
-        return Release(self.root, number, **content)
+        latest = self.root.last_name(f"{_RELEASES}/*.json")
+        if latest is None:
+            return Release(self.root)
+        number = int(latest.removesuffix(".json"))
+        return Release(self.root, number, **json.loads(self.root.read_text(_release_file(number))))
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest release."""

@@ -191,7 +191,7 @@ FILES = {
     "unclosed_header.csv": b'REG_ANS;"VALOR\n001;1\n',
     "one_column.csv": b'"a;b"\n1;2\n',
     "header_only.csv": HEADER.encode(),
-    "no_key.csv": b"OPERADORA;VALOR\n1;2\n",
+    "no_key.csv": b"OPERADORA;VALOR\n1;2\n3;4\n5;6\n",
     "no_amount.csv": b"REG_ANS;MONTANTE\n1;2\n",
     "empty.csv": b"",
     "blank.csv": b"\xef\xbb\xbf\r\n\n",

@@ -127,6 +127,7 @@ def test_the_decoders_run_where_the_package_is_not_installed(tmp_path, tiny_piec
     "query",
     [
         filing_queries.scan_workbooks,
+        filing_queries.scan_registry,
         filing_queries.resolve_columns,
         filing_queries.extract_claim_lines,
         filing_queries.ingest_report,

@@ -121,6 +121,7 @@ def test_from_a_mirrored_site_to_answers_on_the_command_line(run, tmp_path):
         (tmp_path / name).write_bytes(content)
 
     assert "holds no registry" in run("load", status=1)
+    assert "PATH_NOT_FOUND" in run("ingest", tmp_path / "elsewhere", status=1)
     assert "holds no warehouse" in run("dashboard", status=1)
     run("etl", "--filings", tmp_path / "filings", "--registry", tmp_path / "registry", "--decimal-comma")
     run("load", "--strict")

@@ -76,6 +76,14 @@ def test_reading_the_partitions_of_some_rows_opens_no_others(store, notes):
     assert rows_of(draft.read_partitions_of(NOTES, notes((2, "x"), (None, "y")))) == [(None, "c"), (2, "b")]
 
 
+def test_old_release_files_may_be_expired(store, notes):
+    for note in "abc":
+        with store.publish() as draft:
+            draft.replace(OTHER, notes((1, note)))
+    min(Path(store.root.path, "_releases").glob("*.json")).unlink()
+    assert rows_of(store.read(OTHER)) == [(1, "c")]
+
+
 def test_the_second_of_two_writers_is_refused(store, notes):
     with pytest.raises(QuarterbookError, match="another job"), store.publish() as slow:
         slow.replace(OTHER, notes((1, "slow")))
