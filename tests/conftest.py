@@ -29,7 +29,8 @@ def spark(tmp_path_factory):
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
