@@ -168,6 +168,11 @@ class Store:
         if not self.root.create_text(_release_file(draft.number), json.dumps(content, indent=1)):
             raise QuarterbookError(f"another job published to {self.root.path} meanwhile; run this one again")
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in small files."""
+        with self.publish() as draft:
+            draft.replace(table, draft.read(table).hint("rebalance"))
+
     def superseded(self) -> list[str]:
         """Folders of earlier releases and stopped jobs that the latest release does not use."""
         used = {"/".join(folder.split("/")[:2]) for folders in self.current().folders.values() for folder in folders}

@@ -76,6 +76,16 @@ def test_reading_the_partitions_of_some_rows_opens_no_others(store, notes):
     assert rows_of(draft.read_partitions_of(NOTES, notes((2, "x"), (None, "y")))) == [(None, "c"), (2, "b")]
 
 
+def test_compacting_appends_keeps_their_rows_and_marks(store, notes):
+    for batch, note in enumerate("aab"):
+        with store.publish() as draft:
+            draft.append(OTHER, notes((1, note)))
+            draft.marks["stream"] = batch
+    store.compact(OTHER)
+    assert rows_of(store.read(OTHER)) == [(1, "a"), (1, "a"), (1, "b")]
+    assert (len(part_files(store.current(), OTHER)), store.current().marks) == (1, {"stream": 2})
+
+
 def test_old_release_files_may_be_expired(store, notes):
     for note in "abc":
         with store.publish() as draft:
