@@ -9,7 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_BYTES_WORTH_A_TASK = 128 * 1024
+_BYTES_WORTH_A_TASK = 128 * 2**10
+_BYTES_OF_A_FULL_TASK = 128 * 2**20
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -24,15 +25,16 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a few files to all cores, ahead of work that costs far more than moving them.
+    """Deal out a modest input to all cores, ahead of work that costs far more than moving it.
 
-    With at least a file per core, no file is a large part of the work, and nothing is shuffled.
+    A tiny input is not worth it. A large one already gives every core a task, and no row is a large
+    part of it. Neither is shuffled, and nor is a stream, whose size is unknown.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming:
-        return rows.repartition(tasks)
-    tasks = min(tasks, estimated_bytes(rows) // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > max(len(rows.inputFiles()), 1) else rows
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_OF_A_FULL_TASK else rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -18,6 +18,11 @@ class EventLog:
     def __init__(self, spark: SparkSession):
         self._bus = spark.sparkContext._jsc.sc().listenerBus()
         self._file = next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"))
+        self._start = 0
+        self.forget()
+
+    def forget(self) -> None:
+        """Ignore everything that has happened so far."""
         self._bus.waitUntilEmpty()
         self._start = self._file.stat().st_size
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook import frames
 from quarterbook.operators import graphs, keys, ranking, search, similarity
 from tests import brute_force
 from tests.builders import frame
@@ -27,6 +28,25 @@ def busiest_task(events) -> int:
     return max(map(max, events.shuffled_rows()))
 
 
+@pytest.mark.parametrize(("n_rows", "is_dealt_out"), [(10, False), (10**6, True), (10**13, False)])
+def test_only_a_modest_input_is_dealt_out(spark, n_rows, is_dealt_out):
+    rows = spark.range(n_rows)
+    assert (frames.spread(rows) is not rows) == (is_dealt_out and spark.sparkContext.defaultParallelism > 1)
+
+
+def test_a_filter_does_not_repeat_a_column_that_is_computed_once(spark, capsys):
+    costly = frames.compute_once(spark.range(5), digest=F.sha2(F.col("id").cast("string"), 256))
+    costly.where("digest > '1' AND digest < 'e'").explain()
+    assert capsys.readouterr().out.count("sha2") == 1
+
+
+def test_the_plan_check_notices_steps_that_cannot_scale(spark, events):
+    rows = spark.range(3)
+    rows.crossJoin(rows.toDF("other")).selectExpr("row_number() OVER (ORDER BY id)").collect()
+    assert {step.split()[0] for step in events.unscalable_steps()} == {"CartesianProduct", "Window"}
+    events.forget()
+
+
 def test_first_per_key_takes_all_values_from_one_row(spark):
     rows = frame(spark, "key string, src_order int, value string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y")])
     assert rows_of(keys.first_per_key(rows, ["key"])) == [(None, 3, "y"), ("a", 1, None)]
