@@ -15,9 +15,6 @@ _ASCII_SPACES = (*range(0x09, 0x0E), 0x20)
 _OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
 
-# Covers every letter whose capital form is several letters, which a case-blind search cannot see.
-_MAY_EXPAND_IN_CAPITALS = r"[ß\x{149}-\x{FFFF}]"
-
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -52,20 +49,15 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
 def contains_keyword(text: ColumnOrName, keywords: Sequence[str]) -> Column:
     """Whether the upper-cased text contains one of the upper-cased keywords. Never null.
 
-    Upper-casing accented text is the dearest step in reading a ledger, so two cheaper tests come first:
-    the usual spellings say yes, and a case-blind search says no.
+    Upper-casing accented text is the dearest step in reading a ledger, so the usual spellings are tried first.
     """
     if not keywords:
         raise ValueError("at least one keyword is needed")
     text = as_column(text)
     capitals = [keyword.upper() for keyword in keywords]
     usual = (text.contains(spelling) for word in capitals for spelling in (word.capitalize(), word, word.lower()))
-    pattern = "|".join(map(re.escape, capitals))
-    return (
-        F.when(reduce(or_, usual), True)
-        .when(text.rlike(f"(?iu:{pattern})|{_MAY_EXPAND_IN_CAPITALS}"), F.upper(text).rlike(pattern))
-        .otherwise(False)
-    )
+    in_capitals = F.upper(text).rlike("|".join(map(re.escape, capitals)))
+    return F.coalesce(reduce(or_, usual) | in_capitals, F.lit(False))
 
 
 def whole_number(text: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """Changes to a loaded warehouse. Each can be repeated, and rebuilds the derived tables along with it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,25 +64,29 @@ def upsert_companies(staged: DataFrame, store: Store) -> DataFrame:
     return with_outcome(draft.read(COMPANIES), before, COMPANY_KEY, COMPANY_FIELDS)
 
 
-def delete_companies(requests: DataFrame, store: Store) -> None:
-    """Remove the companies that the requests name for deletion, together with all their expenses."""
+def delete_companies(requests: DataFrame, store: Store, initial: Mapping[Table, DataFrame] | None = None) -> None:
+    """Remove the companies that the requests name for deletion, together with all their expenses.
+
+    The rows in ``initial`` stand in for a table that the store lacks, which saves writing it twice.
+    """
     removed = changes.removals(requests)
     with store.publish() as draft:
-        kept = {table: changes.without_companies(draft.read(table), removed) for table in (COMPANIES, EXPENSES)}
-        draft.replace_all(kept)
+        before = _keyed_tables(draft, initial)
+        draft.replace_all({table: changes.without_companies(rows, removed) for table, rows in before.items()})
         _verify_keys(draft)
         rebuild_derived(draft)
 
 
-def rekey_companies(requests: DataFrame, store: Store) -> DataFrame:
+def rekey_companies(requests: DataFrame, store: Store, initial: Mapping[Table, DataFrame] | None = None) -> DataFrame:
     """Change tax IDs on companies and their expenses at once, and store the refused requests with their reason.
 
-    Returns the requests that were applied, as ``cnpj`` and ``new_cnpj``.
+    Returns the requests that were applied, as ``cnpj`` and ``new_cnpj``. See :func:`delete_companies` for ``initial``.
     """
     with store.publish() as draft:
-        judged = materialize(changes.judge_rekeys(requests, draft.read(COMPANIES)), "rekeys")
+        before = _keyed_tables(draft, initial)
+        judged = materialize(changes.judge_rekeys(requests, before[COMPANIES]), "rekeys")
         accepted = judged.where("reason IS NULL").select("cnpj", "new_cnpj")
-        moved = {table: changes.rekeyed(draft.read(table), accepted) for table in (COMPANIES, EXPENSES)}
+        moved = {table: changes.rekeyed(rows, accepted) for table, rows in before.items()}
         draft.replace_all({**moved, REFUSED_REKEYS: judged.where("reason IS NOT NULL")})
         _verify_keys(draft)
         rebuild_derived(draft)
@@ -89,6 +95,12 @@ def rekey_companies(requests: DataFrame, store: Store) -> DataFrame:
     return accepted
 
 
+def _keyed_tables(draft: Draft, initial: Mapping[Table, DataFrame] | None) -> dict[Table, DataFrame]:
+    """The rows of both tables that hold tax IDs."""
+    stand_ins = {table: rows for table, rows in (initial or {}).items() if not draft.has(table)}
+    return {table: draft.read(table) for table in (COMPANIES, EXPENSES)} | stand_ins
+
+
 def _merge_expenses(draft: Draft, staged: DataFrame, order: ColumnOrName, keep_unsent: bool) -> Column:
     """Merge each key's valid staged row that is lowest in ``order``; returns a filter for the quarters supplied."""
     judged = constraints.judge_expenses(staged, draft.read(COMPANIES))

@@ -4,7 +4,7 @@ The warehouse allows one expense per company and quarter from 2020 to 2030. A co
 44 rows at most, which is what makes windows and lists per ``cnpj`` safe at any scale.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import money
@@ -36,7 +36,7 @@ def company_totals(expenses: DataFrame, *listed_columns: str) -> DataFrame:
 
     With ``listed_columns``, ``despesas`` lists these columns of its expenses, newest quarter first.
     """
-    measures = [money.total("valor_despesas").alias("total_despesas"), F.count("*").alias("num_trimestres")]
+    measures = _totals()
     if listed_columns:
         measures.append(ordered_list(F.struct(*listed_columns), [-quarter_number()]).alias("despesas"))
     return expenses.groupBy("cnpj").agg(*measures)
@@ -54,8 +54,21 @@ def company_details(companies: DataFrame, expenses: DataFrame, *listed_columns:
     )
 
 
-def top_companies(expenses: DataFrame, companies: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
-    """The pairs of tax ID and name with the largest ``total_despesas``, with ``pos`` and the company's ``uf``."""
-    totals = expenses.groupBy("cnpj", "razao_social").agg(money.total("valor_despesas").alias("total_despesas"))
+def name_totals(expenses: DataFrame) -> DataFrame:
+    """``total_despesas`` and ``num_trimestres`` per pair of tax ID and name, so a renamed company has several rows."""
+    return expenses.groupBy("cnpj", "razao_social").agg(*_totals())
+
+
+def largest_totals(totals: DataFrame, companies: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
+    """The largest of the :func:`name_totals`, with ``pos`` and the company's ``uf``."""
     located = totals.join(companies.select("cnpj", "uf"), "cnpj", "left")
     return top_k(located, count, "total_despesas", ["cnpj", "razao_social"])
+
+
+def top_companies(expenses: DataFrame, companies: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
+    """The pairs of tax ID and name with the largest ``total_despesas``, with ``pos`` and the company's ``uf``."""
+    return largest_totals(name_totals(expenses).drop("num_trimestres"), companies, count)
+
+
+def _totals() -> list[Column]:
+    return [money.total("valor_despesas").alias("total_despesas"), F.count("*").alias("num_trimestres")]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import money
-from quarterbook.operators.companies import TOP_COMPANIES, company_totals, top_companies
+from quarterbook.operators.companies import TOP_COMPANIES, largest_totals, name_totals
 from quarterbook.operators.ranking import ordered_list
 from quarterbook.operators.states import share_list, state_totals
 
@@ -15,11 +15,18 @@ def overall_totals(expenses: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def snapshot(expenses: DataFrame, companies: DataFrame, top: int = TOP_COMPANIES) -> DataFrame:
-    """One row with ``gerais``, ``top_operadoras`` and ``distribuicao_uf``. Its lists are empty, never null."""
+    """One row with ``gerais``, ``top_operadoras`` and ``distribuicao_uf``. Its lists are empty, never null.
+
+    All three parts start from the same totals, whose shuffle Spark reuses, so the expenses are read once.
+    """
+    by_name = name_totals(expenses)
+    by_company = by_name.groupBy("cnpj").agg(
+        money.total("total_despesas").alias("total_despesas"), F.sum("num_trimestres").alias("num_trimestres")
+    )
     leader = F.struct("cnpj", "razao_social", "total_despesas", "uf")
-    leaders = top_companies(expenses, companies, top).agg(ordered_list(leader, ["pos"]))
+    leaders = largest_totals(by_name, companies, top).agg(ordered_list(leader, ["pos"]))
     overall = _overall(companies, money.total("total_despesas"), F.expr("coalesce(sum(num_registros), 0)"))
-    return state_totals(company_totals(expenses), companies).agg(
+    return state_totals(by_company, companies).agg(
         F.struct(*overall).alias("gerais"),
         leaders.scalar().alias("top_operadoras"),
         share_list().alias("distribuicao_uf"),

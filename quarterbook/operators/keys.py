@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.frames import is_small
 from quarterbook.functions.text import ColumnOrName
-from quarterbook.scratch import checkpoint
+from quarterbook.scratch import checkpoint, materialize
 
 HOT_SHARE = 0.01
 
@@ -25,7 +25,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: ColumnOrName = "sr
 def lookup(
     rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the columns of ``entries``, which has one row per key, to ``rows``. A null key matches nothing.
+    """Add the columns of ``entries``, which has one or a few rows per key, to ``rows``. Null matches nothing.
 
     Spark broadcasts ``entries`` if they are small. Otherwise hot keys are split in two ways:
 
@@ -88,6 +88,18 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], order: str = "src_order")
     )
 
 
+def rows_that_share(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in a non-null column occurs more than once.
+
+    If the repeated values are too many to broadcast, the rows of the few hot ones go around the join,
+    which would send all rows of a value to one task.
+    """
+    repeated = materialize(rows.groupBy(column).count().where("count > 1"), "repeated-values")
+    largest = repeated.where(F.col("count") >= repeated.selectExpr("sum(count)").scalar() * HOT_SHARE)
+    is_hot = F.col(column).isin([] if is_small(repeated) else [row[column] for row in largest.collect()])
+    return rows.where(is_hot).unionByName(rows.where(~is_hot).join(repeated, column, "left_semi"))
+
+
 def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
     """Rows that break a foreign key: their key is complete, and ``parents``, unique by key, lacks it."""
     flagged = with_membership(children.dropna(subset=list(key)), parents, key, "_has_parent", salt_by)

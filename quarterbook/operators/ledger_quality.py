@@ -10,8 +10,7 @@ from quarterbook.functions import money
 from quarterbook.functions.periods import PERIOD, date_quarter, iso_date, utc_day
 from quarterbook.functions.text import is_present
 from quarterbook.operators import ledger
-from quarterbook.operators.keys import frequent_values
-from quarterbook.scratch import materialize
+from quarterbook.operators.keys import frequent_values, rows_that_share
 
 DELIVERY_COLUMNS = ("line_id", "received_at")
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -44,10 +43,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     their whole content, which also means that a hash collision cannot produce a wrong set.
     """
     content = [name for name in lines.columns if name not in DELIVERY_COLUMNS]
-    hashed = lines.withColumn("_hash", F.xxhash64(*content))
-    suspects = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated-hashes")
     return (
-        hashed.join(suspects, "_hash", "left_semi")
+        rows_that_share(lines.withColumn("_hash", F.xxhash64(*content)), "_hash")
         .groupBy(*content)
         .agg(
             F.min("line_id").alias("first_line_id"),

@@ -18,7 +18,8 @@ def search_registry(companies: DataFrame, term: str | None = None, uf: str | Non
     if uf:
         companies = companies.where(F.col("uf") == uf.upper())
     if term:
-        companies = companies.where(_is_match(F.lower("razao_social"), F.lower(F.lit(term))))
+        lower_term = F.lower(F.lit(term))
+        companies = companies.where(_is_match(F.lower("razao_social"), _stretch(lower_term), _pattern(lower_term)))
     return companies
 
 
@@ -30,10 +31,11 @@ def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
     tested. Each term uses the piece that the fewest other terms have, which keeps the candidates per
     company few however many terms there are.
     """
-    stretches = _with_longest_stretch(terms)
+    prepared = terms.withColumns({"stretch": _stretch(F.col("term")), "pattern": _pattern(F.col("term"))})
+    stretches = prepared.withColumn("text", F.col("stretch").cast("binary"))
     lengths = F.lit(_piece_lengths(stretches))
     fitting = F.array_max(F.filter(lengths, lambda length: length <= F.length("text")))
-    pieces = _with_pieces(stretches.withColumn("n", fitting)).select(*terms.columns, "piece")
+    pieces = _with_pieces(stretches.withColumn("n", fitting)).select(*prepared.columns, "piece")
     counted = lookup(pieces, pieces.groupBy("piece").count(), ["piece"], salt_by=["term"])
     rarest = first_per_key(counted, ["term"], F.struct("count", "piece")).drop("count")
 
@@ -43,24 +45,31 @@ def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("text", F.concat_ws("%", "lower_name", "cnpj").cast("binary"))
         .withColumn("n", F.explode(lengths))
     )
-    candidates = _with_pieces(searched).join(broadcast_if_small(rarest, "term-pieces"), "piece")
+    term_pieces = broadcast_if_small(rarest, "term-pieces")
+    candidates = lookup(_with_pieces(searched), term_pieces, ["piece"], "inner", salt_by=["cnpj"])
     first_occurrences = candidates.where("n = 0 OR NOT contains(substr(text, 1, place + n - 2), piece)")
-    matches = first_occurrences.where(_is_match(F.col("lower_name"), F.col("term")))
+    matches = first_occurrences.where(_is_match(F.col("lower_name"), F.col("stretch"), F.col("pattern")))
     return matches.select(*terms.columns, *companies.columns)
 
 
-def _is_match(lower_name: Column, term: Column) -> Column:
-    literal = F.btrim(term, F.lit("%"))
-    pattern = wildcard_regex(term)
-    by_pattern = F.regexp_like(lower_name, pattern) | F.regexp_like("cnpj", pattern)
-    by_literal = lower_name.contains(literal) | F.col("cnpj").contains(literal)
-    return F.when(literal.contains("%") | literal.contains("_"), by_pattern).otherwise(by_literal)
+def _is_match(lower_name: Column, stretch: Column, pattern: Column) -> Column:
+    """Spark compiles a pattern anew for every row, so it is tried only on texts that hold the stretch."""
 
+    def occurs_in(text: Column) -> Column:
+        return text.contains(stretch) & (F.isnull(pattern) | F.regexp_like(text, pattern))
 
-def _with_longest_stretch(terms: DataFrame) -> DataFrame:
-    """Add each term's longest stretch without wildcards, as the binary ``text``."""
-    stretches = "transform(split(term, '[%_]'), stretch -> struct(octet_length(stretch), binary(stretch) AS text))"
-    return terms.selectExpr("*", f"array_max({stretches}).text AS text")
+    return occurs_in(lower_name) | occurs_in(F.col("cnpj"))
+
+
+def _stretch(term: Column) -> Column:
+    """The term's longest stretch without wildcards."""
+    sized = F.transform(F.split(term, "[%_]"), lambda text: F.struct(F.octet_length(text), text.alias("text")))
+    return F.array_max(sized)["text"]
+
+
+def _pattern(term: Column) -> Column:
+    """The term as a regular expression; null if its :func:`_stretch` says all."""
+    return F.when(term.rlike("_|[^%]%++[^%]"), wildcard_regex(term))
 
 
 def _piece_lengths(stretches: DataFrame) -> list[int]:

@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.operators.keys import lookup
 from quarterbook.scratch import broadcast_if_small, materialize
 
 MAX_DISTANCE = 2
@@ -40,7 +41,8 @@ def nearest_texts(probes: DataFrame, known: DataFrame, crowd_pairs: int = CROWD_
     masked = _masked(texts)
     sides = masked.groupBy("signature").agg(F.expr("double(count(label)) * count_if(label IS NULL) AS pairs"))
     shared = sides.where("pairs > 0").select("signature", (F.col("pairs") > crowd_pairs).alias("is_crowded"))
-    keyed = _with_variants(masked.join(broadcast_if_small(shared, "signatures"), "signature"))
+    signatures = broadcast_if_small(shared, "signatures")
+    keyed = _with_variants(lookup(masked, signatures, ["signature"], "inner", salt_by=["text"]))
 
     candidates = keyed.where("label IS NOT NULL").selectExpr("variant", "text AS known_text", "label")
     distance = F.levenshtein("text", "known_text", MAX_DISTANCE)

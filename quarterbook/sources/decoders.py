@@ -182,10 +182,12 @@ def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[dict[int, str]]:
     strings = _elements(book, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
     shared = dict(enumerate(map(_joined_runs, strings)))
     for row in _elements(book, sheet, "row"):
+        # A lookup in one namespace is many times faster than one in any, which matters once per cell.
+        namespace = row.tag.removesuffix("row")
         cells, column = {}, 0
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(f"{namespace}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            value = _joined_runs(cell.find("{*}is")) or cell.findtext("{*}v")
+            value = _joined_runs(cell.find(f"{namespace}is")) or cell.findtext(f"{namespace}v")
             cells[column] = shared[int(value)] if value and cell.get("t") == "s" else value
         yield {column: value for column, value in cells.items() if value}
 
@@ -211,9 +213,11 @@ def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTre
 
 
 def _joined_runs(item: ElementTree.Element | None) -> str:
+    """A string's own text and that of its formatted runs, without pronunciation hints."""
     if item is None:
         return ""
-    return "".join(text.text or "" for text in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    namespace = item.tag[: item.tag.rfind("}") + 1]
+    return "".join([part.findtext(f"{namespace}t", "") for part in (item, *item.findall(f"{namespace}r"))])
 
 
 def _column_number(address: str) -> int:

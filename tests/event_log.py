@@ -46,6 +46,9 @@ class EventLog:
     def actions_reading(self, table: str) -> int:
         return sum(table in event["physicalPlanDescription"] for event in self._events("SQLExecutionStart"))
 
+    def rows_scanned(self) -> int:
+        return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in self._events('"Task Metrics"'))
+
     def shuffled_rows(self) -> list[list[int]]:
         """For each stage, how many shuffled rows each of its tasks read."""
         stages = defaultdict(list)

@@ -88,6 +88,20 @@ def test_a_lookup_in_a_small_table_needs_no_search_for_hot_keys(spark, skewed, c
     assert events.steps() == []
 
 
+def test_rows_that_share_a_hot_value_are_found_without_meeting_in_one_task(skewed, configure, events):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = skewed.selectExpr("id", "IF(key BETWEEN 1 AND 400, (key + 3) div 4, key) AS key")
+    shared = keys.rows_that_share(rows, "key")
+    assert rows_of(shared.selectExpr("count_if(key = 0)", "count_if(key > 0)")) == [(ROWS / 2, 200)]
+    assert busiest_task(events) < ROWS / 4
+
+
+def test_the_first_rows_of_a_hot_group_are_chosen_before_the_shuffle(skewed, events):
+    first = ranking.top_k_per_group(skewed, 1, ["key"], ["id"])
+    assert rows_of(first.selectExpr("count(*)", "count_if(id = key)")) == [(ROWS / 2 + 1, ROWS / 2 + 1)]
+    assert busiest_task(events) < ROWS / 4
+
+
 def test_positions_in_a_hot_group_are_exact_and_spread_over_tasks(skewed, configure, events):
     configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"})
     numbered = ranking.with_group_position(skewed.drop("filler"), ["key"], [F.desc("id")])

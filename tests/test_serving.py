@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from quarterbook import cli
 from quarterbook.errors import InvalidPageError
 from quarterbook.jobs import sql_scripts
-from quarterbook.operators import paging
+from quarterbook.operators import dashboard, paging
 from quarterbook.plans import service
 from quarterbook.sources import database
 from quarterbook.sources.inputs import read_input, read_inputs
@@ -141,3 +141,9 @@ def test_a_named_query_on_the_command_line(run, spark, odd_dir, store, tmp_path)
     assert spark.read.parquet(str(tmp_path / "result")).count() == 7
     assert list(store.current().folders) == ["registry"]
     assert "publishes nothing" in run("query", "top_growth", "--data", odd_dir, status=1)
+
+
+def test_the_dashboard_reads_the_expenses_once(spark, sample_dir, events):
+    expenses, companies = read_inputs(spark, sample_dir, "expenses", "companies")
+    dashboard.snapshot(expenses, companies).collect()
+    assert events.rows_scanned() < 2 * expenses.count()

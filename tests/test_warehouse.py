@@ -131,6 +131,15 @@ def test_deleting_changes_no_other_row_and_can_be_repeated(spark, odd_dir, store
             assert rows_of(store.read(table)) == rows_of(rows.where(rows.cnpj != cnpj(3)))
 
 
+def test_initial_rows_are_written_once_and_never_override_stored_ones(spark, odd_dir, store):
+    initial = {table: read_input(spark, odd_dir, table.name) for table in (COMPANIES, EXPENSES)}
+    maintenance.delete_companies(frame(spark, "company_changes", [(1, "delete", cnpj(1), None)]), store, initial)
+    assert store.superseded() == []
+    maintenance.delete_companies(frame(spark, "company_changes", [(2, "delete", cnpj(2), None)]), store, initial)
+    for table, rows in initial.items():
+        assert rows_of(store.read(table)) == rows_of(rows.where(~rows.cnpj.isin(cnpj(1), cnpj(2))))
+
+
 def test_rekeying_changes_only_the_key_and_explains_refusals(spark, odd_dir, store, odd_warehouse):
     maintenance.rekey_companies(read_input(spark, odd_dir, "company_changes"), store)
     for table, rows in odd_warehouse.items():
