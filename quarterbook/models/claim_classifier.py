@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import contains_keyword, is_present
+from quarterbook.operators.accounts import ACCOUNT
 from quarterbook.operators.keys import lookup
 from quarterbook.operators.ledger import CLAIM_KEYWORDS
 from quarterbook.scratch import materialize
 
-ACCOUNT = "cd_conta_contabil"
 FAMILY_DIGITS = 3
 # How many lines' worth of weight the broader share has.
 PRIOR_WEIGHT = 2.0

@@ -2,10 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import trimmed
+from quarterbook.functions import tax_id
+from quarterbook.functions.text import null_if_empty, trimmed
 from quarterbook.operators import extraction, ledger
 from quarterbook.operators.keys import lookup
 from quarterbook.operators.registry import filer_identities
@@ -53,8 +54,28 @@ def consolidate(lines: DataFrame, registry: DataFrame, rules: ledger.LineRules =
 
 def unmatched_sums(sums: DataFrame, registry: DataFrame) -> DataFrame:
     """The sums whose filer has no row in the registry."""
-    registered = registry.select(trimmed("registro_ans").alias("reg_ans")).distinct()
-    return sums.join(registered, "reg_ans", "left_anti")
+    return sums.join(_registrations(registry).distinct(), "reg_ans", "left_anti")
+
+
+def invalid_sums(sums: DataFrame, registry: DataFrame) -> DataFrame:
+    """The sums whose filer is registered without a valid tax ID, with its ``cnpj``, name and ``verdict``."""
+    refused = attach_identity(sums, registry).where("NOT is_valid").drop("is_valid")
+    return refused.withColumn("verdict", tax_id.verdict("cnpj"))
+
+
+def recoverable_sums(sums: DataFrame, registry: DataFrame) -> DataFrame:
+    """The :func:`unmatched_sums` whose filer equals exactly one ``registro_ans`` when both are read as numbers.
+
+    A spreadsheet drops the leading zeros of a registration, or adds ``.0``. Nothing is repaired here.
+    """
+    unambiguous = (
+        _registrations(registry)
+        .groupBy(_as_number())
+        .agg(F.min("reg_ans").alias("registro_ans"), F.expr("min(reg_ans) = max(reg_ans) AS is_alone"))
+        .where("is_alone")
+    )
+    lost = unmatched_sums(sums, registry).select("*", _as_number())
+    return lookup(lost.where("number IS NOT NULL"), unambiguous, ["number"], "inner").drop("number", "is_alone")
 
 
 def funnel(identified_tally: DataFrame) -> DataFrame:
@@ -64,3 +85,13 @@ def funnel(identified_tally: DataFrame) -> DataFrame:
     """
     sums = (F.expr(f"count_if(fate = 'kept' AND {test}) AS sums_{fate}") for fate, test in _SUM_FATES.items())
     return identified_tally.agg(*ledger.fate_counters("n_lines"), *sums)
+
+
+def _registrations(registry: DataFrame) -> DataFrame:
+    return registry.select(trimmed("registro_ans").alias("reg_ans"))
+
+
+def _as_number() -> Column:
+    """The digits of ``reg_ans`` without leading zeros and a final ``.0``; null if it is no whole number."""
+    digits = null_if_empty(F.regexp_extract("reg_ans", r"\A([0-9]++)(?:\.0++)?\z", 1))
+    return F.ltrim(digits, F.lit("0")).alias("number")

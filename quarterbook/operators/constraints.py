@@ -90,6 +90,11 @@ def valid_expenses(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NULL").selectExpr("src_order", "cnpj", *typed)
 
 
+def loadable_companies(staged: DataFrame) -> DataFrame:
+    """The first valid staged row of each tax ID."""
+    return first_per_key(valid_companies(judge_companies(staged)), COMPANY_KEY)
+
+
 def loadable_expenses(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """The first valid staged row of each company and quarter."""
     return first_per_key(valid_expenses(judge_expenses(staged, companies)), EXPENSE_KEY)

@@ -31,6 +31,10 @@ class LineRules:
     amount_column: str = "vl_saldo_final"
     decimal_comma: bool = False
 
+    def parse(self, column: str) -> Column:
+        """The named text column as an amount; null if it is in no accepted notation."""
+        return money.dot_or_comma_amount(column) if self.decimal_comma else money.dot_amount(column)
+
 
 DEFAULT_RULES = LineRules()
 
@@ -53,10 +57,9 @@ def keyword_lines(lines: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) ->
 
 def judge_lines(lines: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """Add each line's ``fate``, the first of :data:`LINE_FATES` that applies, and a claim's ``amount``."""
-    parse = money.dot_or_comma_amount if rules.decimal_comma else money.dot_amount
     has_keyword = contains_keyword("descricao", rules.keywords) if rules.keywords else F.lit(True)
     flagged = lines.withColumns({"reg_ans": filer_key(), "_has_keyword": has_keyword})
-    amount = F.when(F.expr("_has_keyword AND reg_ans IS NOT NULL"), parse(rules.amount_column))
+    amount = F.when(F.expr("_has_keyword AND reg_ans IS NOT NULL"), rules.parse(rules.amount_column))
     fate = F.expr("""
         CASE WHEN NOT _has_keyword THEN 'other'
              WHEN reg_ans IS NULL THEN 'blank_key'

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.money import TOTAL
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators.constraints import EXPENSE_KEY
+from quarterbook.operators.registry import COMPANY_FIELDS
 
 
 def merge_rows(
@@ -53,3 +54,16 @@ def restatements(expenses: DataFrame, incoming: DataFrame) -> DataFrame:
         .selectExpr(*EXPENSE_KEY, outcome, "old_amount", "new_amount", difference)
         .where("outcome IS NOT NULL")
     )
+
+
+def registry_changes(companies: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each ``cnpj`` that a new registry edition has ``added``, ``changed`` or left ``absent``.
+
+    ``changed_columns`` names the fields that differ. A null differs from any text, even an empty one.
+    """
+    old = companies.select("cnpj", F.struct(*COMPANY_FIELDS).alias("old"))
+    new = incoming.select("cnpj", F.struct(*COMPANY_FIELDS).alias("new"))
+    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'absent' ELSE 'changed' END AS outcome"
+    differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in COMPANY_FIELDS)
+    changed_columns = f"IF(old != new, array_compact(array({differing})), array()) AS changed_columns"
+    return old.join(new, "cnpj", "full").where("NOT old <=> new").selectExpr("cnpj", outcome, changed_columns)

@@ -114,6 +114,12 @@ def answer_history_requests(requests: DataFrame, companies: DataFrame, expenses:
     )
 
 
+def answer_stats_requests(requests: DataFrame, document: DataFrame) -> DataFrame:
+    """The one row of the dashboard ``document`` for every request of the route ``stats``."""
+    asked = requests.where("route = 'stats'").withColumn("document", document.select(F.struct("*")).scalar())
+    return asked.select("request_id", F.lit(OK).alias("status"), "document.*")
+
+
 def _rows_before(page_no: int, page_size: int) -> int:
     if page_no < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
         raise InvalidPageError(f"pages count from 1 and hold 1 to {MAX_PAGE_SIZE} rows")

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from quarterbook.plans import (
+    audit,
     delivery,
     discovery,
     etl,
@@ -32,6 +33,7 @@ MODULES = (
     discovery,
     filings,
     ledger,
+    audit,
     etl,
     quality,
     identity,

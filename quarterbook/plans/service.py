@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.jobs import sql_scripts, warehouse
 from quarterbook.operators import companies, dashboard, paging
 from quarterbook.plans import sql_terms as sql
-from quarterbook.sources.inputs import read_inputs
+from quarterbook.sources.inputs import read_input, read_inputs
 from quarterbook.sources.store import Store
 
 _REQUESTS_SQL = """
@@ -93,6 +93,17 @@ DASHBOARD_SNAPSHOT_SQL = f"""
            (SELECT coalesce(list(shares ORDER BY total_despesas DESC, uf), []) FROM ({sql.STATE_SHARES}) shares)
            AS distribuicao_uf"""
 
+
+def dashboard_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The answer to every request for the statistics, all from one stored snapshot."""
+    requests = read_input(spark, data_dir, "api_requests")
+    return paging.answer_stats_requests(requests, dashboard_snapshot(spark, data_dir, out_dir))
+
+
+DASHBOARD_REQUESTS_SQL = f"""
+    SELECT request_id, 200 AS status, document.* FROM api_requests
+    JOIN ({DASHBOARD_SNAPSHOT_SQL}) document ON route = 'stats'"""
+
 STATE_LEADERS_SCRIPT = """
     -- Each state's largest company name, and the state's expenses in the newest year.
     CREATE OR REPLACE TEMPORARY VIEW newest_year_by_state AS

@@ -1,7 +1,7 @@
 """Loading and maintaining the warehouse.
 
-A maintenance query changes the warehouse in ``out_dir``. If there is none yet, it starts from a stored
-copy of the input tables ``companies`` and ``expenses``, which themselves are never written to.
+A maintenance query changes the warehouse in ``out_dir``. If there is none yet, it starts from the input
+tables ``companies`` and ``expenses``, which themselves are never written to.
 """
 
 from datetime import UTC, datetime
@@ -126,6 +126,24 @@ UPSERT_EXPENSES_SQL = f"""
     FROM expenses kept FULL JOIN ({sql.chosen_expenses("src_order DESC")}) sent USING (cnpj, ano, trimestre)"""
 
 
+def registry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of :func:`upsert_companies`: the companies that the staged registry adds, changes or no longer has."""
+    companies, staged = read_inputs(spark, data_dir, "companies", "staged_companies")
+    return merging.registry_changes(companies, constraints.loadable_companies(staged))
+
+
+REGISTRY_DIFF_SQL = f"""
+    WITH sent AS ({sql.FIRST_VALID_COMPANIES})
+    SELECT cnpj, 'changed' AS outcome, [name FOR name IN [
+        IF(kept.registro_ans IS DISTINCT FROM sent.registro_ans, 'registro_ans', NULL),
+        IF(kept.razao_social IS DISTINCT FROM sent.razao_social, 'razao_social', NULL),
+        IF(kept.modalidade IS DISTINCT FROM sent.modalidade, 'modalidade', NULL),
+        IF(kept.uf IS DISTINCT FROM sent.uf, 'uf', NULL)] IF name IS NOT NULL] AS changed_columns
+    FROM companies kept JOIN sent USING (cnpj) WHERE len(changed_columns) > 0
+    UNION ALL SELECT cnpj, 'added', [] FROM sent ANTI JOIN companies USING (cnpj)
+    UNION ALL SELECT cnpj, 'absent', [] FROM companies ANTI JOIN sent USING (cnpj)"""
+
+
 def upsert_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the staged registry by tax ID; returns the whole table with each row's outcome."""
     store = _warehouse_at(spark, data_dir, out_dir, (warehouse.COMPANIES,))
@@ -143,8 +161,8 @@ UPSERT_COMPANIES_SQL = f"""
 
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the companies that the change requests name, with their expenses; returns the rows that remain."""
-    store = _warehouse_at(spark, data_dir, out_dir, _BOTH_TABLES)
-    maintenance.delete_companies(read_input(spark, data_dir, "company_changes"), store)
+    store, requests = Store(spark, out_dir), read_input(spark, data_dir, "company_changes")
+    maintenance.delete_companies(requests, store, _given_tables(spark, data_dir, _BOTH_TABLES))
     return _stored_keys(store)
 
 
@@ -156,8 +174,8 @@ CASCADE_DELETE_SQL = f"FROM ({_STORED_KEYS_SQL}) ANTI JOIN (FROM company_changes
 
 def cascade_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the requested tax ID changes to companies and expenses; returns every row's old and new ID."""
-    store = _warehouse_at(spark, data_dir, out_dir, _BOTH_TABLES)
-    applied = maintenance.rekey_companies(read_input(spark, data_dir, "company_changes"), store)
+    store, requests = Store(spark, out_dir), read_input(spark, data_dir, "company_changes")
+    applied = maintenance.rekey_companies(requests, store, _given_tables(spark, data_dir, _BOTH_TABLES))
     traced = _stored_keys(store).join(applied.selectExpr("new_cnpj AS cnpj", "cnpj AS old_cnpj"), "cnpj", "left")
     return traced.selectExpr("tabela", "id", "coalesce(old_cnpj, cnpj) AS old_cnpj", "cnpj")
 
@@ -175,10 +193,14 @@ CASCADE_REKEY_SQL = rf"""
 
 def _warehouse_at(spark: SparkSession, data_dir: str, out_dir: str | None, tables: tuple[Table, ...]) -> Store:
     store = Store(spark, out_dir)
-    warehouse.adopt_tables(store, {table: read_input(spark, data_dir, table.name) for table in tables})
+    warehouse.adopt_tables(store, _given_tables(spark, data_dir, tables))
     return store
 
 
+def _given_tables(spark: SparkSession, data_dir: str, tables: tuple[Table, ...]) -> dict[Table, DataFrame]:
+    return {table: read_input(spark, data_dir, table.name) for table in tables}
+
+
 def _stored_keys(store: Store) -> DataFrame:
     release = store.current()
     keys = (release.read(table).selectExpr(f"'{table.name}' AS tabela", "id", "cnpj") for table in _BOTH_TABLES)
