@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from quarterbook import plans
 from quarterbook.errors import MissingInputError, QuarterbookError
-from quarterbook.jobs import etl, ingest, sql_scripts, warehouse
+from quarterbook.jobs import etl, fetch, ingest, sql_scripts, warehouse
 from quarterbook.operators import discovery, paging
 from quarterbook.operators.ledger import LineRules
 from quarterbook.session import build_session
 from quarterbook.sources import exports, landed
 from quarterbook.sources.store import Store
+from quarterbook.sources.web import Downloader
 
 Arguments = argparse.Namespace
 
@@ -36,11 +37,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _fetch(spark: SparkSession, arguments: Arguments) -> None:
+    """Download the registry and those of the newest archives that the store lacks."""
+    start = fetch.start_pages(spark, arguments.filings, arguments.registry)
+    fetch.fetch_sites(start, Store(spark, arguments.store), arguments.quarters, Downloader(arguments.connections))
+
+
 def _etl(spark: SparkSession, arguments: Arguments) -> None:
-    """Turn a mirrored site's newest archives into the CSV exports."""
-    mirror = landed.read_mirror(spark, arguments.filings, arguments.registry)
-    rules = LineRules(decimal_comma=arguments.decimal_comma)
-    etl.run_etl(*mirror, Store(spark, arguments.store), arguments.quarters, rules)
+    """Turn the newest archives, as fetched into the store or in a mirrored folder, into the CSV exports."""
+    store, mirrored = Store(spark, arguments.store), (arguments.filings, arguments.registry)
+    if any(mirrored) and not all(mirrored):
+        raise MissingInputError("a mirror needs both --filings and --registry")
+    inputs = landed.read_mirror(spark, *mirrored) if all(mirrored) else fetch.fetched(store)
+    etl.run_etl(*inputs, store, arguments.quarters, LineRules(decimal_comma=arguments.decimal_comma))
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -142,10 +151,14 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--store", required=needs_store, help="folder of the published tables")
         return added
 
-    etl_command = command("etl", _etl)
-    etl_command.add_argument("--filings", required=True, help="mirror of the folder that holds the year folders")
-    etl_command.add_argument("--registry", required=True, help="mirror of the registry folder")
-    etl_command.add_argument("--quarters", type=int, default=discovery.RECENT_ARCHIVES, help="newest archives to read")
+    fetch_command, etl_command = command("fetch", _fetch), command("etl", _etl)
+    for newest in (fetch_command, etl_command):
+        newest.add_argument("--quarters", type=int, default=discovery.RECENT_ARCHIVES, help="newest archives per site")
+    fetch_command.add_argument("--filings", required=True, nargs="+", help="pages that list the year folders")
+    fetch_command.add_argument("--registry", required=True, nargs="+", help="pages that list the registry files")
+    fetch_command.add_argument("--connections", type=int, default=Downloader.connections, help="downloads at a time")
+    etl_command.add_argument("--filings", help="mirror of the folder that holds the year folders")
+    etl_command.add_argument("--registry", help="mirror of the registry folder")
     etl_command.add_argument("--decimal-comma", action="store_true", help="also accept amounts like 1.234,56")
 
     command("ingest", _ingest).add_argument("archives", help="folder of ZIP files")

@@ -22,21 +22,25 @@ def page_links(pages: DataFrame) -> DataFrame:
     return links.selectExpr("url", "pos + 1 AS link_no", "col AS href")
 
 
-def archive_catalog(pages: DataFrame, years: int = RECENT_YEARS) -> DataFrame:
-    """The archives linked from each site's newest year folders: ``root_url``, period and ``url``.
-
-    The period comes from the link, since archives are sometimes filed under the wrong year.
-    """
+def year_folders(pages: DataFrame, years: int = RECENT_YEARS) -> DataFrame:
+    """Each site's ``root_url`` with the ``url`` of each of its newest year folders."""
     named_years = F.transform(anchor_links("html"), lambda href: F.regexp_extract(href, _YEAR_LINK, 1))
     newest = F.slice(F.sort_array(F.array_distinct(F.array_remove(named_years, "")), asc=False), 1, years)
-    folders = (
+    return (
         pages.where("kind = 'root'")
         .select("url", F.explode(newest).alias("year"))
         .selectExpr("url AS root_url", "concat(url, '/', year, '/') AS url")
     )
+
+
+def archive_catalog(pages: DataFrame, years: int = RECENT_YEARS) -> DataFrame:
+    """The archives linked from each site's newest year folders: ``root_url``, period and ``url``.
+
+    The period comes from the link, since archives are sometimes filed under the wrong year.
+    """
     links = page_links(pages).where(F.col("href").rlike(_ARCHIVE_LINK))
     return (
-        links.join(folders, "url")
+        links.join(year_folders(pages, years), "url")
         .withColumns({**period_in_name("href"), "url": F.concat("url", "href")})
         .select("root_url", *PERIOD, "url")
     )

@@ -1,7 +1,7 @@
 """Opening what Spark cannot: ZIP archives and ``.xlsx`` workbooks. Long texts are also cut into pieces here.
 
-This is the only Python that runs on executors. It takes nothing but constants from the rest of the package
-and is sent along with each task, so the package need not be installed there.
+This runs on executors. It takes nothing but constants from the rest of the package and is sent along with
+each task, so the package need not be installed there.
 """
 
 import csv
