@@ -10,7 +10,7 @@ from quarterbook.frames import side_by_side
 from quarterbook.functions import money
 from quarterbook.jobs.skipped import count_skipped, report_skipped
 from quarterbook.operators import consolidation, discovery, enrichment, ledger
-from quarterbook.operators.names import name_counts
+from quarterbook.operators.names import ambiguous_tax_ids
 from quarterbook.operators.registry import COMPANY_FIELDS, conform_registry, judge_tax_ids
 from quarterbook.scratch import checkpoint, materialize
 from quarterbook.sources import exports
@@ -63,13 +63,14 @@ def run_etl(
     filings, registry = side_by_side(
         spark, lambda: _read_archives(pages, archives, quarters, rules), lambda: _read_registry(pages, registry_files)
     )
-    (expenses, counts), companies, *intake_counts = side_by_side(
+    identified, companies, *intake_counts = side_by_side(
         spark,
-        lambda: _consolidate(filings.rows, registry.rows),
+        lambda: _identified(filings.rows, registry.rows),
         lambda: materialize(conform_registry(registry.rows), "registry"),
         filings.counts.first,
         registry.counts.first,
     )
+    counts = _cleaning_counts(identified)
     for counted in intake_counts:
         counts.update(counted.asDict())
     skipped = filings.sources.union(registry.sources)
@@ -77,6 +78,7 @@ def run_etl(
         if not counts[name]:
             raise MissingInputError(f"{complaint}; skipped: {count_skipped(skipped) or 'nothing'}")
 
+    expenses = consolidation.valid_expenses(identified)
     contents = {
         exports.CONSOLIDATED: expenses,
         exports.CONSOLIDATED_GZIP: expenses,
@@ -93,10 +95,14 @@ def export_consolidated(
     lines: DataFrame, registry: DataFrame, store: Store, rules: ledger.LineRules = ledger.DEFAULT_RULES
 ) -> DataFrame:
     """Consolidate raw lines in one pass, publish the plain and compressed export, and return its rows."""
-    expenses, counts = _consolidate(ledger.tally_lines(ledger.judge_lines(lines, rules)), registry)
+    identified = _identified(ledger.tally_lines(ledger.judge_lines(lines, rules)), registry)
+    expenses = consolidation.valid_expenses(identified)
     with store.publish() as draft:
-        draft.report(**counts)
-        draft.replace_all({exports.CONSOLIDATED: expenses, exports.CONSOLIDATED_GZIP: expenses})
+        side_by_side(
+            store.spark,
+            lambda: draft.replace_all({exports.CONSOLIDATED: expenses, exports.CONSOLIDATED_GZIP: expenses}),
+            lambda: draft.report(**_cleaning_counts(identified)),
+        )
     return expenses
 
 
@@ -172,9 +178,12 @@ def _not_held(wanted: DataFrame, held: DataFrame, key: tuple[str, ...], problem:
     return missing.select(F.concat_ws("/", *key).alias("source"), F.lit(problem).alias("problem"))
 
 
-def _consolidate(tally: DataFrame, registry: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """The valid expenses of a tally, and the counts of all that was dropped or is in doubt."""
-    identified = checkpoint(consolidation.attach_identity(tally, registry))
-    expenses = consolidation.valid_expenses(identified)
-    conflicts = name_counts(expenses).selectExpr("count(*)").scalar()
-    return expenses, consolidation.funnel(identified).withColumn("name_conflicts", conflicts).first().asDict()
+def _identified(tally: DataFrame, registry: DataFrame) -> DataFrame:
+    """A tally with each filer's company, computed once for the exports and the counts."""
+    return checkpoint(consolidation.attach_identity(tally, registry))
+
+
+def _cleaning_counts(identified: DataFrame) -> dict[str, int]:
+    """The counts of all that was dropped or is in doubt."""
+    conflicts = ambiguous_tax_ids(consolidation.valid_expenses(identified)).selectExpr("count(*)").scalar()
+    return consolidation.funnel(identified).withColumn("name_conflicts", conflicts).first().asDict()

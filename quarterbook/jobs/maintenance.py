@@ -18,10 +18,9 @@ from quarterbook.jobs.warehouse import (
 )
 from quarterbook.operators import changes, constraints
 from quarterbook.operators.constraints import COMPANY_KEY, EXPENSE_FIELDS, EXPENSE_KEY
-from quarterbook.operators.keys import first_per_key
 from quarterbook.operators.merging import merge_rows, with_outcome
 from quarterbook.operators.registry import COMPANY_FIELDS
-from quarterbook.scratch import checkpoint, materialize
+from quarterbook.scratch import materialize
 from quarterbook.sources.store import Draft, Store, Table, same_partitions
 
 REFUSED_REKEYS = Table(
@@ -54,12 +53,11 @@ def upsert_expenses(staged: DataFrame, store: Store) -> DataFrame:
 
 def upsert_companies(staged: DataFrame, store: Store) -> DataFrame:
     """Merge in the first valid staged row of each tax ID. Returns the stored table with each row's ``outcome``."""
-    judged = constraints.judge_companies(staged)
-    accepted = checkpoint(first_per_key(constraints.valid_companies(judged), COMPANY_KEY))
+    accepted, rejected = constraints.admit_companies(staged)
     with store.publish() as draft:
         before = draft.read(COMPANIES)
         merged = merge_rows(before, as_new_rows(accepted, before), COMPANY_KEY, COMPANY_FIELDS)
-        draft.replace_all({COMPANIES: merged, REJECTED_COMPANIES: constraints.rejected_rows(judged, accepted)})
+        draft.replace_all({COMPANIES: merged, REJECTED_COMPANIES: rejected})
         rebuild_derived(draft)
     return with_outcome(draft.read(COMPANIES), before, COMPANY_KEY, COMPANY_FIELDS)
 
@@ -103,15 +101,14 @@ def _keyed_tables(draft: Draft, initial: Mapping[Table, DataFrame] | None) -> di
 
 def _merge_expenses(draft: Draft, staged: DataFrame, order: ColumnOrName, keep_unsent: bool) -> Column:
     """Merge each key's valid staged row that is lowest in ``order``; returns a filter for the quarters supplied."""
-    judged = constraints.judge_expenses(staged, draft.read(COMPANIES))
-    accepted = checkpoint(first_per_key(constraints.valid_expenses(judged), EXPENSE_KEY, order))
+    accepted, rejected = constraints.admit_expenses(staged, draft.read(COMPANIES), order)
     supplied = same_partitions(EXPENSES, accepted)
     stored = draft.read(EXPENSES)
     merged = merge_rows(stored.where(supplied), as_new_rows(accepted, stored), EXPENSE_KEY, EXPENSE_FIELDS, keep_unsent)
     side_by_side(
         draft.root.spark,
         lambda: draft.replace_partitions(EXPENSES, merged),
-        lambda: draft.replace(REJECTED_EXPENSES, constraints.rejected_rows(judged, accepted)),
+        lambda: draft.replace(REJECTED_EXPENSES, rejected),
     )
     rebuild_derived(draft)
     return supplied

@@ -13,7 +13,6 @@ from quarterbook.functions.money import AMOUNT, TOTAL
 from quarterbook.functions.periods import PERIOD
 from quarterbook.functions.text import ColumnOrName
 from quarterbook.operators import aggregates, constraints, dashboard
-from quarterbook.operators.keys import first_per_key
 from quarterbook.operators.ranking import with_row_number
 from quarterbook.operators.registry import COMPANY_FIELDS
 from quarterbook.scratch import checkpoint
@@ -96,16 +95,12 @@ def load(
     expenses without a tax ID or name may be left out; any other bad row raises ``ConstraintError``.
     """
     with store.publish() as draft:
-        judged = constraints.judge_companies(staged_companies)
-        accepted = checkpoint(first_per_key(constraints.valid_companies(judged), constraints.COMPANY_KEY))
-        rejected = constraints.rejected_rows(judged, accepted)
+        accepted, rejected = constraints.admit_companies(staged_companies)
         if strict:
             _refuse_any(rejected, COMPANIES)
         draft.replace_all({COMPANIES: as_new_rows(accepted), REJECTED_COMPANIES: rejected})
 
-        judged = constraints.judge_expenses(staged_expenses, draft.read(COMPANIES))
-        accepted = checkpoint(first_per_key(constraints.valid_expenses(judged), constraints.EXPENSE_KEY, expense_order))
-        rejected = constraints.rejected_rows(judged, accepted)
+        accepted, rejected = constraints.admit_expenses(staged_expenses, draft.read(COMPANIES), expense_order)
         if strict:
             _refuse_any(constraints.drop_unidentified(rejected), EXPENSES)
         draft.replace_all({EXPENSES: as_new_rows(accepted), REJECTED_EXPENSES: rejected})

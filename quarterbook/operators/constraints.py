@@ -4,6 +4,7 @@ Staged rows are text, with a unique ``src_order`` that tells their position in t
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from quarterbook.frames import compute_once
 from quarterbook.functions.money import dot_amount
 from quarterbook.functions.periods import PERIOD, QUARTERS, quarter_number
-from quarterbook.functions.text import trimmed, whole_number
+from quarterbook.functions.text import ColumnOrName, trimmed, whole_number
 from quarterbook.operators.keys import first_per_key, lookup, repeated_keys, with_membership
 from quarterbook.operators.registry import COMPANY_FIELDS
+from quarterbook.scratch import checkpoint
 
 YEARS = (2020, 2030)
 COMPANY_KEY = ("cnpj",)
@@ -37,6 +39,15 @@ AGGREGATE_RULES = {
 UNKNOWN_COMPANY = "unknown company"
 REPEATED_KEY = "repeated key"
 
+_TYPED_EXPENSE = ("src_order", "cnpj", "year AS ano", "trimestre", "razao_social", "amount AS valor_despesas")
+
+
+class Admission(NamedTuple):
+    """Staged rows split into those to store, one per key, and the others as they were sent, with a ``reason``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
 
 def violations(rules: Mapping[str, str]) -> Column:
     """The names of the rules that the row does not meet, in the rules' order."""
@@ -67,42 +78,49 @@ def drop_unidentified(staged: DataFrame) -> DataFrame:
     return staged.where("cnpj IS NOT NULL AND razao_social IS NOT NULL")
 
 
-def judge_companies(staged: DataFrame) -> DataFrame:
-    """Add the ``reason`` for which a staged company cannot be loaded; null if it can."""
-    return check_companies(staged).withColumn("reason", _broken_rules())
-
-
 def judge_expenses(staged: DataFrame, companies: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
-    """Add the ``reason`` for which a staged expense cannot be loaded: a row rule or the foreign key."""
+    """Add the ``reason`` for which a staged expense cannot be loaded: a row rule or the foreign key; else null."""
     checked = with_membership(check_expenses(staged, years), companies, COMPANY_KEY, "is_known", ["src_order"])
-    reason = F.coalesce(_broken_rules(), F.when(~F.col("is_known"), UNKNOWN_COMPANY))
-    return checked.withColumn("reason", reason).drop("is_known")
-
-
-def valid_companies(judged: DataFrame) -> DataFrame:
-    """The judged companies without a fault. Keys may still repeat."""
-    return judged.where("reason IS NULL").select("src_order", *COMPANY_KEY, *COMPANY_FIELDS)
+    return checked.withColumn("reason", F.coalesce(_broken_rules(), _broken_foreign_key())).drop("is_known")
 
 
 def valid_expenses(judged: DataFrame) -> DataFrame:
     """The judged expenses without a fault, in the warehouse's types. Keys may still repeat."""
-    typed = ("year AS ano", "trimestre", "razao_social", "amount AS valor_despesas")
-    return judged.where("reason IS NULL").selectExpr("src_order", "cnpj", *typed)
+    return judged.where("reason IS NULL").selectExpr(*_TYPED_EXPENSE)
 
 
 def loadable_companies(staged: DataFrame) -> DataFrame:
     """The first valid staged row of each tax ID."""
-    return first_per_key(valid_companies(judge_companies(staged)), COMPANY_KEY)
+    valid = check_companies(staged).where("size(violations) = 0")
+    return first_per_key(valid.select("src_order", *COMPANY_KEY, *COMPANY_FIELDS), COMPANY_KEY)
 
 
 def loadable_expenses(staged: DataFrame, companies: DataFrame) -> DataFrame:
-    """The first valid staged row of each company and quarter."""
-    return first_per_key(valid_expenses(judge_expenses(staged, companies)), EXPENSE_KEY)
+    """The first valid staged row of each known company and quarter, in the warehouse's types."""
+    return _chosen_expenses(staged, companies, "src_order").where("is_known").drop("is_known")
+
 
+def admit_companies(staged: DataFrame) -> Admission:
+    """Split the staged companies into the :func:`loadable_companies` and all others."""
+    accepted = checkpoint(loadable_companies(staged))
+    others = check_companies(staged).join(accepted, "src_order", "left_anti")
+    return Admission(accepted, others.withColumn("reason", F.coalesce(_broken_rules(), F.lit(REPEATED_KEY))))
 
-def rejected_rows(judged: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The judged rows that were not accepted, each with a ``reason``. Rows are matched by position, never skewed."""
-    return judged.join(accepted, "src_order", "left_anti").fillna({"reason": REPEATED_KEY})
+
+def admit_expenses(staged: DataFrame, companies: DataFrame, order: ColumnOrName = "src_order") -> Admission:
+    """Accept the valid row of each known company and quarter that is lowest in ``order``, and reject all others.
+
+    A row's reason is the first of three tests that it fails: the row rules, the unique key and the
+    foreign key. In that order no join can be skewed: one row per key meets the companies, and the
+    rejected rows are found by their position.
+    """
+    chosen = checkpoint(_chosen_expenses(staged, companies, order))
+    others = check_expenses(staged).join(chosen.select("src_order", "is_known"), "src_order", "left")
+    reason = F.coalesce(_broken_rules(), _broken_foreign_key(), F.lit(REPEATED_KEY))
+    return Admission(
+        accepted=chosen.where("is_known").drop("is_known"),
+        rejected=others.where("is_known IS NOT TRUE").withColumn("reason", reason).drop("is_known"),
+    )
 
 
 def key_clashes(staged_companies: DataFrame, staged_expenses: DataFrame) -> DataFrame:
@@ -142,5 +160,15 @@ def key_faults(companies: DataFrame, expenses: DataFrame) -> DataFrame:
     return rows.groupBy("cnpj").agg(fault).where("fault IS NOT NULL")
 
 
+def _chosen_expenses(staged: DataFrame, companies: DataFrame, order: ColumnOrName) -> DataFrame:
+    """Of each key's rows that keep the row rules, the lowest in ``order``, and whether its company ``is_known``."""
+    valid = check_expenses(staged).where("size(violations) = 0").selectExpr(*_TYPED_EXPENSE)
+    return with_membership(first_per_key(valid, EXPENSE_KEY, order), companies, COMPANY_KEY, "is_known")
+
+
+def _broken_foreign_key() -> Column:
+    return F.when(~F.col("is_known"), UNKNOWN_COMPANY)
+
+
 def _broken_rules() -> Column:
     return F.expr("IF(size(violations) > 0, concat('invalid ', array_join(violations, ', ')), NULL)")

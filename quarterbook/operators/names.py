@@ -9,10 +9,10 @@ from quarterbook.operators.similarity import nearest_texts
 from quarterbook.scratch import materialize
 
 
-def name_counts(expenses: DataFrame) -> DataFrame:
-    """The tax IDs that appear under more than one name, with ``n_names``."""
+def ambiguous_tax_ids(expenses: DataFrame) -> DataFrame:
+    """The tax IDs that appear under more than one name. Comparing the extremes saves a distinct count's shuffle."""
     named = expenses.where("cnpj IS NOT NULL").groupBy("cnpj")
-    return named.agg(F.count_distinct("razao_social").alias("n_names")).where("n_names > 1")
+    return named.agg(F.expr("min(razao_social) < max(razao_social) AS differ")).where("differ").select("cnpj")
 
 
 def name_conflicts(expenses: DataFrame) -> DataFrame:

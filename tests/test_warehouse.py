@@ -70,6 +70,19 @@ def test_rejected_rows_are_quarantined_as_sent_with_their_reason(store, load):
     ]
 
 
+def test_a_company_with_half_of_the_staged_rows_overloads_no_task(spark, as_on_a_cluster, configure, events):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sent = spark.range(40_000, numPartitions=8).selectExpr(
+        "id AS src_order",
+        "string(IF(id % 2 = 0, 0, id)) AS cnpj",
+        *("'A' AS razao_social", "'1T' AS trimestre", "'2025' AS ano", "'5' AS valor_despesas"),
+    )
+    accepted, rejected = constraints.admit_expenses(sent, spark.range(100).selectExpr("string(id) AS cnpj"))
+    assert accepted.count() == 51
+    assert rows_of(rejected.groupBy("reason").count()) == [("repeated key", 19_999), ("unknown company", 19_950)]
+    assert max(map(max, events.shuffled_rows())) < 10_000
+
+
 def test_a_strict_load_drops_unidentified_expenses_and_refuses_any_other_bad_row(store, load):
     load(expenses=[(None, "A", "3T", "2025", "1"), (cnpj(1), None, "3T", "2025", "1")], strict=True)
     assert store.read(EXPENSES).count() == len(GOOD_EXPENSES)
