@@ -67,11 +67,12 @@ def fetch_sites(
         arrived = archives.where("problem IS NULL").withColumns(
             {"archive_id": F.xxhash64(*discovery.ARCHIVE_KEY), "fetched_at": F.current_timestamp()}
         )
-        draft.append(ARCHIVES, arrived)
+        if new_archives := arrived.count():
+            draft.append(ARCHIVES, arrived)
         draft.replace_all({PAGES: pages, REGISTRY_FILES: registries.where("problem IS NULL")})
         outcomes = (responses.selectExpr("url AS source", "problem") for responses in (pages, registries, archives))
         report_skipped(draft, union_all(*outcomes))
-        draft.report(new_archives=arrived.count())
+        draft.report(new_archives=new_archives)
 
 
 def fetched(store: Store) -> Mirror:

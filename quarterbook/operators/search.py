@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.frames import spread
 from quarterbook.functions.text import wildcard_regex
 from quarterbook.operators.keys import first_per_key, lookup
-from quarterbook.scratch import broadcast_if_small
+from quarterbook.scratch import broadcast_if_small, materialize
 
 _LONGEST_PIECE = 8
 # Cutting a company's text into the pieces of one more length costs about as much as testing this many terms.
@@ -52,6 +52,14 @@ def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
     return matches.select(*terms.columns, *companies.columns)
 
 
+def term_report(requests: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each lower-cased ``term`` of the ``list`` requests, with ``n_requests`` and the ``n_companies`` that match."""
+    searches = requests.where("route = 'list' AND search_term != ''").groupBy(F.lower("search_term").alias("term"))
+    terms = materialize(searches.agg(F.count("*").alias("n_requests")), "terms")
+    found = match_terms(companies, terms.select("term")).groupBy("term").agg(F.count("*").alias("n_companies"))
+    return terms.join(found, "term", "left").fillna({"n_companies": 0})
+
+
 def _is_match(lower_name: Column, stretch: Column, pattern: Column) -> Column:
     """Spark compiles a pattern anew for every row, so it is tried only on texts that hold the stretch."""
 

@@ -7,6 +7,16 @@ from quarterbook.plans import sql_terms as sql
 from quarterbook.sources.inputs import read_input, read_inputs
 
 
+def line_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every line, whether consolidation keeps it or which cleaning step drops it."""
+    judged = ledger.judge_lines(read_input(spark, data_dir, "ledger_lines"))
+    return judged.select("line_id", *ledger.FILER_PERIOD, "fate")
+
+
+LINE_FATES_SQL = f"""
+    SELECT line_id, nullif(nullif(reg_ans, ''), 'nan') AS reg_ans, ano, trimestre, fate FROM ({sql.JUDGED_LINES})"""
+
+
 def clean_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that consolidation counts, with trimmed key and parsed amount, to trace a total to its lines."""
     claims = ledger.claim_lines(read_input(spark, data_dir, "ledger_lines"))

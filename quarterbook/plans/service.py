@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import sql_scripts, warehouse
-from quarterbook.operators import companies, dashboard, paging
+from quarterbook.operators import companies, dashboard, paging, search
 from quarterbook.plans import sql_terms as sql
 from quarterbook.sources.inputs import read_input, read_inputs
 from quarterbook.sources.store import Store
@@ -35,6 +35,18 @@ COMPANY_LIST_PAGES_SQL = f"""
           FROM ({_REQUESTS_SQL}) r WHERE route = 'list')"""
 
 
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each term is searched for and how many companies it finds, which shows the searches that fail."""
+    return search.term_report(*read_inputs(spark, data_dir, "api_requests", "companies"))
+
+
+SEARCH_TERM_REPORT_SQL = """
+    SELECT *, (SELECT count(*) FROM companies
+               WHERE lower(razao_social) LIKE '%' || term || '%' OR cnpj LIKE '%' || term || '%') AS n_companies
+    FROM (SELECT lower(search_term) AS term, count(*) AS n_requests FROM api_requests
+          WHERE route = 'list' AND search_term != '' GROUP BY ALL)"""
+
+
 def company_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's registry fields with its expense total and number of quarters."""
     return companies.company_details(*read_inputs(spark, data_dir, "companies", "expenses"))
