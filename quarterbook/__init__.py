@@ -1,10 +1,10 @@
 """Quarterly expense analytics for health-plan companies, on Apache Spark.
 
 ``functions``  column expressions: text, money, tax IDs, periods, links, display formats
-``sources``    readers and writers: archives, filings, registry files, stored tables, databases
+``sources``    readers and writers: downloads, archives, filings, registry files, stored tables, databases
 ``operators``  steps from DataFrames to DataFrames: cleaning, validation, analyses, lookups
 ``models``     forecasts, peer groups and the claim classifier
-``jobs``       batch jobs that write: the quarterly ETL, warehouse loads and maintenance
+``jobs``       batch jobs that write: fetching, the quarterly ETL, warehouse loads and maintenance
 ``streaming``  the same work kept current with Structured Streaming
 ``plans``      named queries that run over a folder of Parquet tables
 """

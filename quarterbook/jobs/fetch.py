@@ -12,7 +12,7 @@ from quarterbook.operators import discovery
 from quarterbook.scratch import materialize
 from quarterbook.sources.delimited import decoded
 from quarterbook.sources.landed import Mirror
-from quarterbook.sources.store import Store, Table
+from quarterbook.sources.store import WHOLE_FILE_OPTIONS, Store, Table
 from quarterbook.sources.web import Downloader
 
 PAGES = Table("listing_pages", dict.fromkeys(("url", "kind", "html"), "string"))
@@ -25,8 +25,9 @@ ARCHIVES = Table(
         "fetched_at": "timestamp",
         "file_bytes": "binary",
     },
+    write_options=WHOLE_FILE_OPTIONS,
 )
-REGISTRY_FILES = Table("registry_files", {"url": "string", "file_bytes": "binary"})
+REGISTRY_FILES = Table("registry_files", {"url": "string", "file_bytes": "binary"}, write_options=WHOLE_FILE_OPTIONS)
 
 DEFAULT_DOWNLOADER = Downloader()
 
@@ -51,7 +52,7 @@ def fetch_sites(
     """
 
     def downloaded(addresses: DataFrame) -> DataFrame:
-        return materialize(downloader.download(addresses), "downloads")
+        return materialize(downloader.download(addresses), "downloads", **WHOLE_FILE_OPTIONS)
 
     def as_pages(responses: DataFrame) -> DataFrame:
         return responses.withColumn("html", decoded("file_bytes"))

@@ -11,7 +11,7 @@ from quarterbook.operators import extraction
 from quarterbook.operators.ledger import CLAIM_KEYWORDS
 from quarterbook.scratch import materialize
 from quarterbook.sources.archives import unpack, with_fingerprint
-from quarterbook.sources.store import Store, Table
+from quarterbook.sources.store import WHOLE_FILE_OPTIONS, Store, Table
 
 MEMBERS = Table(
     "members",
@@ -25,6 +25,7 @@ MEMBERS = Table(
         "sha256": "string",
         "member_bytes": "binary",
     },
+    write_options=WHOLE_FILE_OPTIONS,
 )
 LEDGER = Table(
     "ledger",

@@ -1,5 +1,5 @@
 """Steps from DataFrames to DataFrames. None of them knows where its input is stored.
 
-Most only build a plan. Those that number rows, follow chains, match texts or look for hot keys run Spark
-jobs when they are called, and keep intermediate results in the session's shared folder.
+Most only build a plan. Those that number rows, follow chains, match texts, look for hot keys or use a costly
+result twice run Spark jobs when they are called, and keep intermediate results in the session's shared folder.
 """

@@ -9,6 +9,7 @@ from quarterbook.functions.money import TOTAL
 from quarterbook.functions.periods import PERIOD
 from quarterbook.operators.constraints import EXPENSE_KEY
 from quarterbook.operators.registry import COMPANY_FIELDS
+from quarterbook.scratch import checkpoint
 
 
 def merge_rows(
@@ -37,6 +38,7 @@ def with_outcome(after: DataFrame, before: DataFrame, key: Sequence[str], fields
 
 def restatements(expenses: DataFrame, incoming: DataFrame) -> DataFrame:
     """What replacing the incoming periods would do: keys ``added``, ``dropped``, ``restated`` or ``renamed``."""
+    incoming = checkpoint(incoming)
     # Valid rows fall in 44 quarters at most.
     periods = F.broadcast(incoming.select(*PERIOD).distinct())
     old = expenses.join(periods, list(PERIOD), "left_semi").selectExpr(

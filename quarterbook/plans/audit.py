@@ -29,7 +29,8 @@ def leaf_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 LEAF_ACCOUNT_TOTALS_SQL = f"""
     WITH claims AS ({_CLAIMS_SQL})
     SELECT reg_ans, ano, trimestre, {sql.total("amount")} AS valor_despesas,
-           {sql.total("IF(is_parent, amount, 0)")} AS parent_total, {sql.total("IF(is_parent, 0, amount)")} AS leaf_total
+           {sql.total("IF(is_parent, amount, 0)")} AS parent_total,
+           {sql.total("IF(is_parent, 0, amount)")} AS leaf_total
     FROM (SELECT *, account != '' AND EXISTS (
               FROM claims part
               WHERE part.reg_ans = own.reg_ans AND part.ano IS NOT DISTINCT FROM own.ano

@@ -41,13 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **write_options: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size when
     it decides whether a join may broadcast it. It lasts until the application ends.
     """
-    return _written(rows, label)[0]
+    return _written(rows, label, **write_options)[0]
 
 
 def broadcast_if_small(rows: DataFrame, label: str) -> DataFrame:
@@ -60,9 +60,9 @@ def broadcast_if_small(rows: DataFrame, label: str) -> DataFrame:
     return stored.hint("broadcast" if folder.size() <= broadcast_limit(rows.sparkSession) else "merge")
 
 
-def _written(rows: DataFrame, label: str) -> tuple[DataFrame, Folder]:
+def _written(rows: DataFrame, label: str, **write_options: str) -> tuple[DataFrame, Folder]:
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, label))
-    rows.write.mode("errorifexists").parquet(folder.path)
+    rows.write.mode("errorifexists").options(**write_options).parquet(folder.path)
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), folder

@@ -24,6 +24,9 @@ from quarterbook.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+# For rows that hold whole files. By default Parquet buffers 100 rows or more before it looks at their size.
+WHOLE_FILE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
 _RELEASES = "_releases"
 _WRITE = "write_id"
 

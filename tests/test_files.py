@@ -4,11 +4,14 @@ import random
 import subprocess
 import sys
 import zipfile
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 
+from quarterbook.jobs import ingest
 from quarterbook.jobs.skipped import SKIPPED
 from quarterbook.plans import filings as filing_queries
 from quarterbook.sources import archives, decoders, filings, landed
@@ -117,6 +120,15 @@ def test_a_large_member_reaches_spark_in_small_values_and_bounded_batches():
     assert set(pieces["id"]) == {7}
 
 
+def test_stored_members_are_flushed_by_size_however_few_they_are(spark, store, configure):
+    configure({"parquet.block.size": str(2**18), "parquet.page.size": str(2**16)})
+    members = {f"{number}.bin": random.Random(number).randbytes(2**17) for number in range(20)}
+    landed_archive = (1, "site", "1T2025.zip", None, archive(members))
+    ingest.unpack_archives(frame(spark, "filing_archives", [landed_archive]), store)
+    parts = [pq.read_metadata(part) for part in Path(*store.current().locations(ingest.MEMBERS)).glob("*.parquet")]
+    assert max(part.row_group(place).num_rows for part in parts for place in range(part.num_row_groups)) <= 2
+
+
 def test_the_decoders_run_where_the_package_is_not_installed(tmp_path, tiny_pieces):
     program = "import pickle, sys; print(len(list(pickle.load(sys.stdin.buffer)('a.csv', b'a;b' + b'\\n1' * 3))))"
     shipped = cloudpickle.dumps(decoders.file_pieces)
