@@ -6,16 +6,17 @@ carry an HTTP ``status``.
 
 from http import HTTPStatus
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.errors import InvalidPageError
+from quarterbook.frames import is_small
 from quarterbook.functions.tax_id import without_punctuation
 from quarterbook.operators.companies import COMPANY_COLUMNS, company_details
 from quarterbook.operators.keys import lookup
 from quarterbook.operators.ranking import ordered_list, with_group_position, with_position
 from quarterbook.operators.search import match_terms, search_registry
-from quarterbook.scratch import materialize
+from quarterbook.scratch import broadcast_if_small, materialize
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
@@ -71,7 +72,7 @@ def answer_list_requests(requests: DataFrame, companies: DataFrame) -> DataFrame
     """A :func:`registry_page` for every request of the route ``list``.
 
     Equal requests are answered once. The matches of each distinct filter are numbered in one
-    distributed sort, and a page then fetches its rows by their numbers.
+    distributed sort, as far as its pages go, and a page then fetches its rows by their numbers.
     """
     asked = _paged(requests, "list").withColumns(
         {"term": F.expr("lower(coalesce(search_term, ''))"), "state": F.expr("upper(coalesce(uf, ''))")}
@@ -83,7 +84,8 @@ def answer_list_requests(requests: DataFrame, companies: DataFrame) -> DataFrame
     listed = match_terms(companies.select(*COMPANY_COLUMNS), terms).selectExpr(
         "* EXCEPT (states)", "explode(array_intersect(array('', uf), states)) AS state"
     )
-    numbered = with_group_position(listed, _FILTER, NAME_ORDER)
+    reachable = listed.withColumn("n_beyond", F.lit(0)) if is_small(companies) else _within_reach(listed, pages)
+    numbered = with_group_position(reachable, _FILTER, NAME_ORDER)
 
     total = F.expr("IF(is_valid, coalesce(total, 0), NULL)")
     answered = lookup(asked, _cut_pages(pages, numbered), _PAGE, salt_by=_REQUEST).withColumn("total", total)
@@ -139,6 +141,32 @@ def _paged(requests: DataFrame, route: str) -> DataFrame:
     )
 
 
+def _within_reach(listed: DataFrame, pages: DataFrame) -> DataFrame:
+    """The matches that a page may need, each with the number ``n_beyond`` of its filter's further matches.
+
+    Broad terms match much of the registry, but few callers page far. So matches are first only counted
+    by the first two bytes of their name, which sort as the names do and take 65,536 values at most.
+    The counts tell at which initials the deepest page of a filter ends.
+    """
+    keyed = listed.withColumn("initials", F.expr("substr(binary(razao_social), 1, 2)"))
+    same_filter = Window.partitionBy(*_FILTER)
+    counted = keyed.groupBy(*_FILTER, "initials").count()
+    before = F.sum("count").over(same_filter.orderBy("initials")) - F.col("count")
+    sections = counted.withColumns({"before": before, "total": F.sum("count").over(same_filter)})
+    sections = materialize(sections, "sections")
+
+    depth = F.expr("max(IF(skipped < total, skipped + page_size, 1)) AS depth")
+    depths = lookup(pages, sections.where("before = 0"), _FILTER, "inner").groupBy(*_FILTER).agg(depth)
+    limits = (
+        sections.join(depths, _FILTER)
+        .where("before < depth")
+        .groupBy(*_FILTER)
+        .agg(F.max("initials").alias("last_initials"), F.expr("max(total) - sum(count) AS n_beyond"))
+    )
+    limited = lookup(keyed, broadcast_if_small(limits, "limits"), _FILTER, "inner", salt_by=["cnpj"])
+    return materialize(limited.where("initials <= last_initials").select(*listed.columns, "n_beyond"), "reachable")
+
+
 def _cut_pages(pages: DataFrame, numbered: DataFrame) -> DataFrame:
     """The ``total`` and ``data`` of every page whose filter has a match.
 
@@ -153,7 +181,10 @@ def _cut_pages(pages: DataFrame, numbered: DataFrame) -> DataFrame:
         .join(wanted, [*_FILTER, "block"])
         .where("pos = 1 OR pos BETWEEN skipped + 1 AND skipped + page_size")
         .groupBy(*_PAGE)
-        .agg(F.max("group_size").alias("total"), F.array_compact(ordered_list(company, ["pos"])).alias("data"))
+        .agg(
+            F.expr("max(group_size + n_beyond) AS total"),
+            F.array_compact(ordered_list(company, ["pos"])).alias("data"),
+        )
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from quarterbook import cli
 from quarterbook.errors import InvalidPageError
+from quarterbook.frames import is_small
 from quarterbook.jobs import sql_scripts
 from quarterbook.operators import dashboard, paging
 from quarterbook.plans import service
@@ -15,7 +16,7 @@ from quarterbook.sources import database
 from quarterbook.sources.inputs import read_input, read_inputs
 from tests import odd_rows
 from tests.builders import archive, cnpj, frame, listing, numbered
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -31,6 +32,29 @@ def test_a_single_search_answers_like_the_bulk(spark, tables):
     assert [rows_of(paging.registry_page(tables[0], *search)) for search in searches] == [[row[2:]] for row in bulk]
 
 
+def test_searches_of_a_registry_too_large_to_broadcast_are_exact(spark, sample_dir, configure, scalable_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    assert not is_small(read_input(spark, sample_dir, "companies"))
+    assert_matches_sql(service.company_list_pages(spark, sample_dir), service.COMPANY_LIST_PAGES_SQL, sample_dir)
+
+
+def test_matches_beyond_the_deepest_page_are_counted_but_not_shuffled(spark, configure, events, monkeypatch):
+    # A large registry is neither broadcast nor dealt out to the cores first.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    monkeypatch.setattr("quarterbook.operators.search.spread", lambda rows: rows)
+    companies = spark.range(26_000).selectExpr(
+        "id",
+        "lpad(id, 14, '0') AS cnpj",
+        "char(ascii('A') + id % 26) AS razao_social",
+        *(f"'SP' AS {name}" for name in ("registro_ans", "modalidade", "uf")),
+    )
+    # The first page holds the last A and the first two Bs; the second lies past the end.
+    requests = numbered(("list", None, None, None, *page) for page in [(334, 3), (9_000, 3)])
+    answers = paging.answer_list_requests(frame(spark, "api_requests", requests), companies)
+    assert rows_of(answers, "request_id", "total", "data.id") == [(1, 26_000, (25_974, 1, 27)), (2, 26_000, ())]
+    assert max(map(sum, events.shuffled_rows())) < 3_000
+
+
 def test_pages_cover_a_history_once_and_keep_their_totals_past_the_end(tables):
     pages = [paging.expense_history(*tables, cnpj(3), page_no).first() for page_no in range(1, 5)]
     quarters = [(row.ano, row.trimestre) for page in pages for row in page.data]
