@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
 from quarterbook.frames import union_all
-from quarterbook.jobs.skipped import report_skipped
+from quarterbook.jobs.skipped import count_skipped, report_skipped
 from quarterbook.operators import discovery
 from quarterbook.scratch import materialize
 from quarterbook.sources.delimited import decoded
@@ -48,7 +48,8 @@ def fetch_sites(
     """Follow the :func:`start_pages` to each site's newest archives and its registry file, and publish all three.
 
     Listings and registry files are replaced, and archives that the store holds are not downloaded again.
-    A failed download is reported and stops no other, and the next run tries it again.
+    A failed download is reported and stops no other, and the next run tries it again. If no site lists an
+    archive, as when the network is down, ``MissingInputError`` is raised and the earlier listings stay current.
     """
 
     def downloaded(addresses: DataFrame) -> DataFrame:
@@ -60,8 +61,10 @@ def fetch_sites(
     tops = downloaded(start.select("url", "kind"))
     years = downloaded(discovery.year_folders(as_pages(tops)).selectExpr("url", "'year' AS kind"))
     pages = as_pages(tops.union(years))
-    registries = downloaded(discovery.registry_links(pages).selectExpr("csv_url AS url").dropna())
     latest = discovery.latest_archives(discovery.archive_catalog(pages), quarters)
+    if latest.isEmpty():
+        raise MissingInputError(f"no site lists a quarterly archive; skipped: {count_skipped(pages) or 'nothing'}")
+    registries = downloaded(discovery.registry_links(pages).selectExpr("csv_url AS url").dropna())
 
     with store.publish() as draft:
         archives = downloaded(discovery.pending_archives(latest, draft.read(ARCHIVES)))

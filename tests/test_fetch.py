@@ -1,9 +1,12 @@
 """Fetching, from a made-up site whose files lie in a folder. No test touches the network."""
 
+import subprocess
+import sys
 from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import cloudpickle
 
 from quarterbook import cli
 from quarterbook.jobs import fetch
@@ -70,6 +73,21 @@ def test_the_etl_runs_on_what_was_fetched(store, fetch_site, capsys):
     assert rows_of(store.read(exports.AGGREGATED), "razao_social", "total_despesas") == [("ALFA", 20)]
 
 
+def test_a_fetch_that_reaches_no_site_fails_and_keeps_the_earlier_listings(store, fetch_site, tmp_path, capsys):
+    fetch_site()
+    gone = (tmp_path / "gone").as_uri()
+    assert cli.main(["fetch", "--store", store.root.path, "--filings", gone, "--registry", gone]) == 1
+    assert "{'unreachable': 2}" in capsys.readouterr().err
+    assert store.current().number == 1
+
+
+def test_the_downloader_runs_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys; print(pickle.load(sys.stdin.buffer).read('data:,x'), 'quarterbook' in sys.modules)"
+    shipped = cloudpickle.dumps(Downloader())
+    printed = subprocess.check_output([sys.executable, "-c", program], input=shipped, cwd=tmp_path)
+    assert printed.decode().split() == ["b'x'", "False"]
+
+
 def test_only_faults_that_may_pass_are_tried_again(spark, tmp_path):
     def fail_once(url: str) -> bytes:
         was_asked = Path(tmp_path, url)
