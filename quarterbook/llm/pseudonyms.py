@@ -173,15 +173,14 @@ def _social_security_number() -> Format:
 
 
 def _north_american_phone() -> Format:
-    """Ten digits whose area code and exchange are from 200 to 999, perhaps after the country code 1."""
+    """Ten digits, perhaps after the country code 1. They have no check digit, so their layout has to prove them."""
 
     def read(value: Column) -> Column:
-        area, exchange, line = (_bare(value).substr(at, width).cast("int") for at, width in ((-10, 3), (-7, 3), (-4, 4)))
-        return F.array(_place(area - 200, 800), _place(exchange - 200, 800), _place(line, 10_000))
+        return _read_symbols(_bare(value).substr(-10, 10))
 
     def write(value: Column, digits: Column) -> Column:
         country = F.regexp_replace(_bare(value), ".{10}$", "")
-        return _in_layout(value, F.format_string("%s%d%d%04d", country, digits[0] + 200, digits[1] + 200, digits[2]))
+        return _in_layout(value, F.concat_ws("", country, digits.cast("array<string>")))
 
     pattern = rf"(?:(?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\+1 ?\d{{10}}){_AFTER}"
     return Format("phone", pattern, read, write)
