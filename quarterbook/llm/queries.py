@@ -9,13 +9,27 @@ from pyspark.sql import functions as F
 from quarterbook.errors import ConstraintError
 from quarterbook.filesystem import Folder
 from quarterbook.frames import any_row
-from quarterbook.llm import mixing, packing, pseudonyms, secret_scan, tokens, top_k, warc
+from quarterbook.llm import (
+    embedding_dedup,
+    fuzzy_lines,
+    mixing,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    secret_scan,
+    tokens,
+    top_k,
+    toxicity,
+    warc,
+)
+from quarterbook.llm.minhash import Scheme
 from quarterbook.llm.tables import labelled_sample, read_table, save
 from quarterbook.llm.vectors import is_finite
 from quarterbook.scratch import new_folder
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.17, "es": 0.13}
 MAX_EXAMPLES = 50_000
+TOXIC_SCORE = 0.3
 SEQUENCE_LENGTH = 2048
 TOKENIZER = "word_bpe_49k.json"
 PSEUDONYM_KEY_SETTING = "spark.quarterbook.pseudonyms.secret"
@@ -23,6 +37,11 @@ PSEUDONYM_KEY_SETTING = "spark.quarterbook.pseudonyms.secret"
 PUBLIC_TRIAL_KEY = "public trial key"
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 85% of their 3-word shingles, and whether it is the one kept."""
+    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), Scheme(shingle_words=3, min_percent=85))
+
+
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC files, read these back, and describe each page's record and full payload."""
     folder = Folder(spark, out_dir or new_folder(spark, "archives"))
@@ -58,6 +77,11 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return fuzzy_lines.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language posteriors, and the rate and copies that give the corpus ``LANGUAGE_WEIGHTS``."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), language_examples(spark, data_dir), LANGUAGE_WEIGHTS)
@@ -71,6 +95,11 @@ def language_examples(spark: SparkSession, data_dir: str, max_examples: int = MA
     return labelled_sample(docs, read_table(spark, data_dir, "labels").select("doc_id"), max_examples)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95 or more, and whether it is the one kept."""
+    return embedding_dedup.find_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of ``SEQUENCE_LENGTH`` tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"))
@@ -103,6 +132,26 @@ FROM scores QUALIFY rank <= 20
 """
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, with its telling terms and its nearest labelled example."""
+    scores = score_toxicity(spark, read_table(spark, data_dir, "documents"), data_dir)
+    return scores.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.array_join("terms", " ").alias("terms"),
+        F.get("neighbours", 0)["doc_id"].alias("nearest_example"),
+        F.get("neighbours", 0)["cosine"].alias("nearest_cosine"),
+    )
+
+
+def score_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Score any documents by the folder's labelled ones. A quarter of the labels is held out to measure accuracy."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.score(docs, read_table(spark, data_dir, "documents"), labels)
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets each rule finds, a digest of these, and their spans with the models' added."""
     docs = read_table(spark, data_dir, "documents")
@@ -121,3 +170,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rules), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
