@@ -41,7 +41,9 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 256 * 2**30) -> DataFrame:
-    """The table's files as a stream. A backlog is worked off in batches of ``max_batch_bytes`` at most."""
+    """All the table's files as a stream. A backlog is worked off in batches of ``max_batch_bytes`` at most."""
     # A stream's path has to be a folder or a pattern; the braces make a pattern that also fits one file.
     path = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+    # By default Spark ignores a file that is dated a week before the newest, as moved and restored files often are.
+    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "365000d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)

@@ -29,13 +29,13 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def write_table(folder, table: str, rows) -> None:
-    """Add one more file with these rows to an input table's folder."""
+def write_table(folder, table: str, rows) -> Path:
+    """Add one more file with these rows to an input table's folder, and return its path."""
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is complete.
     pq.write_table(arrow_table(table, rows), target / "_landing")
-    (target / "_landing").rename(target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    return (target / "_landing").rename(target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
 def read_table(folder, table: str) -> list[dict]:

@@ -1,5 +1,6 @@
 """Streams give the batch result in any order of arrival, across restarts and repeated batches."""
 
+import os
 import random
 from pathlib import Path
 
@@ -22,6 +23,7 @@ def in_instalments(spark, store, tmp_path, monkeypatch):
     """Feed a stream its table's odd rows, shuffled, in three files, restarting it for each.
 
     The second run stops right after it has published, before Spark has noted the batch as done.
+    The third file is dated a year before the others.
     """
     create_text = Folder.create_text
 
@@ -41,7 +43,8 @@ def in_instalments(spark, store, tmp_path, monkeypatch):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
             patched.setattr(Folder, "create_text", stop_after_publishing)
             query(spark, str(data_dir), store.root.path)
-        write_table(data_dir, streamed, rows[2::3])
+        backfill = write_table(data_dir, streamed, rows[2::3])
+        os.utime(backfill, (0, backfill.stat().st_mtime - 365 * 86_400))
         return query(spark, str(data_dir), store.root.path)
 
     return run
