@@ -15,6 +15,7 @@ HOT_SHARE = 0.01
 # Salts fall on partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
 _SKETCHES_PER_MERGE = 1000
+_BLOOM_WORDS, _BLOOM_BITS_PER_KEY = 2**20, 3
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: ColumnOrName = "src_order") -> DataFrame:
@@ -61,8 +62,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     merged = rows.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
         F.count("*").alias("all_rows"), F.expr(sketch).alias("leaders")
     )
-    leaders = checkpoint(merged).selectExpr("all_rows", "posexplode(leaders) AS (place, leader)")
-    all_rows = leaders.where("place = 0").selectExpr("sum(all_rows)").scalar()
+    merged = checkpoint(merged)
+    all_rows, leaders = merged.selectExpr("sum(all_rows)").scalar(), merged.selectExpr("explode(leaders) AS leader")
     counts = leaders.groupBy(F.col("leader.item").alias(column)).agg(F.sum("leader.count").alias("n_rows"))
     return counts.where(F.col("n_rows") >= all_rows * share)
 
@@ -75,6 +76,26 @@ def with_membership(
     return found.withColumn(flag, F.isnotnull(flag))
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is ``wanted`` and a few others, without a shuffle: for use ahead of a join on that key.
+
+    The keys become a Bloom filter of 2^26 bits at most, which can be broadcast however many they are. It passes
+    under 1% of the other rows up to some 4 million keys. Where the join itself will broadcast, nothing is done.
+    """
+    if is_small(wanted) or is_small(rows):
+        return rows
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    word = f"pmod({hashed} >> 32, {_BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int({hashed} >> {6 * at} & 63))" for at in range(_BLOOM_BITS_PER_KEY))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
+def among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is ``wanted``. For wide rows, since hardly any of the others are shuffled."""
+    return likely_among(rows, wanted, key).join(wanted, list(key), "left_semi")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], order: str = "src_order") -> DataFrame:
     """Keys that occur more than once, with ``n_rows``, ``first_order`` and ``last_order``.
 
