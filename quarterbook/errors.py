@@ -15,3 +15,11 @@ class ConstraintError(QuarterbookError):
 
 class InvalidPageError(QuarterbookError, ValueError):
     """A page number or page size is out of range."""
+
+
+class ScriptError(QuarterbookError):
+    """A statement of an analyst's script failed."""
+
+
+class FitError(QuarterbookError):
+    """No model was found that is as good as its users rely on."""

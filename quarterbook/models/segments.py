@@ -4,17 +4,19 @@ from collections.abc import Iterator
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from quarterbook.errors import FitError
 from quarterbook.scratch import checkpoint
 
 SEGMENTS = 5
 MIN_QUARTERS = 4
+MIN_SETTLED, MAX_SPREAD = 0.95, 0.5
 
 Point = list[float]
 
-_ATTEMPTS = 5
+_ATTEMPTS, _REFINEMENTS = 5, 50
 _FEATURES = ("log_size", "volatility")
 # Features that agree to this many decimals differ by floating-point noise only.
 _DECIMALS = 10
@@ -31,11 +33,12 @@ def company_features(expenses: DataFrame, min_quarters: int = MIN_QUARTERS) -> D
     return features.where(F.col("quarters") >= min_quarters).drop("quarters")
 
 
-def segment_companies(expenses: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def segment_companies(expenses: DataFrame, segments: int = SEGMENTS, max_spread: float = MAX_SPREAD) -> DataFrame:
     """Add a ``segment`` to the :func:`company_features`, numbered from 1 by rising mean size.
 
     The segments are k-means clusters of the standardised features. There are fewer than asked for only
-    if there are fewer distinct points.
+    if there are fewer distinct points. At least ``MIN_SETTLED`` of the companies are nearest to their own
+    segment's mean, and at most ``max_spread`` of the variance lies within segments; else ``FitError`` is raised.
     """
     features = checkpoint(company_features(expenses))
     points = _standardised(features)
@@ -44,13 +47,35 @@ def segment_companies(expenses: DataFrame, segments: int = SEGMENTS) -> DataFram
         return features.withColumn("segment", F.lit(1))
 
     for centres in _candidate_centres(points, distinct, segments):
-        assigned = points.withColumn("cluster", _nearest(centres))
-        clusters = assigned.groupBy("cluster").avg(*_FEATURES).collect()
-        if len(clusters) == min(segments, len(distinct)):
-            break
-    by_size = [row.cluster for row in sorted(clusters, key=lambda row: row[1:])]
-    segment = F.array_position(F.lit(by_size), F.col("cluster")).cast("int")
-    return assigned.select(*features.columns, segment.alias("segment"))
+        for _ in range(_REFINEMENTS):
+            assigned = points.withColumn("cluster", _nearest(centres))
+            clusters = _cluster_means(assigned)
+            if len(clusters) < min(segments, len(distinct)):
+                break
+            centres, before = [row.centre for row in clusters], centres
+            if _is_good_fit(assigned, centres, max_spread):
+                by_size = [row.cluster for row in sorted(clusters, key=lambda row: row.features)]
+                segment = F.array_position(F.lit(by_size), F.col("cluster")).cast("int")
+                return assigned.select(*features.columns, segment.alias("segment"))
+            if centres == before:
+                break
+    raise FitError(f"no {segments} segments were found that are both tight and settled")
+
+
+def _cluster_means(assigned: DataFrame) -> list[Row]:
+    """Each ``cluster`` in order, with the mean of its points as ``centre`` and that of its ``features``."""
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_FEATURES)))).alias("centre")
+    return sorted(assigned.groupBy("cluster").agg(centre, F.array(*map(F.avg, _FEATURES)).alias("features")).collect())
+
+
+def _is_good_fit(assigned: DataFrame, means: list[Point], max_spread: float) -> bool:
+    point, own_mean = F.col("point"), F.lit(means)[F.col("cluster")]
+    settled, within, overall = assigned.agg(
+        F.avg((_nearest(means) == F.col("cluster")).cast("int")),
+        F.sum((point[0] - own_mean[0]) ** 2 + (point[1] - own_mean[1]) ** 2),
+        F.sum(point[0] ** 2 + point[1] ** 2),
+    ).first()
+    return settled >= MIN_SETTLED and within <= max_spread * overall
 
 
 def _standardised(features: DataFrame) -> DataFrame:
@@ -65,10 +90,10 @@ def _standardised(features: DataFrame) -> DataFrame:
 
 
 def _candidate_centres(points: DataFrame, distinct: list[Point], segments: int) -> Iterator[list[Point]]:
-    """Sets of centres, to be tried until one leaves no cluster empty.
+    """Sets of centres to start from.
 
-    K-means is seeded more thoroughly each time. Last come distinct points themselves, which cannot
-    fail, and which are the best answer if there are no more of them than segments.
+    K-means is seeded more thoroughly each time. Last come distinct points themselves, which leave no
+    cluster empty, and which are the best answer if there are no more of them than segments.
     """
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
     for attempt in range(_ATTEMPTS if len(distinct) > segments else 0):
