@@ -26,6 +26,9 @@ _ATTRIBUTE_VALUE = r"""(?s)=\s*+(["']?+)(.*)\1\z"""
 
 _ESCAPE_OR_TEXT = r"&#[0-9]+;?|&#[xX]\p{XDigit}+;?|&\p{Alnum}*[;=]?|[^&]+"
 _NAMED_ESCAPES = json.dumps({f"&{name}": text for name, text in html5.items()}, separators=(",", ":"))
+# HTML reads the numbers from 128 to 159 as Windows-1252, where that has a character for them.
+_WINDOWS_CHARACTERS = bytes(range(128, 160)).decode("cp1252", "ignore")
+_WINDOWS_CODES = _WINDOWS_CHARACTERS.encode("cp1252").decode("latin-1")
 
 
 def anchor_links(html: ColumnOrName) -> Column:
@@ -53,4 +56,5 @@ def _numbered_character(piece: Column) -> Column:
     digits = F.regexp_extract(piece, r"\A&#[xX]?0*+(\p{XDigit}{1,7});?\z", 1)
     code = F.when(piece.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
     exists = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return F.when(exists, F.format_string("%c", code)).otherwise("\N{REPLACEMENT CHARACTER}")
+    character = F.translate(F.format_string("%c", code), _WINDOWS_CODES, _WINDOWS_CHARACTERS)
+    return F.when(exists, character).otherwise("\N{REPLACEMENT CHARACTER}")

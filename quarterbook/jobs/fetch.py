@@ -73,7 +73,9 @@ def fetch_sites(
         )
         if new_archives := arrived.count():
             draft.append(ARCHIVES, arrived)
-        draft.replace_all({PAGES: pages, REGISTRY_FILES: registries.where("problem IS NULL")})
+        last_good = draft.read(REGISTRY_FILES).join(registries.where("problem IS NOT NULL"), "url", "left_semi")
+        current = REGISTRY_FILES.conform(registries.where("problem IS NULL")).unionByName(last_good)
+        draft.replace_all({PAGES: pages, REGISTRY_FILES: current})
         outcomes = (responses.selectExpr("url AS source", "problem") for responses in (pages, registries, archives))
         report_skipped(draft, union_all(*outcomes))
         draft.report(new_archives=new_archives)

@@ -65,6 +65,15 @@ def test_a_second_fetch_takes_only_what_the_first_could_not(site, store, fetch_s
     assert store.current().counts == {"skipped": 0, "new_archives": 1}
 
 
+def test_a_failed_registry_download_keeps_the_last_good_copy(site, store, fetch_site):
+    fetch_site()
+    first = rows_of(store.read(fetch.REGISTRY_FILES))
+    (site / "registry/now.csv").unlink()
+    fetch_site()
+    assert rows_of(store.read(fetch.REGISTRY_FILES)) == first != []
+    assert (f"{SITE}registry/now.csv", "http_404") in rows_of(store.read(SKIPPED))
+
+
 def test_the_etl_runs_on_what_was_fetched(store, fetch_site, capsys):
     assert cli.main(["etl", "--store", store.root.path]) == 1
     assert "nothing was fetched" in capsys.readouterr().err
