@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quarterbook.frames import side_by_side
 from quarterbook.jobs.skipped import report_skipped
 from quarterbook.operators import extraction
+from quarterbook.operators.keys import among
 from quarterbook.operators.ledger import CLAIM_KEYWORDS
 from quarterbook.scratch import materialize
-from quarterbook.sources.archives import unpack, with_fingerprint
+from quarterbook.sources.archives import unpack
 from quarterbook.sources.store import WHOLE_FILE_OPTIONS, Store, Table
 
 MEMBERS = Table(
@@ -23,6 +24,7 @@ MEMBERS = Table(
         "member_path": "string",
         "n_bytes": "bigint",
         "sha256": "string",
+        "chunk_no": "int",
         "member_bytes": "binary",
     },
     write_options=WHOLE_FILE_OPTIONS,
@@ -54,12 +56,12 @@ def report_bad_files(scanned: DataFrame, store: Store, source: str = "file_path"
 
 
 def unpack_archives(archives: DataFrame, store: Store) -> DataFrame:
-    """Store the members of all archives, report the archives that give none, and return the stored members."""
+    """Store the members of all archives, report the archives that give none, and return each member's first chunk."""
     with store.publish() as draft:
-        draft.replace(MEMBERS, with_fingerprint(unpack(extraction.named_archives(archives))))
+        draft.replace(MEMBERS, unpack(extraction.named_archives(archives)))
         stored = draft.read(MEMBERS)
         report_skipped(draft, stored.withColumn("problem", extraction.archive_problem()))
-    return stored.where("member_no IS NOT NULL")
+    return stored.where("chunk_no = 0")
 
 
 def ingest_archives(
@@ -79,9 +81,10 @@ def ingest_archives(
         if not count:
             return
 
-        # The range lets the scan skip the parts of the table that hold only older archives.
-        taken = archives.where(F.col("archive_id").between(lowest, highest)).join(unseen, "archive_id", "left_semi")
-        lines = materialize(extraction.archive_claims(taken, keywords), "archive-lines")
+        if count < archives.count():
+            # The range lets the scan skip the parts of the table that hold only older archives.
+            archives = among(archives.where(F.col("archive_id").between(lowest, highest)), unseen, ["archive_id"])
+        lines = materialize(extraction.archive_claims(archives, keywords), "archive-lines")
         record = lines.groupBy("archive_id").agg(
             F.expr("IF(count(archive_problem) = 0, 'done', 'unreadable') AS status"),
             F.lit(run_no or draft.number).alias("run_no"),

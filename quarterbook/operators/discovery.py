@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.links import anchor_links
 from quarterbook.functions.periods import PERIOD, file_label, period_in_name
+from quarterbook.operators.keys import among
 from quarterbook.operators.ranking import top_k_per_group
 
 RECENT_YEARS = 3
@@ -38,9 +39,10 @@ def archive_catalog(pages: DataFrame, years: int = RECENT_YEARS) -> DataFrame:
 
     The period comes from the link, since archives are sometimes filed under the wrong year.
     """
-    links = page_links(pages).where(F.col("href").rlike(_ARCHIVE_LINK))
+    chosen = pages.where(F.col("url").like("%/20__/")).join(year_folders(pages, years), "url")
     return (
-        links.join(year_folders(pages, years), "url")
+        chosen.withColumn("href", F.explode(anchor_links("html")))
+        .where(F.col("href").rlike(_ARCHIVE_LINK))
         .withColumns({**period_in_name("href"), "url": F.concat("url", "href")})
         .select("root_url", *PERIOD, "url")
     )
@@ -64,6 +66,15 @@ def pending_archives(catalog: DataFrame, held: DataFrame) -> DataFrame:
     return periods.join(held, list(ARCHIVE_KEY), "left_anti").select(*periods.columns)
 
 
+def held_archives(archives: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The archives of the ``wanted`` :func:`catalog_periods`.
+
+    These have 1,000 names at most and usually three, by which the scan can skip older archives unread.
+    """
+    names = [name for (name,) in wanted.select("file_name").distinct().collect()]
+    return among(archives.where(F.col("file_name").isin(names)), wanted, ARCHIVE_KEY)
+
+
 def registry_links(pages: DataFrame) -> DataFrame:
     """For each registry page, the address ``csv_url`` of the first CSV file that it links; else null."""
     first = F.get(F.filter(anchor_links("html"), lambda href: href.rlike(r"(?i)\.csv")), 0)

@@ -13,19 +13,14 @@ from quarterbook.sources import decoders
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """One row per file in each archive's ``file_bytes``; the archive's other columns are carried along.
+    """The files in each archive's ``file_bytes``; the archive's other columns are carried along.
 
-    Adds ``member_no``, ``member_path``, ``archive_problem`` and ``member_bytes``. An archive that is
-    empty, or cannot be read in full, keeps one row with a null ``member_no``, so that it can be
-    reported. Inner archives are not opened. Members are values, never files, so no stored name can
-    escape a folder or overwrite another.
+    Adds ``member_no``, ``member_path``, ``archive_problem``, and the member's unpacked ``n_bytes`` and ``sha256``.
+    Its ``member_bytes`` come in one row per ``chunk_no`` from 0, so a member may be of any size. An archive that
+    is empty, or cannot be read in full, keeps one row with a null ``member_no``, so that it can be reported.
+    Inner archives are not opened. Members are values, never files, so no stored name can escape a folder.
     """
-    return expand_files(archives, decoders.members, {**decoders.MEMBER_COLUMNS, "member_bytes": pa.binary()})
-
-
-def with_fingerprint(members: DataFrame) -> DataFrame:
-    """Add each member's unpacked size ``n_bytes`` and its ``sha256``."""
-    return members.selectExpr("*", "bigint(length(member_bytes)) AS n_bytes", "sha2(member_bytes, 256) AS sha256")
+    return expand_files(archives, decoders.member_chunks, decoders.MEMBER_COLUMNS | decoders.CHUNK_COLUMNS)
 
 
 def expand_files(

@@ -5,8 +5,10 @@ each task, so the package need not be installed there.
 """
 
 import csv
+import hashlib
 import io
 import lzma
+import math
 import posixpath
 import re
 import struct
@@ -14,7 +16,8 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from functools import partial
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -37,11 +40,16 @@ DELIMITED = ("csv", "txt")
 WORKBOOK = "xlsx"
 
 MEMBER_COLUMNS = {"member_no": pa.int32(), "member_path": pa.string(), "archive_problem": pa.string()}
+CHUNK_COLUMNS = {"n_bytes": pa.int64(), "sha256": pa.string(), "chunk_no": pa.int32(), "member_bytes": pa.binary()}
 PIECE_COLUMNS = {"text": pa.string(), "records_before": pa.int64(), "file_problem": pa.string()}
 
 # A text of more characters than this is cut into pieces of so many records.
 LONG_TEXT = 2**20
 PIECE_RECORDS = 5000
+CHUNK_BYTES = 8 * 2**20
+
+# Opens a file anew at its start, so that it can be read several times without being held in memory.
+Opener = Callable[[], IO]
 
 # What the standard library raises for cut-off, encrypted, mislabelled and otherwise damaged content.
 _DAMAGE = (
@@ -86,80 +94,131 @@ def expand_batches(
             yield joined(carried.take(sources), rows)
 
 
-def members(content: bytes | None) -> Iterator[dict]:
-    """An archive's files with their ``member_bytes``, or one row without a file if it has none or is damaged."""
+def member_chunks(content: bytes | None) -> Iterator[dict]:
+    """An archive's files with their size and checksum, in chunks of ``member_bytes``."""
+
+    def chunks(_: str, open_file: Opener) -> Iterator[dict]:
+        with open_file() as stream:
+            about = {"sha256": hashlib.file_digest(stream, "sha256").hexdigest(), "n_bytes": stream.tell()}
+        with open_file() as stream:
+            for number in range(max(1, math.ceil(about["n_bytes"] / CHUNK_BYTES))):
+                yield about | {"chunk_no": number, "member_bytes": stream.read(CHUNK_BYTES)}
+
+    return _of_members(content, chunks)
+
+
+def member_pieces(content: bytes | None) -> Iterator[dict]:
+    """The :func:`file_pieces` of an archive's files."""
+    return _of_members(content, _pieces)
+
+
+def file_pieces(path: str, content: bytes) -> Iterable[dict]:
+    """A filing as delimited ``text``, a workbook's first sheet with commas; one row without text for other files."""
+    return _pieces(path, partial(io.BytesIO, content))
+
+
+def text_pieces(content: bytes, separator: str | None = None) -> Iterable[dict]:
+    """A delimited file's ``text``: UTF-8 without a byte order mark if it is wholly valid, else ISO-8859-1."""
+    return _cut(_as_text(partial(io.BytesIO, content)), separator)
+
+
+def _of_members(content: bytes | None, expand: Callable[[str, Opener], Iterable[dict]]) -> Iterator[dict]:
+    """The rows that ``expand`` streams from each file of an archive; one row if it has none or is damaged."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         files = [entry for entry in archive.infolist() if not entry.is_dir()]
-        # Checking first, without keeping anything, means that only one member is ever in memory.
+        # Rows cannot be taken back, so all members are checked before the first is read.
         for entry in files:
-            with archive.open(entry) as stream:
-                while stream.read(2**20):
-                    pass
+            _read_through(archive.open(entry))
     except _DAMAGE:
         yield {"archive_problem": "damaged_archive"}
         return
     if not files:
         yield {}
     for number, entry in enumerate(files, 1):
-        yield {"member_no": number, "member_path": entry.filename, "member_bytes": archive.read(entry)}
+        for row in expand(entry.filename, partial(archive.open, entry)):
+            yield {"member_no": number, "member_path": entry.filename} | row
 
 
-def member_pieces(content: bytes | None) -> Iterator[dict]:
-    """The :func:`file_pieces` of an archive's :func:`members`, which thus never reach Spark in one value."""
-    for member in members(content):
-        for piece in file_pieces(member.get("member_path", ""), member.pop("member_bytes", b"")):
-            yield member | piece
+def _read_through(stream: IO) -> None:
+    with stream:
+        while stream.read(2**20):
+            pass
 
 
-def file_pieces(path: str, content: bytes) -> Iterable[dict]:
-    """A filing as delimited ``text``, a workbook's first sheet with commas; one row without text for other files."""
+def _pieces(path: str, open_file: Opener) -> Iterable[dict]:
     ending = path.lower().rpartition(".")[2] if "." in path else None
     if ending in DELIMITED:
-        return text_pieces(content)
+        return _cut(_as_text(open_file), None)
     if ending != WORKBOOK:
         return [{}]
     try:
-        return _cut(_sheet_as_csv(content), ",")
+        return _cut(partial(io.StringIO, _sheet_as_csv(open_file().read()), newline=""), ",")
     except _DAMAGE:
         return [{"file_problem": "broken_workbook"}]
 
 
-def text_pieces(content: bytes, separator: str | None = None) -> Iterable[dict]:
-    """A delimited file's ``text``: UTF-8 without a byte order mark if it is wholly valid, else ISO-8859-1."""
+def _as_text(open_file: Opener) -> Opener:
+    def open_as(encoding: str) -> IO:
+        return io.TextIOWrapper(open_file(), encoding, newline="")
+
     try:
-        return _cut(content.decode("utf-8-sig"), separator)
+        _read_through(open_as("utf-8"))
     except UnicodeDecodeError:
-        return _cut(content.decode(FALLBACK_ENCODING), separator)
+        return partial(open_as, FALLBACK_ENCODING)
+    return partial(open_as, "utf-8-sig")
 
 
-def _cut(text: str, separator: str | None) -> Iterator[dict]:
+def _cut(open_text: Opener, separator: str | None) -> Iterator[dict]:
     """A long text as pieces of whole records, each under the header; or its problem, which no piece could show."""
-    if len(text) <= LONG_TEXT:
-        yield {"text": text}
-        return
-    outside_quotes = re.sub(QUOTED_FIELD, "", re.match(FIRST_RECORD, text)[1])
-    separator = separator or next((candidate for candidate in SEPARATORS if candidate in outside_quotes), None)
-    if not separator:
-        yield {"file_problem": "no_separator"}
+    with open_text() as stream:
+        start = stream.read(LONG_TEXT + 1)
+        if len(start) <= LONG_TEXT:
+            yield {"text": start}
+            return
+        lengths, problem = _measure(start, stream, separator)
+    if problem:
+        yield {"file_problem": problem}
         return
+    with open_text() as stream:
+        header = stream.read(lengths[0])
+        for number, length in enumerate(lengths[1:] or [0]):
+            yield {"text": header + stream.read(length), "records_before": number * PIECE_RECORDS}
+
+
+def _measure(text: str, rest: IO, separator: str | None) -> tuple[list[int], str | None]:
+    """The lengths of the header and of each piece, or a problem. Of a sound file, about one piece is in memory."""
+
+    def settled(pattern: re.Pattern) -> re.Match | None:
+        """The pattern's match at the start of the text, once enough is read that more could not change it."""
+        nonlocal text
+        while not ((found := pattern.match(text)) and found.end() + 1 < len(text)):
+            if not (more := rest.read(len(text) + LONG_TEXT + 1)):
+                break
+            text += more
+        return found
 
     def compiled(pattern: str, most_separators: int | str = "") -> re.Pattern:
         return re.compile(pattern.replace(SEPARATOR, separator).replace(MOST, str(most_separators)))
 
+    if not (first_record := settled(re.compile(FIRST_RECORD))[1]):
+        return [], "no_header"
+    outside_quotes = re.sub(QUOTED_FIELD, "", first_record)
+    separator = separator or next((candidate for candidate in SEPARATORS if candidate in outside_quotes), None)
+    if not separator:
+        return [], "no_separator"
     any_record = compiled(f"{BLANK_LINES}({RECORD}){RECORD_END}")
-    cuts = [0]
-    if header := any_record.match(text):
-        width = len(compiled(NEXT_FIELD).findall(separator + header[1]))
-        piece = compiled(f"(?:{RECORD}{RECORD_END}){{1,{PIECE_RECORDS}}}+", width - 1)
-        cuts = [header.end()]
-        while found := piece.match(text, cuts[-1]):
-            cuts.append(found.end())
-    if cuts[-1] < len(text):
-        yield {"file_problem": "long_record" if any_record.match(text, cuts[-1]) else "unclosed_quote"}
-        return
-    for number, (start, end) in enumerate(list(pairwise(cuts)) or [(0, 0)]):
-        yield {"text": header[0] + text[start:end], "records_before": number * PIECE_RECORDS}
+    if not (found := settled(any_record)):
+        return [], "unclosed_quote"
+    most = len(compiled(NEXT_FIELD).findall(separator + found[1])) - 1
+    full_piece = compiled(f"(?:{RECORD}{RECORD_END}){{{PIECE_RECORDS}}}+", most)
+    last_piece = compiled(f"(?:{RECORD}{RECORD_END})++", most)
+    lengths = []
+    while found:
+        lengths.append(found.end())
+        text = text[found.end() :]
+        found = settled(full_piece) or last_piece.match(text)
+    return lengths, None if not text else "long_record" if any_record.match(text) else "unclosed_quote"
 
 
 def _sheet_as_csv(content: bytes) -> str:

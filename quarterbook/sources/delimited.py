@@ -7,7 +7,7 @@ misreads the others. Here each text is a row and its dialect a column, so one pl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.frames import compute_once, spread
+from quarterbook.frames import compute_once
 from quarterbook.functions.text import ColumnOrName, as_column, matches_whole
 from quarterbook.sources import grammar
 
@@ -62,8 +62,7 @@ def split_records(pieces: DataFrame) -> DataFrame:
     file's dialect in doubt.
     """
     any_width = _with_separator(_RECORD_OR_REST.replace(grammar.MOST, ""))
-    # Dealing out the pieces keeps one large file from leaving all of its work to one task.
-    first = compute_once(spread(pieces), header=F.call_function("regexp_extract", F.col("text"), any_width))
+    first = compute_once(pieces, header=F.call_function("regexp_extract", F.col("text"), any_width))
     with_header = first.withColumn("header", F.transform(_raw_fields("header"), unquoted))
     most = F.expr("string(array_size(header) - 1)")
     header_width = F.replace(_with_separator(_RECORD_OR_REST), F.lit(grammar.MOST), most)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.frames import spread
 from quarterbook.functions.periods import period_in_name
 from quarterbook.sources import decoders, delimited
 from quarterbook.sources.archives import expand_files
@@ -36,14 +37,24 @@ def open_filings(files: DataFrame) -> DataFrame:
 
     A long file has a row for each of its pieces, with the number of ``records_before`` it. Further
     problems are ``not_a_data_file``, ``legacy_workbook`` and ``broken_workbook``.
+
+    Only workbooks and long texts pass through Python, and only their pieces are dealt out anew, so that no
+    task has to parse a giant file alone.
     """
-    return _split(expand_files(files, decoders.file_pieces, decoders.PIECE_COLUMNS, ("file_path", "file_bytes")))
+    is_text = F.col("file_format").isin(*DELIMITED)
+    is_long = is_text & (F.length("file_bytes") > decoders.LONG_TEXT)
+    needs_python = (is_long | (F.col("file_format") == WORKBOOK)).eqNullSafe(True)
+    text = F.when(is_text, delimited.decoded("file_bytes")).alias("text")
+    plain = classify(files).where(~needs_python).select(*files.columns, text)
+    others = classify(files).where(needs_python).select(*files.columns)
+    pieces = expand_files(others, decoders.file_pieces, decoders.PIECE_COLUMNS, ("file_path", "file_bytes"))
+    return _split(spread(plain.drop("file_bytes")).unionByName(pieces.hint("rebalance"), allowMissingColumns=True))
 
 
 def open_archived_filings(archives: DataFrame) -> DataFrame:
     """:func:`open_filings` for the members of archives, with the ``member_no`` and ``archive_problem`` of each."""
     pieces = expand_files(archives, decoders.member_pieces, decoders.MEMBER_COLUMNS | decoders.PIECE_COLUMNS)
-    return _split(pieces.withColumnRenamed("member_path", "file_path"))
+    return _split(spread(pieces).withColumnRenamed("member_path", "file_path"))
 
 
 def text_records(opened: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.frames import spread
 from quarterbook.functions.text import trimmed
 from quarterbook.sources import decoders, delimited
 from quarterbook.sources.archives import expand_files
@@ -31,7 +32,7 @@ def _opened(files: DataFrame) -> DataFrame:
     checked = files.select("url", "file_bytes", delimited.is_utf8("file_bytes").alias("is_utf8"))
     separated = checked.withColumn("separator", F.lit(";"))
     pieces = expand_files(separated, decoders.text_pieces, decoders.PIECE_COLUMNS, ("file_bytes", "separator"))
-    opened = delimited.split_records(pieces).withColumn("header", F.transform("header", trimmed))
+    opened = delimited.split_records(spread(pieces)).withColumn("header", F.transform("header", trimmed))
     located = opened.withColumns({column: _position(names) for column, names in HEADERS.items()})
     problem = F.expr("""
         CASE WHEN NOT is_utf8 THEN 'not_utf8'

@@ -3,6 +3,7 @@
 import random
 import subprocess
 import sys
+import tracemalloc
 import zipfile
 from pathlib import Path
 
@@ -78,7 +79,10 @@ def test_a_workbook_that_breaks_midway_gives_no_rows(spark):
     assert rows_of(opened, "problem", "records") == [("broken_workbook", None)] * 3
 
 
-def test_every_bad_file_is_reported_with_its_reason(spark, odd_dir, store):
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_every_bad_file_is_reported_with_its_reason(spark, odd_dir, store, request, in_pieces):
+    if in_pieces:
+        request.getfixturevalue("tiny_pieces")
     filing_queries.extract_claim_lines(spark, odd_dir, store.root.path)
     assert dict(rows_of(store.read(SKIPPED))) == {
         "long_record.csv": "long_record",
@@ -120,6 +124,24 @@ def test_a_large_member_reaches_spark_in_small_values_and_bounded_batches():
     assert set(pieces["id"]) == {7}
 
 
+def test_a_large_member_is_never_in_memory_whole():
+    content = archive({"large.csv": "a;b\n" + f"1;{'x' * 97}\n" * 600_000})
+    tracemalloc.start()
+    n_pieces = sum(1 for _ in decoders.member_pieces(content))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (n_pieces, peak < 12 * 2**20) == (120, True)
+
+
+def test_members_are_stored_in_chunks(spark, store, monkeypatch):
+    monkeypatch.setattr(decoders, "CHUNK_BYTES", 4)
+    landed_archive = (1, "site", "1T2025.zip", None, archive({"ten": "0123456789", "none": ""}))
+    listed = ingest.unpack_archives(frame(spark, "filing_archives", [landed_archive]), store)
+    assert rows_of(listed, "member_no", "n_bytes") == [(1, 10), (2, 0)]
+    chunks = rows_of(store.read(ingest.MEMBERS), "member_no", "chunk_no", "member_bytes")
+    assert chunks == [(1, 0, b"0123"), (1, 1, b"4567"), (1, 2, b"89"), (2, 0, b"")]
+
+
 def test_stored_members_are_flushed_by_size_however_few_they_are(spark, store, configure):
     configure({"parquet.block.size": str(2**18), "parquet.page.size": str(2**16)})
     members = {f"{number}.bin": random.Random(number).randbytes(2**17) for number in range(20)}
