@@ -25,9 +25,13 @@ class Folder:
         matches = self._files.globStatus(self._resolve(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder at the relative path."""
+        return self._files.exists(self._resolve(name))
+
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in and below the folder, or one of its sub-folders."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

@@ -27,18 +27,24 @@ log = logging.getLogger(__name__)
 # For rows that hold whole files. By default Parquet buffers 100 rows or more before it looks at their size.
 WHOLE_FILE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
+MAX_FOLDERS = 32
+
 _RELEASES = "_releases"
 _WRITE = "write_id"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """How one output is stored. ``columns`` maps names to Spark types; a ``header`` renames them in the files."""
+    """How one output is stored. ``columns`` maps names to Spark types; a ``header`` renames them in the files.
+
+    With ``latest_by``, an appended row takes the place of the earlier one with the same values in these columns.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    latest_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     header: tuple[str, ...] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
@@ -81,13 +87,7 @@ class Release:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows under its declared schema; none if it was never written."""
-        spark = self.root.spark
-        if not self.folders.get(table.name):
-            return table.conform(spark.range(1).limit(0).selectExpr(*(f"NULL AS `{name}`" for name in table.columns)))
-        reader = spark.read.format(table.file_format).schema(table.schema).options(**table.read_options)
-        if table.partition_by:
-            return reader.load(self.locations(table), basePath=f"{self.root.path}/{table.name}").select(*table.columns)
-        return reader.load(self.locations(table)).toDF(*table.columns)
+        return self._read(table, self.folders.get(table.name, []))
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``rows`` fall. One row per partition is collected."""
@@ -96,6 +96,21 @@ class Release:
             return stored
         return stored.where(same_partitions(table, rows))
 
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        spark, paths = self.root.spark, [f"{self.root.path}/{folder}" for folder in folders]
+        if not paths:
+            return table.conform(spark.range(1).limit(0).selectExpr(*(f"NULL AS `{name}`" for name in table.columns)))
+        reader = spark.read.format(table.file_format).schema(table.schema).options(**table.read_options)
+        if table.partition_by:
+            return reader.load(paths, basePath=f"{self.root.path}/{table.name}").select(*table.columns)
+        if table.latest_by and len(paths) > 1:
+            # Folder names start with their release's number, so the greatest path is the latest.
+            values = F.struct(*(name for name in table.columns if name not in table.latest_by))
+            versions = reader.load(paths).groupBy(*table.latest_by)
+            latest = versions.agg(F.max_by(values, "_metadata.file_path").alias("row"))
+            return latest.select(*table.latest_by, "row.*").select(*table.columns)
+        return reader.load(paths).toDF(*table.columns)
+
 
 class Draft(Release):
     """The next release. It reads its own writes, which nobody else sees until it is published."""
@@ -109,8 +124,18 @@ class Draft(Release):
         side_by_side(self.root.spark, *(partial(self.replace, table, rows) for table, rows in contents.items()))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self.folders[table.name] = self.folders.get(table.name, []) + self._write(table, rows)
+        """Add ``rows`` to the table.
+
+        Beyond ``MAX_FOLDERS``, the newest folders are merged, back to one that outweighs them all. So a table
+        keeps few folders however long a stream runs, and a row is rewritten only as often as its folder doubles.
+        """
+        folders = self.folders.get(table.name, []) + self._write(table, rows)
+        if len(folders) > MAX_FOLDERS and not table.partition_by:
+            sizes, first = [self.root.size(folder) for folder in folders], len(folders) - 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            folders[first:] = self._write(table, self._read(table, folders[first:]).hint("rebalance"))
+        self.folders[table.name] = folders
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall. The files of the others stay as they are."""
@@ -146,14 +171,18 @@ class Store:
         """Open the store at ``path``, or a new one in the session's shared folder."""
         self.spark = spark
         self.root = Folder(spark, path or new_folder(spark, "store"))
+        self._last_seen = 0
 
     def current(self) -> Release:
         """The latest release. It stays readable and unchanged whatever is published later."""
-        latest = self.root.last_name(f"{_RELEASES}/*.json")
-        if latest is None:
+        if not self.root.exists(_release_file(self._last_seen)):
+            self._last_seen = int((self.root.last_name(f"{_RELEASES}/*.json") or "0").removesuffix(".json"))
+        # Stepping on from the last one seen saves a long-running stream from listing all its releases every time.
+        while self.root.exists(_release_file(self._last_seen + 1)):
+            self._last_seen += 1
+        if not self._last_seen:
             return Release(self.root)
-        number = int(latest.removesuffix(".json"))
-        return Release(self.root, number, **json.loads(self.root.read_text(_release_file(number))))
+        return Release(self.root, self._last_seen, **json.loads(self.root.read_text(_release_file(self._last_seen))))
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest release."""

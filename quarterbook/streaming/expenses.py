@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterbook.frames import side_by_side
+from quarterbook.frames import side_by_side, union_all
 from quarterbook.functions.money import AMOUNT, TOTAL
 from quarterbook.functions.periods import PERIOD
 from quarterbook.jobs.warehouse import REJECTED_EXPENSES
 from quarterbook.operators import constraints, growth, states
 from quarterbook.operators.companies import company_totals
+from quarterbook.operators.keys import among, likely_among
 from quarterbook.scratch import checkpoint
 from quarterbook.sources.store import Draft, Store, Table
 from quarterbook.streaming import sinks
@@ -38,8 +39,12 @@ COMPANY_GROWTH = Table(
         "despesa_final": AMOUNT,
         growth.GROWTH: TOTAL,
     },
+    latest_by=("cnpj",),
 )
-COMPANY_TOTALS = Table("company_totals", {"cnpj": "string", "total_despesas": TOTAL, "num_trimestres": "bigint"})
+COMPANY_TOTALS = Table(
+    "company_totals", {"cnpj": "string", "total_despesas": TOTAL, "num_trimestres": "bigint"}, latest_by=("cnpj",)
+)
+STATE_TOTALS = Table("state_totals", {"uf": "string", "total_despesas": TOTAL, "num_operadoras": "bigint"})
 STATE_SHARES = Table(
     "state_shares", {"uf": "string", "total_despesas": TOTAL, "num_operadoras": "bigint", "percentual": "double"}
 )
@@ -71,7 +76,7 @@ def track_growth(expenses: DataFrame, store: Store, every: str | None = None) ->
     """Keep :data:`COMPANY_GROWTH` current, in whatever order the quarters arrive. The state is one row per company."""
 
     def write(companies: DataFrame, draft: Draft) -> None:
-        sinks.upsert(draft, COMPANY_GROWTH, ["cnpj"], companies)
+        draft.append(COMPANY_GROWTH, companies)
 
     return sinks.write_updates(growth.company_growth(expenses), store, COMPANY_GROWTH.name, write, every)
 
@@ -79,10 +84,28 @@ def track_growth(expenses: DataFrame, store: Store, every: str | None = None) ->
 def track_state_shares(
     expenses: DataFrame, companies: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :data:`STATE_SHARES` current. Running totals per company make the distinct counts exact."""
-
-    def write(totals: DataFrame, draft: Draft) -> None:
-        sinks.upsert(draft, COMPANY_TOTALS, ["cnpj"], totals)
-        draft.replace(STATE_SHARES, states.state_shares(states.state_totals(draft.read(COMPANY_TOTALS), companies)))
+    """Keep :data:`STATE_SHARES` current. Running totals per company make the distinct counts exact.
+
+    The first batch after a start totals all companies, whose states may have changed. Later batches only
+    exchange the earlier totals of their own companies for the new ones.
+    """
+    has_totalled_all = False
+
+    def by_state(totals: DataFrame, sign: int) -> DataFrame:
+        summed = states.state_totals(totals, likely_among(companies, totals, ["cnpj"]))
+        return summed.selectExpr("uf", *(f"{sign} * {name} AS {name}" for name in ("total_despesas", "num_operadoras")))
+
+    def write(changed: DataFrame, draft: Draft) -> None:
+        nonlocal has_totalled_all
+        earlier = among(draft.read(COMPANY_TOTALS), changed, ["cnpj"])
+        draft.append(COMPANY_TOTALS, changed)
+        if has_totalled_all:
+            parts = union_all(draft.read(STATE_TOTALS), by_state(changed, 1), by_state(checkpoint(earlier), -1))
+            summed = parts.groupBy("uf").sum().toDF(*parts.columns)
+        else:
+            summed = states.state_totals(draft.read(COMPANY_TOTALS), companies)
+        draft.replace(STATE_TOTALS, summed)
+        draft.replace(STATE_SHARES, states.state_shares(draft.read(STATE_TOTALS)))
+        has_totalled_all = True
 
     return sinks.write_updates(company_totals(expenses), store, STATE_SHARES.name, write, every)

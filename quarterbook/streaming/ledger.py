@@ -1,6 +1,9 @@
 """Streams of archives and of raw accounting lines."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,24 +11,29 @@ from quarterbook.frames import side_by_side
 from quarterbook.functions.money import TOTAL
 from quarterbook.jobs.skipped import report_skipped
 from quarterbook.operators import consolidation, ledger, ledger_quality
+from quarterbook.operators.keys import likely_among
 from quarterbook.operators.ranking import top_k_per_group
-from quarterbook.scratch import checkpoint
+from quarterbook.operators.registry import filer_identities
+from quarterbook.scratch import checkpoint, materialize
 from quarterbook.sources.store import Draft, Store, Table
 from quarterbook.streaming import sinks
 
+_ID_RANGES = 64
 _FILER_PERIOD = {"reg_ans": "string", "ano": "int", "trimestre": "string"}
 _COUNTERS = {f"lines_{fate}": "bigint" for fate in ("read", *ledger.LINE_FATES)}
 
-# An unvalidated quarter can be any text, which a folder name cannot always hold, so these two are stored by year.
+# An unvalidated quarter can be any text, which a folder name cannot always hold, so the totals are stored by year.
 CLAIM_TOTALS = Table(
     "claim_totals", {**_FILER_PERIOD, "n_lines": "bigint", "valor_despesas": TOTAL}, partition_by=("ano",)
 )
 CONSOLIDATED_EXPENSES = Table(
     "consolidated_expenses",
     {**_FILER_PERIOD, "cnpj": "string", "razao_social": "string", "valor_despesas": TOTAL},
-    partition_by=("ano",),
+    latest_by=ledger.FILER_PERIOD,
+)
+DAILY_QUALITY = Table(
+    "daily_quality", {"received_day": "date", **_COUNTERS, "kept_total": TOTAL}, latest_by=("received_day",)
 )
-DAILY_QUALITY = Table("daily_quality", {"received_day": "date", **_COUNTERS, "kept_total": TOTAL})
 LANDED_LINES = Table(
     "landed_lines",
     {
@@ -63,11 +71,11 @@ def consolidate_lines(
     rules: ledger.LineRules = ledger.DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep :data:`CONSOLIDATED_EXPENSES` current. Only the sums that changed meet the static registry."""
+    """Keep :data:`CONSOLIDATED_EXPENSES` current. The registry is prepared once, and only changed sums meet it."""
+    identities = materialize(filer_identities(registry).where("is_valid"), "identities")
 
     def write(sums: DataFrame, draft: Draft) -> None:
-        valid = consolidation.attach_identity(sums, registry).where("is_valid")
-        sinks.upsert(draft, CONSOLIDATED_EXPENSES, ledger.FILER_PERIOD, valid)
+        draft.append(CONSOLIDATED_EXPENSES, sums.join(likely_among(identities, sums, ["reg_ans"]), "reg_ans"))
 
     sums = ledger.quarterly_totals(ledger.claim_lines(lines, rules))
     return sinks.write_updates(sums, store, CONSOLIDATED_EXPENSES.name, write, every)
@@ -79,7 +87,7 @@ def watch_quality(
     """Keep the cleaning counters in :data:`DAILY_QUALITY` current. A late line counts in its own day."""
 
     def write(days: DataFrame, draft: Draft) -> None:
-        sinks.upsert(draft, DAILY_QUALITY, ["received_day"], days)
+        draft.append(DAILY_QUALITY, days)
 
     return sinks.write_updates(ledger_quality.daily_quality(lines, rules), store, DAILY_QUALITY.name, write, every)
 
@@ -88,7 +96,7 @@ def land_lines_once(lines: DataFrame, store: Store, every: str | None = None) ->
     """Append each ``line_id`` to :data:`LANDED_LINES` once, however much later it is delivered again.
 
     The stored table is the memory of what was seen, so there is no state that grows without end. Only
-    its id column is read, within the batch's range, and it is not shuffled if the batch's ids are few
+    its id column is read, in the ranges where the batch has ids, and it is not shuffled if these are few
     enough to broadcast.
     """
 
@@ -97,9 +105,16 @@ def land_lines_once(lines: DataFrame, store: Store, every: str | None = None) ->
         unseen = top_k_per_group(batch, 1, ["line_id"], ["received_at"])
         if draft.has(LANDED_LINES):
             ids = batch.select("line_id").distinct()
-            lowest, highest = batch.selectExpr("min(line_id)", "max(line_id)").first()
-            stored = draft.read(LANDED_LINES).where(F.col("line_id").between(lowest, highest))
+            stored = draft.read(LANDED_LINES).where(_near_ids_of(batch))
             unseen = unseen.join(stored.join(ids, "line_id", "left_semi"), "line_id", "left_anti")
         draft.append(LANDED_LINES, unseen)
 
     return sinks.write_batches(lines, store, LANDED_LINES.name, write, every)
+
+
+def _near_ids_of(batch: DataFrame) -> Column:
+    """A few ranges of ``line_id`` that cover the batch, so that one old line does not pull in all since."""
+    lowest, highest = batch.selectExpr("min(line_id)", "max(line_id)").fillna(0).first()
+    stretch = F.expr(f"line_id div {(highest - lowest) // _ID_RANGES + 1}")
+    ranges = batch.groupBy(stretch).agg(F.min("line_id"), F.max("line_id")).collect()
+    return reduce(or_, (F.col("line_id").between(low, high) for _, low, high in ranges), F.lit(False))

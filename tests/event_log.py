@@ -49,6 +49,11 @@ class EventLog:
     def rows_scanned(self) -> int:
         return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in self._events('"Task Metrics"'))
 
+    def rows_written(self) -> int:
+        return sum(
+            event["Task Metrics"]["Output Metrics"]["Records Written"] for event in self._events('"Task Metrics"')
+        )
+
     def shuffled_rows(self) -> list[list[int]]:
         """For each stage, how many shuffled rows each of its tasks read."""
         stages = defaultdict(list)

@@ -86,6 +86,19 @@ def test_compacting_appends_keeps_their_rows_and_marks(store, notes):
     assert (len(part_files(store.current(), OTHER)), store.current().marks) == (1, {"stream": 2})
 
 
+def test_appends_keep_few_folders_the_latest_rows_and_a_large_folder_as_it_is(spark, store, monkeypatch):
+    monkeypatch.setattr("quarterbook.sources.store.MAX_FOLDERS", 3)
+    table, first_folders = Table("versions", {"id": "bigint", "version": "int"}, latest_by=("id",)), set()
+    for version, n_rows in enumerate([50_000, 5, 4, 3, 2, 1]):
+        with store.publish() as draft:
+            draft.append(table, spark.range(n_rows).selectExpr("nullif(id, 0) AS id", f"{version} AS version"))
+        first, *others = draft.locations(table)
+        first_folders.add(first)
+        assert len(others) < 3
+    assert len(first_folders) == 1 and store.read(table).count() == 50_000
+    assert rows_of(store.read(table).where("version > 0")) == [(None, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
+
+
 def test_old_release_files_may_be_expired(store, notes):
     for note in "abc":
         with store.publish() as draft:

@@ -11,8 +11,8 @@ from quarterbook.filesystem import Folder
 from quarterbook.jobs.skipped import SKIPPED_SO_FAR
 from quarterbook.jobs.warehouse import REJECTED_EXPENSES
 from quarterbook.plans import streams
-from quarterbook.sources.inputs import stream_input
-from quarterbook.streaming import expenses
+from quarterbook.sources.inputs import read_input, stream_input
+from quarterbook.streaming import expenses, ledger
 from tests import brute_force, odd_rows
 from tests.builders import read_table, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -94,3 +94,53 @@ def test_a_running_stream_publishes_batch_after_batch(spark, odd_dir, store, tmp
         running.stop()
     assert store.current().number == 2
     assert_matches_sql(store.read(expenses.COMPANY_GROWTH), streams.STREAM_COMPANY_GROWTH_SQL, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("start", "streamed", "static", "table", "statement"),
+    [
+        (expenses.track_state_shares, "expenses", "companies", expenses.STATE_SHARES, streams.STREAM_STATE_SHARE_SQL),
+        (
+            ledger.consolidate_lines,
+            "ledger_lines",
+            "registry_raw",
+            ledger.CONSOLIDATED_EXPENSES,
+            streams.STREAM_CONSOLIDATE_EXPENSES_SQL,
+        ),
+    ],
+    ids=["shares", "consolidation"],
+)
+def test_a_small_batch_costs_little_however_much_is_stored(
+    spark, sample_dir, store, tmp_path, events, start, streamed, static, table, statement
+):
+    columns = read_input(spark, sample_dir, streamed).columns
+    rows = [[row[name] for name in columns] for row in read_table(sample_dir, streamed)]
+    write_table(tmp_path, streamed, rows[10:])
+    running = start(
+        stream_input(spark, str(tmp_path), streamed),
+        read_input(spark, sample_dir, static),
+        store,
+        every="100 milliseconds",
+    )
+    try:
+        running.processAllAvailable()
+        events.forget()
+        write_table(tmp_path, streamed, rows[:10])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert events.rows_written() < 100 and max(map(sum, events.shuffled_rows())) < 100
+    assert events.actions_reading("registry_raw") == 0
+    assert_matches_sql(store.read(table), statement, sample_dir)
+
+
+def test_one_old_line_does_not_make_a_batch_read_all_stored_ids(spark, store, tmp_path, events):
+    def land(ids) -> None:
+        write_table(tmp_path, "ledger_lines", [(line_id, *odd_rows.TABLES["ledger_lines"][0][1:]) for line_id in ids])
+        events.forget()
+        streams.stream_dedup_lines(spark, str(tmp_path), store.root.path)
+
+    for ids in (range(10), range(10, 5000), [3, 5000]):
+        land(ids)
+    assert events.rows_scanned() < 100
+    assert store.read(ledger.LANDED_LINES).count() == 5001
