@@ -15,7 +15,8 @@ from quarterbook.functions.tax_id import without_punctuation
 from quarterbook.operators.companies import COMPANY_COLUMNS, company_details
 from quarterbook.operators.keys import lookup
 from quarterbook.operators.ranking import ordered_list, with_group_position, with_position
-from quarterbook.operators.search import match_terms, search_registry
+from quarterbook.operators.registry import CODE_POINTS, by_name
+from quarterbook.operators.search import match_terms, search_registry, simplified
 from quarterbook.scratch import broadcast_if_small, materialize
 
 DEFAULT_PAGE_SIZE = 10
@@ -40,15 +41,16 @@ def registry_page(
     uf: str | None = None,
     page_no: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
+    collation: str = CODE_POINTS,
 ) -> DataFrame:
-    """One page of a search, by name: ``page_no``, ``page_size``, ``total``, ``pages`` and ``data``."""
-    skipped = _rows_before(page_no, page_size)
+    """One page of a search, by collated name: ``page_no``, ``page_size``, ``total``, ``pages`` and ``data``."""
+    skipped, order = _rows_before(page_no, page_size), by_name(collation)
     matches = search_registry(companies, term, uf)
     if skipped <= _DEEPEST_OFFSET:
-        page = matches.orderBy(*NAME_ORDER).offset(skipped).limit(page_size)
+        page = matches.orderBy(*order).offset(skipped).limit(page_size)
     else:
-        page = with_position(matches, NAME_ORDER).where(F.col("pos").between(skipped + 1, skipped + page_size))
-    data = page.agg(ordered_list(F.struct(*COMPANY_COLUMNS), NAME_ORDER)).scalar()
+        page = with_position(matches, order).where(F.col("pos").between(skipped + 1, skipped + page_size))
+    data = page.agg(ordered_list(F.struct(*COMPANY_COLUMNS), order)).scalar()
     counted = matches.agg(F.count("*").alias("total"))
     return counted.withColumns({"page_no": F.lit(page_no), "page_size": F.lit(page_size)}).select(*_envelope(data))
 
@@ -71,24 +73,25 @@ def expense_history(
 def answer_list_requests(requests: DataFrame, companies: DataFrame) -> DataFrame:
     """A :func:`registry_page` for every request of the route ``list``.
 
-    Equal requests are answered once. The matches of each distinct filter are numbered in one
-    distributed sort, as far as its pages go, and a page then fetches its rows by their numbers.
+    Equal requests are answered once, from a single search that keeps only the sort keys. The matches of each
+    distinct filter are counted, and numbered in one distributed sort as far as its pages go. Only the
+    companies on a page are then fetched whole.
     """
     asked = _paged(requests, "list").withColumns(
-        {"term": F.expr("lower(coalesce(search_term, ''))"), "state": F.expr("upper(coalesce(uf, ''))")}
+        {"term": simplified(F.col("search_term")), "state": F.expr("upper(coalesce(uf, ''))")}
     )
     pages = materialize(asked.where("is_valid").select(*_PAGE).distinct(), "pages")
 
     # A company belongs to the lists without a state filter, and to those of its own two-letter state.
     terms = pages.where("length(state) IN (0, 2)").groupBy("term").agg(F.collect_set("state").alias("states"))
-    listed = match_terms(companies.select(*COMPANY_COLUMNS), terms).selectExpr(
-        "* EXCEPT (states)", "explode(array_intersect(array('', uf), states)) AS state"
-    )
-    reachable = listed.withColumn("n_beyond", F.lit(0)) if is_small(companies) else _within_reach(listed, pages)
-    numbered = with_group_position(reachable, _FILTER, NAME_ORDER)
-
-    total = F.expr("IF(is_valid, coalesce(total, 0), NULL)")
-    answered = lookup(asked, _cut_pages(pages, numbered), _PAGE, salt_by=_REQUEST).withColumn("total", total)
+    matches = match_terms(companies.select(*NAME_ORDER, "uf"), terms)
+    in_states = "explode(array_intersect(array('', uf), states)) AS state"
+    listed = materialize(matches.selectExpr("term", in_states, *NAME_ORDER), "matches")
+    numbered = with_group_position(listed if is_small(listed) else _within_reach(listed, pages), _FILTER, NAME_ORDER)
+
+    counted = lookup(asked, listed.groupBy(*_FILTER).count(), _FILTER, salt_by=_REQUEST)
+    answered = lookup(counted, _cut_pages(pages, numbered, companies), _PAGE, salt_by=_REQUEST)
+    answered = answered.withColumn("total", F.expr("IF(is_valid, coalesce(count, 0), NULL)"))
     status = F.when(F.col("is_valid"), OK).otherwise(INVALID)
     return answered.select("request_id", status.alias("status"), *_envelope(F.expr("coalesce(data, array())")))
 
@@ -96,7 +99,7 @@ def answer_list_requests(requests: DataFrame, companies: DataFrame) -> DataFrame
 def answer_detail_requests(requests: DataFrame, companies: DataFrame, expenses: DataFrame) -> DataFrame:
     """A :func:`company_detail` for every request of the route ``detail``."""
     asked = requests.where("route = 'detail'").select("request_id", without_punctuation("cnpj").alias("cnpj"))
-    details = company_details(companies, expenses)
+    details = company_details(*_of_those_asked_for(asked, companies, expenses))
     status = F.when(F.isnull("num_trimestres"), NOT_FOUND).otherwise(OK)
     fields = (name for name in details.columns if name != "cnpj")
     answered = lookup(asked, details, ["cnpj"], salt_by=_REQUEST)
@@ -107,8 +110,7 @@ def answer_history_requests(requests: DataFrame, companies: DataFrame, expenses:
     """An :func:`expense_history` for every request of the route ``history``."""
     asked = _paged(requests, "history").withColumn("cnpj", without_punctuation("cnpj"))
     status = F.when(~F.col("is_valid"), INVALID).when(F.isnull("total"), NOT_FOUND).otherwise(OK)
-    wanted = asked.select("cnpj").distinct()
-    histories = _histories(companies.join(wanted, "cnpj", "left_semi"), expenses.join(wanted, "cnpj", "left_semi"))
+    histories = _histories(*_of_those_asked_for(asked, companies, expenses))
     return (
         lookup(asked, histories, ["cnpj"], salt_by=_REQUEST)
         .withColumn("total", F.expr("IF(is_valid, total, NULL)"))
@@ -142,7 +144,7 @@ def _paged(requests: DataFrame, route: str) -> DataFrame:
 
 
 def _within_reach(listed: DataFrame, pages: DataFrame) -> DataFrame:
-    """The matches that a page may need, each with the number ``n_beyond`` of its filter's further matches.
+    """The matches that a page may need.
 
     Broad terms match much of the registry, but few callers page far. So matches are first only counted
     by the first two bytes of their name, which sort as the names do and take 65,536 values at most.
@@ -155,37 +157,28 @@ def _within_reach(listed: DataFrame, pages: DataFrame) -> DataFrame:
     sections = counted.withColumns({"before": before, "total": F.sum("count").over(same_filter)})
     sections = materialize(sections, "sections")
 
-    depth = F.expr("max(IF(skipped < total, skipped + page_size, 1)) AS depth")
-    depths = lookup(pages, sections.where("before = 0"), _FILTER, "inner").groupBy(*_FILTER).agg(depth)
-    limits = (
-        sections.join(depths, _FILTER)
-        .where("before < depth")
-        .groupBy(*_FILTER)
-        .agg(F.max("initials").alias("last_initials"), F.expr("max(total) - sum(count) AS n_beyond"))
-    )
+    depth = F.expr("max(IF(skipped < total, skipped + page_size, 0)) AS depth")
+    depths = lookup(pages, sections.where("before = 0"), _FILTER, "inner", salt_by=_PAGE).groupBy(*_FILTER).agg(depth)
+    needed = sections.join(depths, _FILTER).where("before < depth")
+    limits = needed.groupBy(*_FILTER).agg(F.max("initials").alias("last"))
     limited = lookup(keyed, broadcast_if_small(limits, "limits"), _FILTER, "inner", salt_by=["cnpj"])
-    return materialize(limited.where("initials <= last_initials").select(*listed.columns, "n_beyond"), "reachable")
+    return materialize(limited.where("initials <= last").select(*listed.columns), "reachable")
 
 
-def _cut_pages(pages: DataFrame, numbered: DataFrame) -> DataFrame:
-    """The ``total`` and ``data`` of every page whose filter has a match.
+def _cut_pages(pages: DataFrame, numbered: DataFrame, companies: DataFrame) -> DataFrame:
+    """The ``data`` of every page that has any.
 
-    Pages and rows meet in blocks as long as the longest page, of which a page touches two at most. Each
-    page also takes row 1, which tells the total even if the page lies past the end.
+    Pages and rows meet in blocks as long as the longest page, of which a page touches two at most.
     """
-    ends = f"array(0, skipped div {MAX_PAGE_SIZE}, (skipped + page_size - 1) div {MAX_PAGE_SIZE})"
-    wanted = pages.selectExpr("*", f"explode(array_distinct({ends})) AS block")
-    company = F.when(F.expr("pos > skipped"), F.struct(*COMPANY_COLUMNS))
-    return (
+    ends = f"array(skipped div {MAX_PAGE_SIZE}, (skipped + page_size - 1) div {MAX_PAGE_SIZE})"
+    on_a_page = (
         numbered.withColumn("block", F.expr(f"(pos - 1) div {MAX_PAGE_SIZE}"))
-        .join(wanted, [*_FILTER, "block"])
-        .where("pos = 1 OR pos BETWEEN skipped + 1 AND skipped + page_size")
-        .groupBy(*_PAGE)
-        .agg(
-            F.expr("max(group_size + n_beyond) AS total"),
-            F.array_compact(ordered_list(company, ["pos"])).alias("data"),
-        )
+        .join(pages.selectExpr("*", f"explode(array_distinct({ends})) AS block"), [*_FILTER, "block"])
+        .where("pos BETWEEN skipped + 1 AND skipped + page_size")
+        .select(*_PAGE, "pos", "cnpj")
     )
+    fetched = companies.join(on_a_page if is_small(companies) else broadcast_if_small(on_a_page, "page-rows"), "cnpj")
+    return fetched.groupBy(*_PAGE).agg(ordered_list(F.struct(*COMPANY_COLUMNS), ["pos"]).alias("data"))
 
 
 def _envelope(data: Column) -> list[Column]:
@@ -203,6 +196,10 @@ def _of_company(rows: DataFrame, cnpj: str) -> DataFrame:
     return rows.where(F.col("cnpj") == without_punctuation(F.lit(cnpj)))
 
 
+def _of_those_asked_for(asked: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    return [rows.join(asked.select("cnpj").distinct(), "cnpj", "left_semi") for rows in tables]
+
+
 def _histories(companies: DataFrame, expenses: DataFrame) -> DataFrame:
     details = company_details(companies, expenses, *HISTORY_COLUMNS)
     return details.selectExpr("cnpj", "num_trimestres AS total", "despesas")

@@ -1,6 +1,8 @@
 """The published registry: raw text rows in which registrations and tax IDs may repeat."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.frames import compute_once
@@ -11,6 +13,24 @@ from quarterbook.operators.keys import first_per_key, lookup
 from quarterbook.scratch import checkpoint
 
 COMPANY_FIELDS = ("registro_ans", "razao_social", "modalidade", "uf")
+# Spark's names for two orders of text. The second is that of a dictionary, in which case and accents do not count.
+CODE_POINTS, PORTUGUESE = "UTF8_BINARY", "pt_CI_AI"
+# What spreadsheets and data tools write in place of a missing value.
+MISSING_TOKENS = (
+    *("NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+
+def by_name(collation: str = CODE_POINTS) -> list[Column]:
+    """The ascending sort keys of a list of companies: the name in the collation, null last, and then the tax ID."""
+    return [F.isnull("razao_social"), F.collate("razao_social", collation), F.col("cnpj")]
+
+
+def without_placeholders(registry: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """The rows with null for each value that is exactly one of the tokens."""
+    values = {name: F.col(name) for name in ("cnpj", *COMPANY_FIELDS)}
+    return registry.withColumns({name: F.when(~value.isin(list(tokens)), value) for name, value in values.items()})
 
 
 def judge_tax_ids(rows: DataFrame) -> DataFrame:

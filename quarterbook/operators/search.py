@@ -23,13 +23,44 @@ def search_registry(companies: DataFrame, term: str | None = None, uf: str | Non
     return companies
 
 
+def simplified(term: Column) -> Column:
+    """The term in lower case, and empty for null. One of only wildcards loses its ``%``, which changes no match."""
+    lower = F.lower(F.coalesce(term, F.lit("")))
+    return F.when(_has_text(lower), lower).otherwise(F.translate(lower, "%", ""))
+
+
 def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each company with every row of ``terms`` whose distinct, lower-case ``term`` it matches.
+    """Each company with every row of ``terms`` whose distinct, :func:`simplified` ``term`` it matches."""
+    has_text = _has_text(F.col("term"))
+    return _match_by_pieces(companies, terms.where(has_text)).union(_match_by_length(companies, terms.where(~has_text)))
+
+
+def term_report(requests: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each lower-cased ``term`` of the ``list`` requests, with ``n_requests`` and the ``n_companies`` that match."""
+    searches = requests.where("route = 'list' AND search_term != ''").groupBy(F.lower("search_term").alias("typed"))
+    counted = searches.agg(F.count("*").alias("n_requests"))
+    typed = materialize(counted.withColumn("term", simplified(F.col("typed"))), "terms")
+    found = match_terms(companies, typed.select("term").distinct()).groupBy("term").count()
+    return lookup(typed, found, ["term"]).selectExpr("typed AS term", "n_requests", "coalesce(count, 0) AS n_companies")
+
+
+def _has_text(term: Column) -> Column:
+    return term.rlike("[^%_]")
+
 
-    Terms are not tried against all companies. A match must contain every literal piece of the term,
-    so one such piece is joined to the pieces of the companies' texts, and only these candidates are
-    tested. Each term uses the piece that the fewest other terms have, which keeps the candidates per
-    company few however many terms there are.
+def _match_by_length(companies: DataFrame, terms: DataFrame) -> DataFrame:
+    """Terms of only wildcards match every text that is long enough. There is one per length, so they need no join."""
+    longest = F.greatest(F.length(F.lower("razao_social")), F.length("cnpj"))
+    listed = terms.agg(F.collect_list(F.struct("*"))).scalar()
+    return companies.select(F.inline(listed), *companies.columns).where(F.regexp_count("term", F.lit("_")) <= longest)
+
+
+def _match_by_pieces(companies: DataFrame, terms: DataFrame) -> DataFrame:
+    """Terms with some literal text, which are not tried against all companies.
+
+    A match must contain every literal piece of the term, so one such piece is joined to the pieces of the
+    companies' texts, and only these candidates are tested. Each term uses the piece that the fewest other
+    terms have, which keeps the candidates per company few however many terms there are.
     """
     prepared = terms.withColumns({"stretch": _stretch(F.col("term")), "pattern": _pattern(F.col("term"))})
     stretches = prepared.withColumn("text", F.col("stretch").cast("binary"))
@@ -47,19 +78,11 @@ def match_terms(companies: DataFrame, terms: DataFrame) -> DataFrame:
     )
     term_pieces = broadcast_if_small(rarest, "term-pieces")
     candidates = lookup(_with_pieces(searched), term_pieces, ["piece"], "inner", salt_by=["cnpj"])
-    first_occurrences = candidates.where("n = 0 OR NOT contains(substr(text, 1, place + n - 2), piece)")
+    first_occurrences = candidates.where("NOT contains(substr(text, 1, place + n - 2), piece)")
     matches = first_occurrences.where(_is_match(F.col("lower_name"), F.col("stretch"), F.col("pattern")))
     return matches.select(*terms.columns, *companies.columns)
 
 
-def term_report(requests: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each lower-cased ``term`` of the ``list`` requests, with ``n_requests`` and the ``n_companies`` that match."""
-    searches = requests.where("route = 'list' AND search_term != ''").groupBy(F.lower("search_term").alias("term"))
-    terms = materialize(searches.agg(F.count("*").alias("n_requests")), "terms")
-    found = match_terms(companies, terms.select("term")).groupBy("term").agg(F.count("*").alias("n_companies"))
-    return terms.join(found, "term", "left").fillna({"n_companies": 0})
-
-
 def _is_match(lower_name: Column, stretch: Column, pattern: Column) -> Column:
     """Spark compiles a pattern anew for every row, so it is tried only on texts that hold the stretch."""
 
@@ -81,13 +104,11 @@ def _pattern(term: Column) -> Column:
 
 
 def _piece_lengths(stretches: DataFrame) -> list[int]:
-    """The lengths, in bytes, that enough terms can use. The other terms fall back to the next shorter one.
-
-    Every text contains the piece of length 0, which also serves the terms that are all wildcards.
-    """
+    """The lengths, in bytes, that enough terms can use, and the shortest. Other terms use the next shorter one."""
     terms_of_length = dict(stretches.groupBy(F.least(F.length("text"), F.lit(_LONGEST_PIECE))).count().collect())
-    lengths, waiting = [0], 0
-    for length in range(_LONGEST_PIECE, 0, -1):
+    shortest = min(terms_of_length, default=_LONGEST_PIECE)
+    lengths, waiting = [shortest], 0
+    for length in range(_LONGEST_PIECE, shortest, -1):
         waiting += terms_of_length.get(length, 0)
         if waiting >= _TERMS_PER_LENGTH:
             lengths.append(length)
@@ -97,6 +118,5 @@ def _piece_lengths(stretches: DataFrame) -> list[int]:
 
 def _with_pieces(rows: DataFrame) -> DataFrame:
     """One row for each ``piece`` of ``n`` bytes in the binary ``text``, with its ``place``."""
-    places = "sequence(1, IF(n = 0, 1, greatest(length(text) - n + 1, 1)))"
-    placed = rows.where("n <= length(text)").withColumn("place", F.explode(F.expr(places)))
+    placed = rows.where("n <= length(text)").withColumn("place", F.expr("explode(sequence(1, length(text) - n + 1))"))
     return placed.withColumn("piece", F.expr("substr(text, place, n)"))

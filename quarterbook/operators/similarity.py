@@ -42,14 +42,13 @@ def nearest_texts(probes: DataFrame, known: DataFrame, crowd_pairs: int = CROWD_
     sides = masked.groupBy("signature").agg(F.expr("double(count(label)) * count_if(label IS NULL) AS pairs"))
     shared = sides.where("pairs > 0").select("signature", (F.col("pairs") > crowd_pairs).alias("is_crowded"))
     signatures = broadcast_if_small(shared, "signatures")
-    keyed = _with_variants(lookup(masked, signatures, ["signature"], "inner", salt_by=["text"]))
+    in_shared = lookup(masked, signatures, ["signature"], "inner", salt_by=["text"])
+    keyed = materialize(_with_variants(in_shared), "variants")
 
     candidates = keyed.where("label IS NOT NULL").selectExpr("variant", "text AS known_text", "label")
     distance = F.levenshtein("text", "known_text", MAX_DISTANCE)
     near = (
-        keyed.where("label IS NULL")
-        .select("variant", "text")
-        .join(candidates, "variant")
+        lookup(keyed.where("label IS NULL").drop("label"), candidates, ["variant"], "inner", salt_by=["text"])
         .select("text", "label", distance.alias("distance"))
         .where("distance >= 0")
         .groupBy("text")

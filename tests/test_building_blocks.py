@@ -157,6 +157,13 @@ def test_chain_ends_match_walking(spark):
     assert_same_rows(ends, [(node, *walk(node)) for node in successors])
 
 
+def test_short_terms_have_real_pieces_and_bare_wildcards_match_by_length(spark):
+    companies = frame(spark, "cnpj string, razao_social string", [(f"{number:014d}", "name") for number in range(50)])
+    terms = frame(spark, "term string", [("x",), ("y_z",), ("",), ("_" * 15,)])
+    assert search._piece_lengths(frame(spark, "text binary", [(b"x",), (b"long enough",)])) == [1]
+    assert rows_of(search.match_terms(companies, terms).groupBy("term").count()) == [("", 50)]
+
+
 @pytest.mark.parametrize("n_terms", [5, 60, 1500])
 def test_matching_many_terms_finds_each_match_once(spark, n_terms):
     draw = random.Random(n_terms)
