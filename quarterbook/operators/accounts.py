@@ -1,20 +1,24 @@
-"""What the quarterly totals are made of, by account and by balance.
+"""What the filed balances are made of, and whether they add up.
 
-Consolidation adds up the closing balance of every claim line. These steps take the same lines, from
-:func:`ledger.claim_lines`, and show where that overstates a quarter's expenses.
+Consolidation adds up the closing balance of every claim line. These steps show where that overstates a
+quarter's expenses, and where a filer's own balances contradict each other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.frames import compute_once
 from quarterbook.functions import money
-from quarterbook.functions.periods import PERIOD
+from quarterbook.functions.periods import PERIOD, QUARTERS, quarter_number
 from quarterbook.functions.text import trimmed_key
 from quarterbook.operators import ledger
+from quarterbook.operators.ranking import top_k_per_group
+from quarterbook.scratch import materialize
 
 ACCOUNT = "cd_conta_contabil"
 
+_ACCOUNT_KEY = [*ledger.FILER_PERIOD, "account"]
+
 
 def account_totals(lines: DataFrame, rules: ledger.LineRules = ledger.DEFAULT_RULES) -> DataFrame:
     """``n_lines`` and ``valor_despesas`` of the claims per period and ``account``, which is empty if there is none."""
@@ -26,21 +30,13 @@ def leaf_totals(lines: DataFrame, rules: ledger.LineRules = ledger.DEFAULT_RULES
     """Each filer's quarterly ``valor_despesas``, split into its ``parent_total`` and its ``leaf_total``.
 
     Each further digit of a code names a part of the account before it. An account is a parent if the
-    filer has a claim on one of its parts in the same quarter; its balance then repeats theirs. Every
-    line marks the accounts above it, so accounts are never compared in pairs.
+    filer has a claim on one of its parts in the same quarter; its balance then repeats theirs. Lines are
+    totalled per account first, so a window holds one filing's accounts, in which parts follow their parent.
     """
-    # A chart of accounts has few levels, and a level that no code ends at can hold no parent.
-    levels = lines.select(F.collect_set(F.length(_account()))).scalar()
-    claims = ledger.claim_lines(lines, rules).select(*ledger.FILER_PERIOD, _account(), "amount")
-    accounts = (
-        claims.withColumn("level", F.explode(levels))
-        .where("level BETWEEN sign(length(account)) AND length(account)")
-        .groupBy(*ledger.FILER_PERIOD, F.expr("left(account, level)"))
-        .agg(
-            F.expr("sum(IF(level = length(account), amount, NULL)) AS amount"),
-            F.expr("any(level < length(account)) AS is_parent"),
-        )
-    )
+    claims = ledger.claim_lines(lines, rules).groupBy(*ledger.FILER_PERIOD, _account())
+    next_account = F.lead("account").over(Window.partitionBy(*ledger.FILER_PERIOD).orderBy("account"))
+    is_parent = (F.col("account") != "") & next_account.startswith(F.col("account"))
+    accounts = claims.agg(F.sum("amount").alias("amount")).withColumn("is_parent", is_parent)
     return accounts.groupBy(*ledger.FILER_PERIOD).agg(
         money.total("amount").alias("valor_despesas"),
         money.total(F.expr("IF(is_parent, amount, NULL)")).alias("parent_total"),
@@ -49,19 +45,71 @@ def leaf_totals(lines: DataFrame, rules: ledger.LineRules = ledger.DEFAULT_RULES
 
 
 def quarter_movements(lines: DataFrame, rules: ledger.LineRules = ledger.DEFAULT_RULES) -> DataFrame:
-    """Each filer's ``closing_total`` and ``opening_total`` per quarter, and their difference ``quarter_amount``.
+    """Each filer's quarterly ``closing_total``, split into ``opening_total``, ``quarter_amount`` and an unknown rest.
 
-    Expense accounts accumulate over the year, so only the difference belongs to the quarter itself.
-    An opening balance that cannot be read counts as 0, and ``n_without_opening`` says how often.
+    Expense accounts accumulate over the year, so only closing less opening balance belongs to the quarter
+    itself. Openings are read in either notation. The ``n_without_opening`` lines whose opening still cannot be
+    read have no such difference, and their closing balances make up the ``unknown_total``.
     """
-    claims = compute_once(ledger.claim_lines(lines, rules), opening=rules.parse("vl_saldo_inicial"))
-    totals = claims.groupBy(*ledger.FILER_PERIOD).agg(
+    claims = compute_once(ledger.claim_lines(lines, rules), opening=money.dot_or_comma_amount("vl_saldo_inicial"))
+    return claims.groupBy(*ledger.FILER_PERIOD).agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.isnull("opening")).alias("n_without_opening"),
         money.total("amount").alias("closing_total"),
         money.total("opening").alias("opening_total"),
+        money.total(F.expr("amount - opening")).alias("quarter_amount"),
+        money.total(F.expr("IF(opening IS NULL, amount, NULL)")).alias("unknown_total"),
     )
-    return totals.withColumn("quarter_amount", money.as_total(F.expr("closing_total - opening_total")))
+
+
+def account_balances(lines: DataFrame) -> DataFrame:
+    """The ``opening`` and ``closing`` balance of every filer's ``account`` per valid quarter, claim or not.
+
+    A balance is null if one of its lines has no readable amount.
+    """
+    dated = ledger.keyed_lines(lines).where(F.isnotnull("ano") & F.col("trimestre").isin(*QUARTERS))
+    amounts = {"opening": "vl_saldo_inicial", "closing": "vl_saldo_final"}
+    parsed = compute_once(dated, **{name: money.dot_or_comma_amount(text) for name, text in amounts.items()})
+    sums = (F.when(F.every(F.isnotnull(name)), money.total(name)).alias(name) for name in amounts)
+    return parsed.groupBy(*ledger.FILER_PERIOD, _account()).agg(*sums).where("account != ''")
+
+
+def discrepancies(lines: DataFrame) -> DataFrame:
+    """The accounts whose ``filed`` balance is not the ``expected`` one, or where either cannot be read.
+
+    The check ``parts`` expects a parent to close at the sum of its children. The check ``carry`` expects an
+    account to open at its closing balance of the quarter before, within a year.
+    """
+    balances = materialize(account_balances(lines), "balances")
+    compared = _against_parts(balances).unionByName(_against_last_quarter(balances))
+    return compared.where("(filed = expected) IS NOT TRUE").selectExpr(
+        *ledger.FILER_PERIOD,
+        f"account AS {ACCOUNT}",
+        "check_name",
+        "filed",
+        "expected",
+        f"CAST(filed - expected AS {money.TOTAL}) AS difference",
+    )
+
+
+def _against_parts(balances: DataFrame) -> DataFrame:
+    """An account's parent has the longest proper prefix of its code, of all the accounts in the same filing."""
+    # A chart of accounts has few levels, and a prefix of any other length cannot be an account.
+    levels = balances.select(F.collect_set(F.length("account"))).scalar()
+    prefixes = balances.withColumn("level", F.explode(levels)).where("level < length(account)")
+    children = prefixes.withColumnRenamed("account", "child").withColumn("account", F.expr("left(child, level)"))
+    ancestors = children.join(balances.selectExpr(*_ACCOUNT_KEY, "closing AS filed"), _ACCOUNT_KEY)
+    nearest = top_k_per_group(ancestors, 1, [*ledger.FILER_PERIOD, "child"], [F.desc("level")])
+    expected = F.when(F.every(F.isnotnull("closing")), money.total("closing")).alias("expected")
+    return nearest.groupBy(*_ACCOUNT_KEY, "filed").agg(expected).withColumn("check_name", F.lit("parts"))
+
+
+def _against_last_quarter(balances: DataFrame) -> DataFrame:
+    in_year = Window.partitionBy("reg_ans", "ano", "account").orderBy("trimestre")
+    timed = balances.withColumn("quarter", quarter_number())
+    paired = timed.withColumn("last", F.lag(F.struct("quarter", "closing")).over(in_year))
+    continued = paired.where("last.quarter = quarter - 1")
+    return continued.selectExpr(*_ACCOUNT_KEY, "opening AS filed", "last.closing AS expected", "'carry' AS check_name")
 
 
 def _account() -> Column:

@@ -9,6 +9,7 @@ from quarterbook.sources.inputs import read_input
 
 _CLAIMS_SQL = f"""
     SELECT *, coalesce({sql.trim("cd_conta_contabil")}, '') AS account FROM ({sql.JUDGED_LINES}) WHERE fate = 'kept'"""
+_BALANCE_CLAIMS_SQL = f"WITH ledger_lines AS (FROM balance_lines) {_CLAIMS_SQL}"
 
 
 def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +24,11 @@ ACCOUNT_TOTALS_SQL = f"""
 
 def leaf_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each quarterly total is counted twice, because a parent account is added to its own parts."""
-    return accounts.leaf_totals(read_input(spark, data_dir, "ledger_lines"))
+    return accounts.leaf_totals(read_input(spark, data_dir, "balance_lines"))
 
 
 LEAF_ACCOUNT_TOTALS_SQL = f"""
-    WITH claims AS ({_CLAIMS_SQL})
+    WITH claims AS ({_BALANCE_CLAIMS_SQL})
     SELECT reg_ans, ano, trimestre, {sql.total("amount")} AS valor_despesas,
            {sql.total("IF(is_parent, amount, 0)")} AS parent_total,
            {sql.total("IF(is_parent, 0, amount)")} AS leaf_total
@@ -42,14 +43,47 @@ LEAF_ACCOUNT_TOTALS_SQL = f"""
 
 def single_quarter_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each filer spent in the quarter alone: its year-to-date closing balances less the opening ones."""
-    return accounts.quarter_movements(read_input(spark, data_dir, "ledger_lines"))
+    return accounts.quarter_movements(read_input(spark, data_dir, "balance_lines"))
 
 
 SINGLE_QUARTER_AMOUNTS_SQL = f"""
     SELECT reg_ans, ano, trimestre, count(*) AS n_lines, count(*) - count(opening) AS n_without_opening,
            {sql.total("amount")} AS closing_total, {sql.total("opening")} AS opening_total,
-           {sql.total("amount - coalesce(opening, 0)")} AS quarter_amount
-    FROM (SELECT *, {sql.amount("vl_saldo_inicial")} AS opening FROM ({_CLAIMS_SQL})) GROUP BY ALL"""
+           {sql.total("amount - opening")} AS quarter_amount,
+           {sql.total("IF(opening IS NULL, amount, 0)")} AS unknown_total
+    FROM (SELECT *, {sql.any_amount("vl_saldo_inicial")} AS opening FROM ({_BALANCE_CLAIMS_SQL})) GROUP BY ALL"""
+
+
+def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent accounts that do not total their parts, and openings that do not continue the last quarter's closing."""
+    return accounts.discrepancies(read_input(spark, data_dir, "balance_lines"))
+
+
+RECONCILE_BALANCES_SQL = f"""
+    WITH lines AS (
+        SELECT {sql.trim("reg_ans")} AS reg_ans, ano, trimestre, {sql.trim("cd_conta_contabil")} AS code,
+               {sql.any_amount("vl_saldo_inicial")} AS opening, {sql.any_amount("vl_saldo_final")} AS closing
+        FROM balance_lines WHERE ano IS NOT NULL AND trimestre IN ('1T', '2T', '3T', '4T')),
+    balances AS MATERIALIZED (
+        SELECT reg_ans, ano, trimestre, code, IF(count(opening) = count(*), sum(opening), NULL) AS opening,
+               IF(count(closing) = count(*), sum(closing), NULL) AS closing
+        FROM lines WHERE reg_ans NOT IN ('', 'nan') AND code != '' GROUP BY 1, 2, 3, 4),
+    children AS (
+        SELECT reg_ans, ano, trimestre, above.code, above.closing AS filed, own.closing
+        FROM balances own JOIN balances above USING (reg_ans, ano, trimestre)
+        WHERE own.code != above.code AND starts_with(own.code, above.code)
+        QUALIFY above.code = max(above.code) OVER (PARTITION BY reg_ans, ano, trimestre, own.code)),
+    checks AS (
+        SELECT reg_ans, ano, trimestre, code, 'parts' AS check_name, filed,
+               IF(count(closing) = count(*), sum(closing), NULL) AS expected
+        FROM children GROUP BY 1, 2, 3, 4, 6
+        UNION ALL
+        SELECT reg_ans, ano, own.trimestre, code, 'carry', own.opening, earlier.closing
+        FROM balances own JOIN balances earlier USING (reg_ans, ano, code)
+        WHERE ascii(own.trimestre) = ascii(earlier.trimestre) + 1)
+    SELECT reg_ans, ano, trimestre, code AS cd_conta_contabil, check_name, filed::DECIMAL(20,2) AS filed,
+           expected::DECIMAL(20,2) AS expected, (filed - expected)::DECIMAL(20,2) AS difference
+    FROM checks WHERE filed IS NULL OR filed IS DISTINCT FROM expected"""
 
 
 def invalid_tax_id_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ def amount(text: str) -> str:
     return f"CASE WHEN {is_number(text)} THEN TRY_CAST({trim(text)} AS DECIMAL(15,2)) END"
 
 
+def any_amount(text: str) -> str:
+    """A number with a decimal point or a decimal comma in cents, else null."""
+    with_comma = rf"regexp_extract({trim(text)}, '^[+-]?(\d+|\d{{1,3}}(\.\d{{3}})+),\d+$')"
+    return f"coalesce({amount(text)}, TRY_CAST(translate({with_comma}, ',.', '.') AS DECIMAL(15,2)))"
+
+
 def integer(text: str) -> str:
     """Signed digits as an integer, else null."""
     return rf"CASE WHEN regexp_full_match({trim(text)}, '[+-]?\d+') THEN TRY_CAST({trim(text)} AS INTEGER) END"

@@ -13,6 +13,10 @@ SCHEMAS = {
         "line_id bigint, ano int, trimestre string, data_ref string, reg_ans string, cd_conta_contabil string, "
         "descricao string, vl_saldo_inicial string, vl_saldo_final string, received_at timestamp"
     ),
+    "balance_lines": (
+        "line_id bigint, ano int, trimestre string, reg_ans string, cd_conta_contabil string, descricao string, "
+        "vl_saldo_inicial string, vl_saldo_final string"
+    ),
     "registry_raw": f"src_order bigint, registro_ans string, cnpj string, {_REGISTRY_TEXT}",
     "staged_companies": f"src_order bigint, cnpj string, registro_ans string, {_REGISTRY_TEXT}",
     "staged_expenses": (

@@ -255,6 +255,7 @@ TABLES = {
     "filing_files": numbered(FILES.items()),
     "registry_files": _REGISTRY_FILES,
     "ledger_lines": _ledger_lines(),
+    "balance_lines": [(*line[:3], *line[4:-1]) for line in _ledger_lines()],
     "registry_raw": numbered(_REGISTRY)[::-1],
     "staged_companies": numbered(_STAGED_COMPANIES, -3)[::-1],
     "staged_expenses": numbered(_STAGED_EXPENSES, 0)[::-1],

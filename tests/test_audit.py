@@ -39,16 +39,41 @@ def test_an_account_is_a_parent_only_beside_its_own_parts(spark):
 
 
 def test_single_quarters_add_up_to_the_last_closing_balance(spark):
-    balances = [("1T", "n/d", "10"), ("2T", "10", "25,50"), ("3T", "25,50", "20")]
+    balances = [("1T", "0", "10"), ("2T", "10", "25,50"), ("3T", "25,50", "20")]
     lines = claims(spark, *(("001", quarter, "41", opening, closing) for quarter, opening, closing in balances))
     movements = accounts.quarter_movements(lines, ledger.LineRules(decimal_comma=True))
     assert rows_of(movements, "trimestre", "n_without_opening", "quarter_amount") == [
-        ("1T", 1, 10),
+        ("1T", 0, 10),
         ("2T", 0, Decimal("15.50")),
         ("3T", 0, Decimal("-5.50")),
     ]
 
 
+def test_a_line_without_a_readable_opening_is_kept_out_of_the_quarters_amount(spark):
+    lines = claims(spark, ("001", "2T", "41", "1.000,50", "1200"), ("001", "2T", "42", "n/d", "70"))
+    assert rows_of(accounts.quarter_movements(lines)) == [
+        ("001", 2025, "2T", 2, 1, 1270, Decimal("1000.50"), Decimal("199.50"), 70)
+    ]
+
+
+def test_balances_are_held_against_their_nearest_parts_and_the_quarter_before(spark):
+    first = {"4": "100", "41": "70", "41111": "30", "41112": "39,99", "42": "30", "5": "1", "51": "n/d"}
+    lines = claims(
+        spark,
+        *(("001", "1T", account, "0", closing) for account, closing in first.items()),
+        *[(" 001", "2T", "42", "15", "-5")] * 2,
+        ("001", "2T", "41", "71", "80"),
+        ("001", "4T", "41", "1", "2"),
+        ("nan", "2T", "41", "1", "2"),
+        ("002", "2T", "41", "1", "2"),
+    )
+    assert rows_of(accounts.discrepancies(lines).drop("reg_ans", "ano")) == [
+        ("1T", "41", "parts", 70, Decimal("69.99"), Decimal("0.01")),
+        ("1T", "5", "parts", 1, None, None),
+        ("2T", "41", "carry", 71, 70, 1),
+    ]
+
+
 def test_a_registration_is_suggested_only_if_no_other_has_its_number(spark):
     filers = ["010", "10", "010.0", "1", "10.5", "2", "0.0", "x", "3"]
     sums = ledger.quarterly_totals(ledger.claim_lines(claims(spark, *((key, "1T", "41", "0", "5") for key in filers))))
