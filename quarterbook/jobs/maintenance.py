@@ -6,26 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.errors import ConstraintError
-from quarterbook.frames import any_row, side_by_side
+from quarterbook.frames import any_row, side_by_side, union_all
 from quarterbook.functions.text import ColumnOrName
+from quarterbook.jobs.delivery import copy_to_database
 from quarterbook.jobs.warehouse import (
+    AGGREGATES,
     COMPANIES,
+    DASHBOARD,
     EXPENSES,
     REJECTED_COMPANIES,
     REJECTED_EXPENSES,
     as_new_rows,
+    current_aggregates,
     rebuild_derived,
 )
-from quarterbook.operators import changes, constraints
+from quarterbook.operators import aggregates, changes, constraints
 from quarterbook.operators.constraints import COMPANY_KEY, EXPENSE_FIELDS, EXPENSE_KEY
 from quarterbook.operators.merging import merge_rows, with_outcome
 from quarterbook.operators.registry import COMPANY_FIELDS
 from quarterbook.scratch import materialize
+from quarterbook.sources.database import Database
 from quarterbook.sources.store import Draft, Store, Table, same_partitions
 
-REFUSED_REKEYS = Table(
-    "refused_rekeys", {"change_id": "bigint", "cnpj": "string", "new_cnpj": "string", "reason": "string"}
-)
+_REKEY = {"change_id": "bigint", "cnpj": "string", "new_cnpj": "string"}
+APPLIED_REKEYS = Table("applied_rekeys", {**_REKEY, "release": "int"})
+REFUSED_REKEYS = Table("refused_rekeys", {**_REKEY, "reason": "string"})
 
 
 def reload_periods(staged: DataFrame, store: Store) -> DataFrame:
@@ -35,6 +40,7 @@ def reload_periods(staged: DataFrame, store: Store) -> DataFrame:
     """
     with store.publish() as draft:
         supplied = _merge_expenses(draft, staged, "src_order", keep_unsent=False)
+        rebuild_derived(draft)
     return draft.read(EXPENSES).withColumn("reloaded", supplied)
 
 
@@ -46,6 +52,7 @@ def upsert_expenses(staged: DataFrame, store: Store) -> DataFrame:
     with store.publish() as draft:
         before = draft.read(EXPENSES)
         supplied = _merge_expenses(draft, staged, F.negative("src_order"), keep_unsent=True)
+        rebuild_derived(draft)
     after = draft.read(EXPENSES)
     merged = with_outcome(after.where(supplied), before.where(supplied), EXPENSE_KEY, EXPENSE_FIELDS)
     return merged.union(after.where(~supplied).selectExpr(*EXPENSE_KEY, *EXPENSE_FIELDS, "'unchanged'"))
@@ -53,15 +60,33 @@ def upsert_expenses(staged: DataFrame, store: Store) -> DataFrame:
 
 def upsert_companies(staged: DataFrame, store: Store) -> DataFrame:
     """Merge in the first valid staged row of each tax ID. Returns the stored table with each row's ``outcome``."""
-    accepted, rejected = constraints.admit_companies(staged)
     with store.publish() as draft:
         before = draft.read(COMPANIES)
-        merged = merge_rows(before, as_new_rows(accepted, before), COMPANY_KEY, COMPANY_FIELDS)
-        draft.replace_all({COMPANIES: merged, REJECTED_COMPANIES: rejected})
+        _merge_companies(draft, staged)
         rebuild_derived(draft)
     return with_outcome(draft.read(COMPANIES), before, COMPANY_KEY, COMPANY_FIELDS)
 
 
+def refresh(
+    staged_companies: DataFrame, staged_expenses: DataFrame, store: Store, database: Database | None = None
+) -> DataFrame:
+    """Merge in a quarter's exports, companies before expenses, and rebuild aggregates and dashboard in one release.
+
+    The three tables' row counts are reported, and the tables are copied to the ``database``, if there is one.
+    Returns the aggregates of before and after, as :func:`aggregates.compared` describes them.
+    """
+    tables = (COMPANIES, EXPENSES, AGGREGATES)
+    with store.publish() as draft:
+        before = current_aggregates(draft)
+        _merge_companies(draft, staged_companies)
+        _merge_expenses(draft, staged_expenses, F.negative("src_order"), keep_unsent=True)
+        rebuild_derived(draft, create=(AGGREGATES, DASHBOARD))
+        draft.report(**{table.name: draft.read(table).count() for table in tables})
+    if database:
+        copy_to_database(*map(draft.read, tables), database)
+    return aggregates.compared(draft.read(AGGREGATES), before)
+
+
 def delete_companies(requests: DataFrame, store: Store, initial: Mapping[Table, DataFrame] | None = None) -> None:
     """Remove the companies that the requests name for deletion, together with all their expenses.
 
@@ -78,19 +103,25 @@ def delete_companies(requests: DataFrame, store: Store, initial: Mapping[Table,
 def rekey_companies(requests: DataFrame, store: Store, initial: Mapping[Table, DataFrame] | None = None) -> DataFrame:
     """Change tax IDs on companies and their expenses at once, and store the refused requests with their reason.
 
-    Returns the requests that were applied, as ``cnpj`` and ``new_cnpj``. See :func:`delete_companies` for ``initial``.
+    The judged requests are recorded in the same release, and never judged again: else a second run would follow
+    chains of changes. Returns the latest change that led to each ``new_cnpj``, from its ``cnpj``, in this run or
+    an earlier one. See :func:`delete_companies` for ``initial``.
     """
     with store.publish() as draft:
         before = _keyed_tables(draft, initial)
-        judged = materialize(changes.judge_rekeys(requests, before[COMPANIES]), "rekeys")
-        accepted = judged.where("reason IS NULL").select("cnpj", "new_cnpj")
-        moved = {table: changes.rekeyed(rows, accepted) for table, rows in before.items()}
-        draft.replace_all({**moved, REFUSED_REKEYS: judged.where("reason IS NOT NULL")})
-        _verify_keys(draft)
-        rebuild_derived(draft)
-        counts = judged.selectExpr("count(*) - count(reason) AS rekeys_applied", "count(reason) AS rekeys_refused")
-        draft.report(**counts.first().asDict())
-    return accepted
+        earlier = union_all(*(draft.read(table).select(*_REKEY) for table in (APPLIED_REKEYS, REFUSED_REKEYS)))
+        judged = materialize(changes.judge_rekeys(changes.open_rekeys(requests, earlier), before[COMPANIES]), "rekeys")
+        accepted = judged.where("reason IS NULL").withColumn("release", F.lit(draft.number))
+        n_judged, n_refused = judged.selectExpr("count(*)", "count(reason)").first()
+        draft.report(rekeys_applied=n_judged - n_refused, rekeys_refused=n_refused)
+        if n_judged:
+            draft.append(APPLIED_REKEYS, accepted)
+            draft.append(REFUSED_REKEYS, judged.where("reason IS NOT NULL"))
+        if n_judged > n_refused or not all(map(draft.has, before)):
+            draft.replace_all({table: changes.rekeyed(rows, accepted) for table, rows in before.items()})
+            _verify_keys(draft)
+            rebuild_derived(draft)
+    return draft.read(APPLIED_REKEYS).groupBy("new_cnpj").agg(F.max_by("cnpj", "release").alias("cnpj"))
 
 
 def _keyed_tables(draft: Draft, initial: Mapping[Table, DataFrame] | None) -> dict[Table, DataFrame]:
@@ -99,6 +130,13 @@ def _keyed_tables(draft: Draft, initial: Mapping[Table, DataFrame] | None) -> di
     return {table: draft.read(table) for table in (COMPANIES, EXPENSES)} | stand_ins
 
 
+def _merge_companies(draft: Draft, staged: DataFrame) -> None:
+    accepted, rejected = constraints.admit_companies(staged)
+    stored = draft.read(COMPANIES)
+    merged = merge_rows(stored, as_new_rows(accepted, stored), COMPANY_KEY, COMPANY_FIELDS)
+    draft.replace_all({COMPANIES: merged, REJECTED_COMPANIES: rejected})
+
+
 def _merge_expenses(draft: Draft, staged: DataFrame, order: ColumnOrName, keep_unsent: bool) -> Column:
     """Merge each key's valid staged row that is lowest in ``order``; returns a filter for the quarters supplied."""
     accepted, rejected = constraints.admit_expenses(staged, draft.read(COMPANIES), order)
@@ -110,7 +148,6 @@ def _merge_expenses(draft: Draft, staged: DataFrame, order: ColumnOrName, keep_u
         lambda: draft.replace_partitions(EXPENSES, merged),
         lambda: draft.replace(REJECTED_EXPENSES, rejected),
     )
-    rebuild_derived(draft)
     return supplied
 
 

@@ -1,6 +1,6 @@
 """The warehouse: companies, their quarterly expenses, and the tables derived from the two."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -50,6 +50,7 @@ AGGREGATES = Table(
         "desvio_padrao": AMOUNT,
         "num_registros": "bigint",
         moments.SQUARES: "decimal(38,0)",
+        moments.CARRY: "decimal(38,0)",
         "created_at": "timestamp",
     },
 )
@@ -105,7 +106,7 @@ def load(
             _refuse_any(constraints.drop_unidentified(rejected), EXPENSES)
         draft.replace_all({EXPENSES: as_new_rows(accepted), REJECTED_EXPENSES: rejected})
 
-        rebuild_derived(draft, create_aggregates=True)
+        rebuild_derived(draft, create=[AGGREGATES])
 
 
 def load_exports(registry_csv: Paths, consolidated_csv: Paths, store: Store, strict: bool = False) -> None:
@@ -195,17 +196,38 @@ def as_new_rows(accepted: DataFrame, stored: DataFrame | None = None) -> DataFra
     return accepted.withColumns({"id": last_id + offset + 1, "created_at": F.lit(datetime.now(UTC))})
 
 
-def rebuild_derived(draft: Draft, create_aggregates: bool = False) -> None:
-    """After companies or expenses changed, rebuild the derived tables that the store keeps."""
-    if create_aggregates or draft.has(AGGREGATES):
+def derived_aggregates(expenses: DataFrame, companies: DataFrame) -> DataFrame:
+    """The rows that the aggregate table would have, computed lazily."""
+    return _aggregate_rows(aggregates.group_moments(expenses, companies))
+
+
+def current_aggregates(release: Release) -> DataFrame:
+    """The stored aggregates or, if the warehouse keeps none, its :func:`derived_aggregates`."""
+    if release.has(AGGREGATES):
+        return release.read(AGGREGATES)
+    return derived_aggregates(release.read(EXPENSES), release.read(COMPANIES))
+
+
+def without_moments(stored_aggregates: DataFrame) -> DataFrame:
+    """The aggregates without the sums of squares, which serve only to fold in new expenses."""
+    return stored_aggregates.drop(moments.SQUARES, moments.CARRY)
+
+
+def rebuild_derived(draft: Draft, create: Sequence[Table] = ()) -> None:
+    """After companies or expenses changed, rebuild the derived tables that the store keeps or is to ``create``."""
+    if AGGREGATES in create or draft.has(AGGREGATES):
         _write_aggregates(draft, aggregates.group_moments(draft.read(EXPENSES), draft.read(COMPANIES)))
-    if draft.has(DASHBOARD):
+    if DASHBOARD in create or draft.has(DASHBOARD):
         draft.replace(DASHBOARD, dashboard.snapshot(draft.read(EXPENSES), draft.read(COMPANIES)))
 
 
+def _aggregate_rows(groups: DataFrame) -> DataFrame:
+    return AGGREGATES.conform(aggregates.with_statistics(groups).withColumn("created_at", F.current_timestamp()))
+
+
 def _write_aggregates(draft: Draft, groups: DataFrame) -> None:
     """Write the aggregate table from the groups' moments, and check it before it can be published."""
-    draft.replace(AGGREGATES, aggregates.with_statistics(groups).withColumn("created_at", F.current_timestamp()))
+    draft.replace(AGGREGATES, _aggregate_rows(groups))
     checked = draft.read(AGGREGATES).withColumn("failed", constraints.violations(constraints.AGGREGATE_RULES))
     if bad := any_row(checked.where("size(failed) > 0").select(*aggregates.GROUP, "failed")):
         raise ConstraintError(f"aggregate of {bad.razao_social!r} in {bad.uf}: invalid {', '.join(bad.failed)}")

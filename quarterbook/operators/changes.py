@@ -24,12 +24,19 @@ def latest_rekeys(changes: DataFrame) -> DataFrame:
     return rekeys.agg(F.max("change_id").alias("change_id"), F.max_by("new_cnpj", "change_id").alias("new_cnpj"))
 
 
-def judge_rekeys(changes: DataFrame, companies: DataFrame) -> DataFrame:
-    """The :func:`latest_rekeys` with the ``reason`` for which each is refused; null if it can be applied.
+def open_rekeys(changes: DataFrame, judged: DataFrame) -> DataFrame:
+    """The :func:`latest_rekeys` that are newer than every request of their tax ID that was ``judged`` before."""
+    last = judged.groupBy(F.col("cnpj").alias("judged_cnpj")).agg(F.max("change_id").alias("last_judged"))
+    compared = latest_rekeys(changes).join(last, F.expr("cnpj <=> judged_cnpj"), "left")
+    return compared.where("last_judged IS NULL OR change_id > last_judged").drop(*last.columns)
+
+
+def judge_rekeys(rekeys: DataFrame, companies: DataFrame) -> DataFrame:
+    """Requests, one per tax ID, with the ``reason`` for which each is refused; null if it can be applied.
 
     All changes happen at once, so a target that is in use counts as taken even if its holder moves away.
     """
-    requests = with_membership(latest_rekeys(changes), companies, ["cnpj"], "is_known")
+    requests = with_membership(rekeys, companies, ["cnpj"], "is_known")
     claims = requests.where("is_known").selectExpr("new_cnpj", "false AS in_use")
     targets = (
         claims.union(companies.selectExpr("cnpj", "true"))

@@ -60,9 +60,13 @@ def name_totals(expenses: DataFrame) -> DataFrame:
 
 
 def largest_totals(totals: DataFrame, companies: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
-    """The largest of the :func:`name_totals`, with ``pos`` and the company's ``uf``."""
-    located = totals.join(companies.select("cnpj", "uf"), "cnpj", "left")
-    return top_k(located, count, "total_despesas", ["cnpj", "razao_social"])
+    """The largest of the :func:`name_totals`, with ``pos`` and the company's ``uf``.
+
+    They are chosen first, so only ``count`` rows are broadcast and the companies are never shuffled.
+    """
+    leaders = top_k(totals, count, "total_despesas", ["cnpj", "razao_social"])
+    states = companies.select("cnpj", "uf").join(F.broadcast(leaders), "cnpj", "left_semi")
+    return leaders.join(F.broadcast(states), "cnpj", "left").select(*leaders.columns, "uf")
 
 
 def top_companies(expenses: DataFrame, companies: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:

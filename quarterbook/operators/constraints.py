@@ -3,7 +3,7 @@
 Staged rows are text, with a unique ``src_order`` that tells their position in the file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,9 @@ from quarterbook.frames import compute_once
 from quarterbook.functions.money import dot_amount
 from quarterbook.functions.periods import PERIOD, QUARTERS, quarter_number
 from quarterbook.functions.text import ColumnOrName, trimmed, whole_number
-from quarterbook.operators.keys import first_per_key, lookup, repeated_keys, with_membership
+from quarterbook.operators.keys import first_per_key, likely_among, lookup, repeated_keys, with_membership
 from quarterbook.operators.registry import COMPANY_FIELDS
-from quarterbook.scratch import checkpoint
+from quarterbook.scratch import materialize
 
 YEARS = (2020, 2030)
 COMPANY_KEY = ("cnpj",)
@@ -97,30 +97,29 @@ def loadable_companies(staged: DataFrame) -> DataFrame:
 
 def loadable_expenses(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """The first valid staged row of each known company and quarter, in the warehouse's types."""
-    return _chosen_expenses(staged, companies, "src_order").where("is_known").drop("is_known")
+    valid = check_expenses(staged).where("size(violations) = 0").selectExpr(*_TYPED_EXPENSE)
+    return first_per_key(valid, EXPENSE_KEY).join(companies, list(COMPANY_KEY), "left_semi").select(*valid.columns)
 
 
 def admit_companies(staged: DataFrame) -> Admission:
     """Split the staged companies into the :func:`loadable_companies` and all others."""
-    accepted = checkpoint(loadable_companies(staged))
-    others = check_companies(staged).join(accepted, "src_order", "left_anti")
-    return Admission(accepted, others.withColumn("reason", F.coalesce(_broken_rules(), F.lit(REPEATED_KEY))))
+    checked = check_companies(staged)
+    return _admit(checked, COMPANY_KEY, "src_order", lambda rows: rows.withColumn("is_known", F.lit(True)))
 
 
 def admit_expenses(staged: DataFrame, companies: DataFrame, order: ColumnOrName = "src_order") -> Admission:
     """Accept the valid row of each known company and quarter that is lowest in ``order``, and reject all others.
 
-    A row's reason is the first of three tests that it fails: the row rules, the unique key and the
-    foreign key. In that order no join can be skewed: one row per key meets the companies, and the
-    rejected rows are found by their position.
+    A row's reason is the first of three tests that it fails: the row rules, the foreign key and the unique key.
     """
-    chosen = checkpoint(_chosen_expenses(staged, companies, order))
-    others = check_expenses(staged).join(chosen.select("src_order", "is_known"), "src_order", "left")
-    reason = F.coalesce(_broken_rules(), _broken_foreign_key(), F.lit(REPEATED_KEY))
-    return Admission(
-        accepted=chosen.where("is_known").drop("is_known"),
-        rejected=others.where("is_known IS NOT TRUE").withColumn("reason", reason).drop("is_known"),
+    as_sent = {"ano": "sent_year", "valor_despesas": "sent_amount"}
+    renamed = check_expenses(staged).withColumnsRenamed(as_sent)
+    checked = renamed.selectExpr(*_TYPED_EXPENSE, *as_sent.values(), "violations")
+    accepted, rejected = _admit(
+        checked, EXPENSE_KEY, order, lambda rows: with_membership(rows, companies, COMPANY_KEY, "is_known")
     )
+    rejected = rejected.withColumns({name: F.col(sent) for name, sent in as_sent.items()})
+    return Admission(accepted.drop(*as_sent.values()), rejected.drop(*as_sent.values()))
 
 
 def key_clashes(staged_companies: DataFrame, staged_expenses: DataFrame) -> DataFrame:
@@ -160,10 +159,24 @@ def key_faults(companies: DataFrame, expenses: DataFrame) -> DataFrame:
     return rows.groupBy("cnpj").agg(fault).where("fault IS NOT NULL")
 
 
-def _chosen_expenses(staged: DataFrame, companies: DataFrame, order: ColumnOrName) -> DataFrame:
-    """Of each key's rows that keep the row rules, the lowest in ``order``, and whether its company ``is_known``."""
-    valid = check_expenses(staged).where("size(violations) = 0").selectExpr(*_TYPED_EXPENSE)
-    return with_membership(first_per_key(valid, EXPENSE_KEY, order), companies, COMPANY_KEY, "is_known")
+def _admit(
+    checked: DataFrame, key: Sequence[str], order: ColumnOrName, with_is_known: Callable[[DataFrame], DataFrame]
+) -> Admission:
+    """Split rows that carry their ``violations``, computing these only once.
+
+    Broken rows are never shuffled, one row per key meets the companies, and only the keys that repeat are joined back.
+    """
+    judged = materialize(checked.withColumn("reason", _broken_rules()).drop("violations"), "judged")
+    valid = judged.where("reason IS NULL").drop("reason")
+    by_key = valid.groupBy(*key).agg(F.min_by(F.struct("*"), order).alias("row"), F.count("*").alias("n_rows"))
+    chosen = materialize(with_is_known(by_key.select("row.*", "n_rows")), "chosen")
+
+    repeated = chosen.where("n_rows > 1").selectExpr(*key, "src_order AS chosen_order", "is_known")
+    rivals = lookup(likely_among(valid, repeated, key), repeated, key, "inner", salt_by=["src_order"])
+    losers = rivals.where("src_order != chosen_order")
+    unused = losers.unionByName(chosen.where("NOT is_known"), allowMissingColumns=True)
+    refused = unused.select(*valid.columns, F.coalesce(_broken_foreign_key(), F.lit(REPEATED_KEY)).alias("reason"))
+    return Admission(chosen.where("is_known").select(*valid.columns), judged.where("reason IS NOT NULL").union(refused))
 
 
 def _broken_foreign_key() -> Column:

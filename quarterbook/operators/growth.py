@@ -38,9 +38,14 @@ def company_growth(expenses: DataFrame, min_quarters: int = 2) -> DataFrame:
 
 
 def top_growth(expenses: DataFrame, count: int = TOP_GROWERS) -> DataFrame:
-    """The companies with the largest growth, numbered in ``pos``. Negative growth qualifies."""
-    leaders = top_k(company_growth(expenses).where(F.isnotnull(GROWTH)), count, GROWTH, ["cnpj"])
-    return leaders.select("pos", "razao_social", "cnpj", *GROWTH_COLUMNS)
+    """The companies with the largest growth, numbered in ``pos``. Negative growth qualifies.
+
+    Only the leaders' names are looked up: to take the greatest of a text per company, Spark would sort all expenses.
+    """
+    growing = company_growth(expenses).where(F.isnotnull(GROWTH)).select("cnpj", *GROWTH_COLUMNS)
+    leaders = F.broadcast(growing.orderBy(F.desc(GROWTH), "cnpj").limit(count))
+    named = expenses.join(leaders, "cnpj").groupBy(*leaders.columns).agg(F.max("razao_social").alias("razao_social"))
+    return top_k(named, count, GROWTH, ["cnpj"]).select("pos", "razao_social", "cnpj", *GROWTH_COLUMNS)
 
 
 def growth_leaders_by_state(expenses: DataFrame, companies: DataFrame, count: int = TOP_GROWERS) -> DataFrame:

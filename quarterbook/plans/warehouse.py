@@ -13,6 +13,7 @@ from quarterbook.frames import union_all
 from quarterbook.jobs import maintenance, warehouse
 from quarterbook.operators import aggregates, constraints, merging
 from quarterbook.plans import sql_terms as sql
+from quarterbook.sources.database import Database
 from quarterbook.sources.inputs import read_input, read_inputs
 from quarterbook.sources.store import Store, Table
 
@@ -159,6 +160,28 @@ UPSERT_COMPANIES_SQL = f"""
     SELECT *, 'unchanged' FROM kept ANTI JOIN changed USING (cnpj)"""
 
 
+def quarterly_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Merge both staged exports and rebuild aggregates and dashboard in one run; returns how each aggregate changed."""
+    store = _warehouse_at(spark, data_dir, out_dir, _BOTH_TABLES)
+    return maintenance.refresh(*read_inputs(spark, data_dir, "staged_companies", "staged_expenses"), store, database)
+
+
+QUARTERLY_REFRESH_SQL = f"""
+    WITH sent_companies AS ({sql.FIRST_VALID_COMPANIES}),
+    merged_companies AS (
+        FROM sent_companies UNION ALL BY NAME FROM companies ANTI JOIN sent_companies USING (cnpj)),
+    sent AS ({sql.chosen_expenses("src_order DESC", "merged_companies")}),
+    merged_expenses AS (FROM sent UNION ALL BY NAME FROM expenses ANTI JOIN sent USING (cnpj, ano, trimestre)),
+    earlier AS ({COMPANY_STATS_TABLE_SQL}),
+    later AS (WITH companies AS (FROM merged_companies), expenses AS (FROM merged_expenses) {COMPANY_STATS_TABLE_SQL})
+    SELECT razao_social, uf, later.* EXCLUDE (razao_social, uf), earlier.total_despesas AS old_total,
+           CASE WHEN earlier.num_registros IS NULL THEN 'inserted' WHEN later.num_registros IS NULL THEN 'removed'
+                WHEN later IS DISTINCT FROM earlier THEN 'updated' ELSE 'unchanged' END AS outcome
+    FROM later FULL JOIN earlier USING (razao_social, uf)"""
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the companies that the change requests name, with their expenses; returns the rows that remain."""
     store, requests = Store(spark, out_dir), read_input(spark, data_dir, "company_changes")

@@ -118,13 +118,15 @@ def test_a_mean_is_rounded_only_once(check):
         (["10", "20", "30"], 10.0),
         (["9999999999999.98"] * 3 + ["9999999999999.99"], 0.005),
         (["-0.01", "-0.02", "-0.03", None], 0.01),
+        (["199999999999999999.99"] * 3 + ["200000000000000000.00"], 0.005),
+        (["-900000000000000000", "0", "900000000000000000"], 9e17),
         (["0.07"] * 9, 0.0),
         (["5"], None),
         ([None], None),
     ],
 )
 def test_deviation_from_exact_moments(spark, amounts, deviation):
-    rows = frame(spark, f"amount {money.AMOUNT}", [(amount and Decimal(amount),) for amount in amounts])
+    rows = frame(spark, f"amount {money.TOTAL}", [(amount and Decimal(amount),) for amount in amounts])
     assert rows.agg(*moments.of_amounts("amount")).select(moments.sample_deviation()).first()[0] == deviation
 
 
@@ -172,6 +174,7 @@ def test_links_in_odd_markup(check):
         '<a href="?a=1&amp;amp;b&copy=2&ccedil;&#47;&#x1F3E5;&#0;&#99999999999;&nope;&lt &">': [
             "?a=1&amp;b&copy=2ç/\N{HOSPITAL}" + "\N{REPLACEMENT CHARACTER}" * 2 + "&nope;< &"
         ],
+        '<a href="&#150;&#x80;&#129;">': ["\N{EN DASH}\N{EURO SIGN}\x81"],
         None: None,
     }
     check(links.anchor_links, cases)

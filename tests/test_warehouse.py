@@ -10,10 +10,11 @@ from quarterbook.errors import ConstraintError
 from quarterbook.jobs import maintenance, warehouse
 from quarterbook.jobs.warehouse import AGGREGATES, COMPANIES, EXPENSES, REJECTED_COMPANIES, REJECTED_EXPENSES
 from quarterbook.operators import constraints
-from quarterbook.plans.warehouse import refresh_aggregates
+from quarterbook.plans.warehouse import cascade_rekey, refresh_aggregates
+from quarterbook.sources.database import Database
 from quarterbook.sources.inputs import read_input, read_inputs
 from quarterbook.sources.store import Store
-from tests.builders import cnpj, company_rows, expense_rows, frame, instant, numbered
+from tests.builders import cnpj, company_rows, expense_rows, frame, instant, numbered, write_table
 from tests.compare import rows_of
 
 GOOD_COMPANIES = [(cnpj(1), "R1", "A", None, "SP"), (cnpj(2), None, "B", None, None)]
@@ -70,6 +71,14 @@ def test_rejected_rows_are_quarantined_as_sent_with_their_reason(store, load):
     ]
 
 
+def test_every_row_of_an_unknown_company_is_rejected_as_that(store, load):
+    load(expenses=[(cnpj(3), "C", "1T", "2025", "1")] * 2)
+    assert rows_of(store.read(REJECTED_EXPENSES), "src_order", "reason") == [
+        (4, "unknown company"),
+        (5, "unknown company"),
+    ]
+
+
 def test_a_company_with_half_of_the_staged_rows_overloads_no_task(spark, as_on_a_cluster, configure, events):
     configure({"spark.sql.adaptive.enabled": "false"})
     sent = spark.range(40_000, numPartitions=8).selectExpr(
@@ -167,6 +176,42 @@ def test_rekeying_changes_only_the_key_and_explains_refusals(spark, odd_dir, sto
     ]
 
 
+def test_rekeying_again_follows_no_chain_but_takes_new_requests(spark, store, tmp_path):
+    write_table(tmp_path, "companies", company_rows((1, "A", None)))
+    write_table(tmp_path, "expenses", expense_rows((1, "A", "1T2025", "1")))
+    write_table(tmp_path, "company_changes", [(1, "rekey", cnpj(1), cnpj(2)), (2, "rekey", cnpj(2), cnpj(3))])
+    for _ in range(2):
+        assert rows_of(
+            cascade_rekey(spark, str(tmp_path), store.root.path), "old_cnpj", "cnpj"
+        ) == [(cnpj(1), cnpj(2))] * 2
+    assert store.current().number == 1
+
+    write_table(tmp_path, "company_changes", [(3, "rekey", cnpj(2), cnpj(4))])
+    assert rows_of(cascade_rekey(spark, str(tmp_path), store.root.path), "old_cnpj", "cnpj") == [(cnpj(2), cnpj(4))] * 2
+    assert rows_of(store.read(maintenance.REFUSED_REKEYS), "change_id", "reason") == [(2, "unknown company")]
+
+
+def test_a_refresh_is_one_release_can_be_repeated_and_reaches_the_database(spark, store, load):
+    load()
+    companies = frame(
+        spark, "staged_companies", [(1, cnpj(3), None, "C", None, "RJ"), (2, "bad", None, "D", None, None)]
+    )
+    expenses = staged(spark, (cnpj(3), "C", "3T", "2025", "50"), (cnpj(4), "D", "3T", "2025", "1"))
+    loaded = rows_of(store.read(EXPENSES))
+    maintenance.refresh(companies, expenses, store)
+    assert (store.current().number, store.current().counts) == (2, {"companies": 3, "expenses": 4, "aggregates": 3})
+    assert rows_of(store.read(EXPENSES))[:-1] == loaded
+    assert rows_of(store.read(warehouse.DASHBOARD), "distribuicao_uf.uf") == [(("RJ", "SP"),)]
+    assert [
+        rows_of(store.read(table), "src_order") for table in (REJECTED_COMPANIES, REJECTED_EXPENSES)
+    ] == [[(2,)]] * 2
+
+    first, database = business_rows(store), Database.in_process("refreshed")
+    assert set(rows_of(maintenance.refresh(companies, expenses, store, database), "outcome")) == {("unchanged",)}
+    assert business_rows(store) == first
+    assert [database.read(spark, table.name).count() for table in (COMPANIES, EXPENSES, AGGREGATES)] == [3, 4, 3]
+
+
 def test_key_faults_are_found_and_block_a_change(spark, store):
     companies = frame(spark, "companies", company_rows((1, "A", None), (2, "B", None), (2, "B", None), (4, "D", None)))
     quarters = [(1, "1T2020"), (1, "1T2020"), (3, "1T2020"), (4, "1T2020"), (4, "4T2030")]
