@@ -1,5 +1,6 @@
 """The quarterly ETL, from landed listing pages and archives to CSV exports; and each of its steps alone."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,18 @@ from quarterbook.frames import side_by_side
 from quarterbook.functions import money
 from quarterbook.jobs.skipped import count_skipped, report_skipped
 from quarterbook.operators import consolidation, discovery, enrichment, ledger
+from quarterbook.operators.keys import among
 from quarterbook.operators.names import ambiguous_tax_ids
-from quarterbook.operators.registry import COMPANY_FIELDS, conform_registry, judge_tax_ids
+from quarterbook.operators.ranking import with_position
+from quarterbook.operators.registry import (
+    COMPANY_FIELDS,
+    MISSING_TOKENS,
+    PORTUGUESE,
+    by_name,
+    conform_registry,
+    judge_tax_ids,
+    without_placeholders,
+)
 from quarterbook.scratch import checkpoint, materialize
 from quarterbook.sources import exports
 from quarterbook.sources.registry_files import registry_records
@@ -53,15 +64,20 @@ def run_etl(
     store: Store,
     quarters: int = discovery.RECENT_ARCHIVES,
     rules: ledger.LineRules = ledger.DEFAULT_RULES,
+    missing_tokens: Sequence[str] = (),
+    byte_order_mark: bool = False,
 ) -> None:
     """Publish the consolidated, registry, enriched and aggregated exports of each site's newest archives.
 
     Skipped archives and files are stored with their reason, and the cleaning counts are reported. If a
-    stage ends up empty, ``MissingInputError`` is raised and the earlier exports stay current.
+    stage ends up empty, ``MissingInputError`` is raised and the earlier exports stay current. Registry values
+    among the ``missing_tokens`` are read as null. For spreadsheets, ask for a ``byte_order_mark`` on every part.
     """
     spark = store.spark
     filings, registry = side_by_side(
-        spark, lambda: _read_archives(pages, archives, quarters, rules), lambda: _read_registry(pages, registry_files)
+        spark,
+        lambda: _read_archives(pages, archives, quarters, rules),
+        lambda: _read_registry(pages, registry_files, missing_tokens),
     )
     identified, companies, *intake_counts = side_by_side(
         spark,
@@ -86,6 +102,8 @@ def run_etl(
         exports.ENRICHED: enrichment.enrich(expenses, companies, salt_by=["valor_despesas"]),
         exports.AGGREGATED: enrichment.name_statistics(expenses, companies).orderBy(*enrichment.by_total()),
     }
+    if byte_order_mark:
+        contents = {exports.with_byte_order_mark(export): rows for export, rows in contents.items()}
     with store.publish() as draft:
         draft.report(**counts)
         side_by_side(spark, lambda: draft.replace_all(contents), lambda: report_skipped(draft, skipped))
@@ -113,6 +131,22 @@ def export_registry(registry: DataFrame, store: Store) -> DataFrame:
     return draft.read(exports.REGISTRY)
 
 
+def export_directory(
+    pages: DataFrame, registry_files: DataFrame, store: Store, missing_tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """Publish all sites' companies for spreadsheets, in dictionary order, and return them with their ``pos``."""
+    registry = _read_registry(pages, registry_files, missing_tokens)
+    companies = conform_registry(registry.rows)
+    numbered = with_position(companies, by_name(PORTUGUESE)).select("pos", *companies.columns)
+    with store.publish() as draft:
+        side_by_side(
+            store.spark,
+            lambda: draft.replace(exports.DIRECTORY, numbered),
+            lambda: report_skipped(draft, registry.sources),
+        )
+    return numbered
+
+
 def export_enriched(staged_expenses: DataFrame, staged_companies: DataFrame, store: Store) -> DataFrame:
     """Publish the expenses with their registry fields, report the unmatched ones, and return the rows."""
     registry = enrichment.first_registry_rows(staged_companies)
@@ -147,8 +181,7 @@ def _read_archives(pages: DataFrame, archives: DataFrame, quarters: int, rules:
     latest = discovery.latest_archives(discovery.archive_catalog(pages), quarters)
     # Stored, so that Spark can see from its size whether the archives' bytes need a shuffle to meet it.
     wanted = materialize(discovery.catalog_periods(latest).select(*discovery.ARCHIVE_KEY), "wanted-archives")
-    held = archives.join(wanted, list(discovery.ARCHIVE_KEY), "left_semi")
-    tally = materialize(consolidation.tally_archives(held, rules), "tally")
+    tally = materialize(consolidation.tally_archives(discovery.held_archives(archives, wanted), rules), "tally")
     missing = _not_held(wanted, archives, discovery.ARCHIVE_KEY, "archive_not_held")
     return _Intake(
         rows=ledger.add_up(tally.where("fate IS NOT NULL"), ["fate"]),
@@ -161,13 +194,14 @@ def _read_archives(pages: DataFrame, archives: DataFrame, quarters: int, rules:
     )
 
 
-def _read_registry(pages: DataFrame, registry_files: DataFrame) -> _Intake:
+def _read_registry(pages: DataFrame, registry_files: DataFrame, missing_tokens: Sequence[str]) -> _Intake:
     """The records of all sites' current registry files, in the order of the files' addresses."""
     links = materialize(discovery.registry_links(pages).selectExpr("csv_url AS url"), "registry-links").dropna()
-    records = materialize(registry_records(registry_files.join(links, "url", "left_semi")), "registry-records")
+    records = materialize(registry_records(among(registry_files, links, ["url"])), "registry-records")
     missing = _not_held(links, registry_files, ("url",), "registry_not_held")
+    companies = without_placeholders(records.where("row_no IS NOT NULL"), missing_tokens)
     return _Intake(
-        rows=records.where("row_no IS NOT NULL").withColumn("src_order", F.struct("url", "row_no")),
+        rows=companies.withColumn("src_order", F.struct("url", "row_no")),
         sources=records.selectExpr("url AS source", "problem").union(missing),
         counts=records.selectExpr("count(row_no) AS registry_rows"),
     )

@@ -1,9 +1,12 @@
 """The quarterly ETL, whole and step by step."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import end_to_end, etl
 from quarterbook.operators import dashboard
+from quarterbook.operators.registry import MISSING_TOKENS
 from quarterbook.plans import sql_terms as sql
 from quarterbook.sources import exports
 from quarterbook.sources.inputs import read_input, read_inputs
@@ -47,6 +50,14 @@ EXPORT_REGISTRY_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY cnpj ORDER BY src_order) = 1"""
 
 
+def publish_company_directory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, missing_tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """Export the published registries as one directory for spreadsheets, with placeholders read as missing."""
+    pages, registry_files = read_inputs(spark, data_dir, "listing_pages", "registry_files")
+    return etl.export_directory(pages, registry_files, Store(spark, out_dir), missing_tokens)
+
+
 def enrich_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every consolidated expense with its company's registration, type and state."""
     return etl.export_enriched(*read_inputs(spark, data_dir, *_STAGED), Store(spark, out_dir))

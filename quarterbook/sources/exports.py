@@ -55,6 +55,11 @@ def as_text(export: Table) -> Table:
     return replace(export, columns=dict.fromkeys(export.columns, "string"))
 
 
+def with_byte_order_mark(export: Table) -> Table:
+    """The same export with a byte order mark before each part's header, without which spreadsheets garble accents."""
+    return replace(export, header=("\N{BYTE ORDER MARK}" + export.header[0], *export.header[1:]))
+
+
 _EXPENSE_COLUMNS = {
     "cnpj": ("CNPJ", "string"),
     "razao_social": ("RazaoSocial", "string"),
@@ -70,6 +75,7 @@ CONSOLIDATED_GZIP = replace(
 REGISTRY = _csv_export(
     "registry", {name: (name, "string") for name in ("cnpj", "registro_ans", "razao_social", "modalidade", "uf")}
 )
+DIRECTORY = with_byte_order_mark(replace(REGISTRY, name="directory"))
 ENRICHED = as_text(
     _csv_export(
         "enriched",
