@@ -16,6 +16,7 @@ from quarterbook.errors import MissingInputError, QuarterbookError
 from quarterbook.jobs import etl, fetch, ingest, sql_scripts, warehouse
 from quarterbook.operators import discovery, paging
 from quarterbook.operators.ledger import LineRules
+from quarterbook.operators.registry import CODE_POINTS, MISSING_TOKENS, PORTUGUESE
 from quarterbook.session import build_session
 from quarterbook.sources import exports, landed
 from quarterbook.sources.store import Store
@@ -49,7 +50,8 @@ def _etl(spark: SparkSession, arguments: Arguments) -> None:
     if any(mirrored) and not all(mirrored):
         raise MissingInputError("a mirror needs both --filings and --registry")
     inputs = landed.read_mirror(spark, *mirrored) if all(mirrored) else fetch.fetched(store)
-    etl.run_etl(*inputs, store, arguments.quarters, LineRules(decimal_comma=arguments.decimal_comma))
+    rules, tokens = LineRules(decimal_comma=arguments.decimal_comma), MISSING_TOKENS if arguments.placeholders else ()
+    etl.run_etl(*inputs, store, arguments.quarters, rules, tokens, arguments.byte_order_mark)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -82,7 +84,8 @@ def _status(spark: SparkSession, arguments: Arguments) -> None:
 def _search(spark: SparkSession, arguments: Arguments) -> None:
     """Print one page of the registry, filtered by name, tax ID or state."""
     companies, _ = _warehouse_tables(spark, arguments)
-    _print_document(paging.registry_page(companies, arguments.term, arguments.uf, arguments.page, arguments.size))
+    page = (arguments.page, arguments.size, PORTUGUESE if arguments.dictionary_order else CODE_POINTS)
+    _print_document(paging.registry_page(companies, arguments.term, arguments.uf, *page))
 
 
 def _company(spark: SparkSession, arguments: Arguments) -> None:
@@ -103,11 +106,11 @@ def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a SQL script against companies, expenses and aggregates."""
-    release = Store(spark, arguments.store).current()
-    aggregates = release.read(warehouse.AGGREGATES) if release.has(warehouse.AGGREGATES) else None
+    """Run a SQL script against companies, expenses and aggregates, and deliver each result under its number."""
+    aggregates = warehouse.current_aggregates(Store(spark, arguments.store).current())
     sql_scripts.register_views(*_warehouse_tables(spark, arguments), aggregates)
-    _deliver(sql_scripts.run_script(spark, arguments.script.read_text("utf-8-sig")), arguments)
+    for number, result in enumerate(sql_scripts.run_script(spark, arguments.script.read_text("utf-8-sig")), 1):
+        _deliver(result, arguments.save and f"{arguments.save}/{number}")
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -116,7 +119,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
     if arguments.store and "out_dir" not in inspect.signature(query).parameters:
         raise QuarterbookError(f"{arguments.name} publishes nothing; keep its result with --save")
     options = {"out_dir": arguments.store} if arguments.store else {}
-    _deliver(query(spark, arguments.data, **options), arguments)
+    _deliver(query(spark, arguments.data, **options), arguments.save)
 
 
 def _warehouse_tables(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, DataFrame]:
@@ -133,9 +136,9 @@ def _print_document(answer: DataFrame) -> None:
     print(document[0])
 
 
-def _deliver(result: DataFrame, arguments: Arguments) -> None:
-    if arguments.save:
-        result.write.parquet(arguments.save)
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)
 
@@ -160,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     etl_command.add_argument("--filings", help="mirror of the folder that holds the year folders")
     etl_command.add_argument("--registry", help="mirror of the registry folder")
     etl_command.add_argument("--decimal-comma", action="store_true", help="also accept amounts like 1.234,56")
+    etl_command.add_argument("--placeholders", action="store_true", help="read registry values like N/A as missing")
+    etl_command.add_argument("--byte-order-mark", action="store_true", help="mark exports as UTF-8 for spreadsheets")
 
     command("ingest", _ingest).add_argument("archives", help="folder of ZIP files")
 
@@ -174,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     search, company, history = command("search", _search), command("company", _company), command("history", _history)
     search.add_argument("term", nargs="?", help="part of a name or tax ID")
     search.add_argument("--uf", help="state")
+    search.add_argument("--dictionary-order", action="store_true", help="sort names regardless of case and accents")
     for by_company in (company, history):
         by_company.add_argument("cnpj", help="tax ID, with or without punctuation")
     for paged in (search, history):

@@ -1,14 +1,19 @@
-"""Analysts' own SQL scripts, run by Spark SQL against the warehouse's tables."""
+"""Analysts' own SQL scripts, run by Spark SQL against the warehouse's tables.
+
+Scripts are written as for PostgreSQL: double quotes enclose names, and a backslash in single quotes is a backslash.
+"""
 
 import re
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.errors import MissingInputError
-from quarterbook.functions import moments
-from quarterbook.jobs.warehouse import AGGREGATES
-from quarterbook.operators import aggregates
+from quarterbook.errors import MissingInputError, ScriptError
+from quarterbook.frames import union_all
+from quarterbook.jobs.warehouse import derived_aggregates, without_moments
+from quarterbook.operators.ranking import with_row_number
+from quarterbook.scratch import checkpoint
 
 # The names by which scripts address each table: ours, and the Portuguese one of older scripts.
 VIEW_NAMES = {
@@ -21,38 +26,76 @@ VIEW_NAMES = {
 _UNSIZED_NUMERIC = "::decimal(38,10)"
 _LEXEME = re.compile(
     r"""(?P<remark>--[^\n]*|/\*(?!\+).*?\*/|^[ \t]*\\echo\b[^\n]*)
-      |(?P<end>;)
       |(?P<numeric>::\s*numeric\b(?!\s*\())
-      |'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|.""",
+      |"(?P<name>(?:[^"]|"")+)"
+      |\be(?P<escaped>'(?:[^'\\]|''|\\.)*')
+      |(?P<text>'(?:[^']|'')*')
+      |`[^`]*`|.""",
     re.DOTALL | re.IGNORECASE | re.MULTILINE | re.VERBOSE,
 )
 
 
-def register_views(companies: DataFrame, expenses: DataFrame, stored_aggregates: DataFrame | None = None) -> None:
+def register_views(companies: DataFrame, expenses: DataFrame, aggregates: DataFrame | None = None) -> None:
     """Make the three tables temporary views of their session. Aggregates that are not given are derived lazily."""
-    if stored_aggregates is None:
-        derived = aggregates.with_statistics(aggregates.group_moments(expenses, companies))
-        stored_aggregates = AGGREGATES.conform(derived.withColumn("created_at", F.current_timestamp()))
-    tables = {"companies": companies, "expenses": expenses, "aggregates": stored_aggregates.drop(moments.SQUARES)}
+    if aggregates is None:
+        aggregates = derived_aggregates(expenses, companies)
+    tables = {"companies": companies, "expenses": expenses, "aggregates": without_moments(aggregates)}
     for table, rows in tables.items():
         for name in VIEW_NAMES[table]:
             rows.createOrReplaceTempView(name)
 
 
 def statements(script: str) -> list[str]:
-    """The script cut at its semicolons, without comments and ``\\echo`` lines. Quoted text is left alone."""
+    """The script cut at the semicolons outside its quotes and comments, in Spark's spelling and without ``\\echo``."""
     pieces: list[list[str]] = [[]]
     for lexeme in _LEXEME.finditer(script):
-        if lexeme["end"]:
+        if lexeme[0] == ";":
             pieces.append([])
         else:
-            pieces[-1].append(" " if lexeme["remark"] else _UNSIZED_NUMERIC if lexeme["numeric"] else lexeme[0])
+            pieces[-1].append(_for_spark(lexeme))
     return [statement for parts in pieces if (statement := "".join(parts).strip())]
 
 
-def run_script(spark: SparkSession, script: str) -> DataFrame:
-    """Run the statements in order, and return the last one's result, which stays distributed."""
-    results = [spark.sql(statement) for statement in statements(script)]
+def run_script(spark: SparkSession, script: str) -> list[DataFrame]:
+    """Run the statements in order, and return the result of each that has one. Results stay distributed.
+
+    Each is computed before the next statement starts. A failure raises ``ScriptError``, which names its statement.
+    """
+    results = []
+    for number, statement in enumerate(statements(script), 1):
+        try:
+            if (result := spark.sql(statement)).columns:
+                results.append(checkpoint(result))
+        except PySparkException as error:
+            raise ScriptError(f"statement {number} failed: {statement}\n{error}") from error
     if not results:
-        raise MissingInputError("the script holds no statement")
-    return results[-1]
+        raise MissingInputError("the script gives no result")
+    return results
+
+
+def as_report(results: list[DataFrame]) -> DataFrame:
+    """The rows of all results in one table: ``result_no``, ``row_no``, ``header`` and the ``fields`` as text."""
+
+    def as_text(number: int, result: DataFrame) -> DataFrame:
+        # Columns are taken by position, since a result may have two of one name.
+        places = [f"column_{place}" for place in range(len(result.columns))]
+        fields = result.toDF(*places).select(F.array(*(F.col(name).cast("string") for name in places)).alias("fields"))
+        labels = {"result_no": F.lit(number), "header": F.lit(result.columns)}
+        return with_row_number(fields, "row_no").withColumns(labels).select("result_no", "row_no", "header", "fields")
+
+    return union_all(*(as_text(number, result) for number, result in enumerate(results, 1)))
+
+
+def _for_spark(lexeme: re.Match) -> str:
+    match lexeme.lastgroup:
+        case "remark":
+            return " "
+        case "numeric":
+            return _UNSIZED_NUMERIC
+        case "name":
+            return "`" + lexeme["name"].replace('""', '"').replace("`", "``") + "`"
+        case "escaped":
+            return lexeme["escaped"]
+        case "text":
+            return lexeme["text"].replace("\\", "\\\\")
+    return lexeme[0]

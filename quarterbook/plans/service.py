@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import sql_scripts, warehouse
 from quarterbook.operators import companies, dashboard, paging, search
+from quarterbook.plans import rankings, states
 from quarterbook.plans import sql_terms as sql
 from quarterbook.sources.inputs import read_input, read_inputs
 from quarterbook.sources.store import Store
@@ -134,7 +135,7 @@ STATE_LEADERS_SCRIPT = """
 def run_sql_script(spark: SparkSession, data_dir: str, script: str = STATE_LEADERS_SCRIPT) -> DataFrame:
     """Run a SQL script against the views ``companies``, ``expenses`` and ``aggregates``; returns its last result."""
     sql_scripts.register_views(*read_inputs(spark, data_dir, "companies", "expenses"))
-    return sql_scripts.run_script(spark, script)
+    return sql_scripts.run_script(spark, script)[-1]
 
 
 RUN_SQL_SCRIPT_SQL = f"""
@@ -144,3 +145,73 @@ RUN_SQL_SCRIPT_SQL = f"""
     FROM ({sql.LOCATED_EXPENSES}) WHERE uf IS NOT NULL GROUP BY uf, razao_social
     QUALIFY row_number() OVER (PARTITION BY uf ORDER BY total_despesas DESC, razao_social) = 1
         AND state_newest_year IS NOT NULL"""
+
+
+STANDING_ANALYSES_SCRIPT = """
+    -- The load check; then the three standing analyses.
+    SELECT "tabela", "registros"
+    FROM (SELECT 1 AS "step", 'companies' AS "tabela", count(*) AS "registros" FROM companies
+          UNION ALL SELECT 2, 'expenses', count(*) FROM expenses
+          UNION ALL SELECT 3, 'aggregates', count(*) FROM aggregates)
+    ORDER BY "step";
+
+    -- The five companies that grew most from their own first quarter to their own last.
+    SELECT *, round(("despesa_final" - "despesa_inicial") * 100 / "despesa_inicial", 2) AS "crescimento_percentual"
+    FROM (SELECT max("razao_social") AS "razao_social", "cnpj",
+                 min_by("valor_despesas", ("ano", "trimestre")) AS "despesa_inicial",
+                 max_by("valor_despesas", ("ano", "trimestre")) AS "despesa_final"
+          FROM expenses GROUP BY "cnpj" HAVING count(*) > 1)
+    WHERE least("despesa_inicial", "despesa_final") > 0
+    ORDER BY "crescimento_percentual" DESC, "cnpj" LIMIT 5;
+
+    -- The five states with the highest expenses. Each company is totalled before it meets its state.
+    SELECT "uf", sum("amount") AS "total_despesas", round(sum("amount") / sum("quarters"), 2) AS "media_por_operadora",
+           count(*) AS "num_operadoras", sum("quarters") AS "num_registros_trimestrais"
+    FROM (SELECT "cnpj", sum("valor_despesas")::numeric(18,2) AS "amount", count(*) AS "quarters"
+          FROM expenses GROUP BY "cnpj")
+    JOIN companies USING ("cnpj")
+    WHERE "uf" IS NOT NULL GROUP BY "uf"
+    ORDER BY "total_despesas" DESC, "uf" LIMIT 5;
+
+    -- Companies above the overall mean in two quarters or more. Multiplying out keeps the comparison exact.
+    WITH whole AS (SELECT sum("valor_despesas") AS "amount", count(*) AS "quarters" FROM expenses)
+    SELECT count(*) AS "total_operadoras",
+           (SELECT round("amount" / nullif("quarters", 0), 2) FROM whole) AS "media_geral_despesas"
+    FROM (SELECT "cnpj" FROM expenses
+          WHERE "valor_despesas" * (SELECT "quarters" FROM whole) > (SELECT "amount" FROM whole)
+          GROUP BY "cnpj", "razao_social" HAVING count(*) > 1);"""
+
+
+def analysis_script_report(spark: SparkSession, data_dir: str, script: str = STANDING_ANALYSES_SCRIPT) -> DataFrame:
+    """Every row of every result of a SQL script, as text. By default: the load check and the standing analyses."""
+    sql_scripts.register_views(*read_inputs(spark, data_dir, "companies", "expenses"))
+    return sql_scripts.as_report(sql_scripts.run_script(spark, script))
+
+
+def _reported_sql(number: int, result: str, header: str) -> str:
+    fields = ", ".join(f"{name}::TEXT" for name in header.split())
+    return f"""
+    SELECT {number} AS result_no, pos::BIGINT AS row_no, {header.split()} AS header, [{fields}] AS fields
+    FROM ({result})"""
+
+
+_TABLE_COUNTS_SQL = f"""
+    SELECT 1 AS pos, 'companies' AS tabela, count(*) AS registros FROM companies
+    UNION ALL SELECT 2, 'expenses', count(*) FROM expenses
+    UNION ALL SELECT 3, 'aggregates', count(DISTINCT (razao_social, uf)) FROM ({sql.LOCATED_EXPENSES})"""
+
+ANALYSIS_SCRIPT_REPORT_SQL = " UNION ALL ".join(
+    _reported_sql(number, *result)
+    for number, result in enumerate(
+        [
+            (_TABLE_COUNTS_SQL, "tabela registros"),
+            (rankings.TOP_GROWTH_SQL, "razao_social cnpj despesa_inicial despesa_final crescimento_percentual"),
+            (
+                states.STATE_DISTRIBUTION_SQL,
+                "uf total_despesas media_por_operadora num_operadoras num_registros_trimestrais",
+            ),
+            (f"SELECT 1 AS pos, * FROM ({rankings.ABOVE_AVERAGE_COUNT_SQL})", "total_operadoras media_geral_despesas"),
+        ],
+        start=1,
+    )
+)

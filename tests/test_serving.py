@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from quarterbook import cli
-from quarterbook.errors import InvalidPageError
+from quarterbook.errors import InvalidPageError, ScriptError
 from quarterbook.frames import is_small
 from quarterbook.jobs import sql_scripts
 from quarterbook.operators import dashboard, paging
+from quarterbook.operators.registry import PORTUGUESE
 from quarterbook.plans import service
 from quarterbook.sources import database
 from quarterbook.sources.inputs import read_input, read_inputs
 from tests import odd_rows
-from tests.builders import archive, cnpj, frame, listing, numbered
+from tests.builders import archive, cnpj, company_rows, frame, listing, numbered
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -94,6 +95,40 @@ def test_a_postgresql_style_script_keeps_its_cents(spark, odd_dir):
     assert rows_of(service.run_sql_script(spark, odd_dir, script)) == [(Decimal("0.01"), 0, "SP")]
 
 
+def test_double_quotes_enclose_names_and_single_quotes_plain_text(spark, odd_dir, tables):
+    by_state = service.run_sql_script(spark, odd_dir, 'SELECT "uf", count(*) FROM operadoras_cadastro GROUP BY "uf"')
+    assert rows_of(by_state) == rows_of(tables[0].groupBy("uf").count())
+    (quoted,) = sql_scripts.run_script(spark, r"""SELECT 'a\' AS "it's; ""x"" `y`", 'it''s; "b"' AS b, E'\t\'' AS c""")
+    assert quoted.first().asDict() == {'it\'s; "x" `y`': "a\\", "b": 'it\'s; "b"', "c": "\t'"}
+
+
+def test_every_result_is_reported_in_order_also_an_empty_one(spark, odd_dir, as_on_a_cluster):
+    script = """
+        CREATE OR REPLACE TEMP VIEW numbers AS SELECT id FROM range(100);
+        SELECT id, NULL AS id FROM numbers ORDER BY 1 DESC;
+        SELECT id FROM numbers WHERE false;
+        SELECT 'twice' AS "a;b" FROM range(2)"""
+    descending = [(1, 100 - number, ("id", "id"), (str(number), None)) for number in reversed(range(100))]
+    repeated = [(3, row_no, ("a;b",), ("twice",)) for row_no in (1, 2)]
+    assert rows_of(service.analysis_script_report(spark, odd_dir, script)) == descending + repeated
+
+
+@pytest.mark.parametrize(
+    ("statement", "error"), [("SELECT nope", "UNRESOLVED_COLUMN"), ("SELECT 1 / id FROM range(1)", "DIVIDE_BY_ZERO")]
+)
+def test_a_failing_statement_is_named_with_its_error(spark, statement, error):
+    with pytest.raises(ScriptError, match=f"(?s)statement 2 failed: SELECT.*{error}"):
+        sql_scripts.run_script(spark, f"SELECT 1; {statement}; SELECT 3")
+
+
+def test_a_single_search_in_dictionary_order(spark):
+    companies = frame(
+        spark, "companies", company_rows((1, "Zeta", None), (2, "éter", None), (3, "Eter", None), (4, "alfa", None))
+    )
+    assert rows_of(paging.registry_page(companies), "data.id") == [((3, 1, 4, 2),)]
+    assert rows_of(paging.registry_page(companies, page_size=3, collation=PORTUGUESE), "data.id") == [((4, 2, 3),)]
+
+
 def test_a_database_copy_is_exact_replaces_itself_and_is_read_in_ranges(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(database, "_ROWS_PER_CONNECTION", 5)
     target = database.Database.in_process("ranges")
