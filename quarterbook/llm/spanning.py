@@ -46,8 +46,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, linker: Linker, size
     tiles = dealt.groupBy("group", "block", F.expr("IF(n_blocks > 1, leader, NULL) AS leader")).agg(_packed())
     found = save(_forests(tiles.withColumn("n_first", F.lit(0)), linker).distinct(), "forests")
 
-    of_large_groups = found.where("in_core IS NOT NULL").select("group", "in_core", "node")
-    if not of_large_groups.isEmpty():
+    if not found.where("NOT in_core").isEmpty():
+        of_large_groups = found.where("in_core IS NOT NULL").select("group", "in_core", "node").distinct()
         found = found.unionByName(_forests(_tiles_of_the_rest(of_large_groups, payloads, size), linker))
     return found.where("node != other").select("node", "other").distinct()
 
