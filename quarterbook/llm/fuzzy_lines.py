@@ -10,7 +10,6 @@ Just the members that then lie outside their bucket's largest group are compared
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +19,12 @@ from quarterbook.frames import compute_once, union_all
 from quarterbook.llm.expressions import let
 from quarterbook.llm.tables import save, with_facts
 from quarterbook.operators.graphs import connected_components
-from quarterbook.operators.keys import lookup
+from quarterbook.operators.keys import likely_among, lookup
 
 BITS = 64
 
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
-_SPARE_KEY_BITS = 3
+_SPARE_KEY_BITS, _WORDS_PER_ROW = 3, 8
 
 
 @dataclass(frozen=True)
@@ -65,8 +64,10 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
     """
     texts = docs.select("doc_id", "text")
     nodes = save(_distinct_lines(texts), "lines")
-    groups = nodes.join(_group_labels(nodes, texts, fuzziness), "node", "left")
-    kept = groups.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    labels = save(_group_labels(nodes, texts, fuzziness), "line-groups")
+    grouped = likely_among(nodes, labels, ["node"]).join(labels, "node")
+    winners = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    kept = nodes.join(labels, "node", "left_anti").select("first").union(winners.select("first"))
     per_doc = kept.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.version", "first.line_no")).alias("kept"))
 
     def rewritten(lines: Column, numbers: Column) -> Column:
@@ -92,34 +93,41 @@ def simhash(rows: DataFrame) -> DataFrame:
     """Replace the array ``words`` by its ``fingerprint``. The other columns identify a row; one without words goes.
 
     Each distinct word votes on every bit with its length, so the short words that all lines have count little.
-    One sum counts the votes for two bits, in its lower and its upper half.
+    Updating a sum costs far more than a vote. So one sum counts for two bits, in its lower and its upper half,
+    and a row brings it the votes of several words.
     """
-    half, others = BITS // 2, [name for name in rows.columns if name != "words"]
-    exploded = rows.select(*others, F.explode(F.array_distinct("words")).alias("word"))
-    votes = exploded.select(*others, F.xxhash64("word").alias("hash"), F.octet_length("word").alias("weight"))
-    sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(2**half + 1) * F.col("weight")) for bit in range(half)]
-    counted = votes.groupBy(*others).agg(F.array(*sums).alias("ayes"), F.sum("weight").alias("all"))
+    half, places, others = BITS // 2, range(_WORDS_PER_ROW), [name for name in rows.columns if name != "words"]
+    both_halves = f"{2**half + 1}L"
+    distinct = compute_once(rows, words=F.array_distinct("words")).where("size(words) > 0")
+    some_words = distinct.withColumn("at", F.expr(f"explode(sequence(0, size(words) - 1, {_WORDS_PER_ROW}))"))
+    voters = some_words.selectExpr(
+        *others,
+        *(f"xxhash64(get(words, at + {place})) AS hash_{place}" for place in places),
+        *(f"bigint(coalesce(octet_length(get(words, at + {place})), 0)) AS weight_{place}" for place in places),
+    )
 
-    def majority(bit: int) -> Column:
-        ayes = F.shiftright(F.col("ayes")[bit % half], bit - bit % half).bitwiseAND(2**half - 1)
-        return F.shiftleft((ayes * 2 > F.col("all")).cast("bigint"), bit)
+    def summed(vote: str, name: str) -> Column:
+        return F.expr(f"coalesce(sum({' + '.join(vote.format(place) for place in places)}), 0) AS {name}")
 
-    return counted.select(*others, reduce(lambda low, high: low.bitwiseOR(high), map(majority, range(BITS))).alias("fingerprint"))
+    ayes = (summed(f"((hash_{{0}} >> {bit}) & {both_halves}) * weight_{{0}}", f"ayes_{bit}") for bit in range(half))
+    counted = voters.groupBy(*others).agg(summed("weight_{0}", "votes"), *ayes)
+    # With this head start, the ayes in either half reach its bit 30 exactly if they are a majority.
+    raised = counted.withColumn("start", F.expr(f"({2**30 - 1} - votes div 2) * {both_halves}"))
+    bits = (f"((((ayes_{bit} + start) >> 30) & {both_halves}) << {bit})" for bit in range(half))
+    return raised.selectExpr(*others, f"{' | '.join(bits)} AS fingerprint")
 
 
-def edit_similar(words: Column, others: Column, min_percent: int) -> Column:
-    """Whether two arrays of words have that edit similarity.
+def spelled(words: Column) -> Column:
+    """A string with one character per word, for Spark's edit distance. Two words share one once in a million."""
+    points = F.transform(words, lambda word: F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), 2**20)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
 
-    Spark measures the edit distance of strings, so each word is first spelled as a character of its own.
-    """
-
-    def spelled(line: Column) -> Column:
-        points = F.transform(line, lambda word: F.lpad(F.hex(0x10000 + F.array_position(words, word) % 2**20), 8, "0"))
-        return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
 
-    allowed = F.floor(F.greatest(F.size(words), F.size(others)).cast("bigint") * (100 - min_percent) / 100).cast("int")
-    distance = F.call_function("levenshtein", spelled(words), spelled(others), allowed)
-    return (F.abs(F.size(words) - F.size(others)) <= allowed) & (distance >= 0)
+def edit_similar(line: Column, other: Column, min_percent: int) -> Column:
+    """Whether two :func:`spelled` lines have that edit similarity. A low limit is cheaper to test, and mostly enough."""
+    allowed = F.floor(F.greatest(F.length(line), F.length(other)).cast("bigint") * (100 - min_percent) / 100)
+    few, all_ = (F.call_function("levenshtein", line, other, limit.cast("int")) >= 0 for limit in (allowed / 8, allowed))
+    return few | all_
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -140,19 +148,21 @@ def _group_labels(nodes: DataFrame, texts: DataFrame, fuzziness: Fuzziness) -> D
     """The ``component`` of each ``node`` that has a verified link."""
     members = _shared_buckets(nodes, fuzziness)
     is_close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print"))) <= fuzziness.max_bits
-    as_other = ["key", "node AS other", "fingerprint AS other_print"]
 
-    with_leader = lookup(members.where("node != leader"), members.where("node = leader").selectExpr(*as_other), ["key"])
-    stars = save(with_leader.where(is_close).select("node", "other").distinct(), "line-pairs")
-    crowd = members.where("n > 2 AND node != leader")
+    leaders = members.groupBy("key").agg(F.min("node").alias("other"), F.min_by("fingerprint", "node").alias("other_print"))
+    followers = save(lookup(members, leaders, ["key"]).where("node != other"), "followers")
+    stars = save(followers.where(is_close).select("node", "other").distinct(), "line-pairs")
+    crowd = followers.where("n > 2").select("key", "node", "fingerprint")
     wanted = union_all(stars.select("node"), stars.selectExpr("other AS node"), crowd.select("node"))
     words = _fetch_words(nodes.join(wanted.distinct(), "node"), texts)
     labels = save(connected_components(_verified(stars, words, fuzziness)), "line-groups")
 
     crowd = save(crowd.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "crowd")
     largest = crowd.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component")).alias("top"))
-    crowd = lookup(crowd, largest, ["key"]).withColumn("in_core", F.expr("component = top.component"))
-    rest = crowd.where("NOT in_core").selectExpr(*as_other, "component AS other_component")
+    crowd = save(lookup(crowd, largest, ["key"]).selectExpr(*crowd.columns, "component = top.component AS in_core"), "crowd")
+    rest = crowd.where("NOT in_core").selectExpr(
+        "key", "node AS other", "fingerprint AS other_print", "component AS other_component"
+    )
     apart = lookup(crowd, rest, ["key"], "inner").where(F.expr("in_core OR component < other_component") & is_close)
     late = _verified(apart.select("node", "other", "component", "other_component").distinct(), words, fuzziness)
     merged = connected_components(late.selectExpr("component AS node", "other_component AS other").distinct())
@@ -163,25 +173,26 @@ def _group_labels(nodes: DataFrame, texts: DataFrame, fuzziness: Fuzziness) -> D
 
 
 def _shared_buckets(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """The members of every ``key`` that ``n`` nodes have, where that is more than one."""
+    """The members of every ``key`` that ``n`` nodes have, but for a single one and for two that are far apart."""
     masked = [F.col("fingerprint").bitwiseAND(mask) for mask in fuzziness.key_masks(nodes.count())]
     keys = nodes.select("node", "fingerprint", F.explode(F.array(*masked)).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return save(lookup(keys, save(shared, "shared-keys"), ["key"]).where("n IS NOT NULL"), "buckets")
+    counted = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_count(F.bit_xor("fingerprint")).alias("distance"))
+    shared = save(counted.where(f"n > 2 OR n = 2 AND distance <= {fuzziness.max_bits}").drop("distance"), "shared-keys")
+    return save(lookup(likely_among(keys, shared, ["key"]), shared, ["key"], "inner"), "buckets")
 
 
 def _fetch_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The hashed ``words`` of the nodes, read again from their first occurrence."""
+    """The :func:`spelled` ``words`` of the nodes, read again from their first occurrence."""
     places = F.collect_list(F.struct("first.version", "first.line_no", "node")).alias("places")
 
     def picked(lines: Column) -> Column:
         def pick(place: Column) -> Column:
-            words = F.transform(line_words(lines[place["line_no"]]), lambda word: F.xxhash64(word))
-            return F.struct(place["node"].alias("node"), words.alias("words"))
+            return F.struct(place["node"].alias("node"), spelled(line_words(lines[place["line_no"]])).alias("words"))
 
         return F.transform(_of_version(F.col("places"), F.col("doc.text")), pick)
 
-    paired = with_facts(texts, save(nodes.groupBy("first.doc_id").agg(places), "places")).where("places IS NOT NULL")
+    wanted = save(nodes.groupBy("first.doc_id").agg(places), "places")
+    paired = with_facts(likely_among(texts, wanted, ["doc_id"]), wanted).where("places IS NOT NULL")
     return save(paired.select(F.inline(let(F.split("doc.text", "\n"), picked))).dropDuplicates(["node"]), "line-words")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm import queries
-from quarterbook.llm.fuzzy_lines import Fuzziness, dedup_lines, edit_similar, simhash
+from quarterbook.llm.fuzzy_lines import Fuzziness, dedup_lines, edit_similar, simhash, spelled
 from quarterbook.llm.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
@@ -87,7 +87,7 @@ def test_edit_similarity_counts_words(spark):
     rng = random.Random(3)
     pairs = [tuple(rng.choices("abc", k=rng.randint(1, 9)) for _ in range(2)) for _ in range(300)]
     frame = spark.createDataFrame(pairs, "a array<string>, b array<string>")
-    verdicts = frame.select(edit_similar(F.col("a"), F.col("b"), 60)).collect()
+    verdicts = frame.select(edit_similar(spelled(F.col("a")), spelled(F.col("b")), 60)).collect()
     assert [verdict for (verdict,) in verdicts] == [is_similar(*pair, 60) for pair in pairs]
 
 
