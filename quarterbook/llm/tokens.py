@@ -1,7 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from quarterbook.llm.batches import list_column, offsets_of, ranges, text_slices
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS, _WORDS_PER_CALL = 2**21, 512
+_REMEMBERED_WORDS, _WORDS_PER_CALL, _TEXT_BYTES_AT_ONCE = 1_500_000, 256, 3 * 2**20
 
 
 def tokenize(
@@ -27,49 +26,56 @@ def tokenize(
     cut, into full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit integers. The tokenizer's JSON
     file is read where this is called, so executors need no copy.
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. A task then encodes each
+    Set ``by_word`` for a tokenizer that drops white space and never merges across it. A worker then encodes each
     distinct word only once, which gives the same ids several times faster.
 
     A null or empty text is the end id alone. Every row is a document, also with a null or repeated ``doc_id``.
     Other columns are ignored, and an empty table has no pieces.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and so also the encoder that its first task puts there.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_slices(batches):
-            encoder = encoder or _Encoder(Tokenizer.from_str(definition.value))
-            ids, offsets = (encoder.by_word if by_word else encoder.whole)(batch["text"])
-            ended = np.insert(ids, offsets[1:], end_id)
-            yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, max_length)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(Tokenizer.from_str(shared.value["definition"]))
+        encoder = shared.value["encoder"]
+        for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+            ids = (encoder.by_word if by_word else encoder.whole)(batch["text"])
+            lengths = ids.value_lengths().to_numpy().astype(np.int64)
+            ended = np.insert(ids.flatten().to_numpy(), lengths.cumsum(), end_id)
+            yield _pieces(batch["doc_id"], ended, lengths + 1, max_length)
+            # Arrow would hold on to several times the memory that is in use.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(cut, _PIECES)
 
 
 class _Encoder:
-    """Turns texts into all their ids in a row, and the offsets at which each text's ids start and end."""
+    """Turns a column of texts into a column of lists of ids."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def whole(self, texts: pa.Array) -> pa.Array:
         encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(encoded), _ID), offsets_of([len(ids) for ids in encoded])
+        return pa.array(encoded, pa.list_(pa.uint32()))
 
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
         per_word = self._ids_of(words.dictionary).take(words.indices)
-        return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64)
+        return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """A list of ids for each of the distinct words."""
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+            # The words that were met first are the frequent ones.
+            self._words, self._ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
         among_words = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         place = np.full(len(words), -1)
         place[among_words[among_words >= 0]] = np.flatnonzero(among_words >= 0)
@@ -80,13 +86,11 @@ class _Encoder:
         return self._ids.take(place)
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return list_column(np.array(encoding.ids, _ID), lengths)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
     n_pieces = -(-doc_lengths // max_length)
