@@ -7,8 +7,6 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarterbook.sources.inputs import SCHEMAS
-
 
 def plain(value):
     """Rows, structs and arrays as nested tuples."""
@@ -33,10 +31,9 @@ def assert_same_rows(frame: DataFrame, expected) -> None:
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that DuckDB gives for the statement."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         expected = database.sql(statement).to_arrow_table()
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(frame, expected.to_pylist())
