@@ -102,6 +102,7 @@ def _dominant_set(stock: _Stock, item: int, room: int) -> tuple[int, ...] | None
     if third := stock.largest(room - second, item, second):
         return None if stock.fit(2, third, room, item) else (item, second, third)
     for shorter in stock.lengths[: bisect_right(stock.lengths, room // 2)]:
-        if stock.counts[shorter] > (shorter == item) and shorter + stock.largest(room - shorter, item, shorter) > second:
+        is_there = stock.counts[shorter] > (shorter == item)
+        if is_there and shorter + stock.largest(room - shorter, item, shorter) > second:
             return None
     return item, second

@@ -58,7 +58,8 @@ def find_groups(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     found = save(tiles.groupBy("width", "pair").applyInArrow(lambda tile: _link_shards(tile, search), schema), "links")
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    labelled = nodes.join(counts.join(smallest_reachable(found.select("node", "other").distinct()), "node"), "node", "left")
+    labels = smallest_reachable(found.select("node", "other").distinct())
+    labelled = nodes.join(counts.join(labels, "node"), "node", "left")
     linked = labelled.where("copies > 1 OR n_links > 0").selectExpr(
         "embedding", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, node) AS component_id"
     )

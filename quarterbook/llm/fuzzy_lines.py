@@ -19,7 +19,7 @@ from quarterbook.frames import compute_once, union_all
 from quarterbook.llm.expressions import let
 from quarterbook.llm.tables import save, with_facts
 from quarterbook.operators.graphs import connected_components
-from quarterbook.operators.keys import likely_among, lookup
+from quarterbook.operators.keys import among, likely_among, lookup
 
 BITS = 64
 
@@ -124,10 +124,14 @@ def spelled(words: Column) -> Column:
 
 
 def edit_similar(line: Column, other: Column, min_percent: int) -> Column:
-    """Whether two :func:`spelled` lines have that edit similarity. A low limit is cheaper to test, and mostly enough."""
+    """Whether two :func:`spelled` lines have that edit similarity."""
+
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", line, other, edits.cast("int")) >= 0
+
     allowed = F.floor(F.greatest(F.length(line), F.length(other)).cast("bigint") * (100 - min_percent) / 100)
-    few, all_ = (F.call_function("levenshtein", line, other, limit.cast("int")) >= 0 for limit in (allowed / 8, allowed))
-    return few | all_
+    # A low limit is far cheaper to test, and settles most candidates.
+    return within(allowed / 8) | within(allowed)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -146,32 +150,44 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def _group_labels(nodes: DataFrame, texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The ``component`` of each ``node`` that has a verified link."""
-    members = _shared_buckets(nodes, fuzziness)
-    is_close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print"))) <= fuzziness.max_bits
-
-    leaders = members.groupBy("key").agg(F.min("node").alias("other"), F.min_by("fingerprint", "node").alias("other_print"))
-    followers = save(lookup(members, leaders, ["key"]).where("node != other"), "followers")
-    stars = save(followers.where(is_close).select("node", "other").distinct(), "line-pairs")
+    followers = _with_leaders(_shared_buckets(nodes, fuzziness))
+    stars = save(followers.where(_is_close(fuzziness)).select("node", "other").distinct(), "line-pairs")
     crowd = followers.where("n > 2").select("key", "node", "fingerprint")
     wanted = union_all(stars.select("node"), stars.selectExpr("other AS node"), crowd.select("node"))
-    words = _fetch_words(nodes.join(wanted.distinct(), "node"), texts)
+    words = _fetch_words(among(nodes, wanted.distinct(), ["node"]), texts)
     labels = save(connected_components(_verified(stars, words, fuzziness)), "line-groups")
 
-    crowd = save(crowd.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "crowd")
-    largest = crowd.groupBy("key", "component").count().groupBy("key").agg(F.max(F.struct("count", "component")).alias("top"))
-    crowd = save(lookup(crowd, largest, ["key"]).selectExpr(*crowd.columns, "component = top.component AS in_core"), "crowd")
-    rest = crowd.where("NOT in_core").selectExpr(
-        "key", "node AS other", "fingerprint AS other_print", "component AS other_component"
-    )
-    apart = lookup(crowd, rest, ["key"], "inner").where(F.expr("in_core OR component < other_component") & is_close)
-    late = _verified(apart.select("node", "other", "component", "other_component").distinct(), words, fuzziness)
+    late = _verified(_pairs_across_groups(crowd, labels, fuzziness), words, fuzziness)
     merged = connected_components(late.selectExpr("component AS node", "other_component AS other").distinct())
-
     # A line that had no link before is a component of its own name, and so gets its label from the second pass.
     relabelled = lookup(labels, merged.selectExpr("node AS component", "component AS merged"), ["component"])
     return relabelled.selectExpr("node", "coalesce(merged, component) AS component").union(merged).distinct()
 
 
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Each member of a bucket but its leader, with the leader as the ``other``."""
+    leader = [F.min("node").alias("other"), F.min_by("fingerprint", "node").alias("other_print")]
+    return save(lookup(members, members.groupBy("key").agg(*leader), ["key"]).where("node != other"), "followers")
+
+
+def _pairs_across_groups(crowd: DataFrame, labels: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """The close pairs of a bucket that are not connected yet. One of each lies outside the bucket's largest group."""
+    component = F.coalesce("component", "node")
+    labelled = save(crowd.join(labels, "node", "left").withColumn("component", component), "crowd")
+    sizes = labelled.groupBy("key", "component").count()
+    cores = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("core"))
+    divided = save(lookup(labelled, cores, ["key"]), "crowd")
+    rest = divided.where("component != core").selectExpr(
+        "key", "node AS other", "fingerprint AS other_print", "component AS other_component"
+    )
+    apart = lookup(divided, rest, ["key"], "inner").where("component = core OR component < other_component")
+    return apart.where(_is_close(fuzziness)).select("node", "other", "component", "other_component").distinct()
+
+
+def _is_close(fuzziness: Fuzziness) -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print"))) <= fuzziness.max_bits
+
+
 def _shared_buckets(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The members of every ``key`` that ``n`` nodes have, but for a single one and for two that are far apart."""
     masked = [F.col("fingerprint").bitwiseAND(mask) for mask in fuzziness.key_masks(nodes.count())]

@@ -66,7 +66,7 @@ class Scheme:
 
     @cached_property
     def chunks(self) -> list[np.ndarray]:
-        """The positions in so many chunks that, by pigeonhole, ``radius`` errors leave one with ``chunk_errors`` at most."""
+        """So many chunks of positions that, by pigeonhole, one has ``chunk_errors`` at most of ``radius`` errors."""
         return np.array_split(np.arange(self.n_hashes), self.radius // (self.chunk_errors + 1) + 1)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:

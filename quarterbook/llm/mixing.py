@@ -28,7 +28,7 @@ _STEPS_PER_SAVE = 12
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Naive Bayes over hashed words. ``weights`` has a ``log_p`` per domain for each of the ``WORD_BUCKETS`` at most."""
+    """Naive Bayes over hashed words. ``weights`` has ``WORD_BUCKETS`` rows at most, with a ``log_p`` per domain."""
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]

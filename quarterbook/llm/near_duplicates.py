@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.llm.batches import offsets_of, text_slices
 from quarterbook.llm.components import smallest_reachable
@@ -25,6 +26,8 @@ from quarterbook.llm.tables import save
 from quarterbook.operators.graphs import connected_components
 from quarterbook.operators.keys import lookup
 
+_SKETCHES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
+
 
 def find_groups(docs: DataFrame, scheme: Scheme = Scheme(), size: BlockSize = BlockSize()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -36,8 +39,7 @@ def find_groups(docs: DataFrame, scheme: Scheme = Scheme(), size: BlockSize = Bl
     Repeated rows get the same result. Only ``doc_id`` and ``text`` are read, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    schema = "doc_id bigint, n_shingles bigint, digest binary, signature binary"
-    sketches = save(texts.mapInArrow(partial(_sketch, scheme), schema), "signatures")
+    sketches = save(texts.mapInArrow(partial(_sketch, scheme), from_arrow_schema(_SKETCHES)), "signatures")
     by_set = sketches.where("digest IS NOT NULL").groupBy("digest", "signature")
     nodes = save(by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_docs")), "shingle-sets")
 
@@ -69,7 +71,7 @@ def _sketch(scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         alone = (sizes == 0) | batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
         digests = pa.array([hashlib.sha256(shingles).digest()[:16] for shingles in sets], pa.binary(), mask=alone)
         signatures = [scheme.signature(shingles).tobytes() for shingles in sets]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "signature": signatures})
+        yield pa.record_batch([batch["doc_id"], sizes, digests, signatures], schema=_SKETCHES)
 
 
 def _shared_buckets(nodes: DataFrame, scheme: Scheme, size: BlockSize) -> DataFrame:
@@ -100,7 +102,8 @@ def _confirmed_links(candidates: DataFrame, scheme: Scheme, size: BlockSize) ->
         F.max_by("node", F.struct("central", "node")).alias("leader"), size.needed().alias("n_blocks")
     )
     members = lookup(candidates.select("group", "node"), leaders, ["group"], salt_by=["node"])
-    return spanning_links(members, candidates.select("node", "payload", "n_bytes"), partial(_similar_sets, scheme), size)
+    payloads = candidates.select("node", "payload", "n_bytes")
+    return spanning_links(members, payloads, partial(_similar_sets, scheme), size)
 
 
 def _close_signatures(scheme: Scheme, signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:

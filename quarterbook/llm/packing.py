@@ -51,10 +51,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` with all its ``ids``, and its pieces' ``doc_ids`` and ``lengths`` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    gathered = packed.groupBy("sequence_id").agg(parts)
-    return gathered.select(
-        "sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
-    )
+    gathered = packed.groupBy("sequence_id").agg(parts).withColumn("ids", joined)
+    return gathered.selectExpr("sequence_id", "ids", "parts.doc_id AS doc_ids", "parts.length AS lengths")
 
 
 def _ranked_by_length(pieces: DataFrame, n_salts: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.expressions import interleave, let, total
+from quarterbook.llm.tables import with_fields_of
 
 ROUNDS = 10
 
@@ -130,7 +131,8 @@ def _card() -> Format:
         body = F.concat_ws("", value.substr(1, 1), digits.cast("array<string>"))
         return _in_layout(value, completed(body))
 
-    return Format("card", rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_AFTER}", read, write)
+    layouts = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")
+    return Format("card", f"(?:{'|'.join(layouts)}){_AFTER}", read, write)
 
 
 def _iban() -> Format:
@@ -162,8 +164,8 @@ def _social_security_number() -> Format:
 
     def read(value: Column) -> Column:
         area, group, serial = (_numbers(value)[at] for at in range(3))
-        places = F.array(_place(area - 1 - (area > 666).cast("int"), 898), _place(group - 1, 99), _place(serial - 1, 9999))
-        return F.when(area != 666, places)
+        areas_before = area - 1 - (area > 666).cast("int")
+        return F.when(area != 666, F.array(_place(areas_before, 898), _place(group - 1, 99), _place(serial - 1, 9999)))
 
     def write(_: Column, digits: Column) -> Column:
         area = digits[0] + 1 + (digits[0] >= 665).cast("int")
@@ -265,11 +267,7 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
         found = F.transform(matches, lambda match: _pseudonym(match, key, formats, inverse))
         return let(found, lambda found: rewritten(matches, found))
 
-    result = let(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(any_format), 0), rewrite)
-    # The generator keeps Spark from computing the result again for each of its fields.
-    paired = docs.select(F.struct("*").alias("doc"), F.explode_outer(F.array(result)).alias("new"))
-    merged = F.col("doc").withField("text", F.col("new.text")).withField("pseudonyms", F.col("new.pseudonyms"))
-    return paired.select(merged.alias("doc")).select("doc.*")
+    return with_fields_of(docs, let(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(any_format), 0), rewrite))
 
 
 def _pseudonym(match: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
@@ -284,7 +282,8 @@ def _pseudonym(match: Column, key: str, formats: Sequence[Format], inverse: bool
 
     def replacement(read: Column) -> Column:
         def written(digits: Column) -> Column:
-            return F.coalesce(*(F.when(read["format"] == at, form.write(match, digits)) for at, form in enumerate(formats)))
+            by_format = (F.when(read["format"] == at, form.write(match, digits)) for at, form in enumerate(formats))
+            return F.coalesce(*by_format)
 
         kind = F.lit([form.kind for form in formats])[read["format"]]
         value = let(feistel(read["places"], key, kind, inverse), written)

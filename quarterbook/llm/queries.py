@@ -39,7 +39,8 @@ PUBLIC_TRIAL_KEY = "public trial key"
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those that share 85% of their 3-word shingles, and whether it is the one kept."""
-    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), Scheme(shingle_words=3, min_percent=85))
+    scheme = Scheme(shingle_words=3, min_percent=85)
+    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), scheme)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,10 +62,11 @@ ARCHIVE_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ), firsts AS (
-    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS first
-    FROM payloads
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id FROM payloads
 )
-SELECT page_id, payload_bytes, payload_digest, if(first IS NULL, 'response', 'revisit') AS record_type, first AS refers_to
+SELECT page_id, payload_bytes, payload_digest,
+       if(payload_bytes >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', first_id, NULL) AS refers_to
 FROM firsts
 """
 
@@ -84,7 +86,8 @@ def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language posteriors, and the rate and copies that give the corpus ``LANGUAGE_WEIGHTS``."""
-    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), language_examples(spark, data_dir), LANGUAGE_WEIGHTS)
+    docs = read_table(spark, data_dir, "documents")
+    plan = mixing.plan_mix(docs, language_examples(spark, data_dir), LANGUAGE_WEIGHTS)
     posteriors = [F.col("posterior")[at].alias(f"p_{language}") for at, language in enumerate(LANGUAGE_WEIGHTS)]
     return plan.select("doc_id", "n_tokens", "domain", *posteriors, "rate", "copies")
 

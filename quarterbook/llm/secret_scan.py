@@ -6,6 +6,7 @@ add the tokens that no rule knows but that are far likelier under the first.
 
 import json
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.expressions import let, running_totals, total
+from quarterbook.llm.tables import with_fields_of
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 RANDOM = "random"
@@ -28,6 +30,7 @@ class Rule:
     min_length: int = 0
 
 
+# The usual shapes of credentials: an assignment to a telling name, a cloud access key id, and a hexadecimal key.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
@@ -105,9 +108,10 @@ def scan(docs: DataFrame, models: MarkovModels, min_length: int = 16, min_eviden
     text = F.coalesce("text", F.lit(""))
 
     def by_rule(rule: Rule) -> Column:
-        return _spans(
-            text, rule.pattern, lambda match: F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.min_length
-        )
+        def is_long_enough(match: Column) -> Column:
+            return F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.min_length
+
+        return _spans(text, rule.pattern, is_long_enough)
 
     def is_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (models.log_likelihood_ratio(token) >= min_evidence)
@@ -122,28 +126,29 @@ def scan(docs: DataFrame, models: MarkovModels, min_length: int = 16, min_eviden
         return F.struct(F.lit(list(by_kind))[span[1]].alias("kind"), span[0].alias("start"), span[2].alias("end"))
 
     in_order = F.sort_array(F.concat(*(ranked(rank, spans) for rank, spans in enumerate(by_kind.values()))))
-    # The generator keeps Spark from scanning the text again wherever ``secrets`` is used.
-    paired = docs.select(F.struct("*").alias("doc"), F.explode_outer(F.array(F.transform(in_order, named))).alias("new"))
-    return paired.select(F.col("doc").withField("secrets", F.col("new")).alias("doc")).select("doc.*")
+    return with_fields_of(docs, F.struct(F.transform(in_order, named).alias("secrets")))
 
 
 def _steps(token: Column) -> Column:
     """The number of each pair of neighbouring characters of the ``ALPHABET``."""
-    codes = F.transform(F.split(token, ""), lambda character: F.nullif(F.position(character, F.lit(ALPHABET)), F.lit(0)) - 1)
-    return F.array_compact(
-        let(codes, lambda codes: F.transform(codes, lambda code, at: code * len(ALPHABET) + F.get(codes, at + 1)))
-    )
+
+    def code_of(character: Column) -> Column:
+        return F.nullif(F.position(character, F.lit(ALPHABET)), F.lit(0)) - 1
+
+    def paired(codes: Column) -> Column:
+        return F.transform(codes, lambda code, at: code * len(ALPHABET) + F.get(codes, at + 1))
+
+    return F.array_compact(let(F.transform(F.split(token, ""), code_of), paired))
 
 
-def _spans(text: Column, pattern: str, accept) -> Column:
+def _spans(text: Column, pattern: str, accept: Callable[[Column], Column]) -> Column:
     """``[start, end]`` of the accepted matches, from the lengths of all matches and of the gaps between them."""
 
+    def span(match: Column, end: Column) -> Column:
+        return F.when(accept(match), F.array(end - F.length(match), end))
+
     def located(matches: Column) -> Column:
         strides = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
-
-        def spans(ends: Column) -> Column:
-            return F.transform(matches, lambda match, at: F.when(accept(match), F.array(ends[at] - F.length(match), ends[at])))
-
-        return F.when(F.exists(matches, accept), F.array_compact(let(running_totals(strides), spans)))
+        return F.when(F.exists(matches, accept), F.array_compact(F.zip_with(matches, running_totals(strides), span)))
 
     return F.coalesce(let(F.regexp_extract_all(text, F.lit(pattern), 0), located), F.array())

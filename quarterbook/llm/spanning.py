@@ -85,7 +85,8 @@ def _forests(tiles: DataFrame, linker: Linker) -> DataFrame:
             nodes, payloads = batch["members"].flatten().flatten()
             nodes, lengths = nodes.to_numpy(), batch["members"].value_lengths().to_numpy()
             roots = np.arange(len(nodes))
-            for start, length, n_first in zip(lengths.cumsum() - lengths, lengths, batch["n_first"].to_numpy(), strict=True):
+            tile_shapes = zip(lengths.cumsum() - lengths, lengths, batch["n_first"].to_numpy(), strict=True)
+            for start, length, n_first in tile_shapes:
                 roots[start : start + length] = start + _roots(linker(payloads.slice(start, length)), length, n_first)
 
             smallest = nodes.copy()

@@ -1,6 +1,6 @@
 """The corpus tables, and the handling of whole tables that the operators share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.frames import estimated_bytes, spread
@@ -54,3 +54,12 @@ def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     wrapped = docs.select(F.struct("*").alias("doc"))
     keyed = facts.withColumnRenamed("doc_id", "fact_id")
     return wrapped.join(keyed, F.col("doc.doc_id").eqNullSafe(F.col("fact_id")), "left").drop("fact_id")
+
+
+def with_fields_of(docs: DataFrame, result: Column) -> DataFrame:
+    """Set a column from each field of the struct ``result``, which is computed once however often they are used."""
+    paired = docs.select(F.struct("*").alias("doc"), F.explode_outer(F.array(result)).alias("result"))
+    merged = F.col("doc")
+    for name in paired.schema["result"].dataType.names:
+        merged = merged.withField(name, F.col("result")[name])
+    return paired.select(merged.alias("doc")).select("doc.*")

@@ -43,7 +43,8 @@ def search(
     Rows with a null id, a null vector or a null or non-finite component take no part, and a repeated id takes
     part once. A shorter vector is padded with zeros. If either table is empty, so is the result.
     """
-    integral = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, corpus))
+    elements = [rows.schema["embedding"].dataType.elementType for rows in (queries, corpus)]
+    integral = all(isinstance(element, IntegralType) for element in elements)
     queries, corpus = save(usable_vectors(queries), "queries"), save(usable_vectors(corpus), "corpus")
     n_blocks, n_rows = max(1, math.ceil(queries.count() / tiling.block_queries)), corpus.count()
     to_fill_cores = min(corpus.sparkSession.sparkContext.defaultParallelism // n_blocks, n_rows // _ROWS_WORTH_A_TASK)

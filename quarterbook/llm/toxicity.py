@@ -98,7 +98,8 @@ class _Classifier:
     def _vectors(self, counted: pa.Table | pa.RecordBatch) -> list[Sparse]:
         """Unit vectors of logarithmic term frequency times inverse document frequency. The last term is all others."""
         idf, vectors = np.append(self._idf, _OTHER_WORDS_WEIGHT), []
-        for terms, counts in zip(*(counted[name].to_numpy(zero_copy_only=False) for name in ("terms", "counts")), strict=True):
+        all_terms, all_counts = (counted[name].to_numpy(zero_copy_only=False) for name in ("terms", "counts"))
+        for terms, counts in zip(all_terms, all_counts, strict=True):
             weights = (1 + np.log(counts)) * idf[terms]
             vectors.append(Sparse(terms, weights / np.sqrt(weights @ weights)))
         return vectors
@@ -107,9 +108,10 @@ class _Classifier:
         rows, cosines = self._index.search(vector, self._k)
         sizes, shares = self._sizes[rows], self._toxic[rows] / self._sizes[rows]
         voters = zip(self._doc_ids[rows], cosines, shares, strict=True)
+        heaviest_first = vector.terms[np.argsort(-vector.weights)]
         return {
             "score": _logistic(self._slope * self._vote(cosines, sizes, self._toxic[rows]) + self._intercept),
-            "terms": [self._terms[term] for term in vector.terms[np.argsort(-vector.weights)] if term < len(self._terms)],
+            "terms": [self._terms[term] for term in heaviest_first if term < len(self._terms)],
             "neighbours": list(compress(voters, sizes.cumsum() - sizes < self._k)),
         }
 
@@ -125,8 +127,8 @@ class _Classifier:
             rows, cosines = self._index.search(vector, self._k + 1)
             for label, count in enumerate((self._sizes[own] - self._toxic[own], self._toxic[own])):
                 if count:
-                    is_own = rows == own
-                    yield self._vote(cosines, self._sizes[rows] - is_own, self._toxic[rows] - label * is_own), label, count
+                    sizes, toxic = self._sizes[rows] - (rows == own), self._toxic[rows] - label * (rows == own)
+                    yield self._vote(cosines, sizes, toxic), label, count
 
 
 def fit_logistic(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -189,7 +191,8 @@ def _telling_terms(examples: DataFrame, voting: Voting) -> pa.Array:
 
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     significance = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
-    telling = counts.where((toxic / n_toxic >= voting.min_ratio * clean / n_clean) & (significance >= voting.min_significance))
+    is_typical = toxic / n_toxic >= voting.min_ratio * clean / n_clean
+    telling = counts.where(is_typical & (significance >= voting.min_significance))
     return pa.array([row.term for row in telling.orderBy(-significance, "term").take(voting.max_terms)], pa.string())
 
 

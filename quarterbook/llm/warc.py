@@ -26,7 +26,8 @@ from quarterbook.operators.keys import lookup
 _HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-_GZIP_LEVEL, _BATCH_BYTES, _TASK_BYTES = 4, 2**23, 2**27
+_GZIP_LEVEL = 4
+_PAGES_AT_ONCE, _BATCH_BYTES, _TASK_BYTES = 256, 2**23, 2**27
 _FILES = pa.schema({"path": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
 _ENTRIES = pa.schema(
     {
@@ -66,7 +67,8 @@ def write_archives(
     planned = lookup(pages, _first_of_repeated(pages, min_revisit_bytes), ["digest"], salt_by=["page_id"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        slices = (batch.slice(at, _PAGES_AT_ONCE) for batch in batches for at in range(0, len(batch), _PAGES_AT_ONCE))
+        rows = chain.from_iterable(some.to_pylist() for some in slices)
         members = (_page_record(row, date) for row in rows)
         if compress:
             members = (zlib.compress(member, _GZIP_LEVEL, zlib.MAX_WBITS | 16) for member in members)

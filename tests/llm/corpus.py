@@ -3,14 +3,8 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from quarterbook.llm.tables import SCHEMAS
-from tests.compare import assert_same_rows
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = ("doc", "new", "row", "node", "kept", "words", "rank", "salt", "copies", "score", "digest", "a.b")
@@ -50,13 +44,3 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
         low, high = sorted(map(root, link))
         parent[high] = low
     return {node: root(node) for node in parent}
-
-
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows that DuckDB gives for the statement over the corpus tables."""
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
-        expected = database.sql(statement).to_arrow_table()
-    assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(frame, expected.to_pylist())

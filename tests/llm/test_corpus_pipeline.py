@@ -16,7 +16,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     # Each line of the second text straddles two of the first, so only their shingles show that they are copies.
     words = corpus.invented_words(random.Random(1), 200)
     wrapped = ["\n".join(" ".join(words[max(at, 0) : at + 20]) for at in range(start, 200, 20)) for start in (0, -10)]
-    planted = spark.createDataFrame([(-2 + at, text, "en", "own", 0) for at, text in enumerate(wrapped)], SCHEMAS["documents"])
+    planted = spark.createDataFrame(
+        [(-2 + at, text, "en", "own", 0) for at, text in enumerate(wrapped)], SCHEMAS["documents"]
+    )
     results = {"input": read_table(spark, sample_dir, "documents").union(planted)}
     for name, stage in STAGES.items():
         results[name] = save(stage(spark, list(results.values())[-1], sample_dir), name)
@@ -41,7 +43,12 @@ def test_the_whole_run_on_odd_and_on_empty_tables(spark, odd_corpus_dir, empty_c
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_nulls_repeated_rows_long_texts_and_extra_columns(spark, sample_dir, name):
     long = " ".join(corpus.invented_words(random.Random(2), 50_000))
-    rows = [(None, None, None, None, None), (None, "no id", "en", "a", 5), (1, "", None, None, 0), (3, long, "en", "a", None)]
+    rows = [
+        (None, None, None, None, None),
+        (None, "no id", "en", "a", 5),
+        (1, "", None, None, 0),
+        (3, long, "en", "a", None),
+    ]
     rows += [(2, "the same row", "en", "a", 12)] * 2
     docs = corpus.with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]))
     result = STAGES[name](spark, docs, sample_dir)

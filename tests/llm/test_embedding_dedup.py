@@ -30,11 +30,15 @@ def test_pairs_chains_and_crowds_get_the_links_of_brute_force(spark, as_on_a_clu
     crowd = scattered[201] + 0.1 * rng.standard_normal((700, 32))
     parallel = scattered[202] * rng.integers(1, 200, (300, 1))
     vectors = rng.permutation(np.vstack([scattered, around_the_threshold, chain, crowd, parallel])).astype(np.float32)
-    assert_same_rows(find_groups(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)), brute_force(vectors))
+    assert_same_rows(
+        find_groups(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)), brute_force(vectors)
+    )
 
 
 def test_the_sample_embeddings_get_the_links_of_brute_force(spark, sample_dir):
-    vectors = np.array([vector for _, vector in rows_of(read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")])
+    vectors = np.array(
+        [vector for _, vector in rows_of(read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")]
+    )
     assert_same_rows(queries.near_duplicate_embeddings(spark, sample_dir), brute_force(vectors))
 
 
@@ -60,11 +64,34 @@ def test_an_audit_widens_the_beam_until_it_passes(graph):
 
 def test_odd_rows(spark):
     nan, infinity = float("nan"), float("inf")
-    unusable = [None, None, [], [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [nan, 1.0], [nan, 1.0], [infinity, 0.0]]
-    rows = [(20, [1.0, 0.0]), (21, [1.0, -0.0]), (22, [3e38, 1e30]), (23, [1e-44, 0.0]), (23, [1e-44, 0.0]), (None, [1.0, 0.0])]
+    unusable = [
+        None,
+        None,
+        [],
+        [],
+        [0.0, 0.0],
+        [0.0, -0.0],
+        [1.0, None],
+        [1.0, None],
+        [nan, 1.0],
+        [nan, 1.0],
+        [infinity, 0.0],
+    ]
+    rows = [
+        (20, [1.0, 0.0]),
+        (21, [1.0, -0.0]),
+        (22, [3e38, 1e30]),
+        (23, [1e-44, 0.0]),
+        (23, [1e-44, 0.0]),
+        (None, [1.0, 0.0]),
+    ]
     rows += [(24, [1.0, 0.0, 0.0]), (25, [-1.0, 0.0]), (26, [2.0]), (27, [3.0]), *enumerate(unusable)]
     expected = [(20, 3, 20, True), (21, 3, 20, False), (22, 3, 20, False), (23, 3, 20, False), (23, 3, 20, False)]
-    expected += [(26, 1, 26, True), (27, 1, 26, False), *((at, 0, at, True) for at in (None, 24, 25, *range(len(unusable))))]
+    expected += [
+        (26, 1, 26, True),
+        (27, 1, 26, False),
+        *((at, 0, at, True) for at in (None, 24, 25, *range(len(unusable)))),
+    ]
     assert_same_rows(find_groups(corpus.with_clashing_columns(spark.createDataFrame(rows, SCHEMA))), expected)
 
 

@@ -58,12 +58,18 @@ def test_the_sample_documents_keep_no_repeat_and_lose_no_line_without_a_like_one
     def lines_of(frame) -> list[tuple]:
         return [words for (text,) in rows_of(frame, "text") for line in text.split("\n") if (words := normalised(line))]
 
-    before, after = set(lines_of(read_table(spark, sample_dir, "documents"))), lines_of(queries.dedup_document_lines(spark, sample_dir))
+    before, after = set(lines_of(read_table(spark, sample_dir, "documents"))), lines_of(
+        queries.dedup_document_lines(spark, sample_dir)
+    )
     assert len(after) == len(set(after))
     gone, vocabularies = before - set(after), {line: set(line) for line in before}
     assert gone
     for line in gone:
-        related = (other for other in before - {line} if 2 * len(vocabularies[line] & vocabularies[other]) > len(vocabularies[line]))
+        related = (
+            other
+            for other in before - {line}
+            if 2 * len(vocabularies[line] & vocabularies[other]) > len(vocabularies[line])
+        )
         assert any(is_similar(line, other) for other in related)
 
 
@@ -71,7 +77,9 @@ def test_a_fingerprint_is_the_weighted_majority_of_its_words(spark):
     words = corpus.invented_words(random.Random(2), 20_000) + ["é", "é"]
     line = spark.createDataFrame([(0, words)], "line int, words array<string>")
     hashes = dict(line.select(F.explode("words").alias("word")).select("word", F.xxhash64("word")).collect())
-    votes = [sum(len(word.encode()) * (2 * (value >> bit & 1) - 1) for word, value in hashes.items()) for bit in range(64)]
+    votes = [
+        sum(len(word.encode()) * (2 * (value >> bit & 1) - 1) for word, value in hashes.items()) for bit in range(64)
+    ]
     assert simhash(line).first().fingerprint % 2**64 == sum(1 << bit for bit in range(64) if votes[bit] > 0)
 
 
@@ -93,11 +101,25 @@ def test_edit_similarity_counts_words(spark):
 
 def test_odd_rows(spark):
     long = corpus.invented_words(random.Random(4), 20_000)
-    rows = [(1, None), (2, ""), (3, "Olá, Mundo!\r\n\n---\nOLÁ   mundo\n---"), (4, "olá mundo"), (None, "no id"), (5, "No ID")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "Olá, Mundo!\r\n\n---\nOLÁ   mundo\n---"),
+        (4, "olá mundo"),
+        (None, "no id"),
+        (5, "No ID"),
+    ]
     rows += [(6, "twice"), (6, "twice"), (7, "one text\ntwice"), (7, "twice\nanother text")]
     rows += [(8, " ".join(long)), (9, " ".join(long[1:]) + "\nits own"), (10, "\n".join(["again"] * 20_000))]
     cleaned = dedup_lines(corpus.with_clashing_columns(corpus.documents(spark, rows)))
-    expected = [(1, None, 0), (2, "", 0), (3, "Olá, Mundo!\r\n\n---\n---", 1), (4, "", 1), (None, "no id", 0), (5, "", 1)]
+    expected = [
+        (1, None, 0),
+        (2, "", 0),
+        (3, "Olá, Mundo!\r\n\n---\n---", 1),
+        (4, "", 1),
+        (None, "no id", 0),
+        (5, "", 1),
+    ]
     expected += [(6, "twice", 0), (6, "twice", 0), (7, "one text", 1), (7, "another text", 1)]
     expected += [(8, " ".join(long), 0), (9, "its own", 1), (10, "again", 19_999)]
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines_removed"), expected)

@@ -20,10 +20,16 @@ def expected_tokens(rates) -> np.ndarray:
     return sum(row.rate * row.n_tokens * np.array(row.posterior) for row in rates.collect())
 
 
-def test_the_sample_documents_get_their_languages_and_the_target_shares(spark, sample_dir, without_python, scalable_plans):
+def test_the_sample_documents_get_their_languages_and_the_target_shares(
+    spark, sample_dir, without_python, scalable_plans
+):
     plan = queries.language_mix(spark, sample_dir)
-    unlabelled = read_table(spark, sample_dir, "documents").join(read_table(spark, sample_dir, "labels"), "doc_id", "left_anti")
-    assert np.mean([lang == domain for lang, domain in rows_of(unlabelled.join(plan, "doc_id"), "lang", "domain")]) > 0.97
+    unlabelled = read_table(spark, sample_dir, "documents").join(
+        read_table(spark, sample_dir, "labels"), "doc_id", "left_anti"
+    )
+    assert np.mean(
+        [lang == domain for lang, domain in rows_of(unlabelled.join(plan, "doc_id"), "lang", "domain")]
+    ) > 0.97
     rows = plan.toPandas()
     for language, weight in queries.LANGUAGE_WEIGHTS.items():
         shares = rows.n_tokens * rows[f"p_{language}"] / rows.n_tokens.sum()
@@ -55,14 +61,24 @@ def test_without_repeats_the_scarcest_domain_sets_the_total(spark):
 
 
 def test_odd_rows(spark, as_on_a_cluster):
-    examples = spark.createDataFrame([("ja nein", "de"), ("yes no", "en"), (None, "en"), ("oui", None), ("sim", "pt")], EXAMPLES)
+    examples = spark.createDataFrame(
+        [("ja nein", "de"), ("yes no", "en"), (None, "en"), ("oui", None), ("sim", "pt")], EXAMPLES
+    )
     rows = [(None, "JA " * 50_000), (1, None), (2, ""), (3, "yes " * 75_000), (3, "yes " * 75_000), (4, "unknown")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     plan = plan_mix(docs, examples, {"en": 1, "de": 3, "fr": 9})
-    assert rows_of(plan, "doc_id", "n_tokens", "domain") == [(None, 50_000, "de"), (1, 0, "en"), (2, 0, "en"), (3, 150_000, "en"), (4, 1, "en")]
+    assert rows_of(plan, "doc_id", "n_tokens", "domain") == [
+        (None, 50_000, "de"),
+        (1, 0, "en"),
+        (2, 0, "en"),
+        (3, 150_000, "en"),
+        (4, 1, "en"),
+    ]
     assert expected_tokens(plan) == pytest.approx([50_000, 150_000, 0], abs=25)
     mixed, copies = resample(docs, plan), dict(rows_of(plan, "doc_id", "copies"))
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(doc_id for doc_id, _ in rows for _ in range(copies[doc_id]))
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(
+        doc_id for doc_id, _ in rows for _ in range(copies[doc_id])
+    )
     assert mixed.columns == docs.columns
     corpus.assert_clashing_columns_kept(mixed)
 
@@ -70,4 +86,6 @@ def test_odd_rows(spark, as_on_a_cluster):
 def test_empty_tables(spark):
     nothing, targets = spark.createDataFrame([], EXAMPLES), {"en": 1, "de": 1}
     assert plan_mix(corpus.documents(spark, []), nothing, targets).collect() == []
-    assert rows_of(plan_mix(corpus.documents(spark, [(0, "a b c d")]), nothing, targets)) == [(0, 4, (0.5, 0.5), 1.0, "en", 1)]
+    assert rows_of(plan_mix(corpus.documents(spark, [(0, "a b c d")]), nothing, targets)) == [
+        (0, 4, (0.5, 0.5), 1.0, "en", 1)
+    ]

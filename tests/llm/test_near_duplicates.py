@@ -60,7 +60,15 @@ def test_the_threshold_itself_links_and_one_shingle_less_does_not(spark):
 
 def test_odd_rows(spark):
     long = corpus.invented_words(random.Random(4), 150_000)
-    rows = [(1, None), (2, ""), (3, " \n\t"), (4, "Two Words"), (5, "two\x0bWORDS "), (5, "two\x0bWORDS "), (None, "two words")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " \n\t"),
+        (4, "Two Words"),
+        (5, "two\x0bWORDS "),
+        (5, "two\x0bWORDS "),
+        (None, "two words"),
+    ]
     rows += [(6, "É"), (7, "é"), (8, " ".join(long)), (9, " ".join(long[100:])), (10, " ".join(long[:100_000]))]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     expected = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False), (5, 1, 4, False)]
@@ -76,7 +84,9 @@ def test_an_empty_table(spark):
     assert find_groups(corpus.documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("scheme", [Scheme(), Scheme(3, 85), Scheme(bits=1, n_hashes=256, chunk_errors=2), Scheme(chunk_errors=0)])
+@pytest.mark.parametrize(
+    "scheme", [Scheme(), Scheme(3, 85), Scheme(bits=1, n_hashes=256, chunk_errors=2), Scheme(chunk_errors=0)]
+)
 def test_signatures_within_the_radius_share_a_key_however_the_errors_fall(scheme):
     rng = np.random.default_rng(5)
     signature = rng.integers(2**scheme.bits, size=scheme.n_hashes, dtype=np.uint8)

@@ -56,12 +56,18 @@ def items_of(patterns) -> Counter:
 def fewest_bins(items: tuple, capacity: int, room: int = 0) -> int:
     if not items:
         return 0
-    same_bin = (fewest_bins(items[:at] + items[at + 1 :], capacity, room - item) for at, item in enumerate(items) if item <= room)
+    same_bin = (
+        fewest_bins(items[:at] + items[at + 1 :], capacity, room - item)
+        for at, item in enumerate(items)
+        if item <= room
+    )
     return min([1 + fewest_bins(items[:-1], capacity, capacity - items[-1]), *same_bin])
 
 
 def test_the_query_has_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark, corpus_dir, scalable_plans):
-    pieces = expected_pieces(rows_of(read_table(spark, corpus_dir, "documents"), "doc_id", "text"), tokenizer_file(), 2048)
+    pieces = expected_pieces(
+        rows_of(read_table(spark, corpus_dir, "documents"), "doc_id", "text"), tokenizer_file(), 2048
+    )
     packed = queries.pack_documents(spark, corpus_dir)
     assert_same_rows(packed.drop("sequence_id", "offset"), [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
     assert count_gapless_sequences(packed, 2048) <= 1.005 * math.ceil(sum(piece[3] for piece in pieces) / 2048)
@@ -70,11 +76,39 @@ def test_the_query_has_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark,
 @pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_texts_survive_tokenizing_packing_and_assembly(spark, as_on_a_cluster, name, by_word):
     rng = random.Random(1)
-    tricky = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "́", "e", "'s", "Σ", "İ", "7", "!", "😀", "\0", "<|endoftext|>"]
+    tricky = [
+        " ",
+        "\n",
+        "\x0b",
+        "\x1c",
+        "\x85",
+        "\xa0",
+        " ",
+        "́",
+        "e",
+        "'s",
+        "Σ",
+        "İ",
+        "7",
+        "!",
+        "😀",
+        "\0",
+        "<|endoftext|>",
+    ]
     rows = [(at, "".join(rng.choices(tricky, k=30))) for at in range(200)]
-    rows += [(200, None), (201, ""), (None, "no id"), (202, "twice"), (202, "twice"), (203, "a " * 63), (204, "a " * 64)]
+    rows += [
+        (200, None),
+        (201, ""),
+        (None, "no id"),
+        (202, "twice"),
+        (202, "twice"),
+        (203, "a " * 63),
+        (204, "a " * 64),
+    ]
     rows.append((205, " ".join(corpus.invented_words(rng, 20_000))))
-    pieces = tokenize(corpus.with_clashing_columns(corpus.documents(spark, rows)), tokenizer_file(name), 64, by_word=by_word)
+    pieces = tokenize(
+        corpus.with_clashing_columns(corpus.documents(spark, rows)), tokenizer_file(name), 64, by_word=by_word
+    )
     expected = expected_pieces(rows, tokenizer_file(name), 64)
     assert_same_rows(pieces, expected)
 

@@ -23,8 +23,11 @@ VALID = {
     "email": ["ana.lima7@mail.example.com", "b_c+d@example.org"],
     "date": ["2020-02-29", "2020/02/29", "29.02.2020", "02/29/2020", "February 29, 2020", "29 February 2020"],
 }
-INVALID = """4111111111111112 DE88370400440532013000 000-12-3456 666-12-3456 900-12-3456 123-00-4567 123-45-0000 256.1.1.1
-1.2.3.04 1.2.3.4.5 2021-02-29 1899-12-31 2100-01-01 13/13/2020 x4111111111111111 0.4111111111111111 2025550143 a@b 3.14"""
+INVALID = """
+    4111111111111112 DE88370400440532013000 000-12-3456 666-12-3456 900-12-3456 123-00-4567 123-45-0000 256.1.1.1
+    1.2.3.04 1.2.3.4.5 2021-02-29 1899-12-31 2100-01-01 13/13/2020 x4111111111111111 0.4111111111111111 2025550143
+    a@b 3.14
+"""
 
 
 def replaced(spark, texts: list[str], key: str = KEY, inverse: bool = False) -> list[str]:
@@ -111,7 +114,9 @@ def test_the_sample_documents_lose_their_personal_data_and_nothing_else(spark, s
 def test_odd_rows(spark, pseudonyms):
     address, hidden, filler = VALID["ip"][0], pseudonyms["ip"][0], "😀" + "x" * 500_000 + " 1" * 100_000 + " and "
     rows = [(1, None), (2, ""), (None, address), (3, address), (3, address), (4, filler + address)]
-    result = pseudonymize(corpus.with_clashing_columns(corpus.documents(spark, rows)).withColumn("pseudonyms", F.lit(1)), KEY)
+    result = pseudonymize(
+        corpus.with_clashing_columns(corpus.documents(spark, rows)).withColumn("pseudonyms", F.lit(1)), KEY
+    )
     assert rows_of(result.select("doc_id", "text", F.size("pseudonyms"))) == [
         (None, hidden, 1),
         (1, None, 0),

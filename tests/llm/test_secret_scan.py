@@ -20,9 +20,12 @@ PLAIN_RULES = {
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
-WORDS = """account address buffer cache client column config connection context count create default delete element error event
-factory filter format handler header index input item length list manager message method module number object option output parser
-query reader record request response result server service session source state stream string table thread update user value""".split()
+WORDS = """
+    account address buffer cache client column config connection context count create default delete element error
+    event factory filter format handler header index input item length list manager message method module number
+    object option output parser query reader record request response result server service session source state
+    stream string table thread update user value
+""".split()
 
 
 def by_rules(text: str | None) -> list[tuple]:
@@ -37,16 +40,22 @@ def by_rules(text: str | None) -> list[tuple]:
 
 def identifier(rng: random.Random, words: list[str]) -> str:
     parts = rng.sample(words, 4)
-    return rng.choice(["_".join(parts), "-".join(parts), "_".join(parts).upper(), parts[0] + "".join(map(str.title, parts[1:]))])
+    return rng.choice(
+        ["_".join(parts), "-".join(parts), "_".join(parts).upper(), parts[0] + "".join(map(str.title, parts[1:]))]
+    )
 
 
 def random_key(rng: random.Random) -> str:
-    return "".join(rng.choices(rng.choice([ALPHABET[:62], ALPHABET[:64], string.hexdigits[:16]]), k=rng.randint(24, 48)))
+    return "".join(
+        rng.choices(rng.choice([ALPHABET[:62], ALPHABET[:64], string.hexdigits[:16]]), k=rng.randint(24, 48))
+    )
 
 
 def flagged_share(spark, models, tokens: list[str]) -> float:
     scanned = scan(corpus.documents(spark, enumerate(f"é {token}." for token in tokens)), models)
-    return sum(("random", 2, len(text) - 1) in spans for text, spans in rows_of(scanned, "text", "secrets")) / len(tokens)
+    return sum(
+        ("random", 2, len(text) - 1) in spans for text, spans in rows_of(scanned, "text", "secrets")
+    ) / len(tokens)
 
 
 @pytest.fixture(scope="module")
@@ -61,14 +70,32 @@ def test_the_query_finds_what_plain_patterns_find(spark, corpus_dir, without_pyt
     for row in rows:
         expected = [":".join(map(str, span)) for span in by_rules(texts[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(kind in span for span in expected) for kind in PLAIN_RULES]
+        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [
+            sum(kind in span for span in expected) for kind in PLAIN_RULES
+        ]
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == expected
         assert expected or not row.spans
 
 
 def test_rules_on_overlapping_and_failing_matches(spark, untrained):
     rng = random.Random(1)
-    parts = ["Token", "API_KEY", "paſſwd", "toKen", "=", "=", ": ", '"', " ", "AKIA", "0123456789", "abcdef", "ZZZZ", "😀", "\n"]
+    parts = [
+        "Token",
+        "API_KEY",
+        "paſſwd",
+        "toKen",
+        "=",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "AKIA",
+        "0123456789",
+        "abcdef",
+        "ZZZZ",
+        "😀",
+        "\n",
+    ]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(1500)]
     assert {span[0] for text in texts for span in by_rules(text)} == set(PLAIN_RULES)
     found = rows_of(scan(corpus.documents(spark, enumerate(texts)), untrained), "doc_id", "secrets")
@@ -101,6 +128,8 @@ def test_held_out_accuracy_of_models_from_a_corpus(spark):
 def test_odd_rows(spark, untrained):
     key, long = "0123456789abcdef", "😀 0123456789abcdef " * 30_000
     rows = [(None, key), (1, None), (2, ""), (3, key), (3, key), (4, long), (5, "f" * 300_000)]
-    scanned = scan(corpus.with_clashing_columns(corpus.documents(spark, rows)).selectExpr("*", "1 AS secrets"), untrained)
+    scanned = scan(
+        corpus.with_clashing_columns(corpus.documents(spark, rows)).selectExpr("*", "1 AS secrets"), untrained
+    )
     assert rows_of(scanned, "doc_id", "secrets") == [(doc_id, tuple(by_rules(text))) for doc_id, text in rows]
     corpus.assert_clashing_columns_kept(scanned.drop("secrets"))

@@ -3,8 +3,9 @@
 import numpy as np
 
 from quarterbook.llm import queries
+from quarterbook.llm.tables import SCHEMAS
 from quarterbook.llm.top_k import Tiling, search
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import corpus
 
 
@@ -22,7 +23,7 @@ def table(spark, rows: list[tuple], element: str = "bigint"):
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir):
-    corpus.assert_matches_sql(queries.nearest_embeddings(spark, corpus_dir), queries.NEAREST_EMBEDDINGS_SQL, corpus_dir)
+    assert_matches_sql(queries.nearest_embeddings(spark, corpus_dir), queries.NEAREST_EMBEDDINGS_SQL, corpus_dir)
 
 
 def test_many_ties_in_many_tiles_and_merge_levels(spark, as_on_a_cluster, scalable_plans):
@@ -46,6 +47,12 @@ def test_scores_beyond_the_digits_of_a_double_stay_exact(spark):
     assert {row.score for row in search(huge, huge, 1).collect()} == {2**63 - 1}
 
 
+def test_the_query_takes_the_largest_floats(spark, tmp_path):
+    rows = [(0, [3e38, 1.0], 0), (1, [-3e38, 0.0], 0), (2, [0.0, -0.001], 0)]
+    spark.createDataFrame(rows, SCHEMAS["embeddings"]).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 2, -64), (0, 2, 1, 1 - 2**63)])
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 2.0]), (1, [3.0]), (2, []), (3, [1.0, 1.0, 5.0])]
     unusable = [(4, None), (5, [None, 1.0]), (6, [float("nan")]), (7, [-float("inf")]), (None, [9.0])]

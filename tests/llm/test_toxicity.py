@@ -1,4 +1,4 @@
-"""Toxicity: the index against brute force, and scores against held-out labels. The insults are made up for the tests."""
+"""Toxicity, against brute force and held-out labels. The insults are made up for the tests."""
 
 import random
 import zlib
@@ -20,7 +20,10 @@ LABELS = "doc_id bigint, toxic int"
 def examples(spark):
     rng = random.Random(1)
     words = corpus.invented_words(rng, 300)
-    texts = [" ".join(rng.choices(words, k=40) + rng.sample(["Grolf!", "snärk", "blarg,"], 2 * (at < 30))) for at in range(200)]
+    texts = [
+        " ".join(rng.choices(words, k=40) + rng.sample(["Grolf!", "snärk", "blarg,"], 2 * (at < 30)))
+        for at in range(200)
+    ]
     labels = [(at, int(at < 30)) for at in range(200)] + [(0, None), (1, 7), (None, 1), (999, 1), (40, 0)]
     return corpus.documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS)
 
@@ -36,7 +39,9 @@ def test_the_index_gives_the_neighbours_of_brute_force_and_skips_blocks():
     for at in rng.choice(3000, 200):
         exact = dense @ dense[at]
         rows, scores = index.search(vectors[at], 5)
-        assert rows.tolist() == np.argsort(-exact, kind="stable")[:5].tolist() and scores.tolist() == exact[rows].tolist()
+        assert rows.tolist() == np.argsort(
+            -exact, kind="stable"
+        )[:5].tolist() and scores.tolist() == exact[rows].tolist()
         n_postings += np.count_nonzero(dense[:, vectors[at].terms])
     assert index.postings_read < n_postings / 3
 
@@ -58,7 +63,9 @@ def test_held_out_documents_are_scored_well_and_their_labels_play_no_part(spark,
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.9 and held_out.toxic[held_out.predicted == 1].mean() > 0.9
     assert held_out.score.mean() == pytest.approx(held_out.toxic.mean(), abs=0.02)
 
-    docs, training = read_table(spark, data_dir, "documents"), spark.createDataFrame(rows[~rows.held_out][["doc_id", "toxic"]])
+    docs, training = read_table(spark, data_dir, "documents"), spark.createDataFrame(
+        rows[~rows.held_out][["doc_id", "toxic"]]
+    )
     again = dict(rows_of(score(docs, docs, training), "doc_id", "score"))
     assert [again[doc_id] for doc_id in rows.doc_id] == pytest.approx(rows.score.tolist())
 

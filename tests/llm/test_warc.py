@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from quarterbook.llm import queries, warc
 from quarterbook.llm.tables import SCHEMAS
 from quarterbook.llm.warc_records import record_bytes, salvage
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.llm import corpus
 
 
@@ -39,7 +39,7 @@ def flipped(data: bytes, at: int) -> bytes:
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir, as_on_a_cluster, scalable_plans):
-    corpus.assert_matches_sql(queries.archive_pages(spark, corpus_dir), queries.ARCHIVE_PAGES_SQL, corpus_dir)
+    assert_matches_sql(queries.archive_pages(spark, corpus_dir), queries.ARCHIVE_PAGES_SQL, corpus_dir)
 
 
 @pytest.mark.parametrize(
@@ -82,7 +82,8 @@ def test_untouched_records_survive_and_ranges_read_as_the_whole(compress, start,
 
 def test_the_conventions_of_other_writers():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
-    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:a>\r\nWARC-Date: 2020\r\nX-Note: two\r\n\tlines\r\n"
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:a>\r\nWARC-Date: 2020\r\n"
+    head += b"X-Note: two\r\n\tlines\r\n"
     data = gzip.compress((head + b"WARC-Block-Digest: sha1:" + digest + b"\r\nContent-Length:3\r\n\r\nabc\r\n\r\n") * 2)
     (stretch,) = salvage(data, 0, len(data))
     assert [(found.headers["x-note"], found.payload) for found in stretch.records] == [("two lines", b"abc")] * 2
