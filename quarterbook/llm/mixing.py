@@ -23,7 +23,7 @@ WORD_BUCKETS = 2**17
 
 # Asking for every last token of the scarcest domain would leave the fit no freedom.
 _HEADROOM = 0.95
-_STEPS_PER_SAVE = 12
+_STEPS_PER_SAVE = 8
 
 
 @dataclass(frozen=True)
@@ -100,20 +100,7 @@ def fit_rates(
         within_reach = _HEADROOM * max_rate * (available[shares > 0] / shares[shares > 0]).min()
         total_tokens = min(available.sum(), within_reach)
 
-    uniform = min(float(total_tokens / available.sum()), max_rate)
-    rates, miss = rates.withColumn("rate", F.lit(uniform)), uniform * available - shares * total_tokens
-    for step in range(1, max_steps + 1):
-        slopes = (miss / np.maximum(available, 1)).tolist()
-        gradient = sum(F.col("posterior")[at] * slope for at, slope in enumerate(slopes))
-        rates = rates.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)))
-        if step % _STEPS_PER_SAVE == 0:
-            rates = save(rates, "rates")
-        before, miss = miss, _expected_tokens(rates, len(weights)) - shares * total_tokens
-        if min(np.abs(miss).max(), 100 * np.abs(miss - before).max()) <= tolerance * total_tokens:
-            break
-    if np.abs(miss).max() > tolerance * total_tokens:
-        logger.warning("the closest mix found misses its targets by %s tokens", miss.round().tolist())
-    return rates
+    return _descend(rates, available, shares * total_tokens, max_rate, tolerance * total_tokens, max_steps)
 
 
 def plan_mix(
@@ -145,6 +132,33 @@ def resample(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return planned.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
+def _descend(
+    rows: DataFrame, available: np.ndarray, targets: np.ndarray, max_rate: float, slack: float, max_steps: int
+) -> DataFrame:
+    """Projected gradient descent from equal rates, with Nesterov's momentum, which restarts where it does not help."""
+    uniform, scale = min(float(targets.sum() / available.sum()), max_rate), np.maximum(available, 1)
+    rows = rows.withColumns({"rate": F.lit(uniform), "last_rate": F.lit(uniform)})
+    miss = last_miss = uniform * available - targets
+    run = 0
+    for step in range(1, max_steps + 1):
+        momentum = run / (run + 3)
+        slopes = ((miss + momentum * (miss - last_miss)) / scale).tolist()
+        ahead = F.col("rate") + momentum * (F.col("rate") - F.col("last_rate"))
+        moved = ahead - sum(F.col("posterior")[at] * slope for at, slope in enumerate(slopes))
+        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate))
+        rows = rows.withColumns({"rate": projected, "last_rate": F.col("rate")})
+        if step % _STEPS_PER_SAVE == 0:
+            rows = save(rows, "rates")
+        last_miss, miss = miss, _expected_tokens(rows, len(targets)) - targets
+        has_stalled = 100 * np.abs(miss - last_miss).max() <= slack
+        if np.abs(miss).max() <= slack or (has_stalled and not run):
+            break
+        run = 0 if has_stalled or sum(miss**2 / scale) > sum(last_miss**2 / scale) else run + 1
+    if np.abs(miss).max() > slack:
+        logger.warning("the closest mix found misses its targets by %s tokens", miss.round().tolist())
+    return rows.drop("last_rate")
+
+
 def _word_buckets(rows: DataFrame, key: str) -> DataFrame:
     """One row per word of ``text`` with its ``bucket``. A text without words gives one row with null."""
     exploded = rows.select(key, F.explode_outer(words(F.lower("text"))).alias("word"))
