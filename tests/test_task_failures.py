@@ -1,27 +1,16 @@
 """Jobs give the same rows when tasks die midway and are run again, as happens when an executor is lost."""
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from quarterbook.jobs import etl, ingest, warehouse
 from quarterbook.operators import changes, registry, reports
 from quarterbook.sources.inputs import read_inputs
 from quarterbook.sources.store import Store
+from tests.builders import failing_once
 from tests.compare import rows_of
 
 
-def failing_once(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt dies after it has handed all of them on."""
-
-    def hand_on_and_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("made up for the test")
-
-    return rows.mapInArrow(hand_on_and_die, rows.schema)
-
-
 def loaded_expenses(companies: DataFrame, expenses: DataFrame, store: Store) -> DataFrame:
     warehouse.load(companies, expenses, store)
     return store.read(warehouse.EXPENSES).drop("created_at")
