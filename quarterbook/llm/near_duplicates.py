@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.llm.batches import offsets_of, text_slices
+from quarterbook.llm.buckets import before_fan_out, bucket_members
 from quarterbook.llm.components import smallest_reachable
 from quarterbook.llm.minhash import Scheme, shingle_sets
 from quarterbook.llm.spanning import BlockSize, spanning_links
@@ -80,12 +81,12 @@ def _shared_buckets(nodes: DataFrame, scheme: Scheme, size: BlockSize) -> DataFr
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = scheme.keys(scheme.unpack(batch["signature"]))
-            yield pa.record_batch({"group": keys.ravel(), "node": np.repeat(batch["node"].to_numpy(), keys.shape[1])})
+            yield pa.record_batch({"key": keys.ravel(), "node": np.repeat(batch["node"].to_numpy(), keys.shape[1])})
 
-    keys = nodes.select("node", "signature").mapInArrow(keyed, "group bigint, node bigint")
-    shared = keys.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = lookup(keys, save(shared, "shared-keys"), ["group"]).where("n IS NOT NULL")
-    return save(members.withColumn("n_blocks", F.ceil(F.col("n") / size.members).cast("int")), "buckets")
+    keys = before_fan_out(nodes.select("node", "signature")).mapInArrow(keyed, "key bigint, node bigint")
+    shared = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    members = bucket_members(keys, shared).withColumnRenamed("key", "group")
+    return members.withColumn("n_blocks", F.ceil(F.col("n") / size.members).cast("int"))
 
 
 def _with_texts(groups: DataFrame, buckets: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:

@@ -53,19 +53,25 @@ def spanning_links(members: DataFrame, payloads: DataFrame, linker: Linker, size
 
 
 def _tiles_of_the_rest(members: DataFrame, payloads: DataFrame, size: BlockSize) -> DataFrame:
-    """Each block outside a core by itself, and with each other block of its group."""
-    side = ["group", "in_core"]
+    """Each block outside a core by itself, and with each later block of its group. The core's blocks come last."""
     members = save(members.join(payloads, "node"), "large-groups")
-    counted = lookup(members, members.groupBy(*side).agg(size.needed().alias("n_blocks")), side)
-    blocks = counted.groupBy(*side, F.pmod(F.hash("node"), "n_blocks").alias("block")).agg(_packed())
-    others = blocks.selectExpr("group", "in_core AS with_core", "block AS other_block", "members AS others")
-    pairs = lookup(others, blocks.where("NOT in_core"), ["group"], "inner").where("with_core OR block <= other_block")
-    # Without a shuffle of its own, all tiles of a group would be compared in the task that joined them.
-    return pairs.repartition("group", "block", "with_core", "other_block").selectExpr(
+    sides = members.groupBy("group", "in_core").agg(size.needed().alias("n"))
+    counts = sides.groupBy("group").agg(F.expr("sum(IF(in_core, 0, n)) AS n_rest"), F.sum("n").alias("n_all"))
+    counted = lookup(members, counts.where("n_rest > 0"), ["group"], "inner", salt_by=["node"])
+    block = F.expr("IF(in_core, n_rest + pmod(hash(node), n_all - n_rest), pmod(hash(node), n_rest)) AS block")
+    blocks = counted.groupBy("group", "n_rest", "n_all", block).agg(_packed())
+
+    firsts = blocks.where("block < n_rest").selectExpr(
+        "group", "block AS first", "explode(sequence(block, n_all - 1)) AS second", "members"
+    )
+    seconds = blocks.selectExpr(
+        "group", "explode(sequence(0, least(block, n_rest - 1))) AS first", "block AS second", "members AS others"
+    )
+    return firsts.join(seconds.hint("merge"), ["group", "first", "second"]).selectExpr(
         "group",
         "bigint(NULL) AS leader",
-        "IF(with_core OR block < other_block, size(members), 0) AS n_first",
-        "IF(with_core OR block < other_block, concat(members, others), members) AS members",
+        "IF(first < second, size(members), 0) AS n_first",
+        "IF(first < second, concat(members, others), members) AS members",
     )
 
 
