@@ -6,11 +6,14 @@ import pyarrow.compute as pc
 
 from quarterbook.llm.batches import list_column
 
+STEM_MARK = "*"
+
 
 class TermCounts:
     """How often each of some texts has each term, as parallel arrays ``text``, ``term`` and ``count``.
 
     ``term`` is a position in ``vocabulary``, which by default is all terms that occur. ``n_words`` is per text.
+    A word that the vocabulary lacks counts for the shortest stem in it, such as ``abc*``, that the word starts with.
     """
 
     def __init__(self, texts: pa.Array, vocabulary: pa.Array | None = None):
@@ -23,7 +26,7 @@ class TermCounts:
 
         self.vocabulary = pc.unique(words) if vocabulary is None else vocabulary
         n_tokens, n_terms = len(tokens.dictionary), max(len(self.vocabulary), 1)
-        terms = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
+        terms = _positions(words, self.vocabulary)
         per_token = list_column(terms[terms >= 0], np.bincount(token_of_word[terms >= 0], minlength=n_tokens))
 
         text_of_token, occurring = pc.list_parent_indices(split).to_numpy(), per_token.take(tokens.indices)
@@ -32,3 +35,12 @@ class TermCounts:
         self.text, self.term = np.divmod(pairs, n_terms)
         words_per_token = np.bincount(token_of_word, minlength=n_tokens)[tokens.indices.to_numpy()]
         self.n_words = np.bincount(text_of_token, words_per_token, len(texts)).astype(np.int64)
+
+
+def _positions(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Where the vocabulary has each word or else its stem; -1 if it has neither."""
+    found = pc.index_in(words, vocabulary)
+    marks = pc.utf8_length(vocabulary.filter(pc.ends_with(vocabulary, STEM_MARK))).to_numpy() - 1
+    for length in np.unique(marks):
+        found = pc.coalesce(found, pc.index_in(pc.utf8_replace_slice(words, length, 2**31 - 1, STEM_MARK), vocabulary))
+    return found.fill_null(-1).to_numpy()

@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 Toxicity lies in a few words of a text, so over all terms a text's neighbours would merely share its topic. The
-vocabulary is therefore the terms that the labels tie to toxicity, and all other words together are one more term.
+vocabulary is therefore the words that the labels tie to toxicity, and the stems under which rarer words together
+show such a tie. One more term counts all words, so that a single hit in a long text weighs little.
 The nearest examples vote, the nearer the more, and a logistic curve turns the vote into a probability.
 """
 
@@ -19,7 +20,7 @@ from quarterbook.llm.batches import list_column, text_slices
 from quarterbook.llm.block_max import BlockMaxIndex, Sparse
 from quarterbook.llm.minhash import shingle_sets
 from quarterbook.llm.tables import labelled_sample, save
-from quarterbook.llm.terms import TermCounts
+from quarterbook.llm.terms import STEM_MARK, TermCounts
 
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()})
 _SCORES = pa.schema(
@@ -27,21 +28,24 @@ _SCORES = pa.schema(
 )
 _LEAST_DISTANCE, _OTHER_WORDS_WEIGHT = 0.05, 0.5
 _FAMILY_WORDS, _NEWTON_STEPS = 3, 30
+_STEM_LENGTHS = range(3, 9)
 
 
 @dataclass(frozen=True)
 class Voting:
     """How the classifier is fitted. ``max_examples`` and ``max_terms`` bound the index that every executor gets.
 
-    A term enters the vocabulary if toxic examples have it ``min_ratio`` times as often as clean ones, and its
-    G-statistic reaches ``min_significance``.
+    A word enters the vocabulary if toxic examples have it ``word_ratio`` times as often as clean ones, and its
+    G-statistic reaches ``word_significance``. A stem needs more of both, since innocent words may share it.
     """
 
     k: int = 10
     max_examples: int = 50_000
     max_terms: int = 5_000
-    min_ratio: float = 6.0
-    min_significance: float = 15.0
+    word_ratio: float = 6.0
+    word_significance: float = 15.0
+    stem_ratio: float = 18.0
+    stem_significance: float = 20.0
 
 
 def score(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> DataFrame:
@@ -183,17 +187,29 @@ def _telling_terms(examples: DataFrame, voting: Voting) -> pa.Array:
     if not (n_toxic and n_clean):
         return pa.array([], pa.string())
     tallies = examples.mapInArrow(tally, "term string, toxic bigint, clean bigint")
-    counts = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
+    sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
+    counts = save(tallies.groupBy("term").agg(*sums), "term-labels")
+    words = counts.withColumn("significance", _significance(n_toxic, n_clean, voting.word_ratio))
+    is_telling = F.col("significance") >= voting.word_significance
+
+    cut = words.where(~is_telling).withColumn("n", F.explode(F.lit(list(_STEM_LENGTHS)))).where("n <= length(term)")
+    pooled = cut.groupBy(F.concat(F.left("term", "n"), F.lit(STEM_MARK)).alias("term")).agg(*sums)
+    stems = pooled.withColumn("significance", _significance(*counts.agg(*sums).fillna(0).first(), voting.stem_ratio))
+    telling = words.where(is_telling).union(stems.where(F.col("significance") >= voting.stem_significance))
+    best = telling.orderBy(F.desc("significance"), "term").take(voting.max_terms)
+    return pa.array([row.term for row in best], pa.string())
+
+
+def _significance(all_toxic: int, all_clean: int, min_ratio: float) -> Column:
+    """The G-statistic of a term's counts ``toxic`` and ``clean``; 0 unless the first is the far larger share."""
 
     def log_likelihood(first: Column, second: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / (first + second))).otherwise(0) for part in (first, second))
 
-    apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
-    significance = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
-    is_typical = toxic / n_toxic >= voting.min_ratio * clean / n_clean
-    telling = counts.where(is_typical & (significance >= voting.min_significance))
-    return pa.array([row.term for row in telling.orderBy(-significance, "term").take(voting.max_terms)], pa.string())
+    toxic, clean = F.col("toxic"), F.col("clean")
+    apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
+    statistic = 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(all_clean)))
+    return F.when(toxic * float(all_clean) >= min_ratio * clean * all_toxic, statistic).otherwise(0)
 
 
 def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:

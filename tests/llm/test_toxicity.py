@@ -70,6 +70,16 @@ def test_held_out_documents_are_scored_well_and_their_labels_play_no_part(spark,
     assert [again[doc_id] for doc_id in rows.doc_id] == pytest.approx(rows.score.tolist())
 
 
+def test_words_that_each_occur_once_are_learnt_by_their_stem(spark):
+    rng = random.Random(3)
+    words, endings = corpus.invented_words(rng, 300), iter(corpus.invented_words(rng, 100))
+    texts = [rng.choices(words, k=40) + ["grölf" + next(endings) for _ in range(3 * (at < 12))] for at in range(100)]
+    docs = corpus.documents(spark, enumerate(map(" ".join, texts)))
+    labels = spark.createDataFrame([(at, int(at < 12)) for at in range(2, 90)], LABELS)
+    flagged = rows_of(score(docs, docs, labels).where("score >= 0.3"), "doc_id")
+    assert flagged == [(at,) for at in range(12)]
+
+
 def test_odd_rows_and_their_evidence(spark, examples, as_on_a_cluster):
     insult, long = "you GROLF, you snärk", "calm " * 500_000 + "grolf snärk blarg " * 20
     rows = [(None, insult), (1, None), (2, ""), (3, insult), (3, insult), (4, "a calm text"), (5, long)]
