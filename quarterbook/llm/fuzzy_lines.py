@@ -8,7 +8,6 @@ A bucket's members are first compared with one leader only. That connects a larg
 Just the members that then lie outside their bucket's largest group are compared with the others in it.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,41 +15,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.frames import compute_once, union_all
+from quarterbook.llm.buckets import before_fan_out, bucket_members
 from quarterbook.llm.expressions import let
 from quarterbook.llm.tables import save, with_facts
 from quarterbook.operators.graphs import connected_components
 from quarterbook.operators.keys import among, likely_among, lookup
 
 BITS = 64
+# The masks of a fingerprint's blocks, as signed integers.
+BLOCKS = [sum(2**bit if bit < BITS - 1 else -(2**bit) for bit in range(first, BITS, 10)) for first in range(10)]
 
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
-_SPARE_KEY_BITS, _WORDS_PER_ROW = 3, 8
+_WORDS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
 class Fuzziness:
     """Which lines count as the same.
 
-    Lines whose fingerprints differ in ``sure_bits`` at most always share a key. Those up to ``max_bits`` apart
-    often do, and are then verified too. The edit similarity is 1 less the words to insert, delete or replace,
-    as a share of the longer line.
+    Candidates are all pairs whose fingerprints differ in ``max_blocks`` of their ten blocks at most, which includes
+    all that differ in so many bits. The edit similarity is 1 less the words to insert, delete or replace, as a
+    share of the longer line.
     """
 
     min_percent: int = 80
-    sure_bits: int = 3
-    max_bits: int = 12
+    max_blocks: int = 3
+
+    def allows(self, differing_bits: Column) -> Column:
+        """Whether two fingerprints that differ in these bits are candidates."""
+        return sum((differing_bits.bitwiseAND(block) != 0).cast("int") for block in BLOCKS) <= self.max_blocks
 
     def key_masks(self, n_lines: int) -> list[int]:
-        """The bits of each key: every choice of all but ``sure_bits`` blocks of the fingerprint.
+        """The bits of each key, such that candidates share one.
 
-        Beyond some millions of lines there are more blocks, for keys that unrelated lines still rarely share.
+        The blocks are dealt into bundles, and each choice of all but ``max_blocks`` bundles is a key. More lines get
+        more bundles, for wider keys that unrelated lines still rarely share. That never changes the result.
         """
-        needed = math.log2(max(n_lines, 1)) + _SPARE_KEY_BITS
-        n_blocks = max(self.sure_bits + 2, math.ceil(self.sure_bits * BITS / (BITS - needed)))
-        edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
-        blocks = [2**high - 2**low for low, high in zip(edges, edges[1:], strict=False)]
-        masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - self.sure_bits)]
-        return [mask - 2**BITS if mask >> (BITS - 1) else mask for mask in masks]
+        for n_bundles in range(self.max_blocks + 1, len(BLOCKS) + 1):
+            bundles = [sum(BLOCKS[first::n_bundles]) for first in range(n_bundles)]
+            masks = [sum(chosen) for chosen in combinations(bundles, n_bundles - self.max_blocks)]
+            if n_lines * sum(0.5 ** (mask % 2**BITS).bit_count() for mask in masks) <= 1:
+                break
+        return masks
 
 
 def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFrame:
@@ -160,14 +166,16 @@ def _group_labels(nodes: DataFrame, texts: DataFrame, fuzziness: Fuzziness) -> D
     late = _verified(_pairs_across_groups(crowd, labels, fuzziness), words, fuzziness)
     merged = connected_components(late.selectExpr("component AS node", "other_component AS other").distinct())
     # A line that had no link before is a component of its own name, and so gets its label from the second pass.
-    relabelled = lookup(labels, merged.selectExpr("node AS component", "component AS merged"), ["component"])
+    renames = merged.selectExpr("node AS component", "component AS merged")
+    relabelled = lookup(labels, renames, ["component"], salt_by=["node"])
     return relabelled.selectExpr("node", "coalesce(merged, component) AS component").union(merged).distinct()
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
     """Each member of a bucket but its leader, with the leader as the ``other``."""
     leader = [F.min("node").alias("other"), F.min_by("fingerprint", "node").alias("other_print")]
-    return save(lookup(members, members.groupBy("key").agg(*leader), ["key"]).where("node != other"), "followers")
+    paired = lookup(members, members.groupBy("key").agg(*leader), ["key"], salt_by=["node"])
+    return save(paired.where("node != other"), "followers")
 
 
 def _pairs_across_groups(crowd: DataFrame, labels: DataFrame, fuzziness: Fuzziness) -> DataFrame:
@@ -176,25 +184,27 @@ def _pairs_across_groups(crowd: DataFrame, labels: DataFrame, fuzziness: Fuzzine
     labelled = save(crowd.join(labels, "node", "left").withColumn("component", component), "crowd")
     sizes = labelled.groupBy("key", "component").count()
     cores = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("core"))
-    divided = save(lookup(labelled, cores, ["key"]), "crowd")
+    divided = save(lookup(labelled, cores, ["key"], salt_by=["node"]), "crowd")
     rest = divided.where("component != core").selectExpr(
         "key", "node AS other", "fingerprint AS other_print", "component AS other_component"
     )
-    apart = lookup(divided, rest, ["key"], "inner").where("component = core OR component < other_component")
-    return apart.where(_is_close(fuzziness)).select("node", "other", "component", "other_component").distinct()
+    met = lookup(divided, rest, ["key"], "inner", salt_by=["node"])
+    apart = met.where(F.expr("component = core OR component < other_component") & _is_close(fuzziness))
+    return save(apart.select("node", "other", "component", "other_component").distinct(), "line-pairs")
 
 
 def _is_close(fuzziness: Fuzziness) -> Column:
-    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_print"))) <= fuzziness.max_bits
+    return fuzziness.allows(F.col("fingerprint").bitwiseXOR(F.col("other_print")))
 
 
 def _shared_buckets(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The members of every ``key`` that ``n`` nodes have, but for a single one and for two that are far apart."""
     masked = [F.col("fingerprint").bitwiseAND(mask) for mask in fuzziness.key_masks(nodes.count())]
-    keys = nodes.select("node", "fingerprint", F.explode(F.array(*masked)).alias("key"))
-    counted = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_count(F.bit_xor("fingerprint")).alias("distance"))
-    shared = save(counted.where(f"n > 2 OR n = 2 AND distance <= {fuzziness.max_bits}").drop("distance"), "shared-keys")
-    return save(lookup(likely_among(keys, shared, ["key"]), shared, ["key"], "inner"), "buckets")
+    key = F.explode(F.array(*masked)).alias("key")
+    keys = nodes.select("node", "fingerprint", key)
+    by_key = before_fan_out(nodes.select("fingerprint")).select("fingerprint", key).groupBy("key")
+    counted = by_key.agg(F.count("*").alias("n"), fuzziness.allows(F.bit_xor("fingerprint")).alias("are_close"))
+    return bucket_members(keys, counted.where("n > 2 OR n = 2 AND are_close").drop("are_close"))
 
 
 def _fetch_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -213,7 +223,7 @@ def _fetch_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, words: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    with_other = lookup(pairs, words.selectExpr("node AS other", "words AS others"), ["other"])
+    with_other = lookup(pairs, words.selectExpr("node AS other", "words AS others"), ["other"], salt_by=["node"])
     return with_other.join(words, "node").where(edit_similar(F.col("words"), F.col("others"), fuzziness.min_percent))
 
 

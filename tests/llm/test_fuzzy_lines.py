@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm import queries
-from quarterbook.llm.fuzzy_lines import Fuzziness, dedup_lines, edit_similar, simhash, spelled
+from quarterbook.llm.fuzzy_lines import BLOCKS, Fuzziness, dedup_lines, edit_similar, simhash, spelled
 from quarterbook.llm.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
@@ -27,21 +27,23 @@ def is_similar(first, second, min_percent: int = 80) -> bool:
     return 100 * costs[-1] <= (100 - min_percent) * max(len(first), len(second))
 
 
-def test_lines_get_the_groups_of_brute_force(spark, as_on_a_cluster, scalable_plans, without_python):
+@pytest.mark.usefixtures("as_on_a_cluster", "scalable_plans", "without_python")
+@pytest.mark.parametrize("n_lines", [10**6, 10**9])
+def test_lines_get_the_groups_of_brute_force_with_the_keys_of_any_size(spark, monkeypatch, n_lines):
+    masks = Fuzziness().key_masks(n_lines)
+    monkeypatch.setattr(Fuzziness, "key_masks", lambda *_: masks)
     rng, lines = random.Random(1), []
-    for size in (12, 25, 40):
+    for size in (12, 40, 120):
         original = corpus.invented_words(rng, size)
         # A line in reverse has the same fingerprint but is not similar, so a bucket holds several groups.
         for words in (original, original[::-1], original[size // 2 :] + original[: size // 2]):
             lines += [corpus.edited(rng, words, rng.randint(0, 3))[rng.randint(0, 1) :] for _ in range(20)]
     rng.shuffle(lines)
     prints = dict(simhash(spark.createDataFrame(list(enumerate(lines)), "line int, words array<string>")).collect())
-    fuzziness = Fuzziness()
 
     def linked(first: int, second: int) -> bool:
-        differing = (prints[first] ^ prints[second]) % 2**64
-        share_a_key = any(differing & mask == 0 for mask in fuzziness.key_masks(len(lines)))
-        return share_a_key and differing.bit_count() <= fuzziness.max_bits and is_similar(lines[first], lines[second])
+        differing_blocks = {bit % 10 for bit in range(64) if (prints[first] ^ prints[second]) >> bit & 1}
+        return len(differing_blocks) <= 3 and is_similar(lines[first], lines[second])
 
     groups = corpus.smallest_reachable(prints, (pair for pair in combinations(prints, 2) if linked(*pair)))
     assert len(set(groups.values())) < len(lines) / 2
@@ -84,11 +86,11 @@ def test_a_fingerprint_is_the_weighted_majority_of_its_words(spark):
 
 
 @pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
-def test_any_three_bits_leave_a_key_untouched(n_lines):
+def test_any_three_blocks_leave_a_key_untouched(n_lines):
     masks = Fuzziness().key_masks(n_lines)
     assert all(2 ** (mask % 2**64).bit_count() > 2 * n_lines for mask in masks)
-    for bits in combinations(range(64), 3):
-        assert any(sum(1 << bit for bit in bits) & mask == 0 for mask in masks)
+    for blocks in combinations(BLOCKS, 3):
+        assert any(sum(blocks) & mask == 0 for mask in masks)
 
 
 def test_edit_similarity_counts_words(spark):
@@ -101,27 +103,23 @@ def test_edit_similarity_counts_words(spark):
 
 def test_odd_rows(spark):
     long = corpus.invented_words(random.Random(4), 20_000)
-    rows = [
-        (1, None),
-        (2, ""),
-        (3, "Olá, Mundo!\r\n\n---\nOLÁ   mundo\n---"),
-        (4, "olá mundo"),
-        (None, "no id"),
-        (5, "No ID"),
-    ]
-    rows += [(6, "twice"), (6, "twice"), (7, "one text\ntwice"), (7, "twice\nanother text")]
-    rows += [(8, " ".join(long)), (9, " ".join(long[1:]) + "\nits own"), (10, "\n".join(["again"] * 20_000))]
-    cleaned = dedup_lines(corpus.with_clashing_columns(corpus.documents(spark, rows)))
-    expected = [
-        (1, None, 0),
-        (2, "", 0),
-        (3, "Olá, Mundo!\r\n\n---\n---", 1),
-        (4, "", 1),
-        (None, "no id", 0),
-        (5, "", 1),
+    # The id and the text, and then what should remain of it and how many lines should go.
+    cases = [
+        (1, None, None, 0),
+        (2, "", "", 0),
+        (3, "Olá, Mundo!\r\n\n---\nOLÁ   mundo\n---", "Olá, Mundo!\r\n\n---\n---", 1),
+        (4, "olá mundo", "", 1),
+        (None, "no id", "no id", 0),
+        (5, "No ID", "", 1),
+        *[(6, "twice", "twice", 0)] * 2,
+        (7, "one text\ntwice", "one text", 1),
+        (7, "twice\nanother text", "another text", 1),
+        (8, " ".join(long), " ".join(long), 0),
+        (9, " ".join(long[1:]) + "\nits own", "its own", 1),
+        (10, "\n".join(["again"] * 20_000), "again", 19_999),
     ]
-    expected += [(6, "twice", 0), (6, "twice", 0), (7, "one text", 1), (7, "another text", 1)]
-    expected += [(8, " ".join(long), 0), (9, "its own", 1), (10, "again", 19_999)]
+    cleaned = dedup_lines(corpus.with_clashing_columns(corpus.documents(spark, (case[:2] for case in cases))))
+    expected = [(doc_id, *result) for doc_id, _, *result in cases]
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines_removed"), expected)
     corpus.assert_clashing_columns_kept(cleaned)
 
