@@ -15,7 +15,7 @@ HOT_SHARE = 0.01
 # Salts fall on partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
 _SKETCHES_PER_MERGE = 1000
-_BLOOM_WORDS, _BLOOM_BITS_PER_KEY = 2**20, 3
+_BLOOM_WORDS, _BLOOM_BITS_PER_KEY = 2**17, 3
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: ColumnOrName = "src_order") -> DataFrame:
@@ -79,8 +79,9 @@ def with_membership(
 def likely_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key is ``wanted`` and a few others, without a shuffle: for use ahead of a join on that key.
 
-    The keys become a Bloom filter of 2^26 bits at most, which can be broadcast however many they are. It passes
-    under 1% of the other rows up to some 4 million keys. Where the join itself will broadcast, nothing is done.
+    The keys become a Bloom filter of 2^23 bits at most, which can be broadcast however many they are. It passes
+    under 1% of the other rows up to half a million keys. Where the join itself will broadcast, nothing is done.
+    The key columns must have the same types on both sides, or they hash differently.
     """
     if is_small(wanted) or is_small(rows):
         return rows
