@@ -1,7 +1,7 @@
 """Removing repeated and nearly repeated lines across a corpus, with column expressions and joins only.
 
 A line is normalised to its words: the runs of letters and digits, in lower case. Equal lines become one node
-with a 64-bit SimHash. Nodes meet in buckets keyed by pigeonhole blocks of it, their edit similarity is verified,
+with a 63-bit SimHash. Nodes meet in buckets keyed by pigeonhole blocks of it, their edit similarity is verified,
 and each connected group keeps its first occurrence.
 
 A bucket's members are first compared with one leader only. That connects a large group of copies at linear cost.
@@ -21,12 +21,13 @@ from quarterbook.llm.tables import save, with_facts
 from quarterbook.operators.graphs import connected_components
 from quarterbook.operators.keys import among, likely_among, lookup
 
-BITS = 64
-# The masks of a fingerprint's blocks, as signed integers.
-BLOCKS = [sum(2**bit if bit < BITS - 1 else -(2**bit) for bit in range(first, BITS, 10)) for first in range(10)]
+BITS = 63
+BLOCKS = [sum(2**bit for bit in range(first, BITS, 10)) for first in range(10)]
 
-_WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
-_WORDS_PER_ROW = 8
+# Java tests the members of a class in a chain of calls, which the inner brackets shorten for letters.
+_WORD = r"[\p{L}[\p{N}\p{M}]]+"
+# The votes of one row's words on a bit fit a narrow lane of an integer, and those of a whole line half a wide one.
+_WORDS_PER_ROW, _MAX_WEIGHT, _NARROW, _WIDE = 8, 15, 7, 21
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class Fuzziness:
         for n_bundles in range(self.max_blocks + 1, len(BLOCKS) + 1):
             bundles = [sum(BLOCKS[first::n_bundles]) for first in range(n_bundles)]
             masks = [sum(chosen) for chosen in combinations(bundles, n_bundles - self.max_blocks)]
-            if n_lines * sum(0.5 ** (mask % 2**BITS).bit_count() for mask in masks) <= 1:
+            if n_lines * sum(0.5 ** mask.bit_count() for mask in masks) <= 1:
                 break
         return masks
 
@@ -71,62 +72,79 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
     texts = docs.select("doc_id", "text")
     nodes = save(_distinct_lines(texts), "lines")
     labels = save(_group_labels(nodes, texts, fuzziness), "line-groups")
-    grouped = likely_among(nodes, labels, ["node"]).join(labels, "node")
+    grouped = save(likely_among(nodes, labels, ["node"]).join(labels, "node"), "grouped-lines")
     winners = grouped.groupBy("component").agg(F.min("first").alias("first"))
-    kept = nodes.join(labels, "node", "left_anti").select("first").union(winners.select("first"))
-    per_doc = kept.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.version", "first.line_no")).alias("kept"))
+    # A line stays if it is the first of its node, and either that node is in no group or it is the group's first.
+    roles = {"firsts": nodes, "grouped": grouped, "winners": winners}
+    places = union_all(*(rows.select("first.*", F.lit(role).alias("role")) for role, rows in roles.items()))
+    place = F.struct("version", "line_no")
+    lists = (F.collect_list(F.when(F.col("role") == role, place)).alias(role) for role in roles)
 
     def rewritten(lines: Column, numbers: Column) -> Column:
-        text = F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")
-        n_removed = F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0))
-        return F.col("doc").withField("text", text).withField("n_lines_removed", n_removed.cast("bigint"))
+        n_removed = F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0)).cast("bigint")
+        shorter = F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")
+        text = F.when(n_removed > 0, shorter).otherwise(F.col("doc.text"))
+        return F.col("doc").withField("text", text).withField("n_lines_removed", n_removed)
 
     def rewrite(lines: Column) -> Column:
-        wordless = F.transform(lines, lambda line, at: F.when(~line.rlike(f"[{_WORD_CHARACTERS}]"), at))
-        firsts = F.coalesce(_of_version(F.col("kept"), F.col("doc.text"))["line_no"], F.array())
-        return let(F.sort_array(F.concat(F.array_compact(wordless), firsts)), lambda numbers: rewritten(lines, numbers))
-
-    paired = with_facts(docs, save(per_doc, "kept-lines"))
+        firsts, in_groups, won = (_of_version(F.col(role), F.col("doc.text"))["line_no"] for role in roles)
+        not_first = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), firsts)
+        wordless = F.filter(not_first, lambda at: ~lines[at].rlike(_WORD))
+        kept = F.sort_array(F.concat(F.array_except(firsts, in_groups), won, wordless))
+        return let(kept, lambda numbers: rewritten(lines, numbers))
+
+    # Line numbers are far smaller than their texts, so a task can hash its share and need not sort the texts.
+    paired = with_facts(docs, save(places.groupBy("doc_id").agg(*lists), "kept-lines").hint("shuffle_hash"))
     return paired.select(F.inline_outer(F.array(let(F.split("doc.text", "\n"), rewrite))))
 
 
 def line_words(line: Column) -> Column:
     """The normalised line."""
-    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTERS}]+"), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
 def simhash(rows: DataFrame) -> DataFrame:
     """Replace the array ``words`` by its ``fingerprint``. The other columns identify a row; one without words goes.
 
-    Each distinct word votes on every bit with its length, so the short words that all lines have count little.
-    Updating a sum costs far more than a vote. So one sum counts for two bits, in its lower and its upper half,
-    and a row brings it the votes of several words.
+    Each distinct word votes on every bit with its length, up to 15, so the short words that all lines have count
+    little. One integer counts the votes for several bits side by side, first in a row of a few words and then in
+    a sum. Where a line's votes could overflow that, beyond 69,000 distinct words, the highest weight is lowered.
     """
-    half, places, others = BITS // 2, range(_WORDS_PER_ROW), [name for name in rows.columns if name != "words"]
-    both_halves = f"{2**half + 1}L"
-    distinct = compute_once(rows, words=F.array_distinct("words")).where("size(words) > 0")
-    some_words = distinct.withColumn("at", F.expr(f"explode(sequence(0, size(words) - 1, {_WORDS_PER_ROW}))"))
-    voters = some_words.selectExpr(
-        *others,
-        *(f"xxhash64(get(words, at + {place})) AS hash_{place}" for place in places),
-        *(f"bigint(coalesce(octet_length(get(words, at + {place})), 0)) AS weight_{place}" for place in places),
-    )
+    places, others = range(_WORDS_PER_ROW), [name for name in rows.columns if name != "words"]
+    narrow, wide = (sum(2**bit for bit in range(0, BITS, lane)) for lane in (_NARROW, _WIDE))
+    half_a_lane = 2 ** (_WIDE - 1)
+
+    def weight(place: int) -> str:
+        return f"bigint(least(coalesce(octet_length(get(words, at + {place})), 0), max_weight)) AS weight_{place}"
 
-    def summed(vote: str, name: str) -> Column:
-        return F.expr(f"coalesce(sum({' + '.join(vote.format(place) for place in places)}), 0) AS {name}")
+    def row_votes(bit: int) -> str:
+        return " + ".join(f"((hash_{place} >> {bit}) & {narrow}L) * weight_{place}" for place in places)
 
-    ayes = (summed(f"((hash_{{0}} >> {bit}) & {both_halves}) * weight_{{0}}", f"ayes_{bit}") for bit in range(half))
-    counted = voters.groupBy(*others).agg(summed("weight_{0}", "votes"), *ayes)
-    # With this head start, the ayes in either half reach its bit 30 exactly if they are a majority.
-    raised = counted.withColumn("start", F.expr(f"({2**30 - 1} - votes div 2) * {both_halves}"))
-    bits = (f"((((ayes_{bit} + start) >> 30) & {both_halves}) << {bit})" for bit in range(half))
+    def line_votes(bit: int) -> str:
+        return f"coalesce(sum((row_{bit % _NARROW} >> {bit - bit % _NARROW}) & {wide * (2**_NARROW - 1)}L), 0)"
+
+    distinct = compute_once(rows, words=F.array_distinct("words")).where("size(words) > 0")
+    counted = (
+        distinct.withColumn("max_weight", F.expr(f"least({half_a_lane} div size(words), {_MAX_WEIGHT})"))
+        .withColumn("at", F.expr(f"explode(sequence(0, size(words) - 1, {_WORDS_PER_ROW}))"))
+        .selectExpr(*others, *map(weight, places), *(f"xxhash64(get(words, at + {n})) AS hash_{n}" for n in places))
+        .withColumns({f"row_{bit}": F.expr(row_votes(bit)) for bit in range(_NARROW)})
+        .groupBy(*others)
+        .agg(
+            F.sum(sum(F.col(f"weight_{place}") for place in places)).alias("votes"),
+            *(F.expr(f"{line_votes(bit)} AS ayes_{bit}") for bit in range(_WIDE)),
+        )
+    )
+    # With this head start, the ayes in a lane reach its highest bit exactly if they are a majority.
+    raised = counted.withColumn("start", F.expr(f"({half_a_lane - 1} - coalesce(votes >> 1, 0)) * {wide}L"))
+    bits = (f"((((ayes_{bit} + start) >> {_WIDE - 1}) & {wide}L) << {bit})" for bit in range(_WIDE))
     return raised.selectExpr(*others, f"{' | '.join(bits)} AS fingerprint")
 
 
 def spelled(words: Column) -> Column:
     """A string with one character per word, for Spark's edit distance. Two words share one once in a million."""
-    points = F.transform(words, lambda word: F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), 2**20)), 8, "0"))
-    return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
+    five_digits = F.transform(words, lambda word: F.hex(0x10000 + F.pmod(F.xxhash64(word), 0xF0000)))
+    return F.decode(F.unhex(F.concat_ws("000", F.lit(""), five_digits)), "UTF-32")
 
 
 def edit_similar(line: Column, other: Column, min_percent: int) -> Column:
@@ -183,8 +201,9 @@ def _pairs_across_groups(crowd: DataFrame, labels: DataFrame, fuzziness: Fuzzine
     component = F.coalesce("component", "node")
     labelled = save(crowd.join(labels, "node", "left").withColumn("component", component), "crowd")
     sizes = labelled.groupBy("key", "component").count()
-    cores = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("core"))
-    divided = save(lookup(labelled, cores, ["key"], salt_by=["node"]), "crowd")
+    core = F.max_by("component", F.struct("count", "component")).alias("core")
+    cores = save(sizes.groupBy("key").agg(core, F.count("*").alias("n_groups")).where("n_groups > 1"), "cores")
+    divided = save(lookup(labelled, cores, ["key"], "inner", salt_by=["node"]), "crowd")
     rest = divided.where("component != core").selectExpr(
         "key", "node AS other", "fingerprint AS other_print", "component AS other_component"
     )
@@ -228,4 +247,5 @@ def _verified(pairs: DataFrame, words: DataFrame, fuzziness: Fuzziness) -> DataF
 
 
 def _of_version(places: Column, text: Column) -> Column:
-    return let(F.xxhash64(text), lambda version: F.filter(places, lambda place: place["version"] == version))
+    own = let(F.xxhash64(text), lambda version: F.filter(places, lambda place: place["version"] == version))
+    return F.when(F.array_size(places) > 0, own).otherwise(F.array())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm import queries
-from quarterbook.llm.fuzzy_lines import BLOCKS, Fuzziness, dedup_lines, edit_similar, simhash, spelled
+from quarterbook.llm.fuzzy_lines import BITS, BLOCKS, Fuzziness, dedup_lines, edit_similar, simhash, spelled
 from quarterbook.llm.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
@@ -42,7 +42,7 @@ def test_lines_get_the_groups_of_brute_force_with_the_keys_of_any_size(spark, mo
     prints = dict(simhash(spark.createDataFrame(list(enumerate(lines)), "line int, words array<string>")).collect())
 
     def linked(first: int, second: int) -> bool:
-        differing_blocks = {bit % 10 for bit in range(64) if (prints[first] ^ prints[second]) >> bit & 1}
+        differing_blocks = {bit % 10 for bit in range(BITS) if (prints[first] ^ prints[second]) >> bit & 1}
         return len(differing_blocks) <= 3 and is_similar(lines[first], lines[second])
 
     groups = corpus.smallest_reachable(prints, (pair for pair in combinations(prints, 2) if linked(*pair)))
@@ -76,19 +76,24 @@ def test_the_sample_documents_keep_no_repeat_and_lose_no_line_without_a_like_one
 
 
 def test_a_fingerprint_is_the_weighted_majority_of_its_words(spark):
-    words = corpus.invented_words(random.Random(2), 20_000) + ["é", "é"]
+    words = corpus.invented_words(random.Random(2), 20_000) + ["é", "é", "x" * 99]
     line = spark.createDataFrame([(0, words)], "line int, words array<string>")
     hashes = dict(line.select(F.explode("words").alias("word")).select("word", F.xxhash64("word")).collect())
-    votes = [
-        sum(len(word.encode()) * (2 * (value >> bit & 1) - 1) for word, value in hashes.items()) for bit in range(64)
-    ]
-    assert simhash(line).first().fingerprint % 2**64 == sum(1 << bit for bit in range(64) if votes[bit] > 0)
+    voters = [(min(len(word.encode()), 15), value) for word, value in hashes.items()]
+    votes = [sum(weight if value >> bit & 1 else -weight for weight, value in voters) for bit in range(BITS)]
+    assert simhash(line).first().fingerprint == sum(1 << bit for bit in range(BITS) if votes[bit] > 0)
+
+
+def test_no_line_is_too_long_for_a_fingerprint(spark):
+    words = F.expr("transform(sequence(1, id), number -> lpad(string(number), 20, 'x'))")
+    lines = spark.range(100_000, 1_200_000, 1_000_000).withColumn("words", words)
+    assert simhash(lines).where("fingerprint >= 0").count() == 2
 
 
 @pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
 def test_any_three_blocks_leave_a_key_untouched(n_lines):
     masks = Fuzziness().key_masks(n_lines)
-    assert all(2 ** (mask % 2**64).bit_count() > 2 * n_lines for mask in masks)
+    assert all(2 ** mask.bit_count() > 2 * n_lines for mask in masks)
     for blocks in combinations(BLOCKS, 3):
         assert any(sum(blocks) & mask == 0 for mask in masks)
 
