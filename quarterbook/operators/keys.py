@@ -47,22 +47,19 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], share: float = HOT_SHARE) -> list[int]:
-    """The ``xxhash64`` of each key that holds about ``share`` of the rows or more, of which there are few."""
-    frequent = frequent_values(rows.select(F.xxhash64(*key).alias("key_hash")), "key_hash", share)
-    return [row.key_hash for row in frequent.collect()]
+    """The ``xxhash64`` of each key that holds about ``share`` of the rows of a thousand tasks; there are few."""
+    merged = _merged_sketches(rows.select(F.xxhash64(*key).alias("key_hash")), "key_hash", share)
+    # A key with that share of all rows has it in one merge group at least.
+    hot = merged.selectExpr(f"explode(filter(leaders, leader -> leader.count >= all_rows * {share}).item)")
+    return sorted({key_hash for (key_hash,) in hot.collect()})
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values of a non-null column whose estimated count ``n_rows`` is at least ``share`` of all rows.
 
-    Each task keeps one frequent-items sketch. One task could not merge all those of a very large table,
-    so they are merged by the thousand and their leaders added up. A count is off by under a tenth of the share.
+    A count is off by under a tenth of the share.
     """
-    sketch = f"approx_top_k(`{column}`, {math.ceil(10 / share)}, {math.ceil(30 / share)})"
-    merged = rows.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
-        F.count("*").alias("all_rows"), F.expr(sketch).alias("leaders")
-    )
-    merged = checkpoint(merged)
+    merged = checkpoint(_merged_sketches(rows, column, share))
     all_rows, leaders = merged.selectExpr("sum(all_rows)").scalar(), merged.selectExpr("explode(leaders) AS leader")
     counts = leaders.groupBy(F.col("leader.item").alias(column)).agg(F.sum("leader.count").alias("n_rows"))
     return counts.where(F.col("n_rows") >= all_rows * share)
@@ -128,6 +125,17 @@ def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str], salt_by
     return flagged.where("NOT _has_parent").drop("_has_parent")
 
 
+def _merged_sketches(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """Per thousand tasks: the count of ``all_rows``, and the ``leaders`` among their values with estimated counts.
+
+    Each task keeps one frequent-items sketch. One task could not merge all those of a very large table.
+    """
+    sketch = f"approx_top_k(`{column}`, {math.ceil(10 / share)}, {math.ceil(30 / share)})"
+    return rows.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
+        F.count("*").alias("all_rows"), F.expr(sketch).alias("leaders")
+    )
+
+
 def _salted(rows: DataFrame, entries: DataFrame, is_hot: Column, salt_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Give each hot row one ``_salt`` and each hot entry all. A hash, unlike a random number, survives a task retry."""
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
