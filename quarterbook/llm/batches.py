@@ -17,6 +17,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = TEXT_BYTES_A
             starts = np.unique(filled, return_index=True)[1]
             for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
                 yield batch.slice(start, stop - start)
+        # Arrow would hold on to several times the memory that is in use, even while the worker is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

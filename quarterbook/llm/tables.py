@@ -13,7 +13,12 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SAVING = {
+    # Else the shuffles that led to a table would fill the executors' disks until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of long texts is held off the heap by the JVM, and once more by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -24,17 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def save(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, and let Spark free the shuffles that led to it.
-
-    Otherwise these would fill the executors' disks until the next garbage collection.
-    """
+    """Compute ``rows`` once into a table in the shared folder, under thrifty settings where the session has none."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    unset = [name for name in _WHILE_SAVING if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _WHILE_SAVING[name])
     try:
         return materialize(rows, label)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name in unset:
+            settings.unset(name)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

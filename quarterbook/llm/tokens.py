@@ -45,8 +45,6 @@ def tokenize(
             lengths = ids.value_lengths().to_numpy().astype(np.int64)
             ended = np.insert(ids.flatten().to_numpy(), lengths.cumsum(), end_id)
             yield _pieces(batch["doc_id"], ended, lengths + 1, max_length)
-            # Arrow would hold on to several times the memory that is in use.
-            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(cut, _PIECES)
