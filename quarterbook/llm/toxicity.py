@@ -120,9 +120,13 @@ class _Classifier:
         }
 
     def _vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> float:
-        """The toxic share of the ``k`` nearest examples, by inverse distance. Equal examples share the last seats."""
+        """The toxic share of the ``k`` nearest examples, by inverse distance. Equal examples share the last seats.
+
+        Examples at no distance decide alone, so that neighbours never outvote the label of the very same text.
+        """
         seats = np.clip(self._k - (sizes.cumsum() - sizes), 0, sizes)
-        weights = seats / (1 - cosines + _LEAST_DISTANCE)
+        same = seats * (cosines > 1 - 1e-12)
+        weights = same if same.any() else seats / (1 - cosines + _LEAST_DISTANCE)
         return float(np.average(toxic / np.maximum(sizes, 1), weights=weights)) if weights.any() else 0.0
 
     def _held_out_votes(self, distinct: list[Sparse]) -> Iterator[tuple[float, int, float]]:
