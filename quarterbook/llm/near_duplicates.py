@@ -37,7 +37,8 @@ def find_groups(docs: DataFrame, scheme: Scheme = Scheme(), size: BlockSize = Bl
     smallest id that links reach, and that document is the one kept, which settles all ties.
 
     A null or blank text, or a null id, is linked with nothing and kept. Texts of any length count whole.
-    Repeated rows get the same result. Only ``doc_id`` and ``text`` are read, and an empty table gives no rows.
+    Repeated rows get the same result, and an id with several texts can be linked through any of them. Only
+    ``doc_id`` and ``text`` are read, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = save(texts.mapInArrow(partial(_sketch, scheme), from_arrow_schema(_SKETCHES)), "signatures")

@@ -63,35 +63,22 @@ def test_an_audit_widens_the_beam_until_it_passes(graph):
 
 
 def test_odd_rows(spark):
-    nan, infinity = float("nan"), float("inf")
-    unusable = [
-        None,
-        None,
-        [],
-        [],
-        [0.0, 0.0],
-        [0.0, -0.0],
-        [1.0, None],
-        [1.0, None],
-        [nan, 1.0],
-        [nan, 1.0],
-        [infinity, 0.0],
-    ]
-    rows = [
-        (20, [1.0, 0.0]),
-        (21, [1.0, -0.0]),
-        (22, [3e38, 1e30]),
-        (23, [1e-44, 0.0]),
-        (23, [1e-44, 0.0]),
-        (None, [1.0, 0.0]),
-    ]
-    rows += [(24, [1.0, 0.0, 0.0]), (25, [-1.0, 0.0]), (26, [2.0]), (27, [3.0]), *enumerate(unusable)]
-    expected = [(20, 3, 20, True), (21, 3, 20, False), (22, 3, 20, False), (23, 3, 20, False), (23, 3, 20, False)]
-    expected += [
-        (26, 1, 26, True),
-        (27, 1, 26, False),
-        *((at, 0, at, True) for at in (None, 24, 25, *range(len(unusable)))),
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0]] * 2
+    # The id and the vector, and then the number of links and the group that they should get.
+    cases = [
+        *((at, vector, 0, at) for at, vector in enumerate(unusable)),
+        (20, [1.0, 0.0], 3, 20),
+        (21, [1.0, -0.0], 3, 20),
+        (22, [3e38, 1e30], 3, 20),
+        *[(23, [1e-44, 0.0], 3, 20)] * 2,
+        (None, [1.0, 0.0], 0, None),
+        (24, [1.0, 0.0, 0.0], 0, 24),
+        (25, [-1.0, 0.0], 0, 25),
+        (26, [2.0], 1, 26),
+        (27, [3.0], 1, 26),
     ]
+    rows = [case[:2] for case in cases]
+    expected = [(vec_id, n_links, group, vec_id == group) for vec_id, _, n_links, group in cases]
     assert_same_rows(find_groups(corpus.with_clashing_columns(spark.createDataFrame(rows, SCHEMA))), expected)
 
 

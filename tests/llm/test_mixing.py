@@ -24,12 +24,9 @@ def test_the_sample_documents_get_their_languages_and_the_target_shares(
     spark, sample_dir, without_python, scalable_plans
 ):
     plan = queries.language_mix(spark, sample_dir)
-    unlabelled = read_table(spark, sample_dir, "documents").join(
-        read_table(spark, sample_dir, "labels"), "doc_id", "left_anti"
-    )
-    assert np.mean(
-        [lang == domain for lang, domain in rows_of(unlabelled.join(plan, "doc_id"), "lang", "domain")]
-    ) > 0.97
+    docs, labels = (read_table(spark, sample_dir, table) for table in ("documents", "labels"))
+    unlabelled = docs.join(labels, "doc_id", "left_anti").join(plan, "doc_id")
+    assert np.mean([lang == domain for lang, domain in rows_of(unlabelled, "lang", "domain")]) > 0.97
     rows = plan.toPandas()
     for language, weight in queries.LANGUAGE_WEIGHTS.items():
         shares = rows.n_tokens * rows[f"p_{language}"] / rows.n_tokens.sum()

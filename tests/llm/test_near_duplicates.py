@@ -60,20 +60,22 @@ def test_the_threshold_itself_links_and_one_shingle_less_does_not(spark):
 
 def test_odd_rows(spark):
     long = corpus.invented_words(random.Random(4), 150_000)
-    rows = [
-        (1, None),
-        (2, ""),
-        (3, " \n\t"),
-        (4, "Two Words"),
-        (5, "two\x0bWORDS "),
-        (5, "two\x0bWORDS "),
-        (None, "two words"),
+    # The id and the text, and then the number of shingles and the group that they should get.
+    cases = [
+        (1, None, 0, 1),
+        (2, "", 0, 2),
+        (3, " \n\t", 0, 3),
+        (4, "Two Words", 1, 4),
+        *[(5, "two\x0bWORDS ", 1, 4)] * 2,
+        (None, "two words", 1, None),
+        (6, "É", 1, 6),
+        (7, "é", 1, 7),
+        (8, " ".join(long), 149_996, 8),
+        (9, " ".join(long[100:]), 149_896, 8),
+        (10, " ".join(long[:100_000]), 99_996, 10),
     ]
-    rows += [(6, "É"), (7, "é"), (8, " ".join(long)), (9, " ".join(long[100:])), (10, " ".join(long[:100_000]))]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    expected = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False), (5, 1, 4, False)]
-    expected += [(None, 1, None, True), (6, 1, 6, True), (7, 1, 7, True)]
-    expected += [(8, 149_996, 8, True), (9, 149_896, 8, False), (10, 99_996, 10, True)]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, (case[:2] for case in cases)))
+    expected = [(doc_id, n_shingles, group, doc_id == group) for doc_id, _, n_shingles, group in cases]
     assert_same_rows(find_groups(docs), expected)
     kept = drop_near_duplicates(docs)
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 2, 3, 4, 6, 7, 8, 10]

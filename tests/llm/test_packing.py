@@ -76,39 +76,12 @@ def test_the_query_has_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark,
 @pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_texts_survive_tokenizing_packing_and_assembly(spark, as_on_a_cluster, name, by_word):
     rng = random.Random(1)
-    tricky = [
-        " ",
-        "\n",
-        "\x0b",
-        "\x1c",
-        "\x85",
-        "\xa0",
-        " ",
-        "́",
-        "e",
-        "'s",
-        "Σ",
-        "İ",
-        "7",
-        "!",
-        "😀",
-        "\0",
-        "<|endoftext|>",
-    ]
-    rows = [(at, "".join(rng.choices(tricky, k=30))) for at in range(200)]
-    rows += [
-        (200, None),
-        (201, ""),
-        (None, "no id"),
-        (202, "twice"),
-        (202, "twice"),
-        (203, "a " * 63),
-        (204, "a " * 64),
-    ]
-    rows.append((205, " ".join(corpus.invented_words(rng, 20_000))))
-    pieces = tokenize(
-        corpus.with_clashing_columns(corpus.documents(spark, rows)), tokenizer_file(name), 64, by_word=by_word
-    )
+    tricky = [*" \n\x0b\x1c\x85\xa0\N{LINE SEPARATOR}\N{COMBINING ACUTE ACCENT}eΣİ7!😀\0", "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(tricky, k=30)) for _ in range(200)]
+    texts += [None, "", "a " * 63, "a " * 64, " ".join(corpus.invented_words(rng, 20_000))]
+    rows = [*enumerate(texts), (None, "no id"), (-1, "twice"), (-1, "twice")]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    pieces = tokenize(docs, tokenizer_file(name), 64, by_word=by_word)
     expected = expected_pieces(rows, tokenizer_file(name), 64)
     assert_same_rows(pieces, expected)
 

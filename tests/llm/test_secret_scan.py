@@ -79,23 +79,8 @@ def test_the_query_finds_what_plain_patterns_find(spark, corpus_dir, without_pyt
 
 def test_rules_on_overlapping_and_failing_matches(spark, untrained):
     rng = random.Random(1)
-    parts = [
-        "Token",
-        "API_KEY",
-        "paſſwd",
-        "toKen",
-        "=",
-        "=",
-        ": ",
-        '"',
-        " ",
-        "AKIA",
-        "0123456789",
-        "abcdef",
-        "ZZZZ",
-        "😀",
-        "\n",
-    ]
+    names = ["Token", "API_KEY", "pa\N{LATIN SMALL LETTER LONG S}swd", "to\N{KELVIN SIGN}en"]
+    parts = [*names, *'==" 😀\n', ": ", "AKIA", "0123456789", "abcdef", "ZZZZ"]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(1500)]
     assert {span[0] for text in texts for span in by_rules(text)} == set(PLAIN_RULES)
     found = rows_of(scan(corpus.documents(spark, enumerate(texts)), untrained), "doc_id", "secrets")
