@@ -14,6 +14,7 @@ class TermCounts:
 
     ``term`` is a position in ``vocabulary``, which by default is all terms that occur. ``n_words`` is per text.
     A word that the vocabulary lacks counts for the shortest stem in it, such as ``abc*``, that the word starts with.
+    One word may start so by chance, so a text has a stem only if it has it twice.
     """
 
     def __init__(self, texts: pa.Array, vocabulary: pa.Array | None = None):
@@ -31,8 +32,10 @@ class TermCounts:
 
         text_of_token, occurring = pc.list_parent_indices(split).to_numpy(), per_token.take(tokens.indices)
         text = np.repeat(text_of_token, occurring.value_lengths().to_numpy())
-        pairs, self.count = np.unique(text * n_terms + occurring.flatten().to_numpy(), return_counts=True)
-        self.text, self.term = np.divmod(pairs, n_terms)
+        pairs, count = np.unique(text * n_terms + occurring.flatten().to_numpy(), return_counts=True)
+        is_stem = pc.ends_with(self.vocabulary, STEM_MARK).to_numpy(zero_copy_only=False)
+        is_kept = (count > 1) | ~is_stem[pairs % n_terms]
+        (self.text, self.term), self.count = np.divmod(pairs[is_kept], n_terms), count[is_kept]
         words_per_token = np.bincount(token_of_word, minlength=n_tokens)[tokens.indices.to_numpy()]
         self.n_words = np.bincount(text_of_token, words_per_token, len(texts)).astype(np.int64)
 
