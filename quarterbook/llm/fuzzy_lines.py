@@ -1,8 +1,11 @@
 """Removing repeated and nearly repeated lines across a corpus, with column expressions and joins only.
 
 A line is normalised to its words: the runs of letters and digits, in lower case. Equal lines become one node
-with a 63-bit SimHash. Nodes meet in buckets keyed by pigeonhole blocks of it, their edit similarity is verified,
-and each connected group keeps its first occurrence.
+with a 63-bit SimHash. Nodes meet in buckets, their edit similarity is verified, and each connected group keeps its
+first occurrence.
+
+The closest copies meet under pigeonhole blocks of the SimHash. All similar lines meet under a run of words: a line
+is cut into one part more than the edits that it allows, so a similar line that is no longer has one part unchanged.
 
 A bucket's members are first compared with one leader only. That connects a large group of copies at linear cost.
 Just the members that then lie outside their bucket's largest group are compared with the others in it.
@@ -28,20 +31,38 @@ BLOCKS = [sum(2**bit for bit in range(first, BITS, 10)) for first in range(10)]
 _WORD = r"[\p{L}[\p{N}\p{M}]]+"
 # The votes of one row's words on a bit fit a narrow lane of an integer, and those of a whole line half a wide one.
 _WORDS_PER_ROW, _MAX_WEIGHT, _NARROW, _WIDE = 8, 15, 7, 21
+# A part is known by its first words, so that lines of most lengths are searched with runs of one width.
+_RUN_WORDS = 4
+# There is a run for every word. Joining a share of the keys at a time keeps their shuffle small on disk.
+_RUN_SHARES = 4
+_PLACE = ("doc_id", "version", "line_no")
 
 
 @dataclass(frozen=True)
 class Fuzziness:
     """Which lines count as the same.
 
-    Candidates are all pairs whose fingerprints differ in ``max_blocks`` of their ten blocks at most, which includes
-    all that differ in so many bits. The edit similarity is 1 less the words to insert, delete or replace, as a
-    share of the longer line.
+    These are all pairs with an edit similarity of ``min_percent``: 1 less the words to insert, delete or replace,
+    as a share of the longer line. Fingerprints that differ in ``max_blocks`` of their ten blocks at most are a
+    shortcut to the closest copies, which never changes the result.
     """
 
     min_percent: int = 80
     max_blocks: int = 3
 
+    def __post_init__(self):
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100")
+
+    def edits(self, n_words: Column) -> Column:
+        """The most edits between a line of so many words and a similar one that is no longer."""
+        return F.floor(n_words.cast("bigint") * (100 - self.min_percent) / 100)
+
+    def run_width(self, n_words: Column) -> Column:
+        """How many words stand for each part of such a line. Null if it allows no edit, and so needs no parts."""
+        edits = self.edits(n_words)
+        return F.when(edits > 0, F.least(F.floor(n_words / (edits + 1)), F.lit(_RUN_WORDS)).cast("int"))
+
     def allows(self, differing_bits: Column) -> Column:
         """Whether two fingerprints that differ in these bits are candidates."""
         return sum((differing_bits.bitwiseAND(block) != 0).cast("int") for block in BLOCKS) <= self.max_blocks
@@ -158,29 +179,30 @@ def edit_similar(line: Column, other: Column, min_percent: int) -> Column:
     return within(allowed / 8) | within(allowed)
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """One ``node`` per normalised line, with its ``fingerprint`` and its ``first`` occurrence.
-
-    An occurrence has the text's hash as ``version``, which tells apart different texts under one id.
-    """
-    place = ["doc_id", "version", "line_no"]
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """The ``words`` and the place of every line. The text's hash as ``version`` tells apart texts under one id."""
     versions = texts.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
     lines = versions.select("doc_id", "version", F.posexplode_outer("lines").alias("line_no", "line"))
-    normalised = compute_once(lines, words=line_words(F.col("line")))
-    hashed = simhash(normalised.select(*place, F.xxhash64("words").alias("line_hash"), "words"))
-    distinct = hashed.groupBy("line_hash", "fingerprint").agg(F.min(F.struct(*place)).alias("first"))
+    return compute_once(lines, words=line_words(F.col("line")))
+
+
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """One ``node`` per normalised line, with its ``fingerprint`` and its ``first`` occurrence."""
+    hashed = simhash(_occurrences(texts).select(*_PLACE, F.xxhash64("words").alias("line_hash"), "words"))
+    distinct = hashed.groupBy("line_hash", "fingerprint").agg(F.min(F.struct(*_PLACE)).alias("first"))
     return distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
 
 
 def _group_labels(nodes: DataFrame, texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The ``component`` of each ``node`` that has a verified link."""
-    followers = _with_leaders(_shared_buckets(nodes, fuzziness))
-    stars = save(followers.where(_is_close(fuzziness)).select("node", "other").distinct(), "line-pairs")
-    crowd = followers.where("n > 2").select("key", "node", "fingerprint")
-    wanted = union_all(stars.select("node"), stars.selectExpr("other AS node"), crowd.select("node"))
-    words = _fetch_words(among(nodes, wanted.distinct(), ["node"]), texts)
+    words = _fetch_words(nodes, texts)
+    copies = _with_leaders(_shared_buckets(nodes, fuzziness)).where(_is_close(fuzziness))
+    runs = _shared_runs(words, fuzziness)
+    followers = runs.where(_is_aligned(fuzziness) & F.expr("node != other"))
+    stars = save(copies.select("node", "other").union(followers.select("node", "other")).distinct(), "line-pairs")
     labels = save(connected_components(_verified(stars, words, fuzziness)), "line-groups")
 
+    crowd = _crowd(runs.where("n_parts > 1"), words)
     late = _verified(_pairs_across_groups(crowd, labels, fuzziness), words, fuzziness)
     merged = connected_components(late.selectExpr("component AS node", "other_component AS other").distinct())
     # A line that had no link before is a component of its own name, and so gets its label from the second pass.
@@ -193,11 +215,11 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     """Each member of a bucket but its leader, with the leader as the ``other``."""
     leader = [F.min("node").alias("other"), F.min_by("fingerprint", "node").alias("other_print")]
     paired = lookup(members, members.groupBy("key").agg(*leader), ["key"], salt_by=["node"])
-    return save(paired.where("node != other"), "followers")
+    return paired.where("node != other")
 
 
 def _pairs_across_groups(crowd: DataFrame, labels: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """The close pairs of a bucket that are not connected yet. One of each lies outside the bucket's largest group."""
+    """A bucket's pairs that may be similar and are not connected yet. One of each lies outside its largest group."""
     component = F.coalesce("component", "node")
     labelled = save(crowd.join(labels, "node", "left").withColumn("component", component), "crowd")
     sizes = labelled.groupBy("key", "component").count()
@@ -205,10 +227,12 @@ def _pairs_across_groups(crowd: DataFrame, labels: DataFrame, fuzziness: Fuzzine
     cores = save(sizes.groupBy("key").agg(core, F.count("*").alias("n_groups")).where("n_groups > 1"), "cores")
     divided = save(lookup(labelled, cores, ["key"], "inner", salt_by=["node"]), "crowd")
     rest = divided.where("component != core").selectExpr(
-        "key", "node AS other", "fingerprint AS other_print", "component AS other_component"
+        "key", "node AS other", *(f"{name} AS other_{name}" for name in ("n", "at", "part", "word_bits", "component"))
     )
-    met = lookup(divided, rest, ["key"], "inner", salt_by=["node"])
-    apart = met.where(F.expr("component = core OR component < other_component") & _is_close(fuzziness))
+    met = lookup(before_fan_out(divided), rest, ["key"], "inner", salt_by=["node"])
+    is_aligned = _is_aligned(fuzziness) | _is_aligned(fuzziness, shorter="other_", longer="")
+    is_new = F.expr("component = core OR component < other_component")
+    apart = met.where(is_new & _shares_enough_words(fuzziness) & is_aligned)
     return save(apart.select("node", "other", "component", "other_component").distinct(), "line-pairs")
 
 
@@ -216,6 +240,72 @@ def _is_close(fuzziness: Fuzziness) -> Column:
     return fuzziness.allows(F.col("fingerprint").bitwiseXOR(F.col("other_print")))
 
 
+def _is_aligned(fuzziness: Fuzziness, shorter: str = "", longer: str = "other_") -> Column:
+    """Whether a run may be the unchanged part of a similar line. The prefixes name the columns of the two lines.
+
+    Some unchanged part has as many edits as parts before it, which leaves only the remaining edits for the words
+    after it (Li, Deng, Wang and Feng, "Pass-Join", 2011). A run whose place ``at`` is null may be anywhere.
+    """
+    edits, part = fuzziness.edits(F.col(f"{longer}n")), F.col(f"{longer}part")
+    surplus, shift = (F.col(longer + name) - F.col(shorter + name) for name in ("n", "at"))
+    in_reach = (F.abs(shift) <= part) & (F.abs(surplus - shift) <= edits - part)
+    return part.isNotNull() & surplus.between(0, edits) & F.coalesce(in_reach, F.lit(True))
+
+
+def _shares_enough_words(fuzziness: Fuzziness) -> Column:
+    """False only for dissimilar lines: each of the ``word_bits`` that one has and the other lacks takes an edit."""
+    lacking = F.expr("greatest(bit_count(word_bits & ~other_word_bits), bit_count(other_word_bits & ~word_bits))")
+    return lacking <= fuzziness.edits(F.greatest("n", "other_n"))
+
+
+def _shared_runs(words: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """The runs of words whose ``key`` begins ``n_parts`` parts, with the leader among these as the ``other``.
+
+    A run lies ``at`` a place in a line of ``n`` words, and has a ``part`` number if it begins one itself. Where a
+    key has a single part, only the runs that are aligned with it are kept.
+    """
+    lines = words.select("node", F.col("words").cast("binary"))
+    n, at, width = F.expr("octet_length(words) >> 2"), F.col("at"), F.col("width")
+    n_parts = fuzziness.edits(n) + 1
+    key = F.xxhash64(F.substring("words", 4 * at + 1, 4 * width)).alias("key")
+
+    def start(part: Column) -> Column:
+        return F.floor(part * n / n_parts).cast("int")
+
+    cut = lines.withColumn("width", fuzziness.run_width(n)).where("width IS NOT NULL")
+    numbered = cut.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    parts = numbered.withColumn("at", start(F.col("part"))).select(key, "node", n.alias("n"), "at", "part")
+
+    lengths = F.sequence(n.cast("bigint"), F.floor(n.cast("bigint") * 100 / fuzziness.min_percent))
+    widths = F.array_compact(F.array_distinct(F.transform(lengths, lambda length: fuzziness.run_width(length))))
+    slid = lines.withColumn("width", F.explode(widths)).where(width <= n)
+    next_part = F.ceil(at * n_parts / n)
+    own_part = F.when((width == fuzziness.run_width(n)) & (start(next_part) == at), next_part).alias("part")
+    runs = slid.withColumn("at", F.explode(F.sequence(F.lit(0), n - width))).select(
+        key, "node", n.alias("n"), "at", own_part
+    )
+
+    def matched(share: int) -> DataFrame:
+        in_share = F.pmod("key", F.lit(_RUN_SHARES)) == share
+        leader = (F.min_by(name, "node").alias(f"other_{name}") for name in ("n", "at", "part"))
+        by_key = parts.where(in_share).groupBy("key")
+        leaders = by_key.agg(F.count("*").alias("n_parts"), F.min("node").alias("other"), *leader)
+        met = lookup(runs.where(in_share), leaders.hint("shuffle_hash"), ["key"], "inner")
+        return save(met.where(F.expr("n_parts > 1") | F.expr("node != other") & _is_aligned(fuzziness)), "line-runs")
+
+    return union_all(*map(matched, range(_RUN_SHARES)))
+
+
+def _crowd(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """One row per key and line, with a bit for each word in ``word_bits``. A run that a line repeats has no place."""
+    once = runs.repartition("node").groupBy("key", "node", "n").agg(
+        F.when(F.count("*") == 1, F.min("at")).alias("at"), F.min("part").alias("part")
+    )
+    bits = F.expr("aggregate(split(words, ''), 0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63))")
+    members = among(words, runs.select("node").distinct(), ["node"])
+    return once.join(members.select("node", bits.alias("word_bits")), "node")
+
+
 def _shared_buckets(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The members of every ``key`` that ``n`` nodes have, but for a single one and for two that are far apart."""
     masked = [F.col("fingerprint").bitwiseAND(mask) for mask in fuzziness.key_masks(nodes.count())]
@@ -228,20 +318,13 @@ def _shared_buckets(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
 
 def _fetch_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The :func:`spelled` ``words`` of the nodes, read again from their first occurrence."""
-    places = F.collect_list(F.struct("first.version", "first.line_no", "node")).alias("places")
-
-    def picked(lines: Column) -> Column:
-        def pick(place: Column) -> Column:
-            return F.struct(place["node"].alias("node"), spelled(line_words(lines[place["line_no"]])).alias("words"))
-
-        return F.transform(_of_version(F.col("places"), F.col("doc.text")), pick)
-
-    wanted = save(nodes.groupBy("first.doc_id").agg(places), "places")
-    paired = with_facts(likely_among(texts, wanted, ["doc_id"]), wanted).where("places IS NOT NULL")
-    return save(paired.select(F.inline(let(F.split("doc.text", "\n"), picked))).dropDuplicates(["node"]), "line-words")
+    lines = _occurrences(texts).select(F.struct(*_PLACE).alias("first"), spelled(F.col("words")).alias("words"))
+    once = lines.repartition("first").dropDuplicates(["first"])
+    return save(once.join(nodes.hint("merge"), "first").select("node", "words"), "line-words")
 
 
 def _verified(pairs: DataFrame, words: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    words = likely_among(words, pairs.selectExpr("explode(array(node, other)) AS node"), ["node"])
     with_other = lookup(pairs, words.selectExpr("node AS other", "words AS others"), ["other"], salt_by=["node"])
     return with_other.join(words, "node").where(edit_similar(F.col("words"), F.col("others"), fuzziness.min_percent))
 

@@ -27,6 +27,35 @@ def is_similar(first, second, min_percent: int = 80) -> bool:
     return 100 * costs[-1] <= (100 - min_percent) * max(len(first), len(second))
 
 
+def brute_force_groups(lines: list, min_percent: int = 80) -> dict:
+    numbers = range(len(lines))
+    links = ((a, b) for a, b in combinations(numbers, 2) if is_similar(lines[a], lines[b], min_percent))
+    return corpus.smallest_reachable(numbers, links)
+
+
+@pytest.mark.parametrize("min_percent", [80, 60])
+def test_all_similar_lines_are_found_down_to_the_threshold(spark, min_percent):
+    rng, lines, expected = random.Random(5), [], []
+    # Families share no word. Those with a tiny vocabulary repeat their runs and crowd their buckets.
+    families = []
+    for size in [*range(1, 41), 57, 120] * 3:
+        original = corpus.invented_words(rng, size)
+        copy = list(original)
+        for new in corpus.invented_words(rng, size * (100 - min_percent) // 100 + (rng.random() < 0.3)):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[], [new], [new, copy[at]]])
+        families.append([original, copy] if copy else [original])
+    for size in (2, 3, 4):
+        vocabulary = corpus.invented_words(rng, size)
+        families.append([rng.choices(vocabulary, k=rng.randint(4, 16)) for _ in range(80)])
+    for family in families:
+        groups = brute_force_groups(family, min_percent)
+        expected += [(len(lines) + at, int(first != at)) for at, first in groups.items()]
+        lines += map(" ".join, family)
+    cleaned = dedup_lines(corpus.documents(spark, enumerate(lines)), Fuzziness(min_percent))
+    assert_same_rows(cleaned.select("doc_id", "n_lines_removed"), expected)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster", "scalable_plans", "without_python")
 @pytest.mark.parametrize("n_lines", [10**6, 10**9])
 def test_lines_get_the_groups_of_brute_force_with_the_keys_of_any_size(spark, monkeypatch, n_lines):
@@ -39,13 +68,7 @@ def test_lines_get_the_groups_of_brute_force_with_the_keys_of_any_size(spark, mo
         for words in (original, original[::-1], original[size // 2 :] + original[: size // 2]):
             lines += [corpus.edited(rng, words, rng.randint(0, 3))[rng.randint(0, 1) :] for _ in range(20)]
     rng.shuffle(lines)
-    prints = dict(simhash(spark.createDataFrame(list(enumerate(lines)), "line int, words array<string>")).collect())
-
-    def linked(first: int, second: int) -> bool:
-        differing_blocks = {bit % 10 for bit in range(BITS) if (prints[first] ^ prints[second]) >> bit & 1}
-        return len(differing_blocks) <= 3 and is_similar(lines[first], lines[second])
-
-    groups = corpus.smallest_reachable(prints, (pair for pair in combinations(prints, 2) if linked(*pair)))
+    groups = brute_force_groups(lines)
     assert len(set(groups.values())) < len(lines) / 2
     rows, expected = [], []
     for doc_id in range(len(lines) // 4):
