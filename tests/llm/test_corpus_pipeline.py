@@ -35,6 +35,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert results["mixing"].count() == len(ids["mixing"])
 
 
+def test_a_copy_with_a_word_or_two_changed_in_every_line_is_gone_after_deduplication(spark, sample_dir):
+    rng = random.Random(3)
+    original = [corpus.invented_words(rng, rng.randint(10, 60)) for _ in range(40)]
+    copy = [corpus.edited(rng, line, rng.randint(1, 2)) for line in original]
+    texts = ["\n".join(map(" ".join, lines)) for lines in (original, copy)]
+    rows = [(at, text, "en", "own", len(text)) for at, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMAS["documents"])
+    for name in ("line_dedup", "near_dedup"):
+        docs = save(STAGES[name](spark, docs, sample_dir), name)
+    assert rows_of(docs, "doc_id", "text") == [(0, texts[0])]
+
+
 def test_the_whole_run_on_odd_and_on_empty_tables(spark, odd_corpus_dir, empty_corpus_dir):
     assert {row.doc_id for row in corpus_pipeline.run(spark, odd_corpus_dir).collect()} <= {0, 1, 2, 3, 5}
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
