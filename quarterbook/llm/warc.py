@@ -35,6 +35,8 @@ _ENTRIES = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "problem": pa.string(),
+        "inflated_start": pa.int64(),
+        "inflated_end": pa.int64(),
         "headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
     }
@@ -91,6 +93,9 @@ def scan_archives(spark: SparkSession, folder: str, range_bytes: int = 2**31) ->
     bytes between become a gap. So each byte of a file lies in one record, member or gap. An empty file has none.
     Take the result apart with :func:`records` and :func:`gaps`, after writing it if you need both.
 
+    A member with several records is searched in the same way, as far as it inflates. If zlib rejects it, only the
+    records with a block digest are kept, and a gap is logged even if all of them pass.
+
     A file over ``range_bytes`` is read by several tasks, each of which finds its first record in the same way.
     That search cannot tell an archive stored inside a payload from the one around it.
     """
@@ -125,9 +130,14 @@ def records(entries: DataFrame) -> DataFrame:
     )
 
 
-def gaps(entries: DataFrame) -> DataFrame:
-    """The quarantine log of a scan: each skipped stretch of a file, and the check that failed at its start."""
-    return entries.where("problem IS NOT NULL").select("path", "start", "end", "problem")
+def gaps(entries: DataFrame, inflated: bool = False) -> DataFrame:
+    """The quarantine log of a scan: each skipped stretch of a file, and the check that failed at its start.
+
+    A gap inside a gzip member has the member's ``start`` and ``end``. ``inflated`` adds its place among the
+    member's inflated bytes as ``inflated_start`` and ``inflated_end``, which are null for other gaps.
+    """
+    inside = ["inflated_start", "inflated_end"] if inflated else []
+    return entries.where("problem IS NOT NULL").select("path", "start", "end", "problem", *inside)
 
 
 def resolve_revisits(found: DataFrame, *columns: str) -> DataFrame:
@@ -211,9 +221,12 @@ def _read_range(path: str, start: int, stop: int) -> Iterator[pa.RecordBatch]:
         for stretch in salvage(FileBytes(file), start, min(stop, file.size())):
             place = {"path": path, "start": stretch.start, "end": stretch.end}
             if stretch.problem:
-                rows.append(place | {"problem": stretch.problem})
+                inside = {"inflated_start": stretch.inflated_start, "inflated_end": stretch.inflated_end}
+                rows.append(place | inside | {"problem": stretch.problem})
             rows += [place | {"headers": record.headers, "payload": record.payload} for record in stretch.records]
-            held += stretch.end - stretch.start + sum(len(record.block) for record in stretch.records)
+            is_whole = stretch.inflated_end is None
+            held += stretch.end - stretch.start if is_whole else stretch.inflated_end - stretch.inflated_start
+            held += sum(len(record.block) for record in stretch.records)
             if held >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
                 rows, held = [], 0

@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,12 +36,18 @@ class Record(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """The bytes from ``start`` up to ``end``: sound ``records``, or a gap and the first ``problem`` met in it."""
+    """The bytes from ``start`` up to ``end``: sound ``records``, or a gap and the first ``problem`` met in it.
+
+    A gzip member that is sound in part gives several stretches. Each has the member's ``start`` and ``end``, and
+    its own place among the inflated bytes.
+    """
 
     start: int
-    end: int
+    end: int | None
     records: list[Record]
     problem: str | None = None
+    inflated_start: int | None = None
+    inflated_end: int | None = None
 
 
 class Damage(Exception):
@@ -64,6 +71,9 @@ class FileBytes:
         return self._window[start - self._start : stop - self._start]
 
 
+_Reader = Callable[[FileBytes | bytes, int], list[Stretch]]
+
+
 def record_bytes(headers: dict[str, object], block: bytes) -> bytes:
     """A whole record with the headers that are not ``None``, and the length and digest of its block."""
     checks = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
@@ -77,60 +87,105 @@ def salvage(data: FileBytes | bytes, start: int, stop: int) -> Iterator[Stretch]
     A range that begins inside the file skips to its first sound record without a report, because the
     range before it reads on to that very record.
     """
-    at = _next_sound_offset(data, start, stop) if start else 0
-    if at >= stop:
-        return
+    at = _next_sound_offset(data, start, stop, _record_or_member) if start else 0
+    if at < stop:
+        yield from _stretches(data, at, stop, _record_or_member)
+
+
+def _stretches(data: FileBytes | bytes, at: int, stop: int, read: _Reader) -> Iterator[Stretch]:
+    """What ``read`` finds from ``at`` on and the gaps between, up to the first find at or after ``stop``."""
     while at < len(data):
         try:
-            stretch = _sound_stretch(data, at)
+            found = read(data, at)
+            if at >= stop:
+                return
         except Damage as damage:
-            stretch = Stretch(at, _next_sound_offset(data, at + 1, len(data)), [], str(damage))
-        if at >= stop and not stretch.problem:
-            return
-        yield stretch
-        at = stretch.end
+            found = [Stretch(at, _next_sound_offset(data, at + 1, len(data), read), [], str(damage))]
+        at = found[0].end or _end_of_broken_member(data, at)
+        yield from (stretch._replace(end=at) for stretch in found)
 
 
-def _next_sound_offset(data: FileBytes | bytes, start: int, stop: int) -> int:
-    """The first offset in the range with a gzip member or version line that passes all checks; else ``stop``."""
+def _next_sound_offset(data: FileBytes | bytes, start: int, stop: int, read: _Reader) -> int:
+    """The first offset in the range with a gzip member or version line that ``read`` accepts; else ``stop``."""
     for window in range(start, stop, _INFLATE_BYTES):
         for match in _POSSIBLE_START.finditer(data[window : window + _INFLATE_BYTES + _LONGEST_START]):
             if (at := window + match.start()) >= min(stop, window + _INFLATE_BYTES):
                 break
-            try:
-                return _sound_stretch(data, at).start
-            except Damage:
-                continue
+            with suppress(Damage):
+                return read(data, at)[0].start
     return stop
 
 
-def _sound_stretch(data: FileBytes | bytes, start: int) -> Stretch:
-    """The plain record at ``start``, or all records of the gzip member there."""
-    if data[start : start + len(_GZIP_MAGIC)] != _GZIP_MAGIC:
-        record, end = _checked_record(data, start)
-        return Stretch(start, end, [record])
-    content, end = _inflated(data, start)
-    records, at = [], 0
-    while at < len(content):
-        record, at = _checked_record(content, at)
-        records.append(record)
-    return Stretch(start, end, records)
+def _end_of_broken_member(data: FileBytes | bytes, start: int) -> int:
+    """The next sound offset, passing over the member's own records, which show where it is stored uncompressed."""
+    content, _, _ = _inflated(data, start)
+    inner = _stretches(content, 0, len(content), _plain_record)
+    own = {tuple(record.headers.items()) for stretch in inner for record in stretch.records}
+
+    def read(data: FileBytes | bytes, at: int) -> list[Stretch]:
+        found = _record_or_member(data, at)
+        if not _is_member(data, at) and tuple(found[0].records[0].headers.items()) in own:
+            raise Damage("bad_gzip_member")
+        return found
+
+    return _next_sound_offset(data, start + 1, len(data), read)
+
+
+def _is_member(data: FileBytes | bytes, at: int) -> bool:
+    return data[at : at + len(_GZIP_MAGIC)] == _GZIP_MAGIC
+
+
+def _plain_record(data: FileBytes | bytes, start: int) -> list[Stretch]:
+    record, end = _checked_record(data, start)
+    return [Stretch(start, end, [record])]
+
+
+def _digested_record(data: FileBytes | bytes, start: int) -> list[Stretch]:
+    """A record of a member that zlib rejects. Any byte of that may be wrong, so a digest has to vouch for it."""
+    found = _plain_record(data, start)
+    if found[0].records[0].headers.get("warc-block-digest", "").lower().partition(":")[0] not in _DIGESTS:
+        raise Damage("bad_gzip_member")
+    return found
+
+
+def _record_or_member(data: FileBytes | bytes, start: int) -> list[Stretch]:
+    """The plain record at ``start``, or the records and gaps of the gzip member there. A broken one has no ``end``."""
+    if not _is_member(data, start):
+        return _plain_record(data, start)
+    content, end, problem = _inflated(data, start)
+    is_rejected = problem == "bad_gzip_member"
+    inner = list(_stretches(content, 0, len(content), _digested_record if is_rejected else _plain_record))
+    records = [record for stretch in inner for record in stretch.records]
+    first_problem = problem or next((stretch.problem for stretch in inner if stretch.problem), None)
+    if not first_problem:
+        return [Stretch(start, end, records)]
+    # The CRC of a member with one record is a check of that very record.
+    if not records or is_rejected and len(inner) == 1:
+        raise Damage(first_problem)
+    if problem and not inner[-1].problem:
+        inner.append(Stretch(len(content), len(content), [], problem))
+    return [Stretch(start, end, part.records, part.problem, part.start, part.end) for part in inner]
 
 
-def _inflated(data: FileBytes | bytes, at: int) -> tuple[bytes, int]:
-    """The content and the end of a gzip member. zlib checks its CRC and length."""
+def _inflated(data: FileBytes | bytes, at: int) -> tuple[bytes, int | None, str | None]:
+    """As much of a gzip member as inflates, and either its end or a problem. zlib checks its CRC and length."""
     inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray()
     while not inflater.eof:
         if not (packed := data[at : at + _INFLATE_BYTES]):
-            raise Damage("truncated")
+            return bytes(content), None, "truncated"
+        before = inflater.copy()
         try:
             content += inflater.decompress(packed)
-        except zlib.error as error:
-            raise Damage("bad_gzip_member") from error
+        except zlib.error:
+            # A call that fails returns nothing, not even what came before the fault.
+            with suppress(zlib.error):
+                for byte in packed:
+                    content += before.decompress(bytes([byte]))
+            return bytes(content), None, "bad_gzip_member"
         if len(content) > MAX_RECORD_BYTES:
             raise Damage("oversized")
         at += len(packed)
-    return bytes(content), at - len(inflater.unused_data)
+    return bytes(content), at - len(inflater.unused_data), None
 
 
 def _checked_record(data: FileBytes | bytes, at: int) -> tuple[Record, int]:

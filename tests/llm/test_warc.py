@@ -80,6 +80,35 @@ def test_untouched_records_survive_and_ranges_read_as_the_whole(compress, start,
     assert [part for at in cuts for part in salvage(data, at, min(at + range_bytes, len(data)))] == whole
 
 
+@pytest.mark.parametrize("level", [0, 9])
+def test_damage_in_an_archive_gzipped_whole_costs_only_the_damaged_records(level):
+    def packed(*parts: bytes) -> bytes:
+        return gzip.compress(b"".join(parts), level, mtime=0)
+
+    def found(data: bytes) -> list:
+        return [part.problem or int(part.records[0].headers["warc-page-id"]) for part in salvage(data, 0, len(data))]
+
+    # The damage is made up for the test.
+    parts, later = members(False), packed(record(6))
+    whole = packed(*parts)
+    assert found(packed(*parts[:2], flipped(parts[2], -10), *parts[3:]) + later) == [0, 1, "bad_digest", 3, 4, 5, 6]
+    assert found(b"junk" + whole[:-100]) == ["no_version_line", 0, 1, 2, 3, 4, "truncated"]
+    assert [part for part in found(whole[:-100] + later) if isinstance(part, int)] == [0, 1, 2, 3, 4, 6]
+    assert found(flipped(whole, -6) + later) == [0, 1, 2, 3, 4, 5, "bad_gzip_member", 6]
+    undigested = parts[1].replace(b"WARC-Block-Digest", b"X-Note")
+    assert found(flipped(packed(parts[0], undigested), -6)) == [0, "bad_gzip_member"]
+
+
+def test_a_scan_logs_where_a_gap_lies_inside_a_member(spark, tmp_path):
+    # The damage is made up for the test.
+    data, size = gzip.compress(record(0) + flipped(record(1), -10) + record(2)), len(record(0))
+    (tmp_path / "whole.warc.gz").write_bytes(data)
+    entries = warc.scan_archives(spark, str(tmp_path), range_bytes=700)
+    assert rows_of(warc.records(entries), "page_id") == [(0,), (2,)]
+    (gap,) = rows_of(warc.gaps(entries, inflated=True).drop("path"))
+    assert gap == (0, len(data), "bad_digest", size, 2 * size)
+
+
 def test_the_conventions_of_other_writers():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:a>\r\nWARC-Date: 2020\r\n"
