@@ -27,7 +27,7 @@ _SCORES = pa.schema(
     {"doc_id": pa.int64(), "score": pa.float64(), "terms": pa.list_(pa.string()), "neighbours": pa.list_(_NEIGHBOUR)}
 )
 _LEAST_DISTANCE, _OTHER_WORDS_WEIGHT = 0.05, 0.5
-_FAMILY_WORDS, _NEWTON_STEPS = 3, 30
+_FAMILY_WORDS, _COPY_JACCARD, _NEWTON_STEPS = 3, 0.5, 30
 _STEM_LENGTHS = range(3, 9)
 
 
@@ -60,7 +60,7 @@ def score(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, voting:
     or repeated ids are scored like others. Other columns are ignored, and an empty table gives no rows.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    examples = _one_per_family(labelled_sample(labelled_docs.select("doc_id", "text"), usable, voting.max_examples))
+    examples = _without_copies(labelled_sample(labelled_docs.select("doc_id", "text"), usable, voting.max_examples))
     vocabulary = _telling_terms(examples, voting)
     counted = save(_count_terms(docs.select(F.col("doc_id").cast("bigint"), "text"), vocabulary), "term-counts")
     known = _count_terms(examples, vocabulary).toArrow()
@@ -162,19 +162,43 @@ def _identity(vector: Sparse) -> bytes:
     return vector.terms.tobytes() + vector.weights.tobytes()
 
 
-def _one_per_family(examples: DataFrame) -> DataFrame:
-    """One example per label and least shingle hash. Else every word of a much-copied toxic text would seem toxic."""
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that are no copy of one that is kept. Else every word of a much-copied toxic text would seem toxic.
+
+    Texts with the same label and least shingle hash are a family. In the order of their texts, each is compared
+    with those that its family has kept so far.
+    """
 
     def with_family(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             least = [shingles[:1].tobytes() for shingles in shingle_sets(batch["text"], _FAMILY_WORDS)]
             yield batch.append_column("family", pa.array(least, pa.binary()))
 
+    def originals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, kept = None, []
+        for batch in text_slices(batches):
+            names, is_original = zip(batch["family"].to_pylist(), batch["toxic"].to_pylist(), strict=True), []
+            for name, shingles in zip(names, shingle_sets(batch["text"], _FAMILY_WORDS), strict=True):
+                if name != current:
+                    current, kept = name, []
+                is_original.append(not any(_is_copy(shingles, other) for other in kept))
+                if is_original[-1]:
+                    kept.append(shingles)
+            yield batch.filter(pa.array(is_original, pa.bool_()))
+
     families = examples.select(F.col("doc_id").cast("bigint"), "text", "toxic").mapInArrow(
         with_family, "doc_id bigint, text string, toxic int, family binary"
     )
-    chosen = families.groupBy("family", "toxic").agg(F.min(F.struct("text", "doc_id")).alias("example"))
-    return save(chosen.select("example.*", "toxic"), "examples")
+    ordered = families.repartition("family", "toxic").sortWithinPartitions("family", "toxic", "text", "doc_id")
+    return save(ordered.mapInArrow(originals, families.schema).drop("family"), "examples")
+
+
+def _is_copy(shingles: np.ndarray, others: np.ndarray) -> bool:
+    smaller, larger = sorted((len(shingles), len(others)))
+    if smaller < _COPY_JACCARD * larger:
+        return False
+    common = len(np.intersect1d(shingles, others, assume_unique=True))
+    return common >= _COPY_JACCARD * (smaller + larger - common)
 
 
 def _telling_terms(examples: DataFrame, voting: Voting) -> pa.Array:

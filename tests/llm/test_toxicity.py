@@ -4,10 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarterbook.llm import queries
 from quarterbook.llm.block_max import BlockMaxIndex, Sparse
+from quarterbook.llm.minhash import shingle_sets
 from quarterbook.llm.tables import read_table
 from quarterbook.llm.toxicity import drop_toxic, fit_logistic, score
 from tests.compare import rows_of
@@ -80,6 +82,21 @@ def test_words_that_each_occur_once_are_learnt_by_their_stem(spark):
     assert flagged == [(at,) for at in range(12)]
 
 
+def test_examples_that_share_only_a_phrase_all_count_and_copies_count_once(spark):
+    rng = random.Random(4)
+    phrases = [" ".join(corpus.invented_words(rng, 3)) for _ in range(20_000)]
+    phrase = phrases[np.concatenate(shingle_sets(pa.array(phrases), 3)).argmin()]
+    unrelated = [" ".join([phrase, *corpus.invented_words(rng, 20), *["grolf"] * (at < 12)]) for at in range(60)]
+    assert len({shingles[0] for shingles in shingle_sets(pa.array(unrelated), 3)}) == 1
+    copied = corpus.invented_words(rng, 40)
+    copies = [" ".join([phrase, "zzz", *corpus.edited(rng, copied, 1)]) for _ in range(12)]
+    docs = corpus.documents(spark, enumerate(unrelated + copies))
+    labels = spark.createDataFrame([(at, int(not 12 <= at < 60)) for at in range(72)], LABELS)
+    assert rows_of(score(docs, docs, labels).where("size(terms) > 0"), "doc_id", "terms") == [
+        (at, ("grolf",)) for at in range(12)
+    ]
+
+
 def test_odd_rows_and_their_evidence(spark, examples, as_on_a_cluster):
     insult, long = "you GROLF, you snärk", "calm " * 500_000 + "grolf snärk blarg " * 20
     rows = [(None, insult), (1, None), (2, ""), (3, insult), (3, insult), (4, "a calm text"), (5, long)]
