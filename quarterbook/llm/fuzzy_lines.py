@@ -1,14 +1,14 @@
 """Removing repeated and nearly repeated lines across a corpus, with column expressions and joins only.
 
-A line is normalised to its words: the runs of letters and digits, in lower case. Equal lines become one node
-with a 63-bit SimHash. Nodes meet in buckets, their edit similarity is verified, and each connected group keeps its
-first occurrence.
+A line is normalised to its words: the runs of letters and digits, in lower case. Equal lines become one node.
+Nodes meet in buckets, their edit similarity is verified, and each connected group keeps its first occurrence.
 
-The closest copies meet under pigeonhole blocks of the SimHash. All similar lines meet under a run of words: a line
-is cut into one part more than the edits that it allows, so a similar line that is no longer has one part unchanged.
+All similar lines meet under one of their rarest runs of words. Each line that has such a bucket also gets a 63-bit
+SimHash, and the closest copies meet under its pigeonhole blocks.
 
-A bucket's members are first compared with one leader only. That connects a large group of copies at linear cost.
-Just the members that then lie outside their bucket's largest group are compared with the others in it.
+A line is first compared with one leader of each kind only. That connects a large group of copies at linear cost.
+Just the members that then lie outside their bucket's largest group are compared with the others in it, a few of them
+first, since the groups that they join need no further comparison.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from quarterbook.frames import compute_once, union_all
 from quarterbook.llm.buckets import before_fan_out, bucket_members
 from quarterbook.llm.expressions import let
-from quarterbook.llm.tables import save, with_facts
+from quarterbook.llm.rare_runs import candidate_buckets
+from quarterbook.llm.tables import save, saved_briefly, with_facts
 from quarterbook.operators.graphs import connected_components
 from quarterbook.operators.keys import among, likely_among, lookup
 
@@ -31,10 +32,9 @@ BLOCKS = [sum(2**bit for bit in range(first, BITS, 10)) for first in range(10)]
 _WORD = r"[\p{L}[\p{N}\p{M}]]+"
 # The votes of one row's words on a bit fit a narrow lane of an integer, and those of a whole line half a wide one.
 _WORDS_PER_ROW, _MAX_WEIGHT, _NARROW, _WIDE = 8, 15, 7, 21
-# A part is known by its first words, so that lines of most lengths are searched with runs of one width.
-_RUN_WORDS = 4
-# There is a run for every word. Joining a share of the keys at a time keeps their shuffle small on disk.
-_RUN_SHARES = 4
+# So many of a bucket's members take their turn in the first pass, and that many times more in each further one.
+_TURNS = 32
+_WORD_BITS = [f"word_bits_{number}" for number in range(4)]
 _PLACE = ("doc_id", "version", "line_no")
 
 
@@ -58,11 +58,6 @@ class Fuzziness:
         """The most edits between a line of so many words and a similar one that is no longer."""
         return F.floor(n_words.cast("bigint") * (100 - self.min_percent) / 100)
 
-    def run_width(self, n_words: Column) -> Column:
-        """How many words stand for each part of such a line. Null if it allows no edit, and so needs no parts."""
-        edits = self.edits(n_words)
-        return F.when(edits > 0, F.least(F.floor(n_words / (edits + 1)), F.lit(_RUN_WORDS)).cast("int"))
-
     def allows(self, differing_bits: Column) -> Column:
         """Whether two fingerprints that differ in these bits are candidates."""
         return sum((differing_bits.bitwiseAND(block) != 0).cast("int") for block in BLOCKS) <= self.max_blocks
@@ -90,16 +85,17 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
     No row is added or dropped, and repeated rows get the same result. Other columns are kept, but for an
     earlier ``n_lines_removed``. An empty table stays empty.
     """
-    texts = docs.select("doc_id", "text")
-    nodes = save(_distinct_lines(texts), "lines")
-    labels = save(_group_labels(nodes, texts, fuzziness), "line-groups")
-    grouped = save(likely_among(nodes, labels, ["node"]).join(labels, "node"), "grouped-lines")
-    winners = grouped.groupBy("component").agg(F.min("first").alias("first"))
-    # A line stays if it is the first of its node, and either that node is in no group or it is the group's first.
-    roles = {"firsts": nodes, "grouped": grouped, "winners": winners}
-    places = union_all(*(rows.select("first.*", F.lit(role).alias("role")) for role, rows in roles.items()))
-    place = F.struct("version", "line_no")
-    lists = (F.collect_list(F.when(F.col("role") == role, place)).alias(role) for role in roles)
+    with saved_briefly(_distinct_lines(docs.select("doc_id", "text")), "lines") as distinct:
+        nodes = _renumbered(distinct)
+        labels = _group_labels(nodes, fuzziness)
+        grouped = save(likely_among(nodes.select("node", "first"), labels, ["node"]).join(labels, "node"), "grouped")
+        winners = grouped.groupBy("component").agg(F.min("first").alias("first"))
+        # A line stays if it is the first of its node, and either that node is in no group or it is the group's first.
+        roles = {"firsts": nodes, "grouped": grouped, "winners": winners}
+        places = union_all(*(rows.select("first.*", F.lit(role).alias("role")) for role, rows in roles.items()))
+        place = F.struct("version", "line_no")
+        lists = (F.collect_list(F.when(F.col("role") == role, place)).alias(role) for role in roles)
+        kept_lines = save(places.groupBy("doc_id").agg(*lists), "kept-lines")
 
     def rewritten(lines: Column, numbers: Column) -> Column:
         n_removed = F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0)).cast("bigint")
@@ -115,7 +111,7 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
         return let(kept, lambda numbers: rewritten(lines, numbers))
 
     # Line numbers are far smaller than their texts, so a task can hash its share and need not sort the texts.
-    paired = with_facts(docs, save(places.groupBy("doc_id").agg(*lists), "kept-lines").hint("shuffle_hash"))
+    paired = with_facts(docs, kept_lines.hint("shuffle_hash"))
     return paired.select(F.inline_outer(F.array(let(F.split("doc.text", "\n"), rewrite))))
 
 
@@ -164,8 +160,7 @@ def simhash(rows: DataFrame) -> DataFrame:
 
 def spelled(words: Column) -> Column:
     """A string with one character per word, for Spark's edit distance. Two words share one once in a million."""
-    five_digits = F.transform(words, lambda word: F.hex(0x10000 + F.pmod(F.xxhash64(word), 0xF0000)))
-    return F.decode(F.unhex(F.concat_ws("000", F.lit(""), five_digits)), "UTF-32")
+    return _as_characters(_codes(words))
 
 
 def edit_similar(line: Column, other: Column, min_percent: int) -> Column:
@@ -179,6 +174,15 @@ def edit_similar(line: Column, other: Column, min_percent: int) -> Column:
     return within(allowed / 8) | within(allowed)
 
 
+def _codes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), 0xF0000)).cast("array<int>")
+
+
+def _as_characters(codes: Column) -> Column:
+    five_digits = F.transform(codes, lambda code: F.hex(0x10000 + code))
+    return F.decode(F.unhex(F.concat_ws("000", F.lit(""), five_digits)), "UTF-32")
+
+
 def _occurrences(texts: DataFrame) -> DataFrame:
     """The ``words`` and the place of every line. The text's hash as ``version`` tells apart texts under one id."""
     versions = texts.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
@@ -187,28 +191,56 @@ def _occurrences(texts: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """One ``node`` per normalised line, with its ``fingerprint`` and its ``first`` occurrence."""
-    hashed = simhash(_occurrences(texts).select(*_PLACE, F.xxhash64("words").alias("line_hash"), "words"))
-    distinct = hashed.groupBy("line_hash", "fingerprint").agg(F.min(F.struct(*_PLACE)).alias("first"))
-    return distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
+    """One ``node`` per normalised line, with the ``codes`` of its ``n`` words and its ``first`` occurrence."""
+    worded = _occurrences(texts).where("size(words) > 0")
+    line_hash = F.xxhash64(F.concat_ws(" ", "words")).alias("line_hash")
+    coded = worded.select(*_PLACE, line_hash, _codes(F.col("words")).alias("codes"))
+    distinct = coded.groupBy("line_hash", F.hash("codes")).agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.first("codes").alias("codes")
+    )
+    return distinct.selectExpr("monotonically_increasing_id() AS node", "bigint(size(codes)) AS n", "codes", "first")
+
 
+def _renumbered(nodes: DataFrame) -> DataFrame:
+    """Close the wide gaps that Spark leaves between the ids of one partition and the next."""
+    partition, row = F.shiftright("node", 33), F.col("node") % 2**33
+    return nodes.withColumn("node", partition * (nodes.agg(F.max(row + 1)).first()[0] or 1) + row)
 
-def _group_labels(nodes: DataFrame, texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+
+def _group_labels(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     """The ``component`` of each ``node`` that has a verified link."""
-    words = _fetch_words(nodes, texts)
-    copies = _with_leaders(_shared_buckets(nodes, fuzziness)).where(_is_close(fuzziness))
-    runs = _shared_runs(words, fuzziness)
-    followers = runs.where(_is_aligned(fuzziness) & F.expr("node != other"))
-    stars = save(copies.select("node", "other").union(followers.select("node", "other")).distinct(), "line-pairs")
+    members = candidate_buckets(nodes, fuzziness.min_percent)
+    leader = F.expr("max_by(leader, IF(leader != node, size + 1 / (leader + 2), 0)) AS other")
+    followers = save(members.groupBy("node").agg(leader), "line-pairs")
+    candidates = among(nodes, followers.select("node"), ["node"])
+    words = save(candidates.select("node", _as_characters(F.col("codes")).alias("words")), "line-words")
+    prints = save(simhash(words.withColumn("words", F.split("words", ""))), "fingerprints")
+    close = _with_leaders(_shared_buckets(prints, fuzziness)).where(_is_close(fuzziness))
+    copies = close.groupBy("node").agg(F.min("other").alias("other"))
+    stars = save(followers.where("node != other").union(copies).distinct(), "line-pairs")
     labels = save(connected_components(_verified(stars, words, fuzziness)), "line-groups")
 
-    crowd = _crowd(runs.where("n_parts > 1"), words)
-    late = _verified(_pairs_across_groups(crowd, labels, fuzziness), words, fuzziness)
-    merged = connected_components(late.selectExpr("component AS node", "other_component AS other").distinct())
-    # A line that had no link before is a component of its own name, and so gets its label from the second pass.
+    waiting, turns = members.drop("size", "leader"), _TURNS
+    while not waiting.isEmpty():
+        divided = _divided_buckets(waiting, labels)
+        if divided.isEmpty():
+            break
+        lot = F.pmod(F.xxhash64("node"), 2**31) / 2**31
+        divided = divided.withColumn("has_turn", F.expr("component != core") & (lot * F.col("n_rest") < turns))
+        labels = _merged(labels, _verified(_pairs_across_groups(divided, words, fuzziness), words, fuzziness))
+        waiting = divided.where(f"n_rest > {turns} AND NOT has_turn").select(*waiting.columns)
+        turns *= _TURNS
+    return labels
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after joining the ``component`` and the ``other_component`` of each link."""
+    merged = connected_components(links.selectExpr("component AS node", "other_component AS other").distinct())
+    # A line that had no link before is a component of its own name, and so gets its label from this pass.
     renames = merged.selectExpr("node AS component", "component AS merged")
     relabelled = lookup(labels, renames, ["component"], salt_by=["node"])
-    return relabelled.selectExpr("node", "coalesce(merged, component) AS component").union(merged).distinct()
+    both = relabelled.selectExpr("node", "coalesce(merged, component) AS component").union(merged)
+    return save(both.distinct(), "line-groups")
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
@@ -218,21 +250,27 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     return paired.where("node != other")
 
 
-def _pairs_across_groups(crowd: DataFrame, labels: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """A bucket's pairs that may be similar and are not connected yet. One of each lies outside its largest group."""
+def _divided_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of the buckets with several groups. ``n_rest`` of them lie outside the largest, the ``core``."""
     component = F.coalesce("component", "node")
-    labelled = save(crowd.join(labels, "node", "left").withColumn("component", component), "crowd")
+    labelled = save(members.join(labels, "node", "left").withColumn("component", component), "crowd")
     sizes = labelled.groupBy("key", "component").count()
     core = F.max_by("component", F.struct("count", "component")).alias("core")
-    cores = save(sizes.groupBy("key").agg(core, F.count("*").alias("n_groups")).where("n_groups > 1"), "cores")
-    divided = save(lookup(labelled, cores, ["key"], "inner", salt_by=["node"]), "crowd")
-    rest = divided.where("component != core").selectExpr(
-        "key", "node AS other", *(f"{name} AS other_{name}" for name in ("n", "at", "part", "word_bits", "component"))
-    )
-    met = lookup(before_fan_out(divided), rest, ["key"], "inner", salt_by=["node"])
-    is_aligned = _is_aligned(fuzziness) | _is_aligned(fuzziness, shorter="other_", longer="")
-    is_new = F.expr("component = core OR component < other_component")
-    apart = met.where(is_new & _shares_enough_words(fuzziness) & is_aligned)
+    cores = sizes.groupBy("key").agg(core, F.expr("sum(count) - max(count) AS n_rest")).where("n_rest > 0")
+    return save(lookup(labelled, save(cores, "cores"), ["key"], "inner", salt_by=["node"]), "crowd")
+
+
+def _pairs_across_groups(divided: DataFrame, words: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """A bucket's pairs that may be similar and are not connected yet. The ``other`` of each ``has_turn``."""
+    sketches = _word_bits(among(words, divided.select("node").distinct(), ["node"]))
+    crowd = save(divided.join(sketches, "node"), "crowd")
+    compared = ("n", "n_left", "n_needed", "component", *_WORD_BITS)
+    others = crowd.where("has_turn").selectExpr("key", "node AS other", *(f"{name} other_{name}" for name in compared))
+    met = lookup(before_fan_out(crowd), others, ["key"], "inner", salt_by=["node"])
+    is_new = F.expr("IF(has_turn, component < other_component, component != other_component)")
+    # This holds at least in the bucket of the rarest run that two similar lines share.
+    has_runs_left = F.expr("least(n_left, other_n_left) >= greatest(n_needed, other_n_needed)")
+    apart = met.where(is_new & has_runs_left & _shares_enough_words(fuzziness))
     return save(apart.select("node", "other", "component", "other_component").distinct(), "line-pairs")
 
 
@@ -240,70 +278,24 @@ def _is_close(fuzziness: Fuzziness) -> Column:
     return fuzziness.allows(F.col("fingerprint").bitwiseXOR(F.col("other_print")))
 
 
-def _is_aligned(fuzziness: Fuzziness, shorter: str = "", longer: str = "other_") -> Column:
-    """Whether a run may be the unchanged part of a similar line. The prefixes name the columns of the two lines.
-
-    Some unchanged part has as many edits as parts before it, which leaves only the remaining edits for the words
-    after it (Li, Deng, Wang and Feng, "Pass-Join", 2011). A run whose place ``at`` is null may be anywhere.
-    """
-    edits, part = fuzziness.edits(F.col(f"{longer}n")), F.col(f"{longer}part")
-    surplus, shift = (F.col(longer + name) - F.col(shorter + name) for name in ("n", "at"))
-    in_reach = (F.abs(shift) <= part) & (F.abs(surplus - shift) <= edits - part)
-    return part.isNotNull() & surplus.between(0, edits) & F.coalesce(in_reach, F.lit(True))
-
-
-def _shares_enough_words(fuzziness: Fuzziness) -> Column:
-    """False only for dissimilar lines: each of the ``word_bits`` that one has and the other lacks takes an edit."""
-    lacking = F.expr("greatest(bit_count(word_bits & ~other_word_bits), bit_count(other_word_bits & ~word_bits))")
-    return lacking <= fuzziness.edits(F.greatest("n", "other_n"))
-
-
-def _shared_runs(words: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """The runs of words whose ``key`` begins ``n_parts`` parts, with the leader among these as the ``other``.
-
-    A run lies ``at`` a place in a line of ``n`` words, and has a ``part`` number if it begins one itself. Where a
-    key has a single part, only the runs that are aligned with it are kept.
-    """
-    lines = words.select("node", F.col("words").cast("binary"))
-    n, at, width = F.expr("octet_length(words) >> 2"), F.col("at"), F.col("width")
-    n_parts = fuzziness.edits(n) + 1
-    key = F.xxhash64(F.substring("words", 4 * at + 1, 4 * width)).alias("key")
-
-    def start(part: Column) -> Column:
-        return F.floor(part * n / n_parts).cast("int")
-
-    cut = lines.withColumn("width", fuzziness.run_width(n)).where("width IS NOT NULL")
-    numbered = cut.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    parts = numbered.withColumn("at", start(F.col("part"))).select(key, "node", n.alias("n"), "at", "part")
-
-    lengths = F.sequence(n.cast("bigint"), F.floor(n.cast("bigint") * 100 / fuzziness.min_percent))
-    widths = F.array_compact(F.array_distinct(F.transform(lengths, lambda length: fuzziness.run_width(length))))
-    slid = lines.withColumn("width", F.explode(widths)).where(width <= n)
-    next_part = F.ceil(at * n_parts / n)
-    own_part = F.when((width == fuzziness.run_width(n)) & (start(next_part) == at), next_part).alias("part")
-    runs = slid.withColumn("at", F.explode(F.sequence(F.lit(0), n - width))).select(
-        key, "node", n.alias("n"), "at", own_part
+def _word_bits(words: DataFrame) -> DataFrame:
+    """Each line's length ``n``, and a few integers in which each of its words sets one bit."""
+    hashes = words.selectExpr("node", "explode(split(words, '')) AS word").selectExpr("node", "hash(word) AS bit")
+    own_bits = (
+        F.expr(f"bit_or(IF(pmod(bit >> 6, {len(_WORD_BITS)}) = {number}, shiftleft(1L, bit & 63), 0)) AS {name}")
+        for number, name in enumerate(_WORD_BITS)
     )
+    return hashes.groupBy("node").agg(F.count("*").alias("n"), *own_bits)
 
-    def matched(share: int) -> DataFrame:
-        in_share = F.pmod("key", F.lit(_RUN_SHARES)) == share
-        leader = (F.min_by(name, "node").alias(f"other_{name}") for name in ("n", "at", "part"))
-        by_key = parts.where(in_share).groupBy("key")
-        leaders = by_key.agg(F.count("*").alias("n_parts"), F.min("node").alias("other"), *leader)
-        met = lookup(runs.where(in_share), leaders.hint("shuffle_hash"), ["key"], "inner")
-        return save(met.where(F.expr("n_parts > 1") | F.expr("node != other") & _is_aligned(fuzziness)), "line-runs")
 
-    return union_all(*map(matched, range(_RUN_SHARES)))
+def _shares_enough_words(fuzziness: Fuzziness) -> Column:
+    """False only for dissimilar lines: each bit that one has and the other lacks stands for a word without a match."""
 
+    def matched(own: str, other: str) -> Column:
+        return F.col(f"{own}n") - sum(F.expr(f"bit_count({own}{name} & ~{other}{name})") for name in _WORD_BITS)
 
-def _crowd(runs: DataFrame, words: DataFrame) -> DataFrame:
-    """One row per key and line, with a bit for each word in ``word_bits``. A run that a line repeats has no place."""
-    once = runs.repartition("node").groupBy("key", "node", "n").agg(
-        F.when(F.count("*") == 1, F.min("at")).alias("at"), F.min("part").alias("part")
-    )
-    bits = F.expr("aggregate(split(words, ''), 0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63))")
-    members = among(words, runs.select("node").distinct(), ["node"])
-    return once.join(members.select("node", bits.alias("word_bits")), "node")
+    longer = F.greatest("n", "other_n")
+    return longer - F.least(matched("", "other_"), matched("other_", "")) <= fuzziness.edits(longer)
 
 
 def _shared_buckets(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
@@ -316,13 +308,6 @@ def _shared_buckets(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     return bucket_members(keys, counted.where("n > 2 OR n = 2 AND are_close").drop("are_close"))
 
 
-def _fetch_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The :func:`spelled` ``words`` of the nodes, read again from their first occurrence."""
-    lines = _occurrences(texts).select(F.struct(*_PLACE).alias("first"), spelled(F.col("words")).alias("words"))
-    once = lines.repartition("first").dropDuplicates(["first"])
-    return save(once.join(nodes.hint("merge"), "first").select("node", "words"), "line-words")
-
-
 def _verified(pairs: DataFrame, words: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     words = likely_among(words, pairs.selectExpr("explode(array(node, other)) AS node"), ["node"])
     with_other = lookup(pairs, words.selectExpr("node AS other", "words AS others"), ["other"], salt_by=["node"])

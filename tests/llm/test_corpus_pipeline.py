@@ -5,7 +5,10 @@ import random
 import pytest
 
 import corpus_pipeline
+from quarterbook.filesystem import Folder
+from quarterbook.llm import fuzzy_lines
 from quarterbook.llm.tables import SCHEMAS, read_table, save
+from quarterbook.scratch import shared_folder
 from tests.compare import rows_of
 from tests.llm import corpus
 
@@ -47,6 +50,24 @@ def test_a_copy_with_a_word_or_two_changed_in_every_line_is_gone_after_deduplica
     assert rows_of(docs, "doc_id", "text") == [(0, texts[0])]
 
 
+def test_lines_that_share_a_passage_are_not_paired_and_their_words_leave_the_disk(spark, sample_dir, monkeypatch):
+    verify, n_pairs = fuzzy_lines._verified, []
+
+    def counted(pairs, *others):
+        n_pairs.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counted)
+    rng = random.Random(4)
+    passage = corpus.invented_words(rng, 70)
+    texts = [" ".join(passage + corpus.invented_words(rng, n_own)) for n_own in [5, 25, 90] * 100]
+    docs = spark.createDataFrame([(at, text, "en", "own", 0) for at, text in enumerate(texts)], SCHEMAS["documents"])
+    kept = rows_of(STAGES["line_dedup"](spark, docs, sample_dir), "doc_id")
+    assert sorted(kept) == [(at,) for at in range(len(texts)) if at == 0 or at % 3]
+    assert sum(n_pairs) < 2 * len(texts)
+    assert not Folder(spark, shared_folder(spark)).glob("quarterbook/{lines,line-runs}-*")
+
+
 def test_the_whole_run_on_odd_and_on_empty_tables(spark, odd_corpus_dir, empty_corpus_dir):
     assert {row.doc_id for row in corpus_pipeline.run(spark, odd_corpus_dir).collect()} <= {0, 1, 2, 3, 5}
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []

@@ -56,6 +56,21 @@ def test_all_similar_lines_are_found_down_to_the_threshold(spark, min_percent):
     assert_same_rows(cleaned.select("doc_id", "n_lines_removed"), expected)
 
 
+def test_a_crowd_of_lines_near_the_threshold_gets_the_groups_of_brute_force(spark):
+    rng = random.Random(6)
+    passage, vocabulary = corpus.invented_words(rng, 20), corpus.invented_words(rng, 12)
+    lines = []
+    for _ in range(160):
+        cut = rng.randrange(len(passage))
+        lines.append(passage[cut:] + rng.choices(vocabulary, k=rng.randint(2, 9)) + passage[:cut])
+    lines += [vocabulary[:1] * size for size in (40, 49, 70, 900, 1100, 1400)]
+    groups = brute_force_groups(lines)
+    assert len(set(groups.values())) == 40
+    cleaned = dedup_lines(corpus.documents(spark, enumerate(map(" ".join, lines))))
+    expected = [(at, int(first != at)) for at, first in groups.items()]
+    assert_same_rows(cleaned.select("doc_id", "n_lines_removed"), expected)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster", "scalable_plans", "without_python")
 @pytest.mark.parametrize("n_lines", [10**6, 10**9])
 def test_lines_get_the_groups_of_brute_force_with_the_keys_of_any_size(spark, monkeypatch, n_lines):
