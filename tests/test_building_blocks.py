@@ -200,3 +200,13 @@ def test_nearest_texts_miss_nothing(spark, alphabet, crowd_pairs):
     )
     expected = [(probe, *brute_force.nearest(probe, known)) for probe in probes]
     assert_same_rows(found, [row for row in expected if row[1]])
+
+
+def test_names_of_mostly_boilerplate_cost_few_rows_each(spark, events):
+    draw, letters = random.Random(6), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    # The company names are made up for the test.
+    known = [(f"COOPERATIVA DE SAÚDE DE {''.join(draw.choices(letters, k=8))} LTDA", f"{at:04d}") for at in range(2000)]
+    expected = [(text[:25] + "0" + text[26:30] + "1" + text[30:], label, 2) for text, label in known[:100]]
+    probes = frame(spark, "text string", [row[:1] for row in expected])
+    assert_same_rows(similarity.nearest_texts(probes, frame(spark, "text string, label string", known)), expected)
+    assert events.rows_written() < 15 * len(known)
