@@ -8,13 +8,15 @@ from quarterbook.llm.batches import list_column
 
 STEM_MARK = "*"
 
+_WORDS_PER_CHANCE_HIT = 5_000
+
 
 class TermCounts:
     """How often each of some texts has each term, as parallel arrays ``text``, ``term`` and ``count``.
 
     ``term`` is a position in ``vocabulary``, which by default is all terms that occur. ``n_words`` is per text.
     A word that the vocabulary lacks counts for the shortest stem in it, such as ``abc*``, that the word starts with.
-    One word may start so by chance, so a text has a stem only if it has it twice.
+    One word may start so by chance, and another in every 5,000, so a text has a stem only if it has it more often.
     """
 
     def __init__(self, texts: pa.Array, vocabulary: pa.Array | None = None):
@@ -34,10 +36,10 @@ class TermCounts:
         text = np.repeat(text_of_token, occurring.value_lengths().to_numpy())
         pairs, count = np.unique(text * n_terms + occurring.flatten().to_numpy(), return_counts=True)
         is_stem = pc.ends_with(self.vocabulary, STEM_MARK).to_numpy(zero_copy_only=False)
-        is_kept = (count > 1) | ~is_stem[pairs % n_terms]
-        (self.text, self.term), self.count = np.divmod(pairs[is_kept], n_terms), count[is_kept]
         words_per_token = np.bincount(token_of_word, minlength=n_tokens)[tokens.indices.to_numpy()]
         self.n_words = np.bincount(text_of_token, words_per_token, len(texts)).astype(np.int64)
+        is_kept = (count > 1 + self.n_words[pairs // n_terms] // _WORDS_PER_CHANCE_HIT) | ~is_stem[pairs % n_terms]
+        (self.text, self.term), self.count = np.divmod(pairs[is_kept], n_terms), count[is_kept]
 
 
 def _positions(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
