@@ -310,7 +310,8 @@ def _shared_buckets(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
 
 def _verified(pairs: DataFrame, words: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     words = likely_among(words, pairs.selectExpr("explode(array(node, other)) AS node"), ["node"])
-    with_other = lookup(pairs, words.selectExpr("node AS other", "words AS others"), ["other"], salt_by=["node"])
+    others = words.selectExpr("node AS other", "words AS others")
+    with_other = lookup(pairs, others, ["other"], "inner", salt_by=["node"])
     return with_other.join(words, "node").where(edit_similar(F.col("words"), F.col("others"), fuzziness.min_percent))
 
 

@@ -113,6 +113,18 @@ def test_the_sample_documents_keep_no_repeat_and_lose_no_line_without_a_like_one
         assert any(is_similar(line, other) for other in related)
 
 
+def test_the_texts_are_read_once_to_find_repeats_and_no_row_is_shuffled_per_word(spark, events, tmp_path):
+    rng, path = random.Random(7), str(tmp_path / "input-texts")
+    lines = [corpus.invented_words(rng, 500) for _ in range(400)] + [["again"] * size for size in (3000, 3100, 4000)]
+    corpus.documents(spark, enumerate(map(" ".join, lines))).write.parquet(path)
+    docs = spark.read.parquet(path)
+    events.forget()
+    cleaned = dedup_lines(docs)
+    assert events.actions_reading("struct<doc_id:bigint,text:string>") == 1
+    assert sum(map(sum, events.shuffled_rows())) < sum(map(len, lines)) / 10
+    assert rows_of(cleaned.where("n_lines_removed > 0"), "doc_id") == [(401,)]
+
+
 def test_a_fingerprint_is_the_weighted_majority_of_its_words(spark):
     words = corpus.invented_words(random.Random(2), 20_000) + ["é", "é", "x" * 99]
     line = spark.createDataFrame([(0, words)], "line int, words array<string>")
