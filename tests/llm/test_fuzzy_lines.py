@@ -2,14 +2,15 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.llm import queries
+from quarterbook.llm import fuzzy_lines, queries, rare_runs
 from quarterbook.llm.fuzzy_lines import BITS, BLOCKS, Fuzziness, dedup_lines, edit_similar, simhash, spelled
-from quarterbook.llm.tables import read_table
+from quarterbook.llm.tables import read_table, save
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 
@@ -125,6 +126,21 @@ def test_the_texts_are_read_once_to_find_repeats_and_no_row_is_shuffled_per_word
     assert rows_of(cleaned.where("n_lines_removed > 0"), "doc_id") == [(401,)]
 
 
+def test_repeated_words_are_numbered_within_the_row_of_their_line(spark, events):
+    rng = random.Random(8)
+    lines = {size: rng.choices("abcde", k=size) for size in (1, 2, 7, 8, 30, 31, 20_000)}
+    docs = corpus.documents(spark, ((size, " ".join(words)) for size, words in lines.items()))
+    coded = save(fuzzy_lines._distinct_lines(docs).selectExpr("n AS node", "n", "codes"), "lines")
+    events.forget()
+    numbered = save(rare_runs._with_numbered_words(coded), "numbered")
+    assert not [step for step in events.steps() if step.startswith(("Generate", "Exchange"))]
+    runs = rows_of(rare_runs._runs(numbered, 1))
+    uses = {size: {run for node, run in runs if node == size} for size in lines}
+    for size, words in lines.items():
+        shared = [(Counter(words) & Counter(others)).total() for others in lines.values()]
+        assert [len(uses[size] & uses[other]) for other in lines] == shared
+
+
 def test_a_fingerprint_is_the_weighted_majority_of_its_words(spark):
     words = corpus.invented_words(random.Random(2), 20_000) + ["é", "é", "x" * 99]
     line = spark.createDataFrame([(0, words)], "line int, words array<string>")
