@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarterbook.frames import compute_once, union_all
 from quarterbook.llm.buckets import before_fan_out, bucket_members
 from quarterbook.llm.expressions import let
-from quarterbook.llm.rare_runs import candidate_buckets
+from quarterbook.llm.rare_runs import CODE_BYTES, candidate_buckets
 from quarterbook.llm.tables import save, saved_briefly, with_facts
 from quarterbook.operators.graphs import connected_components
 from quarterbook.operators.keys import among, likely_among, lookup
@@ -175,30 +175,34 @@ def edit_similar(line: Column, other: Column, min_percent: int) -> Column:
 
 
 def _codes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), 0xF0000)).cast("array<int>")
+    """A character per word, in UTF-32. Such bytes are far cheaper to store and to cut into runs than an array."""
+    five_digits = F.transform(words, lambda word: F.hex(0x10000 + F.pmod(F.xxhash64(word), 0xF0000)))
+    return F.unhex(F.concat_ws("000", F.lit(""), five_digits))
 
 
 def _as_characters(codes: Column) -> Column:
-    five_digits = F.transform(codes, lambda code: F.hex(0x10000 + code))
-    return F.decode(F.unhex(F.concat_ws("000", F.lit(""), five_digits)), "UTF-32")
+    return F.decode(codes, "UTF-32")
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """The ``words`` and the place of every line. The text's hash as ``version`` tells apart texts under one id."""
-    versions = texts.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
-    lines = versions.select("doc_id", "version", F.posexplode_outer("lines").alias("line_no", "line"))
-    return compute_once(lines, words=line_words(F.col("line")))
+    """Every ``line`` with its place. The text's hash as ``version`` tells apart texts under one id."""
+    versions = compute_once(texts, version=F.xxhash64("text"))
+    return versions.select("doc_id", "version", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """One ``node`` per normalised line, with the ``codes`` of its ``n`` words and its ``first`` occurrence."""
-    worded = _occurrences(texts).where("size(words) > 0")
-    line_hash = F.xxhash64(F.concat_ws(" ", "words")).alias("line_hash")
-    coded = worded.select(*_PLACE, line_hash, _codes(F.col("words")).alias("codes"))
+
+    def digest(words: Column) -> Column:
+        return F.struct(F.xxhash64(F.concat_ws(" ", words)).alias("line_hash"), _codes(words).alias("codes"))
+
+    digests = F.transform(F.array(line_words(F.col("line"))), digest)
+    coded = _occurrences(texts).select(*_PLACE, F.inline_outer(digests)).where("length(codes) > 0")
     distinct = coded.groupBy("line_hash", F.hash("codes")).agg(
         F.min(F.struct(*_PLACE)).alias("first"), F.first("codes").alias("codes")
     )
-    return distinct.selectExpr("monotonically_increasing_id() AS node", "bigint(size(codes)) AS n", "codes", "first")
+    n_words = f"length(codes) div {CODE_BYTES} AS n"
+    return distinct.selectExpr("monotonically_increasing_id() AS node", n_words, "codes", "first")
 
 
 def _renumbered(nodes: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def test_repeated_words_are_numbered_within_the_row_of_their_line(spark, events)
     rng = random.Random(8)
     lines = {size: rng.choices("abcde", k=size) for size in (1, 2, 7, 8, 30, 31, 20_000)}
     docs = corpus.documents(spark, ((size, " ".join(words)) for size, words in lines.items()))
-    coded = save(fuzzy_lines._distinct_lines(docs).selectExpr("n AS node", "n", "codes"), "lines")
+    coded = save(fuzzy_lines._distinct_lines(docs).selectExpr("n AS node", "n", "codes"), "coded")
     events.forget()
     numbered = save(rare_runs._with_numbered_words(coded), "numbered")
     assert not [step for step in events.steps() if step.startswith(("Generate", "Exchange"))]
@@ -141,6 +141,21 @@ def test_repeated_words_are_numbered_within_the_row_of_their_line(spark, events)
         assert [len(uses[size] & uses[other]) for other in lines] == shared
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_shared_runs_return_to_their_lines_in_a_few_arrays(spark, events):
+    rng = random.Random(9)
+    lines = [corpus.invented_words(rng, 300) for _ in range(1000)]
+    # Each line also has the first 24 words of the one before it, too few to be similar. One line has a near copy.
+    lines = [words + lines[at - 1][:24] for at, words in enumerate(lines)]
+    docs = corpus.documents(spark, enumerate(map(" ".join, [*lines, corpus.edited(rng, lines[7], 20)])))
+    coded = save(fuzzy_lines._distinct_lines(docs).selectExpr("first.doc_id AS node", "n", "codes"), "coded")
+    events.forget()
+    members = rare_runs.candidate_buckets(coded, 80)
+    # No stage gets a row per line from each task that found some of its runs.
+    assert max(map(sum, events.shuffled_rows())) < 3 * len(lines)
+    assert set(rows_of(members, "node")) == {(7,), (1000,)}
+
+
 def test_a_fingerprint_is_the_weighted_majority_of_its_words(spark):
     words = corpus.invented_words(random.Random(2), 20_000) + ["é", "é", "x" * 99]
     line = spark.createDataFrame([(0, words)], "line int, words array<string>")
