@@ -7,8 +7,8 @@ All similar lines meet under one of their rarest runs of words. Each line that h
 SimHash, and the closest copies meet under its pigeonhole blocks.
 
 A line is first compared with one leader of each kind only. That connects a large group of copies at linear cost.
-Just the members that then lie outside their bucket's largest group are compared with the others in it, a few of them
-first, since the groups that they join need no further comparison.
+A small bucket then lists its pairs that are not connected yet. In a large one, just the members outside its largest
+group are compared with the others, a few of them first, since the groups that they join need no further comparison.
 """
 
 from dataclasses import dataclass
@@ -17,9 +17,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.frames import compute_once, union_all
+from quarterbook.frames import compute_once, is_small, union_all
 from quarterbook.llm.buckets import before_fan_out, bucket_members
-from quarterbook.llm.expressions import let
+from quarterbook.llm.expressions import let, total
 from quarterbook.llm.rare_runs import CODE_BYTES, candidate_buckets
 from quarterbook.llm.tables import save, saved_briefly, with_facts
 from quarterbook.operators.graphs import connected_components
@@ -36,6 +36,8 @@ _WORDS_PER_ROW, _MAX_WEIGHT, _NARROW, _WIDE = 8, 15, 7, 21
 _TURNS = 32
 _WORD_BITS = [f"word_bits_{number}" for number in range(4)]
 _PLACE = ("doc_id", "version", "line_no")
+# From so many words on, bounds on the edit distance are cheaper than the distance. One compares pieces of this length.
+_LONG_LINE, _WORDS_PER_PIECE = 48, 24
 
 
 @dataclass(frozen=True)
@@ -90,12 +92,7 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
         labels = _group_labels(nodes, fuzziness)
         grouped = save(likely_among(nodes.select("node", "first"), labels, ["node"]).join(labels, "node"), "grouped")
         winners = grouped.groupBy("component").agg(F.min("first").alias("first"))
-        # A line stays if it is the first of its node, and either that node is in no group or it is the group's first.
-        roles = {"firsts": nodes, "grouped": grouped, "winners": winners}
-        places = union_all(*(rows.select("first.*", F.lit(role).alias("role")) for role, rows in roles.items()))
-        place = F.struct("version", "line_no")
-        lists = (F.collect_list(F.when(F.col("role") == role, place)).alias(role) for role in roles)
-        kept_lines = save(places.groupBy("doc_id").agg(*lists), "kept-lines")
+        kept_lines = save(_kept_lines(nodes, grouped, winners), "kept-lines")
 
     def rewritten(lines: Column, numbers: Column) -> Column:
         n_removed = F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0)).cast("bigint")
@@ -104,11 +101,12 @@ def dedup_lines(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFram
         return F.col("doc").withField("text", text).withField("n_lines_removed", n_removed)
 
     def rewrite(lines: Column) -> Column:
-        firsts, in_groups, won = (_of_version(F.col(role), F.col("doc.text"))["line_no"] for role in roles)
-        not_first = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), firsts)
-        wordless = F.filter(not_first, lambda at: ~lines[at].rlike(_WORD))
-        kept = F.sort_array(F.concat(F.array_except(firsts, in_groups), won, wordless))
-        return let(kept, lambda numbers: rewritten(lines, numbers))
+        def with_wordless(kept: Column) -> Column:
+            others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), kept)
+            return F.sort_array(F.concat(kept, F.filter(others, lambda at: ~lines[at].rlike(_WORD))))
+
+        kept = _line_numbers(_of_version(F.col("kept"), F.col("doc.text")), F.array_size(lines))
+        return let(let(kept, with_wordless), lambda numbers: rewritten(lines, numbers))
 
     # Line numbers are far smaller than their texts, so a task can hash its share and need not sort the texts.
     paired = with_facts(docs, kept_lines.hint("shuffle_hash"))
@@ -164,26 +162,52 @@ def spelled(words: Column) -> Column:
 
 
 def edit_similar(line: Column, other: Column, min_percent: int) -> Column:
-    """Whether two :func:`spelled` lines have that edit similarity."""
+    """Whether two :func:`spelled` lines have that edit similarity.
+
+    Spark's edit distance costs the square of the length, even with a limit. Two bounds of linear cost settle most
+    long pairs: each word that the other line lacks takes an edit, and editing piece by piece is one way to do it.
+    """
+    n_words = _n_words(line)
+    longer = F.greatest(n_words, _n_words(other))
+    allowed = F.floor(longer * (100 - min_percent) / 100)
+    within = F.call_function("levenshtein", line, other, allowed.cast("int")) >= 0
+    return (
+        F.when((longer < _LONG_LINE) | (F.abs(n_words - _n_words(other)) > allowed), within)
+        .when(longer - n_words + _n_words(F.call_function("translate", line, other, F.lit(""))) > allowed, False)
+        .when(_edits_piece_by_piece(line, other) <= allowed, True)
+        .otherwise(within)
+    )
+
+
+def _edits_piece_by_piece(line: Column, other: Column) -> Column:
+    """The edits that turn each piece of a :func:`spelled` line into the piece at the same place in the other."""
+    step = CODE_BYTES * _WORDS_PER_PIECE
+
+    def summed(both: Column) -> Column:
+        def edits(at: Column) -> Column:
+            return F.levenshtein(*(F.substring(both[side], at, step).cast("string") for side in (0, 1)))
 
-    def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", line, other, edits.cast("int")) >= 0
+        starts = F.sequence(F.lit(1), F.greatest(F.length(both[0]), F.length(both[1]), F.lit(1)), F.lit(step))
+        return total(F.transform(starts, edits))
 
-    allowed = F.floor(F.greatest(F.length(line), F.length(other)).cast("bigint") * (100 - min_percent) / 100)
-    # A low limit is far cheaper to test, and settles most candidates.
-    return within(allowed / 8) | within(allowed)
+    return let(F.array(line.cast("binary"), other.cast("binary")), summed)
 
 
 def _codes(words: Column) -> Column:
     """A character per word, in UTF-32. Such bytes are far cheaper to store and to cut into runs than an array."""
     five_digits = F.transform(words, lambda word: F.hex(0x10000 + F.pmod(F.xxhash64(word), 0xF0000)))
-    return F.unhex(F.concat_ws("000", F.lit(""), five_digits))
+    return F.unhex(F.array_join(F.concat(F.array(F.lit("")), five_digits), "000"))
 
 
 def _as_characters(codes: Column) -> Column:
     return F.decode(codes, "UTF-32")
 
 
+def _n_words(line: Column) -> Column:
+    """The length of a :func:`spelled` line, whose characters are as wide in UTF-8 as their codes."""
+    return (F.octet_length(line) / CODE_BYTES).cast("bigint")
+
+
 def _occurrences(texts: DataFrame) -> DataFrame:
     """Every ``line`` with its place. The text's hash as ``version`` tells apart texts under one id."""
     versions = compute_once(texts, version=F.xxhash64("text"))
@@ -194,7 +218,7 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     """One ``node`` per normalised line, with the ``codes`` of its ``n`` words and its ``first`` occurrence."""
 
     def digest(words: Column) -> Column:
-        return F.struct(F.xxhash64(F.concat_ws(" ", words)).alias("line_hash"), _codes(words).alias("codes"))
+        return F.struct(F.xxhash64(words).alias("line_hash"), _codes(words).alias("codes"))
 
     digests = F.transform(F.array(line_words(F.col("line"))), digest)
     coded = _occurrences(texts).select(*_PLACE, F.inline_outer(digests)).where("length(codes) > 0")
@@ -224,17 +248,21 @@ def _group_labels(nodes: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     stars = save(followers.where("node != other").union(copies).distinct(), "line-pairs")
     labels = save(connected_components(_verified(stars, words, fuzziness)), "line-groups")
 
-    waiting, turns = members.drop("size", "leader"), _TURNS
-    while not waiting.isEmpty():
-        divided = _divided_buckets(waiting, labels)
-        if divided.isEmpty():
-            break
-        lot = F.pmod(F.xxhash64("node"), 2**31) / 2**31
-        divided = divided.withColumn("has_turn", F.expr("component != core") & (lot * F.col("n_rest") < turns))
-        labels = _merged(labels, _verified(_pairs_across_groups(divided, words, fuzziness), words, fuzziness))
-        waiting = divided.where(f"n_rest > {turns} AND NOT has_turn").select(*waiting.columns)
-        turns *= _TURNS
-    return labels
+    sketches = save(_word_bits(words), "word-bits")
+    is_large, unsized = F.col("size") > _TURNS, ("key", "node", "n_left", "n_needed")
+    pairs = [_pairs_in_small_buckets(members.where(~is_large).select(*unsized), _labelled(sketches, labels))]
+    waiting, turns = members.where(is_large).select(*unsized), _TURNS
+    while True:
+        if not (waiting.isEmpty() or (divided := _divided_buckets(waiting, labels)).isEmpty()):
+            lot = F.pmod(F.xxhash64("node"), 2**31) / 2**31
+            divided = divided.withColumn("has_turn", F.expr("component != core") & (lot * F.col("n_rest") < turns))
+            pairs.append(_pairs_across_groups(divided, sketches))
+            waiting = divided.where(f"n_rest > {turns} AND NOT has_turn").select(*unsized)
+        if not pairs:
+            return labels
+        hopeful = save(union_all(*(_hopeful(met, fuzziness) for met in pairs)).distinct(), "line-pairs")
+        labels = _merged(labels, _verified(hopeful, words, fuzziness))
+        pairs, turns = [], turns * _TURNS
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -254,28 +282,45 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     return paired.where("node != other")
 
 
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``component`` of each ``node``. One without a link is its own."""
+    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _divided_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of the buckets with several groups. ``n_rest`` of them lie outside the largest, the ``core``."""
-    component = F.coalesce("component", "node")
-    labelled = save(members.join(labels, "node", "left").withColumn("component", component), "crowd")
+    labelled = save(_labelled(members, labels), "crowd")
     sizes = labelled.groupBy("key", "component").count()
     core = F.max_by("component", F.struct("count", "component")).alias("core")
     cores = sizes.groupBy("key").agg(core, F.expr("sum(count) - max(count) AS n_rest")).where("n_rest > 0")
     return save(lookup(labelled, save(cores, "cores"), ["key"], "inner", salt_by=["node"]), "crowd")
 
 
-def _pairs_across_groups(divided: DataFrame, words: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """A bucket's pairs that may be similar and are not connected yet. The ``other`` of each ``has_turn``."""
-    sketches = _word_bits(among(words, divided.select("node").distinct(), ["node"]))
+def _pairs_in_small_buckets(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """A bucket's pairs that are not connected yet. No key is hot, and both sides of the join read one shuffle."""
+    crowd = members.join(sketches.hint("shuffle_hash"), "node").repartition("key")
+    return crowd.join(_as_others(crowd).hint("merge"), "key").where("component < other_component")
+
+
+def _pairs_across_groups(divided: DataFrame, sketches: DataFrame) -> DataFrame:
+    """A bucket's pairs that are not connected yet, and whose ``other`` ``has_turn``."""
     crowd = save(divided.join(sketches, "node"), "crowd")
+    others = _as_others(crowd.where("has_turn"))
+    met = lookup(before_fan_out(crowd) if is_small(others) else crowd, others, ["key"], "inner", salt_by=["node"])
+    return met.where("IF(has_turn, component < other_component, component != other_component)")
+
+
+def _as_others(crowd: DataFrame) -> DataFrame:
     compared = ("n", "n_left", "n_needed", "component", *_WORD_BITS)
-    others = crowd.where("has_turn").selectExpr("key", "node AS other", *(f"{name} other_{name}" for name in compared))
-    met = lookup(before_fan_out(crowd), others, ["key"], "inner", salt_by=["node"])
-    is_new = F.expr("IF(has_turn, component < other_component, component != other_component)")
+    return crowd.selectExpr("key", "node AS other", *(f"{name} other_{name}" for name in compared))
+
+
+def _hopeful(pairs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """The pairs that may be similar, with their components."""
     # This holds at least in the bucket of the rarest run that two similar lines share.
     has_runs_left = F.expr("least(n_left, other_n_left) >= greatest(n_needed, other_n_needed)")
-    apart = met.where(is_new & has_runs_left & _shares_enough_words(fuzziness))
-    return save(apart.select("node", "other", "component", "other_component").distinct(), "line-pairs")
+    hopeful = pairs.where(has_runs_left & _shares_enough_words(fuzziness))
+    return hopeful.select("node", "other", "component", "other_component")
 
 
 def _is_close(fuzziness: Fuzziness) -> Column:
@@ -284,7 +329,10 @@ def _is_close(fuzziness: Fuzziness) -> Column:
 
 def _word_bits(words: DataFrame) -> DataFrame:
     """Each line's length ``n``, and a few integers in which each of its words sets one bit."""
-    hashes = words.selectExpr("node", "explode(split(words, '')) AS word").selectExpr("node", "hash(word) AS bit")
+    placed = compute_once(words, words=F.col("words").cast("binary")).selectExpr(
+        "*", f"explode(sequence(1, length(words), {CODE_BYTES})) AS at"
+    )
+    hashes = placed.selectExpr("node", f"hash(substring(words, at, {CODE_BYTES})) AS bit")
     own_bits = (
         F.expr(f"bit_or(IF(pmod(bit >> 6, {len(_WORD_BITS)}) = {number}, shiftleft(1L, bit & 63), 0)) AS {name}")
         for number, name in enumerate(_WORD_BITS)
@@ -319,6 +367,30 @@ def _verified(pairs: DataFrame, words: DataFrame, fuzziness: Fuzziness) -> DataF
     return with_other.join(words, "node").where(edit_similar(F.col("words"), F.col("others"), fuzziness.min_percent))
 
 
+def _kept_lines(nodes: DataFrame, grouped: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each ``doc_id``, the ``kept`` lines: per ``version``, as the ``bits`` of an integer from a ``start`` on.
+
+    A line stays if it is the ``first`` of its node, and either that node is in no group or it is the group's first.
+    """
+    roles = {"firsts": nodes, "grouped": grouped, "winners": winners}
+    places = union_all(*(rows.select("first.*", F.lit(role).alias("role")) for role, rows in roles.items()))
+    firsts, in_groups, won = (f"bit_or(IF(role = '{role}', shiftleft(1L, line_no % 64), 0))" for role in roles)
+    # A task has few lines of any one document, so aggregating before the shuffle would save nothing.
+    by_start = places.repartition("doc_id").groupBy("doc_id", "version", F.expr("line_no & ~63 AS start"))
+    marks = by_start.agg(F.expr(f"({firsts} & ~{in_groups}) | {won} AS bits"))
+    return marks.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "bits")).alias("kept"))
+
+
+def _line_numbers(marks: Column, n_lines: Column) -> Column:
+    """The lines that the marks of :func:`_kept_lines` stand for."""
+
+    def marked(mark: Column) -> Column:
+        covered = F.sequence(mark["start"], F.least(mark["start"] + 63, n_lines - 1))
+        return F.filter(covered, lambda at: F.bit_get(mark["bits"], at.bitwiseAND(63)) == 1)
+
+    return F.flatten(F.transform(marks, marked))
+
+
 def _of_version(places: Column, text: Column) -> Column:
     own = let(F.xxhash64(text), lambda version: F.filter(places, lambda place: place["version"] == version))
     return F.when(F.array_size(places) > 0, own).otherwise(F.array())

@@ -54,6 +54,9 @@ class EventLog:
             event["Task Metrics"]["Output Metrics"]["Records Written"] for event in self._events('"Task Metrics"')
         )
 
+    def cpu_seconds(self) -> float:
+        return sum(event["Task Metrics"]["Executor CPU Time"] for event in self._events('"Task Metrics"')) / 1e9
+
     def shuffled_rows(self) -> list[list[int]]:
         """For each stage, how many shuffled rows each of its tasks read."""
         stages = defaultdict(list)

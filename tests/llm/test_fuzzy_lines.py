@@ -156,6 +156,19 @@ def test_shared_runs_return_to_their_lines_in_a_few_arrays(spark, events):
     assert set(rows_of(members, "node")) == {(7,), (1000,)}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_lines_that_share_too_few_runs_never_get_a_row_in_a_shuffle(spark, events):
+    rng = random.Random(10)
+    lines = [corpus.invented_words(rng, 25) for _ in range(2000)]
+    lines = [words + lines[at - 1][:5] for at, words in enumerate(lines)]
+    docs = corpus.documents(spark, enumerate(map(" ".join, [*lines, corpus.edited(rng, lines[7], 3)])))
+    coded = save(fuzzy_lines._distinct_lines(docs).selectExpr("first.doc_id AS node", "n", "codes"), "coded")
+    events.forget()
+    members = rare_runs.candidate_buckets(coded, 80)
+    assert max(map(sum, events.shuffled_rows())) < len(lines) / 2
+    assert set(rows_of(members, "node")) == {(7,), (2000,)}
+
+
 def test_a_fingerprint_is_the_weighted_majority_of_its_words(spark):
     words = corpus.invented_words(random.Random(2), 20_000) + ["é", "é", "x" * 99]
     line = spark.createDataFrame([(0, words)], "line int, words array<string>")
@@ -187,6 +200,39 @@ def test_edit_similarity_counts_words(spark):
     assert [verdict for (verdict,) in verdicts] == [is_similar(*pair, 60) for pair in pairs]
 
 
+def test_long_lines_get_the_verdicts_of_the_full_edit_distance(spark):
+    rng, pairs = random.Random(11), []
+    for _ in range(300):
+        line = rng.choices(corpus.invented_words(rng, rng.choice([3, 30, 300])), k=rng.randint(40, 110))
+        copy, kinds = list(line), rng.choice([[1], [0, 1, 2], [0], [2]])
+        for at in sorted(rng.sample(range(len(line)), len(line) // 5 + rng.randint(-4, 4)), reverse=True):
+            copy[at : at + 1] = [*corpus.invented_words(rng, 1), copy[at]][: rng.choice(kinds)]
+        pairs += [(line, copy), (copy, line)]
+    frame = spark.createDataFrame(pairs, "a array<string>, b array<string>")
+    verdicts = frame.select(edit_similar(spelled(F.col("a")), spelled(F.col("b")), 80)).collect()
+    assert [verdict for (verdict,) in verdicts] == [is_similar(*pair) for pair in pairs]
+
+
+def test_very_long_lines_with_replaced_words_are_judged_at_linear_cost(spark, events):
+    words = [f"w{at}" for at in range(40_000)]
+    copies = [["other" if at % step == 0 else word for at, word in enumerate(words)] for step in (5, 4)]
+    frame = spark.createDataFrame([(words, copy) for copy in copies], "a array<string>, b array<string>")
+    pairs = save(frame.select(spelled(F.col("a")).alias("a"), spelled(F.col("b")).alias("b")), "pairs")
+    events.forget()
+    assert sorted(rows_of(pairs.select(edit_similar(F.col("a"), F.col("b"), 80)))) == [(False,), (True,)]
+    # The full distance takes over a billion steps for each pair.
+    assert events.cpu_seconds() < 3
+
+
+def test_the_right_lines_stay_in_texts_of_hundreds_of_lines(spark):
+    rng = random.Random(12)
+    first = [f"line{at}" for at in range(200)]
+    second = [rng.choice([line, f"own{at}", "---"]) for at, line in enumerate(first)]
+    kept = [line for line in second if line not in first]
+    cleaned = dedup_lines(corpus.documents(spark, enumerate(map("\n".join, [first, second]))))
+    assert_same_rows(cleaned, [(0, "\n".join(first), 0), (1, "\n".join(kept), len(second) - len(kept))])
+
+
 def test_odd_rows(spark):
     long = corpus.invented_words(random.Random(4), 20_000)
     # The id and the text, and then what should remain of it and how many lines should go.
