@@ -1,5 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import json
+import string
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -15,6 +17,19 @@ from quarterbook.llm.batches import list_column, offsets_of, ranges, text_slices
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
 _REMEMBERED_WORDS, _WORDS_PER_CALL, _TEXT_BYTES_AT_ONCE = 1_500_000, 256, 3 * 2**20
+# CLIP's steps keep a run of these Latin and Cyrillic letters whole, and rewrite each whatever its neighbours are.
+# The dotted capital I is not among them, since its lower case has a combining mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x131, 0x250), *range(0x400, 0x460)])))
+_CLIP_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CLIP_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _CLIP_PARTS}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def tokenize(
@@ -57,6 +72,7 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
+        self._spellings = _letter_spellings(tokenizer) if _prepares_like_clip(tokenizer) else None
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def whole(self, texts: pa.Array) -> pa.Array:
@@ -66,8 +82,17 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        per_word = self._ids_of(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+        ids_of = self._ids_by_parts if self._spellings else self._ids_of
+        return _joined(ids_of(words.dictionary).take(words.indices), split.offsets)
+
+    def _ids_by_parts(self, words: pa.Array) -> pa.Array:
+        """Like :meth:`_ids_of`, but "Word", "word," and "word." cost one encoding and one place in the memory."""
+        heads, tails = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(tails, string.punctuation), "")
+        heads, tails = pc.if_else(is_plain, pc.utf8_lower(heads), words), pc.if_else(is_plain, tails, "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        in_order = parts.indices.to_numpy().reshape(2, len(words)).T.ravel()
+        return _joined(self._ids_of(parts.dictionary).take(in_order), np.arange(0, len(in_order) + 1, 2))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """A list of ids for each of the distinct words."""
@@ -77,10 +102,16 @@ class _Encoder:
         among_words = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         place = np.full(len(words), -1)
         place[among_words[among_words >= 0]] = np.flatnonzero(among_words >= 0)
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode(new.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        is_plain = np.zeros(len(words), bool)
+        if self._spellings:
+            is_plain = pc.binary_length(pc.utf8_ltrim(words, _LETTERS)).to_numpy() == 0
+        known, ids = [self._words], [self._ids]
+        for encode, chosen in ((self._merge_letters, is_plain), (self._encode, ~is_plain)):
+            missing = np.flatnonzero(chosen & (place < 0))
+            place[missing] = sum(map(len, known)) + np.arange(len(missing))
+            known.append(new := words.take(missing))
+            ids += [encode(new.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new), _WORDS_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
         return self._ids.take(place)
 
     def _encode(self, words: pa.Array) -> pa.Array:
@@ -89,6 +120,38 @@ class _Encoder:
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return list_column(np.array(encoding.ids, _ID), lengths)
 
+    def _merge_letters(self, words: pa.Array) -> pa.Array:
+        """Encode runs of letters by the tokenizer's model alone. The steps ahead of it cost several times as much."""
+        spelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spellings).split(" ")
+        merged = list(map(self._tokenizer.model.tokenize, spelled))
+        ids = np.array([token.id for tokens in merged for token in tokens], _ID)
+        return list_column(ids, np.fromiter(map(len, merged), np.int64))
+
+
+def _prepares_like_clip(tokenizer: Tokenizer) -> bool:
+    """Whether the steps ahead of the model are CLIP's, and no added token takes in or depends on letters before it."""
+
+    def steps(sequence: object, name: str) -> list | None:
+        return None if sequence is None else json.loads(sequence.__getstate__()).get(name)
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        steps(tokenizer.normalizer, "normalizers") == _CLIP_NORMALIZERS
+        and steps(tokenizer.pre_tokenizer, "pretokenizers") == _CLIP_PRE_TOKENIZERS
+        and not any(token.content[:1].isalpha() or token.single_word or token.normalized for token in added)
+    )
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """Each of the letters as it reaches the tokenizer's model."""
+    normalised, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(letter): split(normalised(letter))[0][0] for letter in _LETTERS}
+
+
+def _joined(lists: pa.Array, bounds: pa.Array | np.ndarray) -> pa.Array:
+    """The lists from each bound to the next as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
     n_pieces = -(-doc_lengths // max_length)

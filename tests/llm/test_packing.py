@@ -3,23 +3,26 @@
 import math
 import os
 import random
+import string
 import struct
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from quarterbook.errors import ConstraintError
 from quarterbook.llm import queries
 from quarterbook.llm.bin_patterns import best_fit_decreasing, fix_dominant_bins, plan_bins
 from quarterbook.llm.packing import pack, sequences
 from quarterbook.llm.tables import read_table
-from quarterbook.llm.tokens import tokenize
+from quarterbook.llm.tokens import _Encoder, tokenize
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 
@@ -92,6 +95,38 @@ def test_odd_texts_survive_tokenizing_packing_and_assembly(spark, as_on_a_cluste
     assert unpacked == Counter((piece[0], piece[4]) for piece in expected)
 
 
+def test_plain_words_in_any_case_and_before_punctuation_skip_the_costly_steps():
+    words = [word + ending for word in corpus.invented_words(random.Random(3), 300) for ending in ("", "é", "ж")]
+    texts = pa.array(f"{word.title()} {word}, {word.upper()}! {word} {word}." for word in words)
+    encoder = _Encoder(Tokenizer.from_file(tokenizer_file()))
+    with mock.patch.object(encoder, "_encode", wraps=encoder._encode) as all_steps:
+        assert encoder.by_word(texts) == encoder.whole(texts)
+    assert sorted(word for call in all_steps.call_args_list for word in call.args[0].to_pylist()) == ["!", ",", "."]
+    assert len(encoder._words) <= len(words) + 4
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("Ab,", normalized=False)]),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("?!", single_word=True, normalized=False)]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFD()),
+    ],
+    ids=["as given", "added letters", "added single word", "other normalizer"],
+)
+def test_word_by_word_any_letter_gets_the_ids_that_it_has_in_a_whole_text(change):
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(tokenizer_file())
+    change(tokenizer)
+    signs = [chr(point) for point in range(0x600)]
+    parts = [*string.punctuation, *"aZéİΣ7\N{COMBINING ACUTE ACCENT}   " * 3, "'s", "Ab,", "?!", "<|endoftext|>"]
+    texts = [f"{sign} a{sign}, {sign}B. {sign}{rng.choice(signs)}" for sign in signs]
+    texts += ["".join(rng.choices(parts, k=20)) for _ in range(3000)]
+    encoder = _Encoder(tokenizer)
+    for batch in map(pa.array, ([""], texts[::2], texts)):
+        assert encoder.by_word(batch) == encoder.whole(batch)
+
+
 def test_one_length_for_most_pieces_and_other_columns(spark, as_on_a_cluster):
     rows = [(at % 500, 0, 3) for at in range(3000)] + [(None, None, 7)] * 10
     pieces = corpus.with_clashing_columns(spark.createDataFrame(rows, PIECES)).selectExpr("*", "'old' AS offset")
