@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
+        # The machine's default folder may hold the tables of other sessions.
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.ui.showConsoleProgress": "false",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
