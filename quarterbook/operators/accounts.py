reconcile_balances: run both checks after one shuffle

Symptom: Reconciling 19 MB of balance lines wrote and read 377 MB of shuffle data.
Evidence: Totalling the lines took only 39 MB. Joining every code prefix to its account took 152, picking the nearest parent 107, summing the parts 33 and comparing quarters 46.
Fix: Shuffle the totals once by filer and year, into more partitions as they grow. Parents are found from the order of the codes, and both checks run in place, with no join or broadcast.
Effect: at 1 GB of input CPU 861 -> 629 s, shuffle 4.29 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.33 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 419 -> 201 MB; at 6 GB of input CPU 2902 -> 2195 s, shuffle 25.97 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.28 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 693 -> 525 s, shuffle 3.43 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 386 -> 201 MB.

@@ -7,7 +7,7 @@ quarter's expenses, and where a filer's own balances contradict each other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.frames import compute_once
+from quarterbook.frames import compute_once, estimated_bytes
 from quarterbook.functions import money
 from quarterbook.functions.periods import PERIOD, QUARTERS, quarter_number
 from quarterbook.functions.text import trimmed_key
@@ -18,6 +18,9 @@ from quarterbook.scratch import materialize
 ACCOUNT = "cd_conta_contabil"
 
 _ACCOUNT_KEY = [*ledger.FILER_PERIOD, "account"]
+_FILER_YEAR = ["reg_ans", "ano"]
+# Small, since balances take many times their stored size once they are sorted with their ancestors.
+_STORED_BYTES_PER_TASK = 2 * 2**20
 
 
 def account_totals(lines: DataFrame, rules: ledger.LineRules = ledger.DEFAULT_RULES) -> DataFrame:
@@ -81,8 +84,8 @@ def discrepancies(lines: DataFrame) -> DataFrame:
     account to open at its closing balance of the quarter before, within a year.
     """
     balances = materialize(account_balances(lines), "balances")
-    compared = _against_parts(balances).unionByName(_against_last_quarter(balances))
-    return compared.where("(filed = expected) IS NOT TRUE").selectExpr(
+    paired = _against_last_quarter(_against_parts(_by_filer_year(balances), _parent_lengths(balances)))
+    return _failed_checks(paired).selectExpr(
         *ledger.FILER_PERIOD,
         f"account AS {ACCOUNT}",
         "check_name",
@@ -92,24 +95,66 @@ def discrepancies(lines: DataFrame) -> DataFrame:
     )
 
 
-def _against_parts(balances: DataFrame) -> DataFrame:
-    """An account's parent has the longest proper prefix of its code, of all the accounts in the same filing."""
-    # A chart of accounts has few levels, and a prefix of any other length cannot be an account.
-    levels = balances.select(F.collect_set(F.length("account"))).scalar()
-    prefixes = balances.withColumn("level", F.explode(levels)).where("level < length(account)")
-    children = prefixes.withColumnRenamed("account", "child").withColumn("account", F.expr("left(child, level)"))
-    ancestors = children.join(balances.selectExpr(*_ACCOUNT_KEY, "closing AS filed"), _ACCOUNT_KEY)
-    nearest = top_k_per_group(ancestors, 1, [*ledger.FILER_PERIOD, "child"], [F.desc("level")])
-    expected = F.when(F.every(F.isnotnull("closing")), money.total("closing")).alias("expected")
-    return nearest.groupBy(*_ACCOUNT_KEY, "filed").agg(expected).withColumn("check_name", F.lit("parts"))
+def _by_filer_year(balances: DataFrame) -> DataFrame:
+    """The one shuffle that both checks need. A filer's year has four rows per account at most, whatever its lines."""
+    configured = int(balances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return balances.repartition(max(configured, estimated_bytes(balances) // _STORED_BYTES_PER_TASK), *_FILER_YEAR)
+
+
+def _parent_lengths(balances: DataFrame) -> list[int]:
+    """The lengths of the codes that another code starts with, or just 1 if there are none.
+
+    A chart of accounts has few levels, and stray text in place of a code seldom adds one.
+    """
+    codes = balances.select("account").distinct().withColumn("length", F.length("account"))
+    levels = codes.select(F.collect_set("length")).scalar()
+    prefixes = codes.withColumn("level", F.explode(levels)).where("level <= length")
+    is_parent = F.expr("some(level = length) AND some(level < length) AS is_parent")
+    parents = prefixes.groupBy("level", F.left("account", "level")).agg(is_parent).where("is_parent")
+    return sorted(parents.select(F.collect_set("level")).first()[0]) or [1]
+
+
+def _against_parts(balances: DataFrame, lengths: list[int]) -> DataFrame:
+    """Add each account's ``parent`` and ``parent_closing``, which are null if it has none.
+
+    An account's parent has the longest proper prefix of its code, of all the accounts in the same filing. In sorted
+    order only longer codes stand between a prefix and the account, so the latest of each length is the only candidate.
+    """
+    # Left to the window, the sort would carry one more column for every length.
+    ordered = balances.sortWithinPartitions(*_ACCOUNT_KEY)
+    earlier = Window.partitionBy(*ledger.FILER_PERIOD).orderBy("account").rowsBetween(Window.unboundedPreceding, -1)
+    as_parent = F.expr("struct(account AS parent, closing AS parent_closing)")
+    latest = (F.last(F.when(F.length("account") == n, as_parent), ignorenulls=True).over(earlier) for n in lengths)
+    prefixes = F.expr("filter(candidates, above -> startswith(account, above.parent))")
+    ancestors = ordered.withColumn("candidates", F.array(*latest)).select(*balances.columns, F.inline_outer(prefixes))
+    # With the quarter last, this sort also serves the comparison of quarters.
+    return top_k_per_group(ancestors, 1, [*_FILER_YEAR, "account", "trimestre"], [F.desc("parent")]).drop("pos")
 
 
 def _against_last_quarter(balances: DataFrame) -> DataFrame:
-    in_year = Window.partitionBy("reg_ans", "ano", "account").orderBy("trimestre")
+    """Add each account's ``last_closing``, and ``breaks_carry``: true if that is a quarter old and not its opening."""
+    in_year = Window.partitionBy(*_FILER_YEAR, "account").orderBy("trimestre")
     timed = balances.withColumn("quarter", quarter_number())
     paired = timed.withColumn("last", F.lag(F.struct("quarter", "closing")).over(in_year))
-    continued = paired.where("last.quarter = quarter - 1")
-    return continued.selectExpr(*_ACCOUNT_KEY, "opening AS filed", "last.closing AS expected", "'carry' AS check_name")
+    breaks_carry = "last.quarter = quarter - 1 AND (opening = last.closing) IS NOT TRUE"
+    return paired.selectExpr(*balances.columns, "last.closing AS last_closing", f"{breaks_carry} AS breaks_carry")
+
+
+def _failed_checks(paired: DataFrame) -> DataFrame:
+    """One row per account and ``check_name`` whose ``filed`` balance is not the ``expected`` sum of its terms."""
+    # A union of the two checks would shuffle the balances twice.
+    terms = paired.selectExpr(
+        *ledger.FILER_PERIOD,
+        """stack(2, 'parts', parent, parent_closing, closing,
+                    'carry', IF(breaks_carry, account, NULL), opening, last_closing
+           ) AS (check_name, account, filed, term)""",
+    ).where("account IS NOT NULL")
+    # Grouping would hold two hash tables beside the task's sorts. Summing in place and keeping one row takes one sort.
+    check = [*_ACCOUNT_KEY, "check_name"]
+    its_terms = Window.partitionBy(*check, "filed")
+    expected = F.when(F.every(F.isnotnull("term")).over(its_terms), money.as_total(F.sum("term").over(its_terms)))
+    failed = terms.withColumn("expected", expected).where("(filed = expected) IS NOT TRUE")
+    return top_k_per_group(failed, 1, check, ["filed"])
 
 
 def _account() -> Column:

@@ -1,5 +1,6 @@
 """The audits of the consolidated expenses, on made-up lines whose right totals can be seen at a glance."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -7,8 +8,8 @@ import pytest
 from quarterbook.operators import accounts, consolidation, ledger
 from quarterbook.plans import audit
 from quarterbook.plans.ledger import cleaning_funnel
-from tests.builders import cnpj, frame, instant, numbered
-from tests.compare import rows_of
+from tests.builders import cnpj, frame, instant, numbered, write_table
+from tests.compare import assert_matches_sql, rows_of
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
@@ -74,6 +75,60 @@ def test_balances_are_held_against_their_nearest_parts_and_the_quarter_before(sp
     ]
 
 
+def test_repeated_balance_lines_all_count_and_those_without_a_whole_key_never(spark):
+    rows = [
+        (1, 2025, "1T", "001", "4", None, "0", "10"),
+        *[(2, 2025, "1T", "001", "41", None, "0", "10")] * 2,
+        *((3, 2025, "1T", "001", code, None, "0", "7") for code in (None, "", " ")),
+        *(
+            (4, *filing, code, None, "0", code)
+            for filing in [(None, "1T", "001"), (2025, None, "001"), (2025, "9T", "001"), (2025, "1T", None)]
+            for code in ("4", "42")
+        ),
+    ]
+    assert rows_of(accounts.discrepancies(frame(spark, "balance_lines", rows))) == [
+        ("001", 2025, "1T", "4", "parts", 10, 20, -10)
+    ]
+
+
+def test_an_unreadable_balance_fails_each_of_its_checks_once(spark):
+    lines = claims(
+        spark,
+        ("001", "1T", "4", "0", None),
+        ("001", "2T", "4", None, None),
+        ("001", "2T", "41", "0", "1"),
+        ("001", "2T", "42", "0", "1"),
+    )
+    assert rows_of(accounts.discrepancies(lines).drop("reg_ans", "ano")) == [
+        ("2T", "4", "carry", None, None, None),
+        ("2T", "4", "parts", None, 2, None),
+    ]
+
+
+def test_quarters_are_compared_where_no_account_has_parts(spark):
+    lines = claims(spark, ("001", "1T", "41", "0", "5"), ("001", "2T", "41", "6", "7"))
+    assert rows_of(accounts.discrepancies(lines)) == [("001", 2025, "2T", "41", "carry", 6, 5, 1)]
+    assert rows_of(accounts.discrepancies(claims(spark))) == []
+
+
+def test_ragged_charts_of_accounts_are_reconciled_as_in_sql(spark, as_on_a_cluster, tmp_path):
+    dice = random.Random(0)
+
+    def line():
+        filing = dice.choice([2024, 2025]), f"{dice.randint(1, 4)}T", f"{dice.randrange(6):03d}"
+        code = "".join(dice.choices("12.é😀", k=dice.randint(1, 5)))
+        return *filing, code, None, *dice.choices(["0", "1", "-1", "2,00", None], [8, 4, 4, 2, 1], k=2)
+
+    write_table(tmp_path, "balance_lines", numbered(line() for _ in range(3000)))
+    assert_matches_sql(audit.reconcile_balances(spark, str(tmp_path)), audit.RECONCILE_BALANCES_SQL, str(tmp_path))
+
+
+def test_stray_text_in_place_of_codes_adds_no_levels_to_search(spark, events):
+    codes = ["4", "41", "411", *(f"x{length}".ljust(length, "-") for length in range(5, 40))]
+    assert rows_of(accounts.discrepancies(claims(spark, *(("001", "1T", code, "0", "1") for code in codes)))) == []
+    assert max(step.count("last(") for step in events.steps() if step.startswith("Window")) == 2
+
+
 def test_a_registration_is_suggested_only_if_no_other_has_its_number(spark):
     filers = ["010", "10", "010.0", "1", "10.5", "2", "0.0", "x", "3"]
     sums = ledger.quarterly_totals(ledger.claim_lines(claims(spark, *((key, "1T", "41", "0", "5") for key in filers))))

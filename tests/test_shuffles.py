@@ -3,11 +3,12 @@
 import pytest
 
 from quarterbook.jobs import warehouse
-from quarterbook.operators import aggregates, discovery, keys
+from quarterbook.operators import accounts, aggregates, discovery, keys
 from quarterbook.plans import rankings
 from quarterbook.scratch import materialize
 from quarterbook.sources import filings
 from quarterbook.sources.inputs import read_input, read_inputs
+from tests.builders import frame, numbered
 from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -55,3 +56,28 @@ def test_leaders_are_chosen_before_anything_is_joined_to_them(spark, sample_dir,
 def test_a_load_reads_each_staged_table_once(spark, sample_dir, store, events):
     warehouse.load(*read_inputs(spark, sample_dir, "staged_companies", "staged_expenses"), store)
     assert (events.actions_reading("staged_companies"), events.actions_reading("staged_expenses")) == (1, 1)
+
+
+def trial_balances(spark, filers):
+    """Made-up lines: for each filer listed, four quarters of a chart of accounts with five levels."""
+    codes = ("4", "41", "411", "41111", "4111111", "4111112")
+    filings = ((2025, f"{quarter}T", str(filer)) for filer in filers for quarter in range(1, 5))
+    return frame(spark, "balance_lines", numbered((*key, code, None, "1", "2") for key in filings for code in codes))
+
+
+def test_balances_are_shuffled_once_for_both_checks_and_a_hot_filer_only_as_totals(spark, events):
+    lines = trial_balances(spark, [*range(200), *[0] * 200])
+    n_accounts = accounts.account_balances(lines).count()
+    events.forget()
+    accounts.discrepancies(lines).collect()
+    assert sum(map(sum, events.shuffled_rows())) < 2.5 * n_accounts
+    assert max(map(max, events.shuffled_rows())) < n_accounts / 4
+
+
+def test_more_balances_are_reconciled_in_more_tasks(spark, events, monkeypatch):
+    def tasks(n_filers):
+        accounts.discrepancies(trial_balances(spark, range(n_filers))).collect()
+        return len(events.shuffled_rows()[-1])
+
+    monkeypatch.setattr(accounts, "_STORED_BYTES_PER_TASK", 4096)
+    assert tasks(1) == int(spark.conf.get("spark.sql.shuffle.partitions")) < tasks(3000)
